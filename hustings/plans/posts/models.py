@@ -1,0 +1,181 @@
+"""Models learned from the words of posts."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import LDA
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hustings.functions.phrases import Phrases, holds_phrase, phrase_words
+from hustings.functions.words import tokenize, tokens
+from hustings.operators.joins import skew_join
+from hustings.plans.posts.attribution import bundle_posts, count_bundled
+from hustings.plans.posts.authors import handle_holders, posts_by
+from hustings.plans.posts.search import matching
+from hustings.plans.posts.terms import term_occurrences
+from hustings.settings import STOPWORDS
+from hustings.sources.scratch import materialize, materialize_counted, materialize_with
+
+log = logging.getLogger(__name__)
+
+_TOPIC_SCHEMA = "topic int, leading_words string, posts bigint, share double"
+
+
+def score_relevance(
+    posts: DataFrame, phrases: Phrases, hold_out_every: int = 5
+) -> tuple[DataFrame, float | None]:
+    """Score how much each post reads like those holding a phrase, the phrases' words aside.
+
+    A naive Bayes model of fixed size learns from all posts but those whose id is divisible by
+    ``hold_out_every``. Returns the scores of all posts, and the area under the ROC curve on the
+    held-out ones if both kinds are among them.
+    """
+    words = tokens(F.replace("text", F.lit("'"), F.lit(" ")))
+    labelled = (
+        posts.where("text IS NOT NULL")
+        .groupBy("tweet_id")
+        .agg(F.min("text").alias("text"))
+        .select(
+            "tweet_id",
+            holds_phrase("text", phrases).cast("double").alias("label"),
+            (F.col("tweet_id") % hold_out_every == 0).alias("held_out"),
+            F.array_except(words, F.lit([*STOPWORDS, *phrase_words(phrases)])).alias("words"),
+        )
+    )
+    examples, (learned_labels, tested_labels) = materialize_with(
+        HashingTF(inputCol="words", outputCol="features").transform(labelled).drop("words"),
+        F.expr(
+            "array(collect_set(if(held_out, NULL, label)), collect_set(if(held_out, label, NULL)))"
+        ),
+    )
+    if len(learned_labels) == 2:
+        model = NaiveBayes(predictionCol="").fit(examples.where("NOT held_out"))
+        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
+    else:
+        scored = examples.withColumn("score", F.lit(max(learned_labels, default=0.0)))
+    scored = materialize(scored.select("tweet_id", "label", "held_out", "score"))
+
+    quality = None
+    if len(tested_labels) == 2:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        quality = evaluator.evaluate(scored.where("held_out"))
+    log.info("area under the ROC curve on held-out posts: %s", quality)
+    return scored.selectExpr("tweet_id", "label = 1 AS has_phrase", "held_out", "score"), quality
+
+
+def classify_parties(
+    posts: DataFrame, social_handles: DataFrame, mps: DataFrame, smoothing: float = 1000
+) -> tuple[DataFrame, float | None]:
+    """Tell from their words which party each MP with a post sounds like.
+
+    ``mps`` has one row per ``entity_id``, with ``party_id`` and ``held_out``. Each party's word
+    frequencies are learned from the MPs not held out and blended with ``smoothing`` words of the
+    common language. Returns the predictions, and their accuracy on the held-out MPs if any.
+    """
+    mps = materialize(mps)
+    holders = materialize(skew_join(handle_holders(social_handles), mps, "entity_id"))
+    written = materialize(
+        posts_by(posts.where("text IS NOT NULL"), holders)
+        .select("handle", "tweet_id", "text")
+        .distinct()
+    )
+    bundles = bundle_posts(written.withColumn("matches", F.lit(False)), ["handle"])
+    post_counts = count_bundled(skew_join(holders, bundles, "handle"), ["entity_id"])
+    posting_mps = materialize(
+        mps.join(post_counts.selectExpr("entity_id", "all_posts AS post_count"), "entity_id")
+    )
+
+    usage = materialize(term_occurrences(written).groupBy("handle", "term").count())
+    teachers = holders.where("NOT held_out").select("handle", "party_id").distinct()
+    evidence = _party_evidence(usage, teachers, smoothing)
+    best = (
+        skew_join(holders.select("handle", "entity_id"), evidence, "handle")
+        .groupBy("entity_id", "party_id")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy("entity_id")
+        .agg(F.expr("max(struct(evidence, party_id)).party_id AS likeliest"))
+    )
+    commonest = posting_mps.where("NOT held_out").select(F.mode("party_id", True)).scalar()
+    predictions, accuracy = materialize_with(
+        posting_mps.join(best, "entity_id", "left").select(
+            "entity_id",
+            "party_id",
+            "post_count",
+            "held_out",
+            F.coalesce("likeliest", commonest).alias("predicted_party_id"),
+        ),
+        F.expr("avg(if(held_out, int(party_id <=> predicted_party_id), NULL))"),
+    )
+    log.info("accuracy on held-out MPs: %s", accuracy)
+    return predictions, accuracy
+
+
+def discover_topics(
+    posts: DataFrame,
+    phrases: Phrases,
+    topics: int = 8,
+    leading_words: int = 10,
+    vocabulary_size: int = 20_000,
+    seed: int = 1,
+) -> DataFrame:
+    """Find the themes of matching posts by latent Dirichlet allocation.
+
+    Each post counts for the theme that it is most about. The phrases' own words are left out,
+    since they would lead every theme.
+    """
+    terms = tokenize("text", [*STOPWORDS, *phrase_words(phrases)]).alias("terms")
+    documents, words = materialize_with(
+        matching(posts, phrases).groupBy("tweet_id").agg(F.min("text").alias("text")).select(terms),
+        F.sum(F.size("terms")),
+    )
+    if not words:
+        return posts.sparkSession.createDataFrame([], _TOPIC_SCHEMA)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
+    vectorizer = vectorizer.fit(documents)
+    vectors, total = materialize_counted(vectorizer.transform(documents).select("features"))
+    model = LDA(k=topics, seed=seed, subsamplingRate=0.2).fit(vectors)
+
+    mixture = vector_to_array("topicDistribution")
+    main_topic = (F.array_position(mixture, F.array_max(mixture)) - 1).alias("topic")
+    sizes = dict(model.transform(vectors).groupBy(main_topic).count().collect())
+    vocabulary = vectorizer.vocabulary
+    themes = [
+        (topic, " ".join(vocabulary[i] for i in indices), sizes.get(topic, 0), sizes.get(topic, 0) / total)
+        for topic, indices, _ in model.describeTopics(leading_words).collect()
+    ]
+    return posts.sparkSession.createDataFrame(themes, _TOPIC_SCHEMA)
+
+
+def _party_evidence(usage: DataFrame, teachers: DataFrame, smoothing: float) -> DataFrame:
+    """Give the log-likelihood of each handle's words under each party, against all parties.
+
+    A word that a party never used costs it the same as any other such word, so only the words
+    it did use need a row in the join.
+    """
+    spoken, total = materialize_with(
+        skew_join(usage, teachers, "handle").groupBy("party_id", "term").agg(F.sum("count").alias("n")),
+        F.expr("coalesce(sum(n), 0)"),
+    )
+    common = spoken.groupBy("term").agg((F.sum("n") * smoothing / max(total, 1)).alias("expected"))
+    weights = spoken.join(common, "term").selectExpr(
+        "term", "party_id", "log1p(n / expected) AS weight"
+    )
+    costs = spoken.groupBy("party_id").agg(F.log1p(F.sum("n") / smoothing).alias("cost"))
+    lengths = (
+        skew_join(usage, common, "term", "left_semi")
+        .groupBy("handle")
+        .agg(F.sum("count").alias("words"))
+    )
+    gains = (
+        skew_join(usage, weights, "term")
+        .groupBy("handle", "party_id")
+        .agg(F.expr("sum(count * weight) AS gain"))
+    )
+    return skew_join(gains.join(lengths, "handle"), costs, "party_id").selectExpr(
+        "handle", "party_id", "gain - words * cost AS evidence"
+    )
