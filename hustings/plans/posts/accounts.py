@@ -10,7 +10,7 @@ from hustings.functions.phrases import Phrases
 from hustings.functions.text import bare_handle
 from hustings.operators.graphs import page_rank
 from hustings.operators.joins import rows_without_key
-from hustings.plans.posts.authors import handle_holders, with_handle
+from hustings.plans.posts.authors import handle_holders, stored_handles, with_handle
 from hustings.plans.posts.search import matching
 
 _MENTION = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
@@ -44,7 +44,7 @@ def untracked_leads(
 
     ``likely_contact_id`` is a contact who stores the author's handle, but with an ``@`` in it.
     """
-    holders = handle_holders(social_handles)
+    holders = stored_handles(social_handles)
     authors = (
         with_handle(matching(posts, phrases))
         .groupBy("handle")
@@ -80,7 +80,7 @@ def mentions(posts: DataFrame) -> DataFrame:
 
 def influence(posts: DataFrame, social_handles: DataFrame) -> DataFrame:
     """Score every account in the network of mentions by PageRank, marking the tracked ones."""
-    tracked = handle_holders(social_handles).selectExpr("handle", "true AS is_tracked").distinct()
+    tracked = stored_handles(social_handles).selectExpr("handle", "true AS is_tracked").distinct()
     return (
         page_rank(mentions(posts))
         .selectExpr("node AS handle", "score", "in_degree AS mentioned_by")

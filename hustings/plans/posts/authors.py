@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.text import remove_spaces
 from hustings.operators.joins import rows_with_key
-from hustings.plans.contacts.extracts import clean_handles
+
+
+def stored_handles(social_handles: DataFrame) -> DataFrame:
+    """Give the ``handle`` and ``entity_id`` of every stored row, blank ones included."""
+    handle = F.lower(remove_spaces("twitter_handle_9")).alias("handle")
+    return social_handles.select(handle, "entity_id")
 
 
 def handle_holders(social_handles: DataFrame) -> DataFrame:
     """Give each tracked ``handle`` once per contact (``entity_id``) that stores it."""
-    handle = F.lower("twitter_handle_9").alias("handle")
-    return clean_handles(social_handles).select(handle, "entity_id").distinct()
+    return stored_handles(social_handles).where("handle != ''").distinct()
 
 
 def with_handle(posts: DataFrame) -> DataFrame:

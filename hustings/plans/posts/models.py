@@ -36,6 +36,8 @@ def score_relevance(
     held-out ones if both kinds are among them.
     """
     words = tokens(F.replace("text", F.lit("'"), F.lit(" ")))
+    # Splitting at apostrophes keeps a phrase's words from hiding in a token, but leaves an "s".
+    hidden = [*phrase_words(phrases), *STOPWORDS, "s"]
     labelled = (
         posts.where("text IS NOT NULL")
         .groupBy("tweet_id")
@@ -44,7 +46,7 @@ def score_relevance(
             "tweet_id",
             holds_phrase("text", phrases).cast("double").alias("label"),
             (F.col("tweet_id") % hold_out_every == 0).alias("held_out"),
-            F.array_except(words, F.lit([*STOPWORDS, *phrase_words(phrases)])).alias("words"),
+            F.array_except(words, F.lit(hidden)).alias("words"),
         )
     )
     examples, (learned_labels, tested_labels) = materialize_with(

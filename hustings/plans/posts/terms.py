@@ -143,10 +143,11 @@ def dominant_terms(
         .groupBy(F.spark_partition_id() % shuffle_partitions(posts))
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     return (
-        sketches.selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_terms"
-        )
+        # Combining fails when given no sketch at all, which a constant key rules out.
+        sketches.groupBy(F.lit("all"))
+        .agg(combined, F.sum("n").alias("total_terms"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_terms")
         .selectExpr("item AS term", "count AS estimated_n", "total_terms")
         .where(F.col("estimated_n") >= min_share * F.col("total_terms"))

@@ -17,6 +17,8 @@ _INDEX_COLUMN = "row_index"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,47 +1,38 @@
 """The input tables, each a Parquet file or folder called ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hustings import schemas
 from hustings.sources.filesystem import is_folder
 
-
-class _Table:
-    """An attribute of ``Tables`` that scans the table of its own name."""
-
-    def __init__(self, schema: StructType):
-        self.schema = schema
-
-    def __set_name__(self, owner: type, name: str):
-        self.name = name
-
-    def __get__(self, tables: "Tables | None", owner: type):
-        if tables is None:
-            return self
-        return tables.spark.read.schema(self.schema).parquet(tables.path(self.name))
+SCHEMAS = {
+    "contacts": schemas.CONTACTS,
+    "addresses": schemas.ADDRESSES,
+    "links": schemas.LINKS,
+    "area_codes": schemas.AREA_CODES,
+    "postcode_directory": schemas.POSTCODE_DIRECTORY,
+    "social_handles": schemas.SOCIAL_HANDLES,
+    "tag_definitions": schemas.TAG_DEFINITIONS,
+    "tag_assignments": schemas.TAG_ASSIGNMENTS,
+    "roster": schemas.ROSTER,
+    "responses": schemas.RESPONSES,
+    "posts": schemas.POSTS,
+    "disk_reports": schemas.DISK_REPORTS,
+}
 
 
 class Tables:
-    """The tables of one folder, read with their declared schemas."""
-
-    contacts = _Table(schemas.CONTACTS)
-    addresses = _Table(schemas.ADDRESSES)
-    links = _Table(schemas.LINKS)
-    area_codes = _Table(schemas.AREA_CODES)
-    postcode_directory = _Table(schemas.POSTCODE_DIRECTORY)
-    social_handles = _Table(schemas.SOCIAL_HANDLES)
-    tag_definitions = _Table(schemas.TAG_DEFINITIONS)
-    tag_assignments = _Table(schemas.TAG_ASSIGNMENTS)
-    roster = _Table(schemas.ROSTER)
-    responses = _Table(schemas.RESPONSES)
-    posts = _Table(schemas.POSTS)
-    disk_reports = _Table(schemas.DISK_REPORTS)
+    """The tables of one folder as attributes, such as ``posts``, read with declared schemas."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(f"there is no input table called {name}")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
     def path(self, name: str) -> str:
         """Return where the named table lies."""
         return f"{self.data_dir}/{name}.parquet"
@@ -55,5 +46,4 @@ class Tables:
         if not is_folder(self.spark, path):
             # The file source accepts a single file only in the form of a glob pattern.
             path = f"{self.data_dir}/{{{name}.parquet}}"
-        schema = getattr(Tables, name).schema
-        return self.spark.readStream.schema(schema).options(**options).parquet(path)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

@@ -12,13 +12,13 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """A catalog database, created at ``location`` if it does not exist yet."""
+    """A catalog database whose tables lie in ``location``, or else where the catalog puts them."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        placement = f" LOCATION {_string_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){placement}", {"name": database})
+        self.location = location
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -31,7 +31,8 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole, its columns included, and return the published rows."""
-        rows.write.saveAsTable(f"{self.database}.{table}", mode="overwrite")
+        placement = {"path": f"{self.location}/{table}"} if self.location else {}
+        rows.write.saveAsTable(f"{self.database}.{table}", mode="overwrite", **placement)
         return self.read(table)
 
     def load_csv(self, table: str, path: str) -> int:
@@ -39,7 +40,3 @@ class Warehouse:
         loaded_rows = self.replace(table, read_csv_inferred(self.spark, path)).count()
         log.info("loaded %d rows into %s", loaded_rows, table)
         return loaded_rows
-
-
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -37,6 +37,11 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """Return a frame of the same shape that fails as soon as a task computes a row of it."""
+    return rows.repartition(2).where("assert_true(rand() < 0, 'planned failure') IS NULL")
+
+
 def write_table(path: Path, schema: StructType, rows: Iterable) -> None:
     """Write rows as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
