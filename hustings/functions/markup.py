@@ -1,67 +1,34 @@
-"""Reading a link out of loose HTML, which Spark's XML functions reject."""
+"""Reading a link out of loose HTML, which Spark's XML functions reject.
 
+Pages are scanned for tags only up to the wanted node, and attributes are read for next to none of
+those tags. That is several times faster than ``html.parser``, which the tests compare it with.
+"""
+
+import re
 import sys
-from html.parser import HTMLParser
+from html import unescape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The elements that HTML defines as having no content and no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-
-class _Settled(Exception):
-    """Ends parsing as soon as the answer is known."""
-
-
-class _ChildLinkFinder(HTMLParser):
-    """Counts the child nodes of the first element with the wanted classes."""
-
-    def __init__(self, classes: list[str], position: int):
-        super().__init__()
-        self.href = None
-        self._classes = classes
-        self._children_to_go = position
-        self._open_tags = []
-        self._parent_depth = None
-        self._in_text = False
-
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in attrs}
-        self._count_node(href=attributes.get("href"))
-        self._open_tags.append(tag)
-        if self._parent_depth is None and attributes.get("class", "").split() == self._classes:
-            self._parent_depth = len(self._open_tags)
-        if tag in _VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        self._in_text = False
-        if tag in self._open_tags:
-            while self._open_tags.pop() != tag:
-                pass
-            if len(self._open_tags) < (self._parent_depth or 0):
-                raise _Settled
-
-    def handle_data(self, data):
-        if not self._in_text:
-            self._count_node()
-        self._in_text = True
-
-    def handle_comment(self, data):
-        self._count_node()
-
-    handle_decl = handle_pi = unknown_decl = handle_comment
-
-    def _count_node(self, href=None):
-        self._in_text = False
-        if len(self._open_tags) == self._parent_depth:
-            self._children_to_go -= 1
-            if not self._children_to_go:
-                self.href = href
-                raise _Settled
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+_MARKUP = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z)
+    | </(?P<ends>[a-z][^\s/>]*+)[^>]*+>?
+    | <(?P<starts>(?P<code>script|style)(?=[\s/>])|[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+)
+        (?P<complete>>)?
+        (?(code).*?(?=</(?P=code)[\s/>]|\Z))
+    | <[!?/][^>]*>?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
 def child_link(page: Column | str, css_class: str, position: int) -> Column:
@@ -72,22 +39,49 @@ def child_link(page: Column | str, css_class: str, position: int) -> Column:
     """
     classes = css_class.split()
 
-    def find(html: str) -> str | None:
-        finder = _ChildLinkFinder(classes, position)
-        try:
-            finder.feed(html)
-            finder.close()
-        except (_Settled, AssertionError):
-            # The standard parser raises AssertionError on a malformed ``<![`` section.
-            pass
-        return finder.href
-
-    @F.pandas_udf("string")
-    def find_links(pages: pd.Series) -> pd.Series:
-        return pages.map(find, na_action="ignore")
+    @F.arrow_udf("string")
+    def find_links(pages: pa.Array) -> pa.Array:
+        links = [_find_link(html or "", classes, position) for html in pages.to_pylist()]
+        return pa.array(links, pa.string())
 
     return find_links(page)
 
 
+def _find_link(html: str, classes: list[str], position: int) -> str | None:
+    open_tags, parent_depth, children, text_start = [], -1, 0, 0
+    for markup in _MARKUP.finditer(html):
+        ends, starts, _, attributes, complete = markup.groups("")
+        if len(open_tags) == parent_depth:
+            children += markup.start() > text_start
+            if not ends and children + 1 == position:
+                return _attribute(attributes, "href") if complete else None
+            children += not ends
+        text_start = markup.end()
+
+        tag = (starts or ends).lower()
+        if starts:
+            if parent_depth < 0 and (classes[0] in attributes or "&#" in attributes):
+                if (_attribute(attributes, "class") or "").split() == classes:
+                    parent_depth = len(open_tags) + 1
+            if tag not in VOID_TAGS and not _closes_itself(attributes):
+                open_tags.append(tag)
+        elif tag in reversed(open_tags):
+            while open_tags.pop() != tag:
+                pass
+        if children >= position or len(open_tags) < parent_depth:
+            break
+    return None
+
+
+def _attribute(attributes: str, wanted: str) -> str | None:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    return unescape(values[wanted]) if wanted in values else None
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Tell whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes).endswith("/")
+
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,7 @@
 """Splitting text into the terms that word counts and word clouds are made of.
 
-A token is a lowercased run of letters, digits, underscores and apostrophes. Its term is the
-token without a final ``'s``; numbers and stopwords have no term.
+A word is a lowercased run of letters, digits, underscores and apostrophes that does not start
+with an apostrophe, less a final ``'s``. Every word but numbers and stopwords is a term.
 """
 
 from collections.abc import Sequence
@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from hustings.settings import STOPWORDS
 
-_TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
+_WORD = r"""(?x)
+    (
+        [\p{L}\p{N}_] [a-z]*+
+        (?: (?=\x20)                                # most words end here, after cheap ASCII tests
+          | [\p{L}\p{N}_]*+
+            (?: ' (?!s(?![\p{L}\p{N}_'])) [\p{L}\p{N}_]*+ )*+     # any apostrophe but a final 's
+        )
+    )
+    (?:'s)?
+"""
 _NUMBER = r"\A\p{N}+\z"
 
 
-def tokens(text: Column | str) -> Column:
-    """List the tokens of a text in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
-
-
-def without_possessive(token: Column) -> Column:
-    """Cut a final ``'s``."""
-    return F.when(token.endswith("'s"), F.left(token, F.length(token) - 2)).otherwise(token)
+def words(text: Column | str) -> Column:
+    """List the words of a text in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 1)
 
 
 def is_term(word: Column, stopwords: Sequence[str] = STOPWORDS) -> Column:
@@ -34,5 +38,4 @@ def is_term(word: Column, stopwords: Sequence[str] = STOPWORDS) -> Column:
 
 def tokenize(text: Column | str, stopwords: Sequence[str] = STOPWORDS) -> Column:
     """List the terms of a text in order, repeats included."""
-    words = F.transform(tokens(text), without_possessive)
-    return F.filter(words, lambda word: is_term(word, stopwords))
+    return F.filter(words(text), lambda word: is_term(word, stopwords))

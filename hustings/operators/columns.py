@@ -15,6 +15,15 @@ def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.select(*[_column(old).alias(new) for old, new in names.items()])
 
 
+def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a column that is computed once per row, however later filters use it.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it. It
+    cannot do that with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(expression)))
+
+
 def cast_to_integers(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn text such as ``172`` or ``172.0`` into bigints; blank is null, other text an error."""
 

@@ -1,18 +1,20 @@
 """Graph algorithms over a frame of ``source`` and ``target`` columns.
 
 Each is a loop of joins and aggregations whose state is kept in the shared checkpoint folder.
-Messages to a node are combined before the shuffle and joins split hot keys, so a node may have
-any degree.
+Messages to a node are combined before the shuffle and the edges of a hub are spread over many
+tasks, so a node may have any degree.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import skew_join
-from hustings.operators.rows import union_all
-from hustings.sources.scratch import materialize, materialize_counted
+from hustings.operators.rows import shuffle_partitions, union_all
+from hustings.sources.scratch import materialize, materialize_counted, materialize_with
 
 _ENDS = ("source", "target")
 
@@ -57,23 +59,24 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Give each ``node`` within reach its ``hops`` to the nearest of ``origins``, and that one.
 
     Edges run both ways, and of equally near origins the lowest wins. ``origins`` has one column,
-    ``node``. The search is breadth-first from all origins at once.
+    ``node``. The search is breadth-first from all origins at once, one job per hop.
     """
-    edges = materialize(_both_ways(edges.where("source != target")).distinct())
     frontier, reached = materialize_counted(
         origins.distinct().selectExpr("node", "0 AS hops", "node AS origin")
     )
     levels = [frontier]
-    while reached:
-        offers = (
-            skew_join(edges, frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
-        )
-        # Edges run both ways, so a neighbour that was seen before is in the last two levels.
-        unseen = offers.join(union_all(*levels[-2:]), "node", "left_anti")
-        frontier, reached = materialize_counted(unseen)
-        levels.append(frontier)
+    edges, edge_count = materialize_counted(_both_ways(edges.where("source != target")).distinct())
+    with _edges_in_place(edges, edge_count) as edges_from:
+        while reached:
+            offers = (
+                edges_from(frontier)
+                .groupBy("node")
+                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
+            )
+            # Edges run both ways, so a neighbour that was seen before is in the last two levels.
+            unseen = offers.join(union_all(*levels[-2:]), "node", "left_anti")
+            frontier, reached = materialize_counted(unseen)
+            levels.append(frontier)
     return union_all(*levels)
 
 
@@ -87,48 +90,75 @@ def page_rank(
     a weighted sum of what reaches the node over walks of each length. The walks need no global
     total between steps, and the weights follow afterwards from one sum per length.
     """
-    edges = materialize(edges)
-    nodes = materialize(
+    edges, edge_count = materialize_counted(edges)
+    nodes, node_count = materialize_counted(
         edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, outgoing, incoming)")
         .groupBy("node")
         .agg(F.sum("outgoing").alias("out_degree"), F.sum("incoming").alias("in_degree"))
     )
-    shares = nodes.where("out_degree > 0").select(
-        F.col("node").alias("source"), (damping / F.col("out_degree")).alias("share")
-    )
-    edges = materialize(skew_join(edges, shares, "source"))
-
-    walks = [nodes.selectExpr("node", "0 AS length", "1D AS mass")]
-    for done in range(0, iterations, steps_per_job):
-        steps = [walks[-1].where(F.col("length") == done)]
-        for length in range(done + 1, min(done + steps_per_job, iterations) + 1):
-            steps.append(
-                skew_join(edges, steps[-1].withColumnRenamed("node", "source"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(length).alias("length"), F.expr("sum(mass * share) AS mass"))
-            )
-        walks.append(materialize(union_all(*steps[1:])))
-    walks = union_all(*walks)
-
-    totals = dict(walks.groupBy("length").sum("mass").collect())
-    weight = F.lit(_walk_weights(totals, iterations))[F.col("length")]
-    scores = walks.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
+    degrees = nodes.where("out_degree > 0").selectExpr("node AS source", "out_degree")
+
+    walks, totals = [nodes.selectExpr("node", "0 AS length", "1D AS mass")], [node_count]
+    with _edges_in_place(materialize(skew_join(edges, degrees, "source")), edge_count) as edges_from:
+        for done in range(0, iterations, steps_per_job):
+            lengths = range(done + 1, min(done + steps_per_job, iterations) + 1)
+            steps = [walks[-1].where(f"length = {done}")]
+            for _ in lengths:
+                passed_on = F.expr(f"{damping}D * sum(mass / out_degree) AS mass")
+                arrivals = edges_from(steps[-1]).groupBy("node")
+                steps.append(arrivals.agg(F.expr("max(length) + 1 AS length"), passed_on))
+            sums = ", ".join(f"coalesce(sum(if(length = {n}, mass, 0)), 0)" for n in lengths)
+            longer, masses = materialize_with(union_all(*steps[1:]), F.expr(f"array({sums})"))
+            walks.append(longer)
+            totals += masses
+
+    weight = F.lit(_walk_weights(totals))[F.col("length")]
+    scores = union_all(*walks).groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
     return scores.join(nodes.select("node", "in_degree"), "node")
 
 
-def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:
+def _walk_weights(totals: list[float]) -> list[float]:
     """Return the weight of each walk length, given the total mass that walks of it carry.
 
     Each iteration makes all walks one step longer, and hands the score that this loses evenly to
     the walks of length 0, so that the scores add up to 1 again.
     """
     weights = []
-    for _ in range(iterations + 1):
-        carried = sum(weight * totals.get(length, 0) for length, weight in enumerate(weights, 1))
-        weights.insert(0, (1 - carried) / totals.get(0, 1))
+    for _ in totals:
+        carried = sum(weight * total for weight, total in zip(weights, totals[1:]))
+        weights.insert(0, (1 - carried) / max(totals[0], 1))
     return weights
 
 
+@contextmanager
+def _edges_in_place(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition stored edges once, and yield a function that moves rows along them.
+
+    The function replaces each row's ``node`` by every target of that node, shuffling only those
+    rows. A hub is a source with more than a partition's share of the edges, so there are fewer
+    hubs than partitions; its edges are salted and its row goes to every salt.
+    """
+    partitions = shuffle_partitions(edges)
+    degrees = edges.groupBy("source").count()
+    hubs = [row.source for row in degrees.where(F.col("count") > edge_count / partitions).collect()]
+    salts = F.when(F.col("source").isin(hubs), 4 * partitions).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    key = ["source", "salt"] if hubs else ["source"]
+    placed = edges.withColumn("salt", F.pmod(F.hash("target"), salts))
+    placed = placed.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+
+    def edges_from(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumnRenamed("node", "source")
+        rows = rows.withColumn("salt", every_salt) if hubs else rows
+        return placed.hint("merge").join(rows, key).withColumnRenamed("target", "node")
+
+    try:
+        placed.count()
+        yield edges_from
+    finally:
+        placed.unpersist()
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.columns import with_costly_column
 from hustings.settings import ACTION_RECOMMENDED_PCT, ACTION_REQUIRED_PCT
 
 FILE_SYSTEM = ["host", "mount"]
 
-_LINE_END = r"\r?\n|\r\z"
+_FIRST_FIVE_FIELDS = r"\A *(?:[^ ]+ +){5}"
 _PERCENT_OR_DASH = r"\A(?:[0-9]{1,3}%|-)\z"
-_MESSAGE = "%s on %s is %d%% full: %s of %s taken, %s left. %s"
 _ADVICE = {
     "ok": "Nothing needs doing.",
     "recommended": "Plan to add or clear space.",
@@ -40,12 +40,18 @@ def report_lines(reports: DataFrame) -> DataFrame:
 
     ``used_pct`` is null where the report has a dash instead of figures.
     """
+    # Splitting at a single character is many times faster than splitting at a pattern.
+    ended = F.concat("report", F.lit("\n"))
+    text = F.replace(ended, F.lit("\r\n"), F.lit("\n"))
+    lines = reports.select("*", F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    candidates = lines.where("contains(line, '% ') OR contains(line, '- ')")
+    mount = F.when(F.size("fields") == 6, F.get("fields", 5)).otherwise(
+        F.rtrim(F.regexp_replace("line", _FIRST_FIVE_FIELDS, ""))
+    )
     return (
-        reports.select(
-            "host", "reported_at", F.posexplode(F.split("report", _LINE_END)).alias("place", "line")
-        )
-        .withColumn("fields", F.split(F.trim("line"), " +", 6))
-        .where((F.size("fields") == 6) & F.get("fields", 4).rlike(_PERCENT_OR_DASH))
+        with_costly_column(candidates, "fields", F.array_remove(F.split("line", " "), ""))
+        .where((F.size("fields") >= 6) & F.get("fields", 4).rlike(_PERCENT_OR_DASH))
+        .withColumn("mount", mount)
         .selectExpr(
             "host",
             "reported_at",
@@ -55,7 +61,7 @@ def report_lines(reports: DataFrame) -> DataFrame:
             "get(fields, 2) AS used",
             "get(fields, 3) AS free",
             "try_cast(replace(get(fields, 4), '%') AS int) AS used_pct",
-            "get(fields, 5) AS mount",
+            "mount",
         )
     )
 
@@ -75,8 +81,9 @@ def usage_readings(reports: DataFrame) -> DataFrame:
 def with_alerts(lines: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """Add each report line's ``band`` and a ``message`` for whoever looks after the host."""
     advice = F.create_map(*[F.lit(text) for entry in _ADVICE.items() for text in entry])
-    figures = ["mount", "host", "used_pct", "used", "size", "free"]
-    message = F.format_string(_MESSAGE, *figures, advice[F.col("band")])
-    return lines.withColumn("band", bands.of(F.col("used_pct"))).withColumn(
-        "message", F.when(F.isnotnull("band"), message)
+    figures = F.expr(
+        "mount || ' on ' || host || ' is ' || string(used_pct) || '% full: '"
+        " || used || ' of ' || size || ' taken, ' || free || ' left. '"
     )
+    banded = lines.withColumn("band", bands.of(F.col("used_pct")))
+    return banded.withColumn("message", F.concat(figures, advice[F.col("band")]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.plans.contacts import jobs, network, quality, tags
-from hustings.sources.files import write_csv
+from hustings.sources.files import small_table, write_csv
 from hustings.sources.scratch import scratch_path
 from hustings.sources.tables import Tables
 from hustings.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.tag_assignments,
         tables.tag_definitions,
     )
-    return spark.createDataFrame(reports, "table_name string, source_rows long, loaded_rows long")
+    return small_table(spark, "table_name string, source_rows bigint, loaded_rows bigint", reports)
 
 
 def csv_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

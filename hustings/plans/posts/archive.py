@@ -7,26 +7,22 @@ from pyspark.sql.types import StructType
 from hustings.plans.posts.search import unescaped
 from hustings.schemas import POSTS
 from hustings.sources.files import read_csv, write_csv
-from hustings.sources.scratch import materialize_with
 from hustings.sources.stored import StoredTable
 
 HARVEST_ARCHIVE_SCHEMA = StructType(list(POSTS)).add("first_harvest", "integer")
 
 
-def add_missing(archive: StoredTable, posts: DataFrame) -> None:
+def add_missing(archive: StoredTable, posts: DataFrame, delivery: DataFrame) -> None:
     """Append those of the different ``posts`` that an archive without a key lacks.
 
-    Only the archived posts from the same span of time are read. Repeating the call changes
-    nothing, so a job that was stopped can simply run again.
+    ``delivery`` holds the raw rows that they were taken from; only archived posts from its span
+    of time are read. Repeating the call changes nothing, so a stopped job can simply run again.
     """
-    posts, (earliest, latest) = materialize_with(
-        posts, F.expr("array(min(unix_micros(posted_at)), max(unix_micros(posted_at)))")
-    )
-    if earliest is None:
+    span = delivery.selectExpr("min(unix_micros(posted_at))", "max(unix_micros(posted_at))").first()
+    if None in span:
         return
-    archived = archive.read().where(
-        f"posted_at BETWEEN timestamp_micros({earliest}) AND timestamp_micros({latest})"
-    )
+    earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in span)
+    archived = archive.read().where(F.col("posted_at").between(earliest, latest))
     same_post = [posts[name].eqNullSafe(archived[name]) for name in POSTS.names]
     archive.merge(posts.join(archived, same_post, "left_anti"))
 
@@ -34,7 +30,7 @@ def add_missing(archive: StoredTable, posts: DataFrame) -> None:
 def merge_harvest(archive: StoredTable, harvest: DataFrame, number: int) -> None:
     """Unescape a harvest's posts and archive the new ones, ``number`` being ``first_harvest``."""
     posts = unescaped(harvest.select(*POSTS.names)).distinct()
-    add_missing(archive, posts.withColumn("first_harvest", F.lit(number)))
+    add_missing(archive, posts.withColumn("first_harvest", F.lit(number)), harvest)
 
 
 def save_csv(posts: DataFrame, path: str) -> None:

@@ -1,30 +1,25 @@
 """Models learned from the words of posts."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.phrases import Phrases, holds_phrase, phrase_words
-from hustings.functions.words import tokenize, tokens
+from hustings.functions.words import words
 from hustings.operators.joins import skew_join
 from hustings.plans.posts.attribution import bundle_posts, count_bundled
 from hustings.plans.posts.authors import handle_holders, posts_by
-from hustings.plans.posts.search import matching
 from hustings.plans.posts.terms import term_occurrences
 from hustings.settings import STOPWORDS
-from hustings.sources.scratch import materialize, materialize_counted, materialize_with
+from hustings.sources.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
-_TOPIC_SCHEMA = "topic int, leading_words string, posts bigint, share double"
-
 
 def score_relevance(
     posts: DataFrame, phrases: Phrases, hold_out_every: int = 5
@@ -35,8 +30,8 @@ def score_relevance(
     ``hold_out_every``. Returns the scores of all posts, and the area under the ROC curve on the
     held-out ones if both kinds are among them.
     """
-    words = tokens(F.replace("text", F.lit("'"), F.lit(" ")))
-    # Splitting at apostrophes keeps a phrase's words from hiding in a token, but leaves an "s".
+    # Splitting at apostrophes keeps a phrase's words from hiding in others, but leaves an "s".
+    parts = words(F.replace("text", F.lit("'"), F.lit(" ")))
     hidden = [*phrase_words(phrases), *STOPWORDS, "s"]
     labelled = (
         posts.where("text IS NOT NULL")
@@ -46,7 +41,7 @@ def score_relevance(
             "tweet_id",
             holds_phrase("text", phrases).cast("double").alias("label"),
             (F.col("tweet_id") % hold_out_every == 0).alias("held_out"),
-            F.array_except(words, F.lit(hidden)).alias("words"),
+            F.array_except(parts, F.lit(hidden)).alias("words"),
         )
     )
     examples, (learned_labels, tested_labels) = materialize_with(
@@ -117,42 +112,6 @@ def classify_parties(
     return predictions, accuracy
 
 
-def discover_topics(
-    posts: DataFrame,
-    phrases: Phrases,
-    topics: int = 8,
-    leading_words: int = 10,
-    vocabulary_size: int = 20_000,
-    seed: int = 1,
-) -> DataFrame:
-    """Find the themes of matching posts by latent Dirichlet allocation.
-
-    Each post counts for the theme that it is most about. The phrases' own words are left out,
-    since they would lead every theme.
-    """
-    terms = tokenize("text", [*STOPWORDS, *phrase_words(phrases)]).alias("terms")
-    documents, words = materialize_with(
-        matching(posts, phrases).groupBy("tweet_id").agg(F.min("text").alias("text")).select(terms),
-        F.sum(F.size("terms")),
-    )
-    if not words:
-        return posts.sparkSession.createDataFrame([], _TOPIC_SCHEMA)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
-    vectorizer = vectorizer.fit(documents)
-    vectors, total = materialize_counted(vectorizer.transform(documents).select("features"))
-    model = LDA(k=topics, seed=seed, subsamplingRate=0.2).fit(vectors)
-
-    mixture = vector_to_array("topicDistribution")
-    main_topic = (F.array_position(mixture, F.array_max(mixture)) - 1).alias("topic")
-    sizes = dict(model.transform(vectors).groupBy(main_topic).count().collect())
-    vocabulary = vectorizer.vocabulary
-    themes = [
-        (topic, " ".join(vocabulary[i] for i in indices), sizes.get(topic, 0), sizes.get(topic, 0) / total)
-        for topic, indices, _ in model.describeTopics(leading_words).collect()
-    ]
-    return posts.sparkSession.createDataFrame(themes, _TOPIC_SCHEMA)
-
-
 def _party_evidence(usage: DataFrame, teachers: DataFrame, smoothing: float) -> DataFrame:
     """Give the log-likelihood of each handle's words under each party, against all parties.
 

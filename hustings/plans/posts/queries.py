@@ -10,7 +10,7 @@ from hustings.plans.contacts.jobs import publish_handles
 from hustings.plans.members.careers import jobs_of
 from hustings.plans.members.directory import party_memberships, with_party
 from hustings.plans.members.roster import sitting_members
-from hustings.plans.posts import accounts, archive, attribution, jobs, models, terms, trends
+from hustings.plans.posts import accounts, archive, attribution, jobs, models, terms, topics, trends
 from hustings.settings import RECENT_SINCE, SEARCH_PHRASES, SEARCH_SINCE
 from hustings.sources.scratch import scratch_path
 from hustings.sources.tables import Tables
@@ -61,7 +61,7 @@ def post_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every term, and the posts that hold it."""
-    return terms.count_terms_and_posts(Tables(spark, data_dir).posts.distinct())
+    return terms.count_terms_and_posts(Tables(spark, data_dir).posts)
 
 
 def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def keyword_post_topics(
     spark: SparkSession, data_dir: str, phrases: Phrases = SEARCH_PHRASES
 ) -> DataFrame:
     """Group the matching posts into themes, each with its leading words and share of posts."""
-    return models.discover_topics(Tables(spark, data_dir).posts, phrases)
+    return topics.discover_topics(Tables(spark, data_dir).posts, phrases)
 
 
 def _memberships(tables: Tables) -> DataFrame:

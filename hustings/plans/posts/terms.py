@@ -1,6 +1,6 @@
 """Counting the terms and fixed pairs of words behind word clouds.
 
-These functions count every row they are given; remove repeated posts first if they should not.
+Unless they say otherwise, these functions count every row they are given, repeated ones too.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.phrases import Phrases, holds_phrase, phrase_words
-from hustings.functions.words import is_term, tokens, without_possessive
+from hustings.functions.words import is_term, words
 from hustings.operators.joins import skew_join
 from hustings.operators.ranking import top_per_group
 from hustings.operators.rows import shuffle_partitions, union_all
@@ -28,25 +28,45 @@ SHARE_DAMPING = 20
 
 def term_occurrences(posts: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """Give a row per occurrence of a ``term`` in a post, without the text."""
-    return (
-        posts.withColumn("term", F.explode(tokens("text")))
-        .withColumn("term", without_possessive(F.col("term")))
-        .where(is_term(F.col("term"), stopwords))
-        .drop("text")
-    )
+    occurrences = posts.withColumn("term", F.explode(words("text"))).drop("text")
+    return occurrences.where(is_term(F.col("term"), stopwords))
 
 
-def count_terms(posts: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
-    """Count the occurrences (``n``) of each term."""
-    return term_occurrences(posts, stopwords).groupBy("term").agg(F.count("*").alias("n"))
+def count_terms(
+    posts: DataFrame, stopwords: Sequence[str] = STOPWORDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count the occurrences (``n``) of each term, separately per value of ``by``.
+
+    No word spans a space, so the pieces between spaces are counted first and the costly pattern
+    runs once per different piece instead of over all text.
+    """
+    pieces = posts.select(*by, F.explode(F.split("text", " ")).alias("text"))
+    occurrences = term_occurrences(pieces.groupBy(*by, "text").count(), stopwords)
+    return occurrences.groupBy(*by, "term").agg(F.sum("count").alias("n"))
 
 
 def count_terms_and_posts(posts: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
-    """Count the occurrences of each term and the different post ids that hold it."""
+    """Count each term's occurrences in the different rows, and the post ids that hold it."""
+    single, repeated = _split_by_rows_per_id(posts)
+    # Every word is listed once for the post and then once for each of its occurrences.
+    in_single = (
+        single.select(words("text").alias("all"))
+        .selectExpr("all", "array_distinct(all) AS different")
+        .selectExpr("size(different) AS different", "concat(different, all) AS listed")
+        .selectExpr("different", "posexplode(listed) AS (place, term)")
+        .selectExpr("term", "bigint(place >= different) AS n", "int(place < different) AS posts")
+    )
+    in_repeated = (
+        repeated.distinct()
+        .select("tweet_id", F.explode(words("text")).alias("term"))
+        .groupBy("term", "tweet_id")
+        .agg(F.count("*").alias("n"), F.lit(1).alias("posts"))
+    )
     return (
-        term_occurrences(posts, stopwords)
+        union_all(in_single, in_repeated)
+        .where(is_term(F.col("term"), stopwords))
         .groupBy("term")
-        .agg(F.count("*").alias("n"), F.count_distinct("tweet_id").alias("post_count"))
+        .agg(F.sum("n").alias("n"), F.sum("posts").alias("post_count"))
     )
 
 
@@ -87,16 +107,13 @@ def terms_and_pairs(
     Both come from one pass over the texts. Pairs are scored by Dunning's likelihood ratio
     ("Accurate methods for the statistics of surprise and coincidence", 1993).
     """
-    first, second = (without_possessive(F.col(name)) for name in ("first_term", "second_term"))
+    first, second = F.col("first_term"), F.col("second_term")
     neighbours, total = materialize_with(
-        posts.select(tokens("text").alias("first_term"))
+        posts.select(words("text").alias("first_term"))
         .withColumn("second_term", F.expr("slice(first_term, 2, size(first_term))"))
         .selectExpr("inline(arrays_zip(first_term, second_term))")
         .where(is_term(first, stopwords))
-        .groupBy(
-            first.alias("first_term"),
-            F.when(is_term(second, stopwords), second).alias("second_term"),
-        )
+        .groupBy(first, F.when(is_term(second, stopwords), second).alias("second_term"))
         .agg(F.count("*").alias("n")),
         F.expr("coalesce(sum(n), 0)"),
     )
@@ -123,9 +140,9 @@ def word_cloud(
     counts, pairs = terms_and_pairs(posts, stopwords)
     pairs = materialize(pairs)
     taken = pairs.selectExpr("explode(array(first_term, second_term)) AS term", "-n AS n")
-    words = union_all(counts, taken).groupBy("term").agg(F.sum("n").alias("n")).where("n > 0")
+    singles = union_all(counts, taken).groupBy("term").agg(F.sum("n").alias("n")).where("n > 0")
     joined = pairs.selectExpr("concat(first_term, ' ', second_term) AS term", "n")
-    return heaviest_terms(union_all(merge_plurals(words), joined), size)
+    return heaviest_terms(union_all(merge_plurals(singles), joined), size)
 
 
 def dominant_terms(
@@ -158,11 +175,16 @@ def suggest_search_terms(
     posts: DataFrame, phrases: Phrases, stopwords: Sequence[str] = STOPWORDS, size: int = 100
 ) -> DataFrame:
     """Rank the words outside the phrases by the share of their posts that hold a phrase."""
-    flagged = posts.select("tweet_id", "text", holds_phrase("text", phrases).alias("matches"))
+    matches = holds_phrase("text", phrases).alias("matches")
+    term = F.explode(F.array_distinct(words("text"))).alias("term")
+    in_single, in_repeated = (
+        part.select("tweet_id", "text", matches).select("tweet_id", "matches", term)
+        for part in _split_by_rows_per_id(posts)
+    )
+    in_repeated = in_repeated.groupBy("tweet_id", "term").agg(F.bool_or("matches").alias("matches"))
     return (
-        term_occurrences(flagged, [*stopwords, *phrase_words(phrases)])
-        .groupBy("term", "tweet_id")
-        .agg(F.bool_or("matches").alias("matches"))
+        union_all(in_single, in_repeated)
+        .where(is_term(F.col("term"), [*stopwords, *phrase_words(phrases)]))
         .groupBy("term")
         .agg(F.count("*").alias("all_posts"), F.count_if("matches").alias("matching_posts"))
         .where("matching_posts > 0")
@@ -177,9 +199,7 @@ def distinctive_terms(
 ) -> DataFrame:
     """Rank for each of a few groups the terms of which it has the largest share."""
     shares = (
-        term_occurrences(posts, stopwords)
-        .groupBy(group, "term")
-        .agg(F.count("*").alias("n"))
+        count_terms(posts, stopwords, by=[group])
         .withColumn("n_all", F.sum("n").over(Window.partitionBy("term")))
         .withColumn("score", F.expr(f"n / (n_all + {SHARE_DAMPING})"))
     )
@@ -187,6 +207,19 @@ def distinctive_terms(
     return ranked.select(group, "term_rank", "term", "n", "n_all", "score")
 
 
+def _split_by_rows_per_id(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split posts into those whose id has one row, which are nearly all, and the others.
+
+    Counting different ids per term would shuffle a row for every word of every post. For the
+    first part it is enough to count rows.
+    """
+    repeated_ids = materialize(posts.groupBy("tweet_id").count().where("count > 1").drop("count"))
+    return (
+        skew_join(posts, repeated_ids, "tweet_id", "left_anti"),
+        skew_join(posts, repeated_ids, "tweet_id", "left_semi"),
+    )
+
+
 def _likelihood_ratio(n: Column, first_n: Column, second_n: Column, total: int) -> Column:
     """Score how much better two rates explain the second word than one: after the first, or not."""
 

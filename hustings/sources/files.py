@@ -7,8 +7,10 @@ line breaks, quotes and outer spaces survive.
 from collections.abc import Sequence
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hustings.sources.filesystem import MARK_WHEN_COMPLETE, matching_paths
@@ -25,9 +27,13 @@ _CSV_DIALECT = {
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """Return an empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def small_table(
+    spark: SparkSession, schema: StructType | str, rows: Sequence[tuple] = ()
+) -> DataFrame:
+    """Return a few given rows, or none, as a frame that needs no Python workers to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
@@ -63,7 +69,7 @@ def read_csv(
     if missing_ok:
         paths = [path for path in paths if matching_paths(spark, path)]
     if not paths:
-        return no_rows(spark, schema)
+        return small_table(spark, schema)
     leading = [StructField(_INDEX_COLUMN, StringType())] if index else []
     reader = _reader(spark, StructType(leading + schema.fields), pattern).options(**_CSV_DIALECT)
     # A null marker that no file holds keeps Spark from reading quoted empty text as null.

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from hustings.operators.joins import skew_join
 from hustings.operators.rows import union_all
-from hustings.sources.files import no_rows
+from hustings.sources.files import small_table
 from hustings.sources.filesystem import MARK_WHEN_COMPLETE, complete_folders
 
 
@@ -50,7 +50,7 @@ class ParquetTable:
         cls, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()
     ) -> "ParquetTable":
         """Open a table that is empty until its first write."""
-        return cls(path, no_rows(spark, schema), key)
+        return cls(path, small_table(spark, schema), key)
 
     def read(self) -> DataFrame:
         """Return the current rows; later writes do not affect the returned frame."""

@@ -13,7 +13,7 @@ from hustings.functions.phrases import Phrases
 from hustings.operators.rows import union_all
 from hustings.plans.posts.archive import add_missing
 from hustings.plans.posts.search import matching, phrase_occurrences, tracked_matches
-from hustings.plans.posts.terms import count_terms
+from hustings.plans.posts.terms import term_occurrences
 from hustings.schemas import record
 from hustings.settings import STOPWORDS
 from hustings.sources.stored import StoredTable
@@ -41,7 +41,7 @@ def collect_matches(
     """
 
     def store(batch: DataFrame) -> None:
-        add_missing(archive, tracked_matches(batch, social_handles, phrases, since))
+        add_missing(archive, tracked_matches(batch, social_handles, phrases, since), batch)
 
     return run.for_each_batch(posts, store)
 
@@ -69,5 +69,6 @@ def maintain_term_counts(
     stopwords: Sequence[str] = STOPWORDS,
 ) -> StreamingQuery:
     """Keep the count of each term in the different posts that hold a phrase."""
-    totals = count_terms(first_arrivals(matching(posts, phrases)), stopwords)
+    occurrences = term_occurrences(first_arrivals(matching(posts, phrases)), stopwords)
+    totals = occurrences.groupBy(*TERM_COUNT_KEY).agg(F.count("*").alias("n"))
     return run.for_each_batch(totals, counts.merge)

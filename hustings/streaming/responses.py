@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
+from hustings.operators.columns import with_costly_column
 from hustings.operators.ranking import latest_per_key
 from hustings.plans.handles.profiles import handles_of_contacts, page_links
 from hustings.plans.handles.upsert import upserted
@@ -48,7 +49,6 @@ def maintain_handles(
 
 def _newest_with(parsed: DataFrame, column: str) -> DataFrame:
     """Keep each key's newest response in which ``column`` is not null."""
-    # Behind explode the test cannot be pushed below the parsing, which would then run twice.
-    once = F.explode(F.array(column)).alias(column)
-    usable = parsed.select("request_key", "response_id", once).dropna(subset=[column])
+    parsed = with_costly_column(parsed.select("request_key", "response_id", column), column, F.col(column))
+    usable = parsed.where(F.isnotnull(column))
     return latest_per_key(usable, ["request_key"], "response_id")

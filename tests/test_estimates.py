@@ -10,7 +10,7 @@ import pytest
 from hustings import schemas
 from hustings.plain_sql import expand
 from hustings.plans.capacity.queries import approx_usage_percentiles
-from hustings.plans.posts import models, queries
+from hustings.plans.posts import models, queries, topics
 from tests.support import assert_rows, at, data_dir, frame, sql_rows, tuples
 
 
@@ -137,7 +137,7 @@ def test_planted_themes_are_recovered(spark):
         for _ in range(int(400 * share))
     ]
     posts = posts_of(spark, [*texts, "off topic", None])
-    found = models.discover_topics(posts.union(posts), "heat pump", topics=2, leading_words=4)
+    found = topics.discover_topics(posts.union(posts), "heat pump", topics=2, leading_words=4)
     shares = tuples(found.select("share", "leading_words"))
     assert {share: sorted(words.split()) for share, words in shares} == themes
 

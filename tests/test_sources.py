@@ -182,7 +182,7 @@ def test_rows_of_a_retried_task_are_not_stored_twice(spark, database, monkeypatc
 
     def write_with_one_retry(self, rows, table, mode):
         write(self, rows, table, mode)
-        if next(retries, False):
+        if mode == "append" and next(retries, False):
             write(self, rows, table, "append")
 
     monkeypatch.setattr(Database, "_write", write_with_one_retry)
