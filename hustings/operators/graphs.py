@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import skew_join
-from hustings.operators.rows import shuffle_partitions, union_all
+from hustings.operators.partitions import partitions_for
+from hustings.operators.rows import union_all
 from hustings.sources.scratch import materialize, materialize_counted, materialize_with
 
 _ENDS = ("source", "target")
+_EDGES_PER_PARTITION = 20_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def _edges_in_place(edges: DataFrame, edge_count: int) -> Iterator[Callable[[Dat
     rows. A hub is a source with more than a partition's share of the edges, so there are fewer
     hubs than partitions; its edges are salted and its row goes to every salt.
     """
-    partitions = shuffle_partitions(edges)
+    partitions = partitions_for(edges.sparkSession, edge_count, _EDGES_PER_PARTITION)
     degrees = edges.groupBy("source").count()
     hubs = [row.source for row in degrees.where(F.col("count") > edge_count / partitions).collect()]
     salts = F.when(F.col("source").isin(hubs), 4 * partitions).otherwise(1)
@@ -150,7 +152,8 @@ def _edges_in_place(edges: DataFrame, edge_count: int) -> Iterator[Callable[[Dat
     def edges_from(rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("node", "source")
         rows = rows.withColumn("salt", every_salt) if hubs else rows
-        return placed.hint("merge").join(rows, key).withColumnRenamed("target", "node")
+        moved = placed.hint("merge").join(rows.repartition(partitions, *key), key)
+        return moved.withColumnRenamed("target", "node")
 
     try:
         placed.count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import skew_join
-from hustings.operators.rows import shuffle_partitions
+from hustings.operators.partitions import spread
 
 
 def covered_spans(intervals: DataFrame, key: Sequence[str], depth: int = 1) -> DataFrame:
@@ -58,10 +58,8 @@ def overlapping_pairs(
         spans.withColumn("cell", F.expr(f"explode({cells_covered})")), shares, cell
     ).withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
 
-    tasks = shuffle_partitions(spans)
-    candidates = covers.repartition(tasks, *cell, "share").join(
-        starts.repartition(tasks, *cell, "share").hint("merge"), [*cell, "share"]
-    )
+    task = [*cell, "share"]
+    candidates = spread(covers, *task).join(spread(starts, *task).hint("merge"), task)
     return candidates.where(
         f"later_start < end AND (start, {owner}) < (later_start, later_owner)"
     ).selectExpr(

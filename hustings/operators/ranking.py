@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.operators.rows import shuffle_partitions
+from hustings.operators.partitions import shuffle_partitions
 
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -34,6 +34,6 @@ def top_per_group(
         return candidates.withColumn(rank, place).where(F.col(rank) <= limit)
 
     if limit > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
         rows = first_rows(rows, *group, salt)
     return first_rows(rows, *group)

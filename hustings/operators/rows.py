@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.text import loosely_equals
+from hustings.operators.partitions import spread
 
 
 def filter_equals(rows: DataFrame, **values: str | int) -> DataFrame:
@@ -55,16 +56,7 @@ def repeat_rows(rows: DataFrame, copies: str, block_size: int = 10_000) -> DataF
     )
     in_block = F.sequence(F.lit(1), F.least("_left", F.lit(block_size)))
     return (
-        blocks.repartition(shuffle_partitions(rows), *blocks.columns)
+        spread(blocks, *blocks.columns)
         .withColumn("_copy", F.explode(in_block))
         .drop("_left", "_copy")
     )
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Return the session's number of shuffle partitions.
-
-    Naming it in ``repartition`` stops Spark from merging partitions whose input is small but
-    whose work or output is large.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import skew_join
-from hustings.operators.rows import shuffle_partitions
+from hustings.operators.partitions import spread
 from hustings.plans.contacts.people import live_contacts
 from hustings.sources.scratch import materialize_with
 
@@ -32,9 +32,9 @@ def tag_pairs(
         F.expr("coalesce(sum(count), 0)"),
     )
     members = tag_sets.selectExpr("count", "tags", "posexplode(tags) AS (place, tag_a)")
+    rests = members.selectExpr("count", "tag_a", "slice(tags, place + 2, size(tags)) AS later_tags")
     shared = (
-        members.selectExpr("count", "tag_a", "slice(tags, place + 2, size(tags)) AS later_tags")
-        .repartition(shuffle_partitions(members), "tag_a", "later_tags")
+        spread(rests, "tag_a", "later_tags")
         .selectExpr("count", "tag_a", "explode(later_tags) AS tag_b")
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("count").alias("contacts_both"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hustings.functions.phrases import Phrases
 from hustings.plans.contacts.jobs import HANDLE_TABLE, publish_handles
-from hustings.plans.posts.search import newest_first, newest_per_author, tracked_matches
+from hustings.plans.posts.search import newest, newest_per_author, tracked_matches
 from hustings.plans.posts.terms import word_cloud
 from hustings.settings import POSTS_PER_AUTHOR
 from hustings.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def collect_matches(
 
 def read_newest(warehouse: Warehouse, table: str = MATCH_TABLE, limit: int = 10_000) -> DataFrame:
     """Read the newest posts of a warehouse table."""
-    return warehouse.read(table).orderBy(*newest_first()).limit(limit)
+    return newest(warehouse.read(table), limit)
 
 
 def monitor_posts(

@@ -51,6 +51,22 @@ def newest_first() -> list[Column]:
     return [F.desc("posted_at"), F.desc("tweet_id"), F.asc_nulls_last("text"), F.asc("user_name")]
 
 
+def newest(posts: DataFrame, limit: int) -> DataFrame:
+    """Keep the newest posts.
+
+    A plain top-k gathers ``limit`` candidates from every input file in one place. Hourly counts
+    show beforehand how far back to go, so older files are skipped altogether.
+    """
+    hours = posts.groupBy(F.expr("floor(unix_seconds(posted_at) / 3600) * 3600 AS hour")).count()
+    covered = 0
+    for hour, count in hours.orderBy(F.desc("hour")).take(limit):
+        covered += count
+        if covered >= limit:
+            posts = posts.where(F.col("posted_at") >= F.timestamp_seconds(F.lit(hour)))
+            break
+    return posts.hint("rebalance").orderBy(*newest_first()).limit(limit)
+
+
 def newest_per_author(posts: DataFrame, limit: int = POSTS_PER_AUTHOR) -> DataFrame:
     """Keep each author's newest posts, however the author's name is capitalised."""
     return top_per_group(with_handle(posts), ["handle"], newest_first(), limit).select(posts.columns)

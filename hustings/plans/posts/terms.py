@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hustings.functions.phrases import Phrases, holds_phrase, phrase_words
 from hustings.functions.words import is_term, words
 from hustings.operators.joins import skew_join
+from hustings.operators.partitions import shuffle_partitions
 from hustings.operators.ranking import top_per_group
-from hustings.operators.rows import shuffle_partitions, union_all
+from hustings.operators.rows import union_all
 from hustings.settings import STOPWORDS
 from hustings.sources.scratch import materialize, materialize_with
 
@@ -47,18 +48,20 @@ def count_terms(
 
 def count_terms_and_posts(posts: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """Count each term's occurrences in the different rows, and the post ids that hold it."""
-    single, repeated = _split_by_rows_per_id(posts)
+    # Packed in one column, the row is the same for both parts, so they can share a shuffle.
+    content = "array(text, user_name, string(unix_micros(posted_at))) AS content"
+    single, repeated = _split_by_rows_per_id(posts.selectExpr("tweet_id", content))
+    post_words = words(F.col("content")[0])
     # Every word is listed once for the post and then once for each of its occurrences.
     in_single = (
-        single.select(words("text").alias("all"))
+        single.select(post_words.alias("all"))
         .selectExpr("all", "array_distinct(all) AS different")
-        .selectExpr("size(different) AS different", "concat(different, all) AS listed")
-        .selectExpr("different", "posexplode(listed) AS (place, term)")
-        .selectExpr("term", "bigint(place >= different) AS n", "int(place < different) AS posts")
+        .selectExpr("size(different) AS firsts", "posexplode(different || all) AS (place, term)")
+        .selectExpr("term", "bigint(place >= firsts) AS n", "int(place < firsts) AS posts")
     )
     in_repeated = (
         repeated.distinct()
-        .select("tweet_id", F.explode(words("text")).alias("term"))
+        .select("tweet_id", F.explode(post_words).alias("term"))
         .groupBy("term", "tweet_id")
         .agg(F.count("*").alias("n"), F.lit(1).alias("posts"))
     )
@@ -157,7 +160,7 @@ def dominant_terms(
     # Sketches are merged in two stages, so the last task does not get one from every input task.
     sketches = (
         term_occurrences(posts, stopwords)
-        .groupBy(F.spark_partition_id() % shuffle_partitions(posts))
+        .groupBy(F.spark_partition_id() % shuffle_partitions(posts.sparkSession))
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
     combined = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
@@ -213,7 +216,9 @@ def _split_by_rows_per_id(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     Counting different ids per term would shuffle a row for every word of every post. For the
     first part it is enough to count rows.
     """
-    repeated_ids = materialize(posts.groupBy("tweet_id").count().where("count > 1").drop("count"))
+    repeated_ids = posts.groupBy("tweet_id").count().where("count > 1").drop("count")
+    # As shuffle joins, both parts come from one scan of the texts.
+    repeated_ids = repeated_ids.hint("shuffle_hash")
     return (
         skew_join(posts, repeated_ids, "tweet_id", "left_anti"),
         skew_join(posts, repeated_ids, "tweet_id", "left_semi"),

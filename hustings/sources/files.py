@@ -91,13 +91,15 @@ def write_json_arrays(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 10_000
 ) -> None:
     """Replace ``path`` by text files that each hold one JSON array of up to ``rows_per_file``."""
-    document = F.struct(*[name for name in rows.columns if name not in partition_by])
-    file_number = F.floor(F.monotonically_increasing_id() / rows_per_file)
-    options = {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMAT}
+    fields = F.struct(*[name for name in rows.columns if name not in partition_by])
+    document = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMAT})
     arrays = (
-        rows.select(*partition_by, file_number.alias("file_number"), document.alias("document"))
+        rows.select(*partition_by, document.alias("document"))
+        # In a fixed order, a task that has to run again puts each row in the same file as before.
+        .sortWithinPartitions(*partition_by, "document")
+        .withColumn("file_number", F.expr(f"monotonically_increasing_id() DIV {rows_per_file}"))
         .groupBy(*partition_by, "file_number")
-        .agg(F.to_json(F.collect_list("document"), options).alias("documents"))
+        .agg(F.expr("'[' || array_join(collect_list(document), ',') || ']' AS documents"))
         .drop("file_number")
     )
     writer = arrays.write.mode("overwrite").partitionBy(*partition_by)

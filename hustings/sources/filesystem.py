@@ -26,13 +26,25 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.isDirectory(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/hustings-{uuid4().hex}"
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """Return the size of a file, or of all files in a folder."""
     filesystem, path = _locate(spark, location)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return location
+    return filesystem.getContentSummary(path).getLength()
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/hustings-{uuid4().hex}"
+        self._filesystem, self._path = _locate(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with everything in it."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def _locate(spark: SparkSession, location: str):

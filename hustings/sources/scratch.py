@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -8,16 +11,33 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.sources.filesystem import make_temporary_folder
+from hustings.sources.filesystem import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folder = cache(make_temporary_folder)
+_application_folder = cache(TemporaryFolder)
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path that all executors can reach and that lasts until Spark exits."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    """Return an unused path that all executors can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    folder = _scoped_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{folder.location}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block used, so a long-lived application does not fill it."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,5 +71,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(make_temporary_folder(spark, tempfile.gettempdir()))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).location)
     return context.getCheckpointDir()

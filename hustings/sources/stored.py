@@ -68,16 +68,24 @@ class ParquetTable:
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows with the same key, if the table has a key."""
         folders = self._live_folders()
-        if not folders or (self.key and len(folders) > self.max_patches):
-            self._write(self._overlay(self.read(), self._conform(rows)), "full", folders)
-        else:
-            self._write(rows, "patch", folders)
+        if not folders:
+            self._write(self._overlay(self._initial, self._conform(rows)), "full", folders)
+            return
+        self._write(rows, "patch", folders)
+        if self.key and len(folders) > self.max_patches:
+            self.replace(self.read())
+
+    def superseded_folders(self) -> list[str]:
+        """List the folders that only earlier readers still need, for a retention job to remove."""
+        folders = self._folders()
+        return folders[: _newest_full(folders)]
 
     def _live_folders(self) -> list[str]:
-        """Return the newest full folder and the patches after it."""
-        folders = complete_folders(self._spark, f"{self.path}/*-{{full,patch}}")
-        full = [place for place, folder in enumerate(folders) if folder.endswith("full")]
-        return folders[full[-1] :] if full else []
+        folders = self._folders()
+        return folders[_newest_full(folders) :]
+
+    def _folders(self) -> list[str]:
+        return complete_folders(self._spark, f"{self.path}/*-{{full,patch}}")
 
     def _scan(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(self._initial.schema).parquet(*folders)
@@ -100,3 +108,7 @@ class ParquetTable:
         number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 0
         folder = f"{self.path}/{number:010d}-{uuid4().hex}-{kind}"
         self._conform(rows).write.options(**MARK_WHEN_COMPLETE).parquet(folder)
+
+
+def _newest_full(folders: list[str]) -> int:
+    return max((place for place, name in enumerate(folders) if name.endswith("full")), default=0)

@@ -7,31 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hustings.functions.phrases import Phrases
+from hustings.operators.partitions import partitions_for
 from hustings.plans.geography.links import LINK_ENDS, current_links
 from hustings.plans.geography.postcodes import build_lookup
 from hustings.schemas import POSTS
 from hustings.settings import SEARCH_PHRASES, SEARCH_SINCE
+from hustings.sources.filesystem import size_in_bytes
 from hustings.sources.scratch import scratch_path
 from hustings.sources.stored import ParquetTable
 from hustings.sources.tables import Tables
 from hustings.streaming import addresses, capacity, posts, responses
 from hustings.streaming.runner import Run
 
+_INPUT_BYTES_PER_PARTITION = 512 * 1024
+
 
 def first_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each contact once, when its first eligible address arrives."""
-    arriving, path = Tables(spark, data_dir).stream("addresses"), scratch_path(spark, "first-seen")
-    addresses.emit_first_seen(arriving, path, _new_run(spark)).awaitTermination()
+    arriving, run = _new_stream(Tables(spark, data_dir), "addresses")
+    path = scratch_path(spark, "first-seen")
+    addresses.emit_first_seen(arriving, path, run).awaitTermination()
     return spark.read.schema(addresses.FIRST_SEEN_SCHEMA).parquet(path)
 
 
 def link_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply arriving addresses to the links; return the active pairs, marking the new ones."""
     tables = Tables(spark, data_dir)
+    arriving, run = _new_stream(tables, "addresses")
     lookup = build_lookup(tables.postcode_directory, tables.area_codes)
     links = ParquetTable(scratch_path(spark, "links"), tables.links, key=["id"])
-    arriving = tables.stream("addresses")
-    addresses.maintain_links(arriving, lookup, links, _new_run(spark)).awaitTermination()
+    addresses.maintain_links(arriving, lookup, links, run).awaitTermination()
     before = current_links(tables.links).selectExpr(*LINK_ENDS, "false AS is_new").distinct()
     after = current_links(links.read()).select(*LINK_ENDS).distinct()
     return after.join(before, LINK_ENDS, "left").fillna({"is_new": True})
@@ -45,9 +50,9 @@ def keyword_monitor_stream(
 ) -> DataFrame:
     """Collect the tracked authors' matching posts as they arrive, each once."""
     tables, archive = Tables(spark, data_dir), _new_table(spark, POSTS)
-    posts.collect_matches(
-        tables.stream("posts"), tables.social_handles, archive, _new_run(spark), phrases, since
-    ).awaitTermination()
+    arriving, run = _new_stream(tables, "posts")
+    handles = tables.social_handles
+    posts.collect_matches(arriving, handles, archive, run, phrases, since).awaitTermination()
     return archive.read()
 
 
@@ -55,9 +60,9 @@ def phrase_daily_counts_stream(
     spark: SparkSession, data_dir: str, phrases: Phrases = SEARCH_PHRASES
 ) -> DataFrame:
     """Count each search phrase's posts per day as they arrive."""
+    arriving, run = _new_stream(Tables(spark, data_dir), "posts")
     counts = _new_table(spark, posts.PHRASE_COUNT_SCHEMA, posts.PHRASE_COUNT_KEY)
-    arriving = Tables(spark, data_dir).stream("posts")
-    posts.maintain_phrase_counts(arriving, counts, _new_run(spark), phrases).awaitTermination()
+    posts.maintain_phrase_counts(arriving, counts, run, phrases).awaitTermination()
     return counts.read()
 
 
@@ -65,40 +70,43 @@ def term_counts_stream(
     spark: SparkSession, data_dir: str, phrases: Phrases = SEARCH_PHRASES
 ) -> DataFrame:
     """Count the terms of matching posts as they arrive, for a live word cloud."""
+    arriving, run = _new_stream(Tables(spark, data_dir), "posts")
     counts = _new_table(spark, posts.TERM_COUNT_SCHEMA, posts.TERM_COUNT_KEY)
-    arriving = Tables(spark, data_dir).stream("posts")
-    posts.maintain_term_counts(arriving, counts, _new_run(spark), phrases).awaitTermination()
+    posts.maintain_term_counts(arriving, counts, run, phrases).awaitTermination()
     return counts.read()
 
 
 def handle_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a stored copy of the handle table as profile pages arrive."""
     tables = Tables(spark, data_dir)
+    arriving, run = _new_stream(tables, "responses")
     handles = ParquetTable(scratch_path(spark, "handles"), tables.social_handles, key=["entity_id"])
-    responses.maintain_handles(
-        tables.stream("responses"), tables.contacts, handles, _new_run(spark)
-    ).awaitTermination()
+    responses.maintain_handles(arriving, tables.contacts, handles, run).awaitTermination()
     return handles.read()
 
 
 def member_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each legislator's status and party as their documents arrive."""
+    arriving, run = _new_stream(Tables(spark, data_dir), "responses")
     statuses = _new_table(spark, responses.STATUS_SCHEMA, responses.STATUS_KEY)
-    arriving = Tables(spark, data_dir).stream("responses")
-    responses.maintain_member_status(arriving, statuses, _new_run(spark)).awaitTermination()
+    responses.maintain_member_status(arriving, statuses, run).awaitTermination()
     return statuses.read()
 
 
 def capacity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each file system's severity band as disk reports arrive."""
+    arriving, run = _new_stream(Tables(spark, data_dir), "disk_reports")
     states = _new_table(spark, capacity.STATE_SCHEMA, capacity.STATE_KEY)
-    arriving = Tables(spark, data_dir).stream("disk_reports")
-    capacity.maintain_bands(arriving, states, _new_run(spark)).awaitTermination()
+    capacity.maintain_bands(arriving, states, run).awaitTermination()
     return states.read()
 
 
-def _new_run(spark: SparkSession) -> Run:
-    return Run(scratch_path(spark, "checkpoint"))
+def _new_stream(tables: Tables, name: str) -> tuple[DataFrame, Run]:
+    """Open a table as a stream, with a new checkpoint whose state is split to suit its size."""
+    spark = tables.spark
+    size = size_in_bytes(spark, tables.path(name))
+    partitions = partitions_for(spark, size, _INPUT_BYTES_PER_PARTITION)
+    return tables.stream(name), Run(scratch_path(spark, "checkpoint"), partitions=partitions)
 
 
 def _new_table(spark: SparkSession, schema: StructType, key: Sequence[str] = ()) -> ParquetTable:

@@ -2,25 +2,36 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hustings.operators.partitions import PARTITIONS_SETTING, shuffle_partitions
+from hustings.session import temporary_settings
+from hustings.sources.scratch import scratch_scope
+
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_settings_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Run:
     """Where a stream keeps its progress, and how often it looks for rows.
 
     Without an ``interval`` such as ``"1 minute"`` it handles what has arrived and then stops.
+    ``partitions`` splits its state, by default as the session splits shuffles; the checkpoint
+    keeps the number that it was first started with.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def append_to(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append each row of the stream to a Parquet folder exactly once."""
@@ -28,7 +39,14 @@ class Run:
 
     def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``store``, which must tolerate a replay."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
+        # Spark turns adaptive execution off for stateful streams, but the joins that follow need it.
+        adaptive = {_ADAPTIVE_SETTING: stream.sparkSession.conf.get(_ADAPTIVE_SETTING)}
+
+        def store_batch(rows: DataFrame, _batch_id: int) -> None:
+            with scratch_scope(rows.sparkSession), temporary_settings(rows.sparkSession, adaptive):
+                store(rows)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
         return self._start(stream.sparkSession, writer)
 
     def _start(
@@ -36,14 +54,14 @@ class Run:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start(path)
-        # State grows with the data, so it belongs on disk rather than on the executors' heap.
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        settings = {
+            # State grows with the data, so it belongs on disk rather than on the executors' heap.
+            _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB,
+            PARTITIONS_SETTING: self.partitions or shuffle_partitions(spark),
+        }
+        # A stream copies the session's settings when it starts.
+        with _settings_lock, temporary_settings(spark, settings):
             return writer.start(path)
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from hustings.session import build_session
+from hustings.session import build_session, temporary_settings
 from hustings.sources.database import Database
 from tests import odd_tables
 
@@ -32,19 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark):
     """Change settings of the session until the test ends."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

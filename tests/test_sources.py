@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from hustings.sources import files
 from hustings.sources.database import Database, DatabaseTable, TableExistsError
-from hustings.sources.scratch import materialize, scratch_path
+from hustings.sources.filesystem import matching_paths
+from hustings.sources.scratch import materialize, scratch_path, scratch_scope
 from hustings.sources.stored import ParquetTable
 from hustings.sources.warehouse import Warehouse
 from tests.support import assert_rows, at, failing, frame
@@ -117,6 +118,15 @@ def test_scratch_files_lie_in_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_scope_frees_only_its_own_scratch_files(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside, *_) = materialize(before).inputFiles()
+        assert matching_paths(spark, inside)
+    assert not matching_paths(spark, inside)
+    assert materialize(before).count() == 3
+
+
 def test_merging_replaces_all_rows_of_a_key(spark, stored):
     stored.merge(pairs(spark, (3, "d")))
     stored.merge(pairs(spark, (1, "e"), (4, "f")))
@@ -151,6 +161,13 @@ def test_an_unfinished_folder_is_ignored(spark, tmp_path):
     assert_rows(table.read(), [(1, "a"), (3, "c")])
 
 
+def test_patches_are_folded_into_a_full_folder_now_and_then(spark, tmp_path):
+    table = ParquetTable(str(tmp_path), pairs(spark), ["k"], max_patches=1)
+    for superseded in (0, 0, 3):
+        table.merge(pairs(spark, (1, "a")))
+        assert len(table.superseded_folders()) == superseded
+
+
 def test_upload_modes(spark, database, awkward):
     table, rows = awkward
     assert database.upload(pairs(spark, (1, "other shape")), "things") == 1
