@@ -21,7 +21,7 @@ from hustings.session import build_session
 from hustings.sources import files
 from hustings.sources.database import Database, DatabaseTable
 from hustings.sources.stored import ParquetTable, StoredTable
-from hustings.sources.tables import Tables
+from hustings.sources.tables import SCHEMAS, Tables
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming import addresses, capacity, posts, responses
 from hustings.streaming.runner import Run
@@ -48,11 +48,17 @@ def _query(tables: Tables, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _import_table(tables: Tables, args: argparse.Namespace) -> None:
+    """Replace an input table by a copy of a table of the operational database."""
+    rows = Database(tables.spark, args.url).read_table(args.table or args.name, args.split_by)
+    tables.replace(args.name, rows)
+
+
 def _update_constituencies(tables: Tables, args: argparse.Namespace) -> None:
     """Close and open constituency links in the stored link table."""
-    links = _stored(tables.links, "id", args.store, args.table)
+    lookup, links = _lookup(tables), _stored(tables.links, "id", args.store, args.table)
     update_constituencies(
-        tables.addresses, _lookup(tables), links, args.run_date, args.excluded_prefix, args.link_type
+        tables.addresses, lookup, links, args.run_date, args.excluded_prefix, args.link_type
     )
 
 
@@ -86,7 +92,8 @@ def _publish_members(tables: Tables, args: argparse.Namespace) -> None:
     member_jobs.archive_members(fetched, f"{args.output}/archive")
     member_jobs.publish_directory(fetched, args.output)
     member_jobs.publish_contact_entries(fetched, f"{args.output}/contact_entries")
-    member_jobs.publish_job_table(_warehouse(tables, args), sitting_members(roster, contacts), fetched)
+    members = sitting_members(roster, contacts)
+    member_jobs.publish_job_table(_warehouse(tables, args), members, fetched)
 
 
 def _monitor_posts(tables: Tables, args: argparse.Namespace) -> None:
@@ -202,6 +209,12 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--format", choices=_WRITERS, default="parquet")
         _add_options(added, **_query_options(query))
 
+    copy = add(commands, "import-table", _import_table)
+    copy.add_argument("name", choices=SCHEMAS)
+    copy.add_argument("--url", required=True, help="JDBC URL of the database")
+    copy.add_argument("--table", help="the table's name in the database, if it differs")
+    copy.add_argument("--split-by", help="integer column by which to read it in parallel")
+
     search = {"phrases": settings.SEARCH_PHRASES, "since": settings.SEARCH_SINCE}
     _add_options(
         add_table_job("update-constituencies", _update_constituencies, "links"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The elements that HTML defines as having no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
     r"""

@@ -82,15 +82,11 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return union_all(*levels)
 
 
-def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, steps_per_job: int = 5
-) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Give each ``node`` its ``score`` after so many PageRank iterations, and its ``in_degree``.
 
-    ``edges`` must not repeat. Nodes without outgoing edges spread their score over all nodes.
-    That and the random jump give every node the same amount in an iteration, so a final score is
-    a weighted sum of what reaches the node over walks of each length. The walks need no global
-    total between steps, and the weights follow afterwards from one sum per length.
+    ``edges`` must not repeat. Whatever an iteration does not pass along an edge, through damping
+    or for want of an edge, is handed out evenly to all nodes.
     """
     edges, edge_count = materialize_counted(edges)
     nodes, node_count = materialize_counted(
@@ -98,42 +94,30 @@ def page_rank(
         .groupBy("node")
         .agg(F.sum("outgoing").alias("out_degree"), F.sum("incoming").alias("in_degree"))
     )
-    degrees = nodes.where("out_degree > 0").selectExpr("node AS source", "out_degree")
-
-    walks, totals = [nodes.selectExpr("node", "0 AS length", "1D AS mass")], [node_count]
-    with _edges_in_place(materialize(skew_join(edges, degrees, "source")), edge_count) as edges_from:
-        for done in range(0, iterations, steps_per_job):
-            lengths = range(done + 1, min(done + steps_per_job, iterations) + 1)
-            steps = [walks[-1].where(f"length = {done}")]
-            for _ in lengths:
-                passed_on = F.expr(f"{damping}D * sum(mass / out_degree) AS mass")
-                arrivals = edges_from(steps[-1]).groupBy("node")
-                steps.append(arrivals.agg(F.expr("max(length) + 1 AS length"), passed_on))
-            sums = ", ".join(f"coalesce(sum(if(length = {n}, mass, 0)), 0)" for n in lengths)
-            longer, masses = materialize_with(union_all(*steps[1:]), F.expr(f"array({sums})"))
-            walks.append(longer)
-            totals += masses
-
-    weight = F.lit(_walk_weights(totals))[F.col("length")]
-    scores = union_all(*walks).groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
-    return scores.join(nodes.select("node", "in_degree"), "node")
-
+    shares = union_all(
+        skew_join(edges, nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+            *_ENDS, f"{damping}D / out_degree AS share"
+        ),
+        # A loop that carries nothing keeps the nodes that no edge leads to among the scores.
+        nodes.where("in_degree = 0").selectExpr("node AS source", "node AS target", "0D AS share"),
+    )
 
-def _walk_weights(totals: list[float]) -> list[float]:
-    """Return the weight of each walk length, given the total mass that walks of it carry.
+    def topped_up(received: DataFrame, total: float | None) -> DataFrame:
+        remainder = (1 - (total or 0)) / max(node_count, 1)
+        return received.selectExpr("node", f"score + {remainder!r}D AS score")
 
-    Each iteration makes all walks one step longer, and hands the score that this loses evenly to
-    the walks of length 0, so that the scores add up to 1 again.
-    """
-    weights = []
-    for _ in totals:
-        carried = sum(weight * total for weight, total in zip(weights, totals[1:]))
-        weights.insert(0, (1 - carried) / max(totals[0], 1))
-    return weights
+    scores = topped_up(nodes.selectExpr("node", "0D AS score"), 0)
+    with _edges_in_place(materialize(shares), edge_count) as edges_from:
+        for _ in range(iterations):
+            received = edges_from(scores).groupBy("node").agg(F.expr("sum(score * share) AS score"))
+            scores = topped_up(*materialize_with(received, F.sum("score")))
+    return scores.join(nodes.select("node", "in_degree"), "node")
 
 
 @contextmanager
-def _edges_in_place(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _edges_in_place(
+    edges: DataFrame, edge_count: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition stored edges once, and yield a function that moves rows along them.
 
     The function replaces each row's ``node`` by every target of that node, shuffling only those
@@ -152,8 +136,7 @@ def _edges_in_place(edges: DataFrame, edge_count: int) -> Iterator[Callable[[Dat
     def edges_from(rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("node", "source")
         rows = rows.withColumn("salt", every_salt) if hubs else rows
-        moved = placed.hint("merge").join(rows.repartition(partitions, *key), key)
-        return moved.withColumnRenamed("target", "node")
+        return placed.join(rows, key).withColumnRenamed("target", "node")
 
     try:
         placed.count()

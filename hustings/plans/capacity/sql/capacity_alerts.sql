@@ -5,7 +5,8 @@ SELECT
         WHEN used_pct < 80 THEN 'recommended'
         WHEN used_pct >= 80 THEN 'required'
     END AS band,
-    printf('%s on %s is %d%% full: %s of %s taken, %s left. ', mount, host, used_pct, used, size, free)
+    printf('%s on %s is %d%% full: ', mount, host, used_pct)
+        || printf('%s of %s taken, %s left. ', used, size, free)
         || CASE band
             WHEN 'ok' THEN 'Nothing needs doing.'
             WHEN 'recommended' THEN 'Plan to add or clear space.'

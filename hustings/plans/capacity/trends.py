@@ -22,9 +22,9 @@ def band_episodes(reports: DataFrame, bands: Bands = Bands()) -> DataFrame:
         F.col("used_pct").alias("peak_pct"),
     )
     totals = {"last_at": F.max, "readings": F.sum, "peak_pct": F.max}
-    return collapse_runs(readings, FILE_SYSTEM, "first_at", "band", totals).selectExpr(
-        *FILE_SYSTEM, "first_at", "last_at", "band", "readings", "peak_pct", "next_value AS next_band"
-    )
+    episodes = collapse_runs(readings, FILE_SYSTEM, "first_at", "band", totals)
+    described = ["first_at", "last_at", "band", "readings", "peak_pct"]
+    return episodes.selectExpr(*FILE_SYSTEM, *described, "next_value AS next_band")
 
 
 def daily_fleet(reports: DataFrame, bands: Bands = Bands()) -> DataFrame:

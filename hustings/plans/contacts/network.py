@@ -19,7 +19,8 @@ def hops_to_mp(
         .selectExpr("contact_id_a AS source", "contact_id_b AS target")
     )
     for end in edges.columns:
-        edges = skew_join(edges, live_contacts(contacts).selectExpr(f"id AS {end}"), end, "left_semi")
+        live = live_contacts(contacts).selectExpr(f"id AS {end}")
+        edges = skew_join(edges, live, end, "left_semi")
     return nearest_origins(edges, mp_contacts(contacts).selectExpr("id AS node")).selectExpr(
         "node AS contact_id", "hops", "origin AS nearest_mp_id"
     )

@@ -17,5 +17,6 @@ pairs AS (
 )
 SELECT
     *,
-    contacts_both * (SELECT count(DISTINCT entity_id) FROM given) / (contacts_a * contacts_b) AS lift
+    contacts_both * (SELECT count(DISTINCT entity_id) FROM given)
+        / (contacts_a * contacts_b) AS lift
 FROM pairs

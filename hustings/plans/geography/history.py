@@ -118,7 +118,9 @@ def monthly_headcount(
     )
 
 
-def audit_links(links: DataFrame, as_of: date, link_type: int = CONSTITUENCY_LINK_TYPE) -> DataFrame:
+def audit_links(
+    links: DataFrame, as_of: date, link_type: int = CONSTITUENCY_LINK_TYPE
+) -> DataFrame:
     """List every ``problem`` of every link: bad dates or flags, doubles and overlaps."""
     links = filter_equals(links, relationship_type_id=link_type)
     first_active = (

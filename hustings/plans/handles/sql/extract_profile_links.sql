@@ -15,7 +15,9 @@ nodes AS (
 parents AS (
     SELECT response_id, min(place) AS parent_place
     FROM nodes
-    WHERE regexp_matches(node, '\A<\w[^>]*\s(?i:class)=["'']\s*col-sm-12\s+text-center\s+mt-0\s*["'']')
+    WHERE regexp_matches(
+        node, '\A<\w[^>]*\s(?i:class)=["'']\s*col-sm-12\s+text-center\s+mt-0\s*["'']'
+    )
     GROUP BY ALL
 ),
 steps AS (
@@ -38,7 +40,9 @@ children AS (
     QUALIFY depth = step AND min(depth) OVER (PARTITION BY response_id ORDER BY place) >= 0
 ),
 links AS (
-    SELECT response_id, regexp_extract_all(node, '(?i)\A<\w[^>]*\shref=["'']([^"'']*)', 1)[1] AS href
+    SELECT
+        response_id,
+        regexp_extract_all(node, '(?i)\A<\w[^>]*\shref=["'']([^"'']*)', 1)[1] AS href
     FROM children
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY place) = 8
 )

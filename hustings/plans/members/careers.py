@@ -114,10 +114,10 @@ def service_days(responses: DataFrame, as_of: date) -> DataFrame:
 
 def colleagues(responses: DataFrame, as_of: date) -> DataFrame:
     """Find the pairs of members who ever sat on the same committee on the same day."""
-    seats = _terms_served(responses, as_of).where("job_kind = 'committee' AND office_id IS NOT NULL")
-    spells = materialize(covered_spans(seats, ["office_id", "request_key"]))
+    seats = _terms_served(responses, as_of).where("job_kind = 'committee'")
+    spells = covered_spans(seats.where("office_id IS NOT NULL"), ["office_id", "request_key"])
     return (
-        overlapping_pairs(spells, group="office_id", owner="request_key")
+        overlapping_pairs(materialize(spells), group="office_id", owner="request_key")
         .groupBy(F.col("owner_a").alias("member_a"), F.col("owner_b").alias("member_b"))
         .agg(
             F.count_distinct("office_id").alias("committees"),

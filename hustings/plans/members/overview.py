@@ -8,6 +8,7 @@ from hustings.operators.rows import union_all
 from hustings.plans.contacts.extracts import clean_handles
 from hustings.plans.members.careers import JOB_COLUMNS, jobs_of
 from hustings.plans.members.directory import contact_entries, with_party
+from hustings.plans.members.roster import lowest_numbers
 from hustings.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def describe_members(
     Where there are several values, the smallest is shown.
     """
     members = materialize(members)
-    numbers = members.groupBy("entity_id").agg(F.min("member_number").alias("member_number"))
+    numbers = lowest_numbers(members)
     parties = with_party(numbers, responses).selectExpr("entity_id", "party.name AS party_name")
     emails = (
         contact_entries(responses)
@@ -39,12 +40,13 @@ def describe_members(
                 THEN struct(-unix_date(start_date_12) AS age, job_title_11 AS title) END AS job""",
         )
     )
+    shown = ["member_number", "party_name", "email", "handle"]
     # Stacking the facts takes one shuffle, where joining them would take one for each.
     facts = (
         union_all(numbers, parties, skew_join(numbers, emails, "member_number"), handles, jobs)
         .groupBy("entity_id")
         .agg(
-            *[F.min(name).alias(name) for name in ("member_number", "party_name", "email", "handle")],
+            *[F.min(name).alias(name) for name in shown],
             F.count("is_job").alias("job_count"),
             F.min("job")["title"].alias("latest_job"),
         )

@@ -28,7 +28,8 @@ def current_payloads(responses: DataFrame, endpoint: str, value_type: DataType)
 
     Bodies are parsed where they are read, so only the declared fields are shuffled.
     """
-    newest = latest_per_key(payloads(responses, endpoint, value_type), ["request_key"], "response_id")
+    parsed = payloads(responses, endpoint, value_type)
+    newest = latest_per_key(parsed, ["request_key"], "response_id")
     return newest.where("value IS NOT NULL").select("request_key", "value")
 
 

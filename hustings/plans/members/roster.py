@@ -1,11 +1,10 @@
 """The roster, which ties contacts to their parliamentary member numbers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.text import is_filled, loosely_equals, whole_number
 from hustings.operators.joins import outer_with_origin, skew_join
-from hustings.operators.rows import filter_equals
 from hustings.plans.contacts.people import mp_contacts
 from hustings.settings import ACTIVE_ROSTER_STATUS
 
@@ -24,7 +23,7 @@ def split_sitting(roster: DataFrame, contacts: DataFrame) -> tuple[DataFrame, Da
 
     A missing number is not malformed.
     """
-    sitting = roster_of_mps(filter_equals(roster, **{STATUS_COLUMN: ACTIVE_ROSTER_STATUS}), contacts)
+    sitting = roster_of_mps(roster.where(_says_active()), contacts)
     malformed = (is_filled(NUMBER_COLUMN) & whole_number(NUMBER_COLUMN).isNull()).eqNullSafe(True)
     return sitting.where(~malformed), sitting.where(malformed)
 
@@ -35,6 +34,11 @@ def sitting_members(roster: DataFrame, contacts: DataFrame) -> DataFrame:
     return sound.select("id", "entity_id", whole_number(NUMBER_COLUMN).alias("member_number"))
 
 
+def lowest_numbers(members: DataFrame) -> DataFrame:
+    """Give each contact of ``members`` once, with its lowest ``member_number`` if it has any."""
+    return members.groupBy("entity_id").agg(F.min("member_number").alias("member_number"))
+
+
 def with_documents(members: DataFrame, documents: DataFrame) -> DataFrame:
     """Join rows that have a ``member_number`` to the rows fetched under that number."""
     keyed = members.withColumn("request_key", F.col("member_number").cast("string"))
@@ -47,11 +51,11 @@ def reconcile(roster: DataFrame, directory: DataFrame) -> DataFrame:
         F.col("id").alias("roster_id"),
         "entity_id",
         whole_number(NUMBER_COLUMN).cast("string").alias("request_key"),
-        loosely_equals(STATUS_COLUMN, ACTIVE_ROSTER_STATUS).alias("says_active"),
+        _says_active().alias("says_active"),
     )
     finding = """
         CASE
-            WHEN origin = 'right_only' THEN if(member_status = 'active', 'missing_from_roster', NULL)
+            WHEN origin = 'right_only' AND member_status = 'active' THEN 'missing_from_roster'
             WHEN request_key IS NULL THEN 'bad_number'
             WHEN origin = 'left_only' THEN 'not_fetched'
             WHEN says_active AND member_status = 'former' THEN 'now_former'
@@ -63,3 +67,7 @@ def reconcile(roster: DataFrame, directory: DataFrame) -> DataFrame:
         .selectExpr("roster_id", "entity_id", "request_key", finding)
         .where("finding IS NOT NULL")
     )
+
+
+def _says_active() -> Column:
+    return loosely_equals(STATUS_COLUMN, ACTIVE_ROSTER_STATUS)

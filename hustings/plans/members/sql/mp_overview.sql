@@ -1,7 +1,11 @@
-WITH mps AS (SELECT entity_id, min(member_number) AS member_number FROM $active_roster GROUP BY ALL),
+WITH mps AS (
+    SELECT entity_id, min(member_number) AS member_number FROM $active_roster GROUP BY ALL
+),
 parties AS (SELECT DISTINCT mp_id AS member_number, name AS party_name FROM $member_parties),
 emails AS (
-    SELECT mp_id AS member_number, min(nullif(email, '')) AS email FROM $member_contacts GROUP BY ALL
+    SELECT mp_id AS member_number, min(nullif(email, '')) AS email
+    FROM $member_contacts
+    GROUP BY ALL
 ),
 handles AS (
     SELECT entity_id, min(nullif(replace(twitter_handle_9, ' ', ''), '')) AS handle

@@ -83,7 +83,8 @@ def json_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of every current contact document, former members' included."""
-    lists = responses.current_payloads(Tables(spark, data_dir).responses, "contact", CONTACT_DOCUMENT)
+    fetched = Tables(spark, data_dir).responses
+    lists = responses.current_payloads(fetched, "contact", CONTACT_DOCUMENT)
     return directory.list_entries(lists, "request_key")
 
 

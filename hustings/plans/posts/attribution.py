@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import AFTER_ALL_DAYS, utc_day, utc_day_number
 from hustings.functions.phrases import Phrases, holds_phrase
 from hustings.functions.text import remove_spaces
+from hustings.operators.counting import bundle_ids, count_bundled
 from hustings.operators.intervals import covered_spans
 from hustings.operators.joins import skew_join
 from hustings.operators.rows import union_all
@@ -140,41 +141,11 @@ def by_job(
     spells = materialize(
         skew_join(covered_spans(held, title), handle_holders(social_handles), "entity_id")
     )
-    written = posts_by(posts, spells).withColumns(
-        {"day": utc_day_number("posted_at"), "matches": holds_phrase("text", phrases)}
-    )
-    in_office = skew_join(bundle_posts(written, ["handle", "day"]), spells, "handle").where(
-        "start <= day AND day < end"
-    )
-    return count_bundled(in_office, title)
-
-
-def bundle_posts(posts: DataFrame, place: Sequence[str]) -> DataFrame:
-    """Summarise posts per ``place`` so that different ids can still be counted over many places.
-
-    Nearly every ``tweet_id`` occurs in one place only, and such posts just add up. An id found
-    in several places keeps rows of its own, under ``roaming_id``. ``posts`` needs a boolean
-    column ``matches``.
-    """
-    placed = materialize(posts.groupBy(*place, "tweet_id").agg(F.bool_or("matches").alias("matches")))
-    roaming = placed.groupBy("tweet_id").count().where("count > 1")
-    return (
-        skew_join(placed, roaming.selectExpr("tweet_id", "tweet_id AS roaming_id"), "tweet_id", "left")
-        .groupBy(*place, "roaming_id")
-        .agg(F.count("*").alias("all_posts"), F.count_if("matches").alias("matching_posts"))
-    )
-
-
-def count_bundled(bundles: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Count the different post ids of each group, which must hold no bundle twice."""
-    counts = ("all_posts", "matching_posts")
-    per_id = [f"if(roaming_id IS NULL, sum({name}), max({name})) AS {name}" for name in counts]
-    return (
-        bundles.groupBy(*group, "roaming_id")
-        .agg(*map(F.expr, per_id))
-        .groupBy(*group)
-        .agg(*[F.sum(name).alias(name) for name in counts])
-    )
+    written = posts_by(posts, spells).withColumn("day", utc_day_number("posted_at"))
+    kinds = {"all_posts": F.lit(True), "matching_posts": holds_phrase("text", phrases)}
+    bundles = bundle_ids(written, "tweet_id", ["handle", "day"], **kinds)
+    in_office = skew_join(bundles, spells, "handle").where("start <= day AND day < end")
+    return count_bundled(in_office, title, *kinds)
 
 
 def _reach(

@@ -3,14 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hustings.functions.phrases import Phrases
 from hustings.plans.contacts.jobs import publish_handles
 from hustings.plans.members.careers import jobs_of
-from hustings.plans.members.directory import party_memberships, with_party
+from hustings.plans.members.directory import party_memberships
 from hustings.plans.members.roster import sitting_members
-from hustings.plans.posts import accounts, archive, attribution, jobs, models, terms, topics, trends
+from hustings.plans.posts import (
+    accounts,
+    archive,
+    attribution,
+    jobs,
+    parties,
+    relevance,
+    terms,
+    topics,
+    trends,
+)
 from hustings.settings import RECENT_SINCE, SEARCH_PHRASES, SEARCH_SINCE
 from hustings.sources.scratch import scratch_path
 from hustings.sources.tables import Tables
@@ -184,24 +193,16 @@ def post_relevance_model(
     spark: SparkSession, data_dir: str, phrases: Phrases = SEARCH_PHRASES
 ) -> DataFrame:
     """Score every post's relevance, to surface on-topic posts that hold no search phrase."""
-    scores, _ = models.score_relevance(Tables(spark, data_dir).posts, phrases)
+    scores, _ = relevance.score_relevance(Tables(spark, data_dir).posts, phrases)
     return scores
 
 
 def mp_party_classifier(spark: SparkSession, data_dir: str, hold_out_every: int = 4) -> DataFrame:
     """Predict each sitting MP's party from their posts, holding some MPs out as a test."""
     tables = Tables(spark, data_dir)
-    numbers = (
-        sitting_members(tables.roster, tables.contacts)
-        .groupBy("entity_id")
-        .agg(F.min("member_number").alias("member_number"))
-    )
-    mps = with_party(numbers, tables.responses).where("party.id IS NOT NULL").select(
-        "entity_id",
-        F.col("party.id").alias("party_id"),
-        (F.col("member_number") % hold_out_every == 0).alias("held_out"),
-    )
-    predictions, _ = models.classify_parties(tables.posts, tables.social_handles, mps)
+    members = sitting_members(tables.roster, tables.contacts)
+    mps = parties.labelled_mps(members, tables.responses, hold_out_every)
+    predictions, _ = parties.classify_parties(tables.posts, tables.social_handles, mps)
     return predictions
 
 

@@ -69,4 +69,5 @@ def newest(posts: DataFrame, limit: int) -> DataFrame:
 
 def newest_per_author(posts: DataFrame, limit: int = POSTS_PER_AUTHOR) -> DataFrame:
     """Keep each author's newest posts, however the author's name is capitalised."""
-    return top_per_group(with_handle(posts), ["handle"], newest_first(), limit).select(posts.columns)
+    ranked = top_per_group(with_handle(posts), ["handle"], newest_first(), limit)
+    return ranked.select(*posts.columns)

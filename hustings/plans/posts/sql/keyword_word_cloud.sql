@@ -13,7 +13,8 @@ singles AS (
 cloud AS (
     SELECT coalesce(singular.term, word.term) AS term, sum(word.n)::BIGINT AS n
     FROM singles AS word
-    LEFT JOIN singles AS singular ON word.term = singular.term || 's' AND singular.term NOT LIKE '%s'
+    LEFT JOIN singles AS singular
+        ON word.term = singular.term || 's' AND singular.term NOT LIKE '%s'
     GROUP BY 1
     UNION ALL
     SELECT first_term || ' ' || second_term, n FROM pairs

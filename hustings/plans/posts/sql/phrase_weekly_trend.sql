@@ -1,6 +1,7 @@
 WITH weekly AS (SELECT *, date_trunc('week', post_day)::DATE AS week_start FROM $annotated_posts),
 calendar AS (
-    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE
+        AS week_start
     FROM weekly
 ),
 searched (phrase) AS (
@@ -21,7 +22,9 @@ counts AS (
 compared AS (
     SELECT *, if(count(*) OVER earlier = 8, avg(matching_posts) OVER earlier, NULL) AS baseline
     FROM counts
-    WINDOW earlier AS (PARTITION BY phrase ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY phrase ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT *, coalesce(matching_posts >= 5 AND matching_posts > 2 * baseline, false) AS is_spike
 FROM compared

@@ -5,7 +5,8 @@ SELECT
     matching_posts / (all_posts + 20) AS score
 FROM $annotated_posts AS post JOIN $text_terms AS word USING (text)
 WHERE term NOT IN (
-    'electric', 'vehicles', 'vehicle', 'car', 'range', 'anxiety', 'charge', 'point', 'ev', 'charging'
+    'electric', 'vehicles', 'vehicle', 'car',
+    'range', 'anxiety', 'charge', 'point', 'ev', 'charging'
 )
 GROUP BY term
 HAVING matching_posts > 0

@@ -13,6 +13,6 @@ words AS (
 SELECT *
 FROM words
 WHERE NOT regexp_full_match(term, '\pN+') AND term NOT IN (
-    'a', 'and', 'are', 'for', 'in', 'is', 'it', 'of', 'on', 'that', 'the', 'this', 'to', 'we', 'with',
-    'https', 't', 'co', 'amp'
+    'a', 'and', 'are', 'for', 'in', 'is', 'it', 'of', 'on', 'that', 'the', 'this', 'to',
+    'we', 'with', 'https', 't', 'co', 'amp'
 )

@@ -92,9 +92,9 @@ def write_json_arrays(
 ) -> None:
     """Replace ``path`` by text files that each hold one JSON array of up to ``rows_per_file``."""
     fields = F.struct(*[name for name in rows.columns if name not in partition_by])
-    document = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMAT})
+    options = {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMAT}
     arrays = (
-        rows.select(*partition_by, document.alias("document"))
+        rows.select(*partition_by, F.to_json(fields, options).alias("document"))
         # In a fixed order, a task that has to run again puts each row in the same file as before.
         .sortWithinPartitions(*partition_by, "document")
         .withColumn("file_number", F.expr(f"monotonically_increasing_id() DIV {rows_per_file}"))

@@ -94,7 +94,8 @@ class ParquetTable:
         """Take each key's rows from the last frame that has any."""
         if not patches or not self.key:
             return union_all(base, *patches)
-        changed = union_all(*(rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches)))
+        numbered = [rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches)]
+        changed = union_all(*numbered)
         newest = changed.groupBy(*self.key).agg(F.max("_patch").alias("_patch"))
         if len(patches) > 1:
             changed = skew_join(changed, newest, [*self.key, "_patch"], "left_semi")

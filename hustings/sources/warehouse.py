@@ -18,7 +18,9 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
+        placement = " LOCATION :location" if location else ""
+        spark.sql(create + placement, {"name": database, "location": location})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

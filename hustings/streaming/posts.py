@@ -21,7 +21,10 @@ from hustings.streaming.runner import Run, first_arrivals
 
 PHRASE_COUNT_KEY = ["post_day", "phrase"]
 PHRASE_COUNT_SCHEMA = record(
-    post_day=DateType(), phrase=StringType(), matching_posts=LongType(), last_post_at=TimestampType()
+    post_day=DateType(),
+    phrase=StringType(),
+    matching_posts=LongType(),
+    last_post_at=TimestampType(),
 )
 TERM_COUNT_KEY = ["term"]
 TERM_COUNT_SCHEMA = record(term=StringType(), n=LongType())
@@ -69,6 +72,7 @@ def maintain_term_counts(
     stopwords: Sequence[str] = STOPWORDS,
 ) -> StreamingQuery:
     """Keep the count of each term in the different posts that hold a phrase."""
-    occurrences = term_occurrences(first_arrivals(matching(posts, phrases)), stopwords)
+    new_posts = first_arrivals(matching(posts, phrases), by_digest=True)
+    occurrences = term_occurrences(new_posts, stopwords)
     totals = occurrences.groupBy(*TERM_COUNT_KEY).agg(F.count("*").alias("n"))
     return run.for_each_batch(totals, counts.merge)

@@ -49,6 +49,6 @@ def maintain_handles(
 
 def _newest_with(parsed: DataFrame, column: str) -> DataFrame:
     """Keep each key's newest response in which ``column`` is not null."""
-    parsed = with_costly_column(parsed.select("request_key", "response_id", column), column, F.col(column))
-    usable = parsed.where(F.isnotnull(column))
+    parsed = parsed.select("request_key", "response_id", column)
+    usable = with_costly_column(parsed, column, F.col(column)).where(F.isnotnull(column))
     return latest_per_key(usable, ["request_key"], "response_id")

@@ -37,9 +37,11 @@ class Run:
         """Append each row of the stream to a Parquet folder exactly once."""
         return self._start(stream.sparkSession, stream.writeStream.format("parquet"), path)
 
-    def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, store: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``store``, which must tolerate a replay."""
-        # Spark turns adaptive execution off for stateful streams, but the joins that follow need it.
+        # Spark turns adaptive execution off for stateful streams, but later joins need it.
         adaptive = {_ADAPTIVE_SETTING: stream.sparkSession.conf.get(_ADAPTIVE_SETTING)}
 
         def store_batch(rows: DataFrame, _batch_id: int) -> None:
@@ -64,22 +66,22 @@ class Run:
             return writer.start(path)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, by_digest: bool = False) -> DataFrame:
     """Pass on each different row the first time it arrives, however late its repeats come.
 
     Spark's streaming deduplication sends all copies of a row to one task without combining them,
-    so they are thinned out first, an Arrow batch at a time. The state holds a digest per row.
+    so they are thinned out first, an Arrow batch at a time. With ``by_digest`` the state holds a
+    SHA-256 digest of each row instead of the row, which pays for wide rows.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    row = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})
-    return (
-        stream.mapInArrow(thin_out, stream.schema)
-        .withColumn("_digest", F.unhex(F.sha2(row, 256)))
-        .dropDuplicates(["_digest"])
-        .drop("_digest")
-    )
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if not by_digest:
+        return thinned.dropDuplicates()
+    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), exact_times), 256))
+    return thinned.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")

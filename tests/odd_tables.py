@@ -22,7 +22,8 @@ _POSTCODES = [
     *["AB1 2CX", "AB12C", "AB1 2CDE", "BA1 2CD", "AB1\t2CD", "ÜF3 4GH", "ST9 0UV", "ZZ9 9ZZ"],
     *["SW1A 0AA", "sw19 1aa", " SW1A 0AA", "", "  ", "x", None],
 ]
-_HANDLES = ["ann", "Ann", " a nn ", "@ann", "bo", "BO", "cy", "@Di", "ed\t", "flo", "@", " ", "", None]
+_HANDLES = ["ann", "Ann", " a nn ", "@ann", "bo", "BO", "cy", "@Di", "ed\t", "flo"]
+_HANDLES += ["@", " ", "", None]
 _AUTHORS = ["ann"] * 4 + ["ANN", "bo", "Bo", "cy", "di", "ed", "gus", ""]
 _NUMBERS = ["n/a", "3.5", "-4", "", "  ", None, "7.", "1" * 19, "9" * 18, "\t5", "٣"]
 _DAYS = [date(2020, 6, 1), date(2021, 1, 1), date(2021, 9, 27), date(2022, 3, 15)]
@@ -35,7 +36,8 @@ _WORDS = [
     *["electric car", "Electric Vehicles", "electric vehicle's", "EV CHARGING!", "range anxiety"],
     *["electric cargo", "dev charging", "charge  point", "éelectric car", "_electric car"],
     *["grid lock"] * 4,
-    *["van", "vans", "van's", "van’s", "bus", "buss", "busss", "s", "it's", "the", "42", "٣٤", "4x4"],
+    *["van", "vans", "van's", "van’s", "bus", "buss", "busss", "s"],
+    *["it's", "the", "42", "٣٤", "4x4"],
     *["&amp;", "&amp;amp;", "&", '"', "\\", ",", "\n", "\r\n", "\r", "🚗", "ロヴタ", "ŵ", "Жук"],
     *["@bo", "@ANN", "@cy,", "x@gus", "@@di", "https://t.co/x1"],
 ]
@@ -97,10 +99,8 @@ class _Draw(random.Random):
         return [(1, "Individual", MP, "Ann Lee", "Ann", "Lee", 9, 0), *rest]
 
     def addresses(self):
-        return [
-            (number, self.choice([self.contact()] * 9 + [None]), self.choice(_POSTCODES), self.time())
-            for number in range(150)
-        ]
+        owners = [self.choice([self.contact()] * 9 + [None]) for _ in range(150)]
+        return [(n, owner, self.choice(_POSTCODES), self.time()) for n, owner in enumerate(owners)]
 
     def links(self):
         def link(number):
@@ -109,8 +109,8 @@ class _Draw(random.Random):
             days = self.choice(_DAYS), self.choice([*_DAYS, None, None, None])
             is_active = self.choice([1, 1, 0, 0, 0, 2, None])
             note = self.choice([None, "", " padded ", 'say "no",\nthen \\', "geprüft ✓"])
-            case = self.choice([None, 2**40])
-            return (3 * number + 2**33, self.contact(), other, kind, *days, is_active, note, 1, None, case)
+            rest = 1, None, self.choice([None, 2**40])
+            return 3 * number + 2**33, self.contact(), other, kind, *days, is_active, note, *rest
 
         return [link(number) for number in range(220)]
 
@@ -130,7 +130,8 @@ class _Draw(random.Random):
         return self.with_repeats(rows)
 
     def tag_definitions(self):
-        return [(1, "Donor", None), (2, "Donor", ""), (3, 'A, "b"', "c\nd"), (4, "Old", "x"), (9, "", "")]
+        used = [(1, "Donor", None), (2, "Donor", ""), (3, 'A, "b"', "c\nd"), (4, "Old", "x")]
+        return [*used, (9, "", "")]
 
     def tag_assignments(self):
         return [(self.randint(1, 5), self.contact()) for _ in range(90)]
@@ -155,7 +156,8 @@ class _Draw(random.Random):
                 value = getattr(self, f"{endpoint}_document")(key)
                 body = json.dumps({"links": [], "value": value}, indent=self.choice([None, 1]))
             body = self.choice(_BROKEN_BODIES) if self.random() < 0.15 else body
-            return number, endpoint, key, self.time(), self.choice([200] * 9 + [404, 503, None]), body
+            status = self.choice([200] * 9 + [404, 503, None])
+            return number, endpoint, key, self.time(), status, body
 
         return [response(number) for number in self.sample(range(5000), 260)]
 
@@ -204,7 +206,9 @@ class _Draw(random.Random):
             ]
             return self.choice([self.choices([*entries, None], k=self.randint(0, 6))] * 6 + [None])
 
-        return self.sparse(governmentPosts=jobs(), oppositionPosts=jobs(), committeeMemberships=jobs())
+        return self.sparse(
+            governmentPosts=jobs(), oppositionPosts=jobs(), committeeMemberships=jobs()
+        )
 
     def posts(self):
         def post(number):

@@ -30,10 +30,12 @@ def test_bands_change_at_their_thresholds(spark):
 
 
 def test_only_data_lines_count_but_all_lines_are_numbered(spark):
-    report = "Filesystem Size Used Avail Use% Mounted on\r\n\r\n a 1 0 1  7% /x  y \r\nb - - - - /z\r"
+    header = "Filesystem Size Used Avail Use% Mounted on"
+    report = f"{header}\r\n\r\n a 1 0 1  7% /x  y \r\nb - - - - /z\r"
     lines = readings.report_lines(frame(spark, schemas.DISK_REPORTS, [("h", START, report)]))
+    alerts = readings.with_alerts(lines)
     assert_rows(
-        readings.with_alerts(lines).selectExpr("line_no", "used_pct", "mount", "band", "message IS NULL"),
+        alerts.selectExpr("line_no", "used_pct", "mount", "band", "message IS NULL"),
         [(3, 7, "/x  y", "ok", False), (4, None, "/z", None, True)],
     )
 

@@ -21,13 +21,23 @@ def test_help_lists_the_queries(capsys):
 def test_a_query_takes_its_parameters_as_options(spark, tables_of, tmp_path):
     folder = tables_of(
         social_handles=[(1, "ann")],
-        posts=[(1, at("2019-01-01"), "heat pump", "ann"), (2, at("2020-01-01"), "heat pump", "ann")],
+        posts=[(n, at(f"{2018 + n}-01-01"), "heat pump", "ann") for n in (1, 2)],
     )
     options = ["--phrases", "solar", "heat pump", "--since", "2020-01-01"]
     main(["query", "keyword_posts", "--data", folder, "--output", f"{tmp_path}/out", *options])
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("tweet_id"), [(2,)])
 
 
+def test_importing_a_table_conforms_it_to_its_schema(spark, database, tmp_path):
+    database.execute(
+        'CREATE TABLE accounts ("id" INT, "twitter_handle_9" VARCHAR(20), "entity_id" INT)',
+        "INSERT INTO accounts VALUES (1, 'ann', 7), (2, NULL, 8)",
+    )
+    source = ["--url", database.url, "--table", "accounts", "--split-by", "id"]
+    main(["import-table", "social_handles", "--data", str(tmp_path), *source])
+    assert_rows(Tables(spark, tmp_path).social_handles, [(7, "ann", None), (8, None, None)])
+
+
 def test_updating_a_folder_of_links(spark, odd_dir, tmp_path):
     store = ["--store", str(tmp_path), "--run-date", "2024-02-01"]
     main(["update-constituencies", "--data", odd_dir, *store])

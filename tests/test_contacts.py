@@ -21,8 +21,9 @@ def contacts(spark):
 
 @pytest.fixture
 def handles(spark):
-    rows = [(1, "old", "a"), (1, " old", "b"), (1, "old", "a"), (2, "@keep", None), (4, "good", "c")]
-    return frame(spark, schemas.SOCIAL_HANDLES, [*rows, (7, " ", "d"), (7, None, "e")])
+    rows = [(1, "old", "a"), (1, " old", "b"), (1, "old", "a"), (2, "@keep", None)]
+    rows += [(4, "good", "c"), (7, " ", "d"), (7, None, "e")]
+    return frame(spark, schemas.SOCIAL_HANDLES, rows)
 
 
 def test_handles_that_differ_only_in_spaces_stay_apart(contacts, handles):
@@ -51,11 +52,12 @@ def test_a_sync_that_fails_midway_raises_and_can_be_repeated(spark, contacts, ha
 
 def test_refresh_upserts_found_handles_and_keeps_the_rest(spark, contacts, handles, tmp_path):
     pages = [("Ann", "stale"), ("Ann", "new"), ("Cy", "added"), ("Di", "cut/"), ("", "nameless")]
+    site = "https://twitter.example/"
     responses = frame(
         spark,
         schemas.RESPONSES,
         [
-            (n, "profile", f"{name}-Lee", at("2024-01-01"), 200, profile_page(f"https://twitter.example/{path}"))
+            (n, "profile", f"{name}-Lee", at("2024-01-01"), 200, profile_page(site + path))
             for n, (name, path) in enumerate(pages)
         ],
     )

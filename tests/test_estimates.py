@@ -10,7 +10,7 @@ import pytest
 from hustings import schemas
 from hustings.plain_sql import expand
 from hustings.plans.capacity.queries import approx_usage_percentiles
-from hustings.plans.posts import models, queries, topics
+from hustings.plans.posts import parties, queries, relevance, topics
 from tests.support import assert_rows, at, data_dir, frame, sql_rows, tuples
 
 
@@ -36,7 +36,9 @@ def test_top_terms_stay_within_their_error(spark, folder, many_partitions):
 
 
 def test_author_estimates_stay_within_their_error(spark, folder):
-    used = "SELECT unnest(phrases), date_trunc('month', post_day)::DATE, handle FROM $annotated_posts"
+    used = """
+        SELECT unnest(phrases), date_trunc('month', post_day)::DATE, handle FROM $annotated_posts
+    """
     authors, so_far = defaultdict(set), defaultdict(set)
     for phrase, month, handle in sql_rows(folder, expand(used)):
         authors[phrase, month].add(handle)
@@ -71,10 +73,9 @@ def test_relevance_scores_rank_held_out_posts(spark, folder):
     scored = tuples(queries.post_relevance_model(spark, folder))
     assert_rows([row[:3] for row in scored], sql_rows(folder, expand(labelled)))
     assert all(0 <= score <= 1 for *_, score in scored)
-    hits, misses = (
-        sorted(score for _, has_phrase, held_out, score in scored if held_out and has_phrase is kind)
-        for kind in (True, False)
-    )
+    tested = [(has_phrase, score) for _, has_phrase, held_out, score in scored if held_out]
+    hits = [score for has_phrase, score in tested if has_phrase]
+    misses = sorted(score for has_phrase, score in tested if not has_phrase)
     if min(len(hits), len(misses)) >= 200:
         wins = sum(bisect_left(misses, hit) + bisect_right(misses, hit) for hit in hits) / 2
         assert wins / (len(hits) * len(misses)) >= 0.65
@@ -82,7 +83,7 @@ def test_relevance_scores_rank_held_out_posts(spark, folder):
 
 def test_relevance_is_learned_from_neither_phrase_words_nor_held_out_posts(spark):
     texts = ["heat pump' secret", "heat pump's cosy", "Heat pump cosy", "cold", "cold", "unheard"]
-    scores, quality = models.score_relevance(posts_of(spark, texts), "heat pump")
+    scores, quality = relevance.score_relevance(posts_of(spark, texts), "heat pump")
     score = dict(tuples(scores.select("tweet_id", "score")))
     assert score[0] == pytest.approx(score[5], abs=1e-4)
     assert score[3] < score[5] < score[1] == score[2]
@@ -91,7 +92,7 @@ def test_relevance_is_learned_from_neither_phrase_words_nor_held_out_posts(spark
 
 @pytest.mark.parametrize(("text", "score"), [("heat pump", 1.0), ("cold", 0.0)])
 def test_relevance_of_posts_that_are_all_alike(spark, text, score):
-    scores, quality = models.score_relevance(posts_of(spark, [text] * 3), "heat pump")
+    scores, quality = relevance.score_relevance(posts_of(spark, [text] * 3), "heat pump")
     assert_rows(scores.select("score"), [(score,)] * 3)
     assert quality is None
 
@@ -116,15 +117,19 @@ def test_party_predictions_beat_the_commonest_party(spark, folder):
 
 def test_held_out_mps_teach_the_classifier_nothing(spark):
     speech = {"a": "rail rail tax", "b": "road road tax", "c": "road canal canal canal"}
-    posts = frame(spark, schemas.POSTS, [(1, at("2023-01-01"), t, name) for name, t in speech.items()])
+    posts = frame(
+        spark, schemas.POSTS, [(1, at("2023-01-01"), t, name) for name, t in speech.items()]
+    )
     handles = frame(spark, schemas.SOCIAL_HANDLES, list(enumerate(speech)))
     mps = frame(
         spark,
         "entity_id bigint, party_id bigint, held_out boolean",
         [(0, 100, False), (1, 200, False), (2, 300, True)],
     )
-    predictions, accuracy = models.classify_parties(posts, handles, mps)
-    assert_rows(predictions.select("entity_id", "predicted_party_id"), [(0, 100), (1, 200), (2, 200)])
+    predictions, accuracy = parties.classify_parties(posts, handles, mps)
+    assert_rows(
+        predictions.select("entity_id", "predicted_party_id"), [(0, 100), (1, 200), (2, 200)]
+    )
     assert accuracy == 0
 
 

@@ -93,7 +93,9 @@ def test_utc_day_ignores_the_session_zone(check):
 
 
 def test_leading_date(check):
-    unreal = dict.fromkeys(["2023-02-29", "0000-01-01", "2023-1-1", " 2023-01-01", "2023", "", None])
+    unreal = dict.fromkeys(
+        ["2023-02-29", "0000-01-01", "2023-1-1", " 2023-01-01", "2023", "", None]
+    )
     check(dates.leading_date, {"2024-02-29T00:00:00": date(2024, 2, 29)} | unreal)
 
 
@@ -136,7 +138,9 @@ def test_an_empty_search_is_refused(searched):
 
 
 def test_nested_and_overlapping_phrases_are_all_found(spark):
-    posts = frame(spark, "id int, text string", [(1, "Green CAR park"), (2, "green cars"), (3, None)])
+    posts = frame(
+        spark, "id int, text string", [(1, "Green CAR park"), (2, "green cars"), (3, None)]
+    )
     found = phrase_occurrences(posts, ["green", "green car", "car park", "green cars"])
     expected = [(1, "green"), (1, "green car"), (1, "car park"), (2, "green"), (2, "green cars")]
     assert_rows(found, expected)
@@ -158,8 +162,9 @@ def test_tokenize(check):
 def test_only_one_complete_object_is_valid_json(check):
     valid = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a":1,"a":2}', '{"frame_closed":false}']
     invalid = ["", " ", "null", "[{}]", "7", "{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"a":[1}']
-    invalid += ["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":{"b":"\t"}}', '{"a":{"b":tru}}']
-    check(payloads.is_json_object, dict.fromkeys(valid, True) | dict.fromkeys([*invalid, None], False))
+    invalid += ["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}']
+    invalid += ['{"a":{"b":"\t"}}', '{"a":{"b":tru}}']
+    check(payloads.is_json_object, {body: body in valid for body in [*valid, *invalid, None]})
 
 
 def test_a_flaw_in_a_payload_costs_only_the_flawed_part(check):

@@ -10,6 +10,7 @@ import pytest
 from hustings.operators import graphs
 from hustings.plans.contacts.queries import contact_hops_to_mp, duplicate_contact_clusters
 from hustings.plans.posts.queries import mention_influence_rank
+from tests.odd_tables import MP
 from tests.support import assert_rows, data_dir, frame, sql_rows
 
 EDGES = "source bigint, target bigint"
@@ -96,11 +97,9 @@ def test_duplicate_contact_clusters(spark, folder):
 
 def test_contact_hops_to_mp(spark, folder):
     live = dict(sql_rows(folder, "SELECT id, contact_sub_type FROM contacts WHERE is_deleted = 0"))
-    mps = [n for n, kind in live.items() if (kind or "").rstrip().lower() == "member_of_uk_parliament"]
-    links = sql_rows(
-        folder,
-        "SELECT contact_id_a, contact_id_b FROM links WHERE is_active = 1 AND relationship_type_id <> 16",
-    )
+    mps = [n for n, kind in live.items() if (kind or "").rstrip().lower() == MP.lower()]
+    personal = "is_active = 1 AND relationship_type_id <> 16"
+    links = sql_rows(folder, f"SELECT contact_id_a, contact_id_b FROM links WHERE {personal}")
     reached = nearest([link for link in links if live.keys() >= set(link)], mps)
     assert_rows(contact_hops_to_mp(spark, folder), [(n, *best) for n, best in reached.items()])
 

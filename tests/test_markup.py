@@ -11,7 +11,8 @@ FRAGMENTS = [
     *['<div class="a b">', "<SPAN id=1 CLASS=' a\tb '>", '<p class="&#97; b">'] * 2,
     *['<div class="a b c">', "<div>", "</div>", "</DIV >", "<span>", "</span>", "<p>", "</p>"],
     *['<a href="{}">', "<A title='>' HREF='{}&amp;x'>", "<a href={}/>", '<img href="{}"/>'] * 2,
-    *["<a title=\"href='no'\">", "<i data-x='<div class=\"a b\">'>", "</i>", "</a>", "</a>", "</a>"],
+    *["<a title=\"href='no'\">", "<i data-x='<div class=\"a b\">'>", "</i>"],
+    *["</a>"] * 3,
     *["<br>", "</br>", "<hr/>", "<b/>", "\n", "text", "1 < 2 &gt; 0", "<!DOCTYPE html>", "<?pi?>"],
     '<!-- <div class="a b"> -->',
     '<script>"<div class=\'a b\'></div></scripts>"</SCRIPT>',

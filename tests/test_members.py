@@ -56,13 +56,17 @@ def test_unusable_responses_are_quarantined_with_their_bodies(spark, tmp_path):
         verdicts.select("verdict", "is_current"),
         [("ok", False), ("invalid_json", True), ("http_error", False)],
     )
-    assert_rows(counts, [("member", verdict, 1) for verdict in ("ok", "invalid_json", "http_error")])
+    assert_rows(
+        counts, [("member", verdict, 1) for verdict in ("ok", "invalid_json", "http_error")]
+    )
     quarantined = spark.read.parquet(str(tmp_path)).select("verdict", "body")
     assert_rows(quarantined, [("invalid_json", '{"value":'), ("http_error", "busy")])
 
 
 def test_a_broken_newer_document_hides_the_older_but_an_error_does_not(spark, tmp_path):
-    responses = crawl_log(spark, member(1), member(2), ("member", "1", 200, "{"), ("member", "2", 500, ""))
+    responses = crawl_log(
+        spark, member(1), member(2), ("member", "1", 200, "{"), ("member", "2", 500, "")
+    )
     assert_rows(jobs.publish_directory(responses, str(tmp_path)).select("id"), [(2,)])
 
 
@@ -84,13 +88,17 @@ def test_archiving_again_leaves_nothing_of_the_earlier_archive(spark, tmp_path,
     jobs.archive_members(crawl_log(spark, member(1, end="2020")), str(tmp_path))
     jobs.archive_members(crawl_log(spark, member(2)), str(tmp_path))
     loaded = jobs.load_archive(spark, str(tmp_path))
-    assert_rows(loaded.select("member_status", "id", "latestHouseMembership.house"), [("active", 2, 1)])
+    assert_rows(
+        loaded.select("member_status", "id", "latestHouseMembership.house"), [("active", 2, 1)]
+    )
 
 
 def test_an_export_never_gathers_an_earlier_one(spark, tmp_path):
     members = frame(spark, "entity_id bigint, member_number bigint", [(10, 1), (11, 1), (20, 2)])
     jobs.export_job_lists(members, crawl_log(spark, biography(2, (5, "Old"))), str(tmp_path))
-    newer = crawl_log(spark, biography(1, (5, "Roads Committee", "2020-01-02T00:00", "", "Chaired")))
+    newer = crawl_log(
+        spark, biography(1, (5, "Roads Committee", "2020-01-02T00:00", "", "Chaired"))
+    )
     job = ("Chair of Roads Committee", date(2020, 1, 2), None, "Chaired")
     assert_rows(
         jobs.export_job_lists(members, newer, str(tmp_path)), [(1, 1, 10, *job), (1, 2, 11, *job)]

@@ -33,7 +33,9 @@ def in_order(events: list[tuple]) -> list[list[tuple]]:
 
 
 def test_flatten_and_clean_names(spark):
-    nested = spark.sql("SELECT 1 AS id, named_struct('Party', named_struct('n', 2), 'l', array(3)) AS v")
+    nested = spark.sql(
+        "SELECT 1 AS id, named_struct('Party', named_struct('n', 2), 'l', array(3)) AS v"
+    )
     flat = columns.flatten_struct(nested)
     assert flat.columns == ["id", "v.Party.n", "v.l"]
     assert tuples(flat) == [(1, 2, [3])]
@@ -55,7 +57,9 @@ def test_cast_to_integers_raises_on_malformed_text(spark):
 
 
 def test_repeat_rows_spreads_the_copies_of_one_row(spark):
-    counted = frame(spark, "x string, n bigint", [("none", 0), ("one", 1), ("ten", 10), ("hot", 995)])
+    counted = frame(
+        spark, "x string, n bigint", [("none", 0), ("one", 1), ("ten", 10), ("hot", 995)]
+    )
     repeated = tuples(rows.repeat_rows(counted, "n", 10).select("x", F.spark_partition_id()))
     assert Counter(x for x, _ in repeated) == {"one": 1, "ten": 10, "hot": 995}
     assert max(Counter(partition for _, partition in repeated).values()) < 330
@@ -142,8 +146,9 @@ def test_covered_spans(spark, depth):
     cover = Counter((key, day) for key, start, end in given for day in range(start, end))
     covered = sorted(place for place, count in cover.items() if count >= depth)
     expected = []
-    for (key, _), run in groupby(enumerate(covered), lambda item: (item[1][0], item[1][1] - item[0])):
-        days = [day for _, (_, day) in run]
+    stretches = [(key, day - place, day) for place, (key, day) in enumerate(covered)]
+    for (key, _), stretch in groupby(stretches, lambda item: item[:2]):
+        days = [day for *_, day in stretch]
         expected.append((key, days[0], days[-1] + 1))
     table = frame(spark, "key int, start int, end int", [*given, (1, None, 3), (1, 3, None)])
     assert_rows(intervals.covered_spans(table, ["key"], depth), expected)

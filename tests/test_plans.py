@@ -70,7 +70,8 @@ def test_joins_inside_a_stream_batch_are_adaptive(spark, odd_dir, tmp_path, plan
 
 
 @pytest.mark.parametrize("source", ["id % 5000", "if(id % 3 = 0, 0, id)"])
-def test_following_edges_never_shuffles_them(spark, plan_of, source):
+def test_following_edges_never_shuffles_them(spark, plan_of, many_partitions, configure, source):
+    configure({"spark.sql.shuffle.partitions": "20"})
     edges = spark.range(160_000).selectExpr(f"{source} AS source", "id AS target")
     with graphs._edges_in_place(edges, 160_000) as edges_from:
         reached = edges_from(spark.range(160_000).toDF("node")).select(F.spark_partition_id())

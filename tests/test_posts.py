@@ -23,9 +23,11 @@ def test_an_authors_newest_301_different_matches_are_stored(spark):
         (n, NOON + timedelta(seconds=n // 2), "heat pump &amp; more", ["ann", "ANN"][n % 2])
         for n in range(305)
     ]
-    others = [(900, NOON, "heat pump", "stranger"), (901, at("2023-04-30 23:59"), "heat pump", "bo")]
+    others = [(900, NOON, "heat pump", "cy"), (901, at("2023-04-30 23:59"), "heat pump", "bo")]
     posts, warehouse = frame(spark, schemas.POSTS, rows * 2 + others), Warehouse.temporary(spark)
-    publish_handles(warehouse, frame(spark, schemas.SOCIAL_HANDLES, [(1, " A nn"), (2, "ann"), (3, "bo")]))
+    publish_handles(
+        warehouse, frame(spark, schemas.SOCIAL_HANDLES, [(1, " A nn"), (2, "ann"), (3, "bo")])
+    )
 
     jobs.collect_matches(warehouse, posts, "Heat Pump", since=date(2023, 5, 1), table="pumps")
     stored = warehouse.read("pumps").select("tweet_id", "text")
@@ -43,11 +45,14 @@ def test_harvests_merge_by_column_name_once_each(spark, tmp_path):
         archive.merge_harvest(table, failing(second), 2)
     for harvest in (second, second, texts(spark)):
         archive.merge_harvest(table, harvest, 2)
-    assert_rows(table.read().select("text", "first_harvest"), [("a &amp; b", 1), (None, 1), ("", 2)])
+    assert_rows(
+        table.read().select("text", "first_harvest"), [("a &amp; b", 1), (None, 1), ("", 2)]
+    )
 
 
 def test_plurals_join_only_a_counted_singular(spark):
-    counts = [("van", 1), ("vans", 2), ("vanss", 4), ("bus", 8), ("glas", 16), ("glass", 32), ("s", 64)]
+    counts = [("van", 1), ("vans", 2), ("vanss", 4), ("bus", 8)]
+    counts += [("glas", 16), ("glass", 32), ("s", 64)]
     assert_rows(
         terms.merge_plurals(frame(spark, "term string, n bigint", counts)),
         [("van", 3, 2), *[(term, n, 0) for term, n in counts[2:]]],
@@ -58,7 +63,8 @@ def test_a_word_cloud_moves_counts_from_words_to_their_pair(spark):
     filler = [f"w{n}" for n in range(200)]
     posts = texts(spark, *["Grid, lock"] * 10, "grid of lock", "grids", *filler)
     assert_rows(
-        terms.word_cloud(posts, size=3), [("grid lock", 10, 1.0), ("grid", 2, 0.2), ("lock", 1, 0.1)]
+        terms.word_cloud(posts, size=3),
+        [("grid lock", 10, 1.0), ("grid", 2, 0.2), ("lock", 1, 0.1)],
     )
 
 

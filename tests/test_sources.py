@@ -1,4 +1,4 @@
-"""Round trips through files and tables, and what a failed write leaves behind."""
+"""Writing files and tables and reading them back, and what a failed write leaves behind."""
 
 import json
 from datetime import date
@@ -19,7 +19,8 @@ from hustings.sources.warehouse import Warehouse
 from tests.support import assert_rows, at, failing, frame
 
 # Made-up text that tends to break file formats.
-AWKWARD_TEXT = [None, "", " ", '""', 'a,"b"', "\\", '\\"', "\n", "\r", "\r\n", "\\N", "null", "#x", "🚗\0"]
+AWKWARD_TEXT = [None, "", " ", '""', 'a,"b"', "\\", '\\"', "\n", "\r", "\r\n"]
+AWKWARD_TEXT += ["\\N", "null", "#x", "🚗\0"]
 
 
 @pytest.fixture
@@ -87,7 +88,8 @@ def test_json_lines_lose_nothing(spark, tmp_path, awkward):
 def test_json_array_files_are_bounded_and_lose_nothing(spark, tmp_path, awkward):
     table, rows = awkward
     files.write_json_arrays(table.coalesce(1), str(tmp_path), rows_per_file=4)
-    assert sorted(len(json.loads(path.read_text())) for path in tmp_path.glob("part-*")) == [3, 4, 4, 4]
+    sizes = [len(json.loads(path.read_text("utf-8"))) for path in tmp_path.glob("part-*")]
+    assert sorted(sizes) == [3, 4, 4, 4]
     assert_rows(files.read_json(spark, str(tmp_path), table.schema, whole_files=True), rows)
 
 
@@ -106,7 +108,9 @@ def test_a_warehouse_table_is_replaced_whole(spark):
 
 
 def test_loading_csv_detects_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('n,day,note\n1,2024-02-01,"x\ny"\n,,\n9000000000,2020-01-31,7\n')
+    (tmp_path / "a.csv").write_text(
+        'n,day,note\n1,2024-02-01,"x\ny"\n,,\n9000000000,2020-01-31,7\n'
+    )
     warehouse = Warehouse.temporary(spark)
     assert warehouse.load_csv("loaded", str(tmp_path)) == 3
     assert warehouse.read("loaded").dtypes == [("n", "bigint"), ("day", "date"), ("note", "string")]

@@ -70,7 +70,9 @@ def test_link_history(feed, tables, tmp_path):
     links = ParquetTable(str(tmp_path / "links"), tables.links, ["id"])
     lookup = build_lookup(tables.postcode_directory, tables.area_codes)
     feed(
-        "addresses", lambda stream, run: addresses.maintain_links(stream, lookup, links, run), links.read
+        "addresses",
+        lambda stream, run: addresses.maintain_links(stream, lookup, links, run),
+        links.read,
     )
     final = links.read()
     expected = sql_rows(tables.data_dir, plain_sql.statement("link_history_stream"))
@@ -135,5 +137,9 @@ def test_member_status(feed, tables, new_table):
 
 def test_capacity_bands(feed, tables, new_table):
     states = new_table(capacity.STATE_SCHEMA, capacity.STATE_KEY)
-    feed("disk_reports", lambda stream, run: capacity.maintain_bands(stream, states, run), states.read)
+    feed(
+        "disk_reports",
+        lambda stream, run: capacity.maintain_bands(stream, states, run),
+        states.read,
+    )
     assert_final(states.read(), tables, "capacity_alert_stream")
