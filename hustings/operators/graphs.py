@@ -19,14 +19,21 @@ from hustings.sources.scratch import materialize, materialize_counted, materiali
 
 _ENDS = ("source", "target")
 _EDGES_PER_PARTITION = 20_000
+_FIRST_BY_HASH = """
+    min(least(
+        struct(xxhash64({seed}, source) AS hash, source AS node),
+        struct(xxhash64({seed}, target) AS hash, target AS node)
+    )).node
+"""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has a neighbour the lowest node and the size of its component.
 
-    Every step merges each node into the neighbour with the lowest hash. That shrinks any graph,
-    long chains included, by a constant factor, so the number of steps is logarithmic (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Every step merges each node into the first of itself and its neighbours. Taking them in hash
+    order shrinks any graph, long chains included, by a constant factor, so the number of steps
+    is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every other step takes them in natural order, which folds a star around a low node at once.
     """
     remaining = edges.where("source != target")
     merges = []
@@ -34,11 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining, edge_count = materialize_counted(remaining)
         if merges and not edge_count:
             break
-        lowest = F.least(
-            *[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in _ENDS]
-        )
-        merge = _both_ways(remaining).groupBy(F.col("source").alias("node"))
-        merges.append(materialize(merge.agg(F.min(lowest)["node"].alias("label"))))
+        first = _FIRST_BY_HASH.format(seed=step) if step % 2 else "min(least(source, target))"
+        neighbourhoods = _both_ways(remaining).groupBy(F.col("source").alias("node"))
+        merges.append(materialize(neighbourhoods.agg(F.expr(first).alias("label"))))
         for end in _ENDS:
             remaining = _relabel(remaining, end, merges[-1])
         remaining = (

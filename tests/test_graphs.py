@@ -59,7 +59,7 @@ def ranks(edges, iterations: int = 20) -> dict:
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
-    chain = list(pairwise(random.Random(1).sample(range(150), 150)))
+    chain = list(pairwise([*random.Random(1).sample(range(75), 75), *range(75, 150)]))
     edges = [*chain, *((500, leaf) for leaf in range(400, 450)), (7, 7), (900, 900), (901, 902)] * 2
     assert_rows(graphs.connected_components(frame(spark, EDGES, edges)), components(edges))
 

@@ -1,6 +1,7 @@
 """Results must stay whole when shuffle output and cached blocks vanish, as with a lost executor."""
 
-import threading
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 
@@ -12,32 +13,32 @@ ORDER_DEPENDENT_OR_ITERATIVE = [
     "constituency_move_flows",
     "capacity_band_episodes",
     "member_json_archive",
-    "mention_influence_rank",
+    "duplicate_contact_clusters",
 ]
 
 
-def lose_executor_state(spark, done: threading.Event, times: int = 3) -> None:
-    """Forget all shuffle output and cached blocks, each time a few more jobs are under way."""
+def lose_executor_state(spark, done: Event, at_most: int = 3) -> int:
+    """Forget all shuffle output and cached blocks at every other job; return how often."""
     context = spark.sparkContext
-    environment, jobs_seen = context._jsc.sc().env(), set()
-    while times and not done.wait(0.005):
+    environment, jobs_seen, losses = context._jsc.sc().env(), set(), 0
+    while losses < at_most and not done.wait(0.005):
         jobs_seen.update(context.statusTracker().getActiveJobsIds())
-        if len(jobs_seen) >= 2:
+        if len(jobs_seen) >= 2 * (losses + 1):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             for cached in context._jsc.getPersistentRDDs():
                 environment.blockManager().master().removeRdd(cached, False)
-            jobs_seen.clear()
-            times -= 1
+            losses += 1
+    return losses
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT_OR_ITERATIVE)
 def test_a_result_survives_lost_executor_state(spark, many_partitions, name):
     query, folder = catalog.QUERIES[name], data_dir("sf0.01")
-    undisturbed, done = tuples(query(spark, folder)), threading.Event()
-    disturbance = threading.Thread(target=lose_executor_state, args=(spark, done))
-    disturbance.start()
-    try:
-        assert_rows(query(spark, folder), undisturbed)
-    finally:
-        done.set()
-        disturbance.join()
+    undisturbed, done = tuples(query(spark, folder)), Event()
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_executor_state, spark, done)
+        try:
+            assert_rows(query(spark, folder), undisturbed)
+        finally:
+            done.set()
+    assert losses.result() > 0
