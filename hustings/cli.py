@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -43,15 +44,15 @@ def _query(tables: Tables, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _query_options(query)}
     result = query(tables.spark, tables.data_dir, **options)
     if args.output:
-        _WRITERS[args.format](result, args.output)
+        _WRITERS[args.format](result, args.output, args.mode)
     else:
         result.show(truncate=60)
 
 
 def _import_table(tables: Tables, args: argparse.Namespace) -> None:
-    """Replace an input table by a copy of a table of the operational database."""
+    """Copy a table of the operational database into the folder of input tables."""
     rows = Database(tables.spark, args.url).read_table(args.table or args.name, args.split_by)
-    tables.replace(args.name, rows)
+    tables.write(args.name, rows, args.mode)
 
 
 def _update_constituencies(tables: Tables, args: argparse.Namespace) -> None:
@@ -90,7 +91,7 @@ def _publish_members(tables: Tables, args: argparse.Namespace) -> None:
     member_jobs.validate_responses(fetched, f"{args.output}/unusable_responses")
     member_jobs.quarantine_malformed_numbers(roster, contacts, f"{args.output}/malformed_roster")
     member_jobs.archive_members(fetched, f"{args.output}/archive")
-    member_jobs.publish_directory(fetched, args.output)
+    member_jobs.publish_directory(fetched, f"{args.output}/directory")
     member_jobs.publish_contact_entries(fetched, f"{args.output}/contact_entries")
     members = sitting_members(roster, contacts)
     member_jobs.publish_job_table(_warehouse(tables, args), members, fetched)
@@ -205,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     names = queries.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in catalog.QUERIES.items():
         added = add(names, name, _query, query.__doc__)
-        added.add_argument("--output", help="folder to replace with the result")
+        added.add_argument("--output", help="folder to write the result to")
+        added.add_argument("--mode", choices=get_args(files.SaveMode), default="error")
         added.add_argument("--format", choices=_WRITERS, default="parquet")
         _add_options(added, **_query_options(query))
 
@@ -213,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("name", choices=SCHEMAS)
     copy.add_argument("--url", required=True, help="JDBC URL of the database")
     copy.add_argument("--table", help="the table's name in the database, if it differs")
+    copy.add_argument("--mode", choices=get_args(files.SaveMode), default="error")
     copy.add_argument("--split-by", help="integer column by which to read it in parallel")
 
     search = {"phrases": settings.SEARCH_PHRASES, "since": settings.SEARCH_SINCE}

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.text import normalize_postcode
-from hustings.operators.joins import rows_without_key, skew_join
+from hustings.operators.joins import skew_join
 from hustings.operators.spelling import one_edit_matches
 from hustings.settings import EXCLUDED_POSTCODE_PREFIX
+from hustings.sources.scratch import materialize
 
 
 def with_constituencies(directory: DataFrame, area_codes: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def suggest_corrections(addresses: DataFrame, lookup: DataFrame) -> DataFrame:
 
     ``suggestion`` and ``constituency_id`` are filled only where the candidates leave no doubt.
     """
-    known = (
+    known = materialize(
         lookup.where("pcd IS NOT NULL")
         .groupBy(F.col("pcd").alias("known"))
         .agg(*_id_range("entity_id"))
@@ -99,7 +100,7 @@ def suggest_corrections(addresses: DataFrame, lookup: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("address_count"))
         .where("typed != ''")
     )
-    unknown = rows_without_key(typed, known.selectExpr("known AS typed"), "typed")
+    unknown = materialize(typed.join(known, F.expr("typed = known"), "left_anti"))
     candidates = (
         one_edit_matches(unknown.select("typed"), known.select("known"))
         .join(known, "known")

@@ -31,7 +31,7 @@ JOB_TABLE = "job_history"
 def quarantine_malformed_numbers(roster: DataFrame, contacts: DataFrame, path: str) -> int:
     """Write the sitting MPs' roster rows whose member number is unreadable; return their number."""
     _, malformed = split_sitting(roster, contacts)
-    count = write_parquet(malformed, path)
+    count = write_parquet(malformed, path, "overwrite")
     if count:
         log.warning("%d roster rows have a malformed member number; see %s", count, path)
     return count
@@ -47,7 +47,7 @@ def validate_responses(responses: DataFrame, quarantine_path: str) -> tuple[Data
             "body", F.when(F.col("verdict") != "ok", F.col("body"))
         )
     )
-    write_parquet(judged.where("verdict != 'ok'"), quarantine_path)
+    write_parquet(judged.where("verdict != 'ok'"), quarantine_path, "overwrite")
     counts = judged.groupBy("endpoint", "verdict").count()
     for endpoint, outcome, count in sorted(counts.collect()):
         log.info("%s responses judged %s: %d", endpoint, outcome, count)
@@ -57,18 +57,16 @@ def validate_responses(responses: DataFrame, quarantine_path: str) -> tuple[Data
 def publish_directory(
     responses: DataFrame, folder: str, schema: StructType = MEMBER_DOCUMENT
 ) -> DataFrame:
-    """Replace the CSV lists ``active_members`` and ``former_members``; return all their rows."""
-    members = materialize(flat_members(responses, schema))
-    paths = {status: f"{folder}/{status}_members" for status in ("active", "former")}
-    for status, path in paths.items():
-        write_csv(members.where(F.col("member_status") == status), path)
-    return read_csv(responses.sparkSession, list(paths.values()), members.schema)
+    """Replace the CSV lists of active and of former members, a folder each; return their rows."""
+    members = flat_members(responses, schema)
+    write_csv(members, folder, "overwrite", partition_by=["member_status"])
+    return read_csv(responses.sparkSession, folder, members.schema)
 
 
 def publish_contact_entries(responses: DataFrame, path: str) -> DataFrame:
     """Replace the CSV list of active members' contact entries and return its rows."""
     entries = contact_entries(responses)
-    write_csv(entries, path)
+    write_csv(entries, path, "overwrite")
     return read_csv(responses.sparkSession, path, entries.schema)
 
 
@@ -86,19 +84,19 @@ def export_job_lists(members: DataFrame, responses: DataFrame, folder: str) -> D
     """
     lists = job_lists(members, responses)
     path = f"{folder}/export-{uuid4().hex}"
-    write_csv(lists.sortWithinPartitions("member_number", "id"), path, mode="errorifexists")
+    write_csv(lists.sortWithinPartitions("member_number", "id"), path)
     return read_csv(responses.sparkSession, path, lists.schema, pattern="part-*.csv")
 
 
 def archive_members(responses: DataFrame, path: str, schema: StructType = MEMBER_DOCUMENT) -> None:
     """Replace the archive of nested member documents, which has a folder per member status."""
     documents = member_documents(responses, schema).select("value.*", "member_status")
-    write_json(documents, path, partition_by=["member_status"])
+    write_json(documents, path, "overwrite", partition_by=["member_status"])
 
 
 def bundle_archive(archived: DataFrame, path: str) -> None:
     """Replace ``path`` by a copy of an archive for tools that expect one JSON array per file."""
-    write_json_arrays(archived, path, partition_by=["member_status"])
+    write_json_arrays(archived, path, "overwrite", partition_by=["member_status"])
 
 
 def load_archive(

@@ -9,7 +9,6 @@ from hustings.functions.dates import utc_day_number, utc_midnight
 from hustings.functions.phrases import Phrases
 from hustings.functions.text import bare_handle
 from hustings.operators.graphs import page_rank
-from hustings.operators.joins import rows_without_key
 from hustings.plans.posts.authors import handle_holders, stored_handles, with_handle
 from hustings.plans.posts.search import matching
 
@@ -59,7 +58,7 @@ def untracked_leads(
         .agg(F.min("entity_id").alias("likely_contact_id"))
     )
     return (
-        rows_without_key(authors, holders, "handle")
+        authors.join(holders.select("handle").distinct(), "handle", "left_anti")
         .join(mistyped, "handle", "left")
         .withColumnRenamed("handle", "author")
         .orderBy(F.desc("matching_posts"), "author")

@@ -35,7 +35,7 @@ def merge_harvest(archive: StoredTable, harvest: DataFrame, number: int) -> None
 
 def save_csv(posts: DataFrame, path: str) -> None:
     """Replace ``path`` by the posts as CSV files with a leading index column."""
-    write_csv(posts.select(*POSTS.names), path, index=True)
+    write_csv(posts.select(*POSTS.names), path, "overwrite", index=True)
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:

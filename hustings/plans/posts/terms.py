@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hustings.functions.phrases import Phrases, holds_phrase, phrase_words
 from hustings.functions.words import is_term, words
 from hustings.operators.joins import skew_join
-from hustings.operators.partitions import shuffle_partitions
 from hustings.operators.ranking import top_per_group
 from hustings.operators.rows import union_all
 from hustings.settings import STOPWORDS
@@ -26,6 +25,9 @@ CLOUD_SIZE = 200
 # Added to the divisor of a term's share, so that very rare terms do not come out on top.
 SHARE_DAMPING = 20
 
+# The tasks' sketches are first merged into this many, so that no task has to merge them all.
+_PARTIAL_SKETCHES = 1000
+
 
 def term_occurrences(posts: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """Give a row per occurrence of a ``term`` in a post, without the text."""
@@ -157,10 +159,9 @@ def dominant_terms(
     by less than a quarter of ``min_share`` times ``total_terms``, which is exact.
     """
     reported, tracked = int(1 / min_share) + 1, int(15 / min_share)
-    # Sketches are merged in two stages, so the last task does not get one from every input task.
     sketches = (
         term_occurrences(posts, stopwords)
-        .groupBy(F.spark_partition_id() % shuffle_partitions(posts.sparkSession))
+        .groupBy(F.spark_partition_id() % _PARTIAL_SKETCHES)
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
     combined = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")

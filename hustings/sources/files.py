@@ -5,16 +5,19 @@ line breaks, quotes and outer spaces survive.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hustings.sources.filesystem import MARK_WHEN_COMPLETE, matching_paths
 
+SaveMode = Literal["error", "append", "overwrite"]
+
 _INDEX_COLUMN = "row_index"
 _CSV_DIALECT = {
     "header": "true",
@@ -25,6 +28,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_JSON_DIALECT = {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMAT}
 
 
 def small_table(
@@ -36,19 +40,26 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
-    """Replace ``path`` by Parquet files and return the number of rows written."""
+def write_parquet(rows: DataFrame, path: str, mode: SaveMode = "error") -> int:
+    """Write Parquet files and return the number of rows written."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode=mode)
     return written.get["rows"]
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", index: bool = False) -> None:
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    mode: SaveMode = "error",
+    *,
+    partition_by: Sequence[str] = (),
+    index: bool = False,
+) -> None:
     """Write headed CSV files, with a leading column of unique row numbers if ``index``."""
     if index:
         rows = rows.select(F.monotonically_increasing_id().alias(_INDEX_COLUMN), "*")
-    writer = rows.write.options(**_CSV_DIALECT, **MARK_WHEN_COMPLETE)
-    writer.csv(path, mode=mode, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
+    writer = _writer(rows, mode, partition_by).options(**_CSV_DIALECT)
+    writer.csv(path, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 
 def read_csv(
@@ -81,20 +92,25 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True, inferSchema=True)
 
 
-def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` by JSON Lines files, in a folder per value of ``partition_by``."""
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.json(path, mode="overwrite", ignoreNullFields=False, timestampFormat=_TIMESTAMP_FORMAT)
+def write_json(
+    rows: DataFrame, path: str, mode: SaveMode = "error", *, partition_by: Sequence[str] = ()
+) -> None:
+    """Write JSON Lines files."""
+    _writer(rows, mode, partition_by).options(**_JSON_DIALECT).json(path)
 
 
 def write_json_arrays(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 10_000
+    rows: DataFrame,
+    path: str,
+    mode: SaveMode = "error",
+    *,
+    partition_by: Sequence[str] = (),
+    rows_per_file: int = 10_000,
 ) -> None:
-    """Replace ``path`` by text files that each hold one JSON array of up to ``rows_per_file``."""
+    """Write text files that each hold one JSON array of up to ``rows_per_file`` rows."""
     fields = F.struct(*[name for name in rows.columns if name not in partition_by])
-    options = {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMAT}
     arrays = (
-        rows.select(*partition_by, F.to_json(fields, options).alias("document"))
+        rows.select(*partition_by, F.to_json(fields, _JSON_DIALECT).alias("document"))
         # In a fixed order, a task that has to run again puts each row in the same file as before.
         .sortWithinPartitions(*partition_by, "document")
         .withColumn("file_number", F.expr(f"monotonically_increasing_id() DIV {rows_per_file}"))
@@ -102,8 +118,7 @@ def write_json_arrays(
         .agg(F.expr("'[' || array_join(collect_list(document), ',') || ']' AS documents"))
         .drop("file_number")
     )
-    writer = arrays.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(maxRecordsPerFile="1", partitionOverwriteMode="static").text(path)
+    _writer(arrays, mode, partition_by).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json(
@@ -122,6 +137,12 @@ def read_json(
     return _reader(spark, schema, pattern).json(path, multiLine=whole_files)
 
 
+def _writer(rows: DataFrame, mode: SaveMode, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Start a write with a folder per value of ``partition_by``; overwriting replaces them all."""
+    writer = rows.write.mode(mode).partitionBy(*partition_by)
+    return writer.options(partitionOverwriteMode="static", **MARK_WHEN_COMPLETE)
+
+
 def _reader(spark: SparkSession, schema: StructType, pattern: str | None) -> DataFrameReader:
     reader = spark.read.schema(schema)
     return reader.option("pathGlobFilter", pattern) if pattern else reader

@@ -34,6 +34,9 @@ class ParquetTable:
     so a merge writes only what changed. Folders whose write did not finish are ignored. Until
     its first write the table holds the rows of ``initial``. There may be one writer at a time,
     and key columns must not be null.
+
+    A table with a key folds its patches into a full folder once there are over ``max_patches``.
+    One without a key never has to; ``replace(read())`` does it to gather small files.
     """
 
     def __init__(

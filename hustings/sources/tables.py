@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import schemas
+from hustings.sources.files import SaveMode
 from hustings.sources.filesystem import is_folder
 
 SCHEMAS = {
@@ -38,15 +39,15 @@ class Tables:
         """Return where the named table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the named table by ``rows``, cast to its schema; absent columns are null."""
+    def write(self, name: str, rows: DataFrame, mode: SaveMode = "error") -> None:
+        """Store ``rows`` as the named table, cast to its schema; absent columns become null."""
         given = set(rows.columns)
         columns = [
             (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
             for field in SCHEMAS[name]
         ]
         conformed = rows.select(*columns).toDF(*SCHEMAS[name].names)
-        conformed.write.parquet(self.path(name), mode="overwrite")
+        conformed.write.parquet(self.path(name), mode=mode)
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """Read the named table as a stream of the files that arrive in it.

@@ -72,7 +72,8 @@ def test_a_broken_newer_document_hides_the_older_but_an_error_does_not(spark, tm
 
 def test_publishing_the_directory_again_replaces_both_lists(spark, tmp_path):
     jobs.publish_directory(crawl_log(spark, member(1), member(2, end="")), str(tmp_path))
-    assert_rows(spark.read.csv(f"{tmp_path}/former_members", header=True).select("id"), [("2",)])
+    former = spark.read.csv(f"{tmp_path}/member_status=former", header=True)
+    assert_rows(former.select("id"), [("2",)])
     published = jobs.publish_directory(crawl_log(spark, member(3)), str(tmp_path))
     assert_rows(published.select("id", "member_status"), [(3, "active")])
 

@@ -50,8 +50,8 @@ def pairs(spark, *rows):
 @pytest.mark.parametrize("index", [False, True])
 def test_csv_loses_nothing(spark, tmp_path, awkward, index):
     table, rows = awkward
-    files.write_csv(table.limit(1), str(tmp_path), index=index)
-    files.write_csv(table, str(tmp_path), index=index)
+    files.write_csv(table.limit(1), str(tmp_path), "append", index=index)
+    files.write_csv(table, str(tmp_path), "overwrite", index=index)
     assert_rows(files.read_csv(spark, str(tmp_path), table.schema, index=index), rows)
 
 
@@ -63,6 +63,12 @@ def test_csv_keeps_any_text(spark, rows):
     assert_rows(files.read_csv(spark, path, table.schema), rows)
 
 
+@pytest.mark.parametrize("write", [files.write_parquet, files.write_csv, files.write_json])
+def test_an_existing_folder_is_not_replaced_unasked(spark, tmp_path, write):
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write(spark.range(1), str(tmp_path))
+
+
 def test_csv_from_other_tools(spark, tmp_path):
     (tmp_path / "mp_1.csv").write_bytes(b',k,v\r\n0,1,"a,""b"""\r\n1,2,\r\n')
     (tmp_path / "mp_2.csv").write_bytes(b",k,v\n0,3,c")
@@ -81,13 +87,13 @@ def test_a_missing_csv_is_empty_only_on_request(spark, tmp_path):
 
 def test_json_lines_lose_nothing(spark, tmp_path, awkward):
     table, rows = awkward
-    files.write_json(table, str(tmp_path))
+    files.write_json(table, str(tmp_path), "append")
     assert_rows(files.read_json(spark, str(tmp_path), table.schema, pattern="*.json"), rows)
 
 
 def test_json_array_files_are_bounded_and_lose_nothing(spark, tmp_path, awkward):
     table, rows = awkward
-    files.write_json_arrays(table.coalesce(1), str(tmp_path), rows_per_file=4)
+    files.write_json_arrays(table.coalesce(1), str(tmp_path), "append", rows_per_file=4)
     sizes = [len(json.loads(path.read_text("utf-8"))) for path in tmp_path.glob("part-*")]
     assert sorted(sizes) == [3, 4, 4, 4]
     assert_rows(files.read_json(spark, str(tmp_path), table.schema, whole_files=True), rows)
