@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """Return a location as a full URI, resolved as Spark's readers and writers would."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Return the sorted paths that match a glob pattern."""
     filesystem, path = _locate(spark, pattern)

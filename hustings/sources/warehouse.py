@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.sources.files import read_csv_inferred
+from hustings.sources.filesystem import absolute
 from hustings.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -17,10 +18,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        self.location = location
+        # The catalog would take a relative location to lie inside its own default folder.
+        self.location = location and absolute(spark, location)
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
         placement = " LOCATION :location" if location else ""
-        spark.sql(create + placement, {"name": database, "location": location})
+        spark.sql(create + placement, {"name": database, "location": self.location})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

@@ -1,6 +1,7 @@
 """Writing files and tables and reading them back, and what a failed write leaves behind."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -113,6 +114,15 @@ def test_a_warehouse_table_is_replaced_whole(spark):
     assert_rows(warehouse.read("things"), [(1, "a")])
 
 
+def test_a_relative_warehouse_location_starts_from_the_working_folder(spark, tmp_path):
+    Warehouse(spark, "nearby", os.path.relpath(tmp_path)).replace("things", spark.range(5))
+    assert spark.read.parquet(f"{tmp_path}/things").count() == 5
+
+
+def test_a_warehouse_needs_no_location(spark):
+    assert Warehouse(spark, "managed").replace("things", spark.range(5)).count() == 5
+
+
 def test_loading_csv_detects_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         'n,day,note\n1,2024-02-01,"x\ny"\n,,\n9000000000,2020-01-31,7\n'

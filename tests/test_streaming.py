@@ -143,3 +143,24 @@ def test_capacity_bands(feed, tables, new_table):
         states.read,
     )
     assert_final(states.read(), tables, "capacity_alert_stream")
+
+
+def test_a_running_stream_folds_its_patches_and_leaves_the_session_alone(spark, tables, tmp_path):
+    rows, inbox = odd_tables.build()["disk_reports"], Tables(spark, str(tmp_path / "inbox"))
+    states = ParquetTable.with_schema(
+        spark, str(tmp_path / "table"), capacity.STATE_SCHEMA, capacity.STATE_KEY
+    )
+    states.max_patches = 2
+    folder, settings = Path(inbox.path("disk_reports")), spark.conf.getAll
+    for part in range(6):
+        write_table(folder / f"{part}.parquet", schemas.DISK_REPORTS, rows[part::6])
+
+    arriving = inbox.stream("disk_reports", maxFilesPerTrigger="1")
+    run = Run(str(tmp_path / "checkpoint"), interval="10 milliseconds", partitions=2)
+    stream = capacity.maintain_bands(arriving, states, run)
+    stream.processAllAvailable()
+    stream.stop()
+
+    assert_final(states.read(), tables, "capacity_alert_stream")
+    assert states.superseded_folders()
+    assert spark.conf.getAll == settings
