@@ -40,9 +40,8 @@ def report_lines(reports: DataFrame) -> DataFrame:
 
     ``used_pct`` is null where the report has a dash instead of figures.
     """
-    # Splitting at a single character is many times faster than splitting at a pattern.
-    ended = F.concat("report", F.lit("\n"))
-    text = F.replace(ended, F.lit("\r\n"), F.lit("\n"))
+    text = F.replace(F.concat("report", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    # Splitting at a single character is several times faster than splitting at a pattern.
     lines = reports.select("*", F.posexplode(F.split(text, "\n")).alias("place", "line"))
     candidates = lines.where("contains(line, '% ') OR contains(line, '- ')")
     mount = F.when(F.size("fields") == 6, F.get("fields", 5)).otherwise(

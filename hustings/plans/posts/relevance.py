@@ -47,7 +47,9 @@ def score_relevance(
         ),
     )
     if len(learned_labels) == 2:
-        model = NaiveBayes(predictionCol="").fit(examples.where("NOT held_out"))
+        # Every training task sends a vector as wide as the model, so use no more tasks than cores.
+        cores = posts.sparkSession.sparkContext.defaultParallelism
+        model = NaiveBayes(predictionCol="").fit(examples.where("NOT held_out").coalesce(cores))
         scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = examples.withColumn("score", F.lit(max(learned_labels, default=0.0)))

@@ -56,14 +56,16 @@ class Run:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        settings = {
+        # A stream copies the session's settings when it starts.
+        with _settings_lock, temporary_settings(spark, self._settings(spark)):
+            return writer.start(path)
+
+    def _settings(self, spark: SparkSession) -> dict[str, str | int]:
+        return {
             # State grows with the data, so it belongs on disk rather than on the executors' heap.
             _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB,
             PARTITIONS_SETTING: self.partitions or shuffle_partitions(spark),
         }
-        # A stream copies the session's settings when it starts.
-        with _settings_lock, temporary_settings(spark, settings):
-            return writer.start(path)
 
 
 def first_arrivals(stream: DataFrame, by_digest: bool = False) -> DataFrame:

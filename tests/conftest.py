@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 from hustings.session import build_session, temporary_settings
 from hustings.sources.database import Database
 from tests import odd_tables
+from tests.support import data_dir, tuples
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +66,35 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def folders(odd_dir, empty_dir) -> dict[str, str]:
+    generated = {scale: data_dir(scale) for scale in ("sf0.01", "sf0.1")}
+    return generated | {"odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def pool(spark) -> Iterator[ThreadPoolExecutor]:
+    """Threads to run a module's slow cases side by side, since each leaves most cores idle."""
+    threads = ThreadPoolExecutor(max_workers=6)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def start_queries(spark, folders, pool):
+    """Start queries on the named tables; return a function that waits for one result's rows."""
+
+    def run(query, folder: str) -> list[tuple]:
+        return tuples(query(spark, folder))
+
+    def start(queries: list, tables: list[str]):
+        cases = [(query, folders[name]) for query in queries for name in tables]
+        running = {case: pool.submit(run, *case) for case in cases}
+        return lambda query, folder: running[query, folder].result()
+
+    return start
+
+
 @pytest.fixture
 def tables_of(tmp_path):
     """Write a folder of input tables from the given rows; tables not named are empty."""

@@ -11,12 +11,26 @@ from hustings import schemas
 from hustings.plain_sql import expand
 from hustings.plans.capacity.queries import approx_usage_percentiles
 from hustings.plans.posts import parties, queries, relevance, topics
-from tests.support import assert_rows, at, data_dir, frame, sql_rows, tuples
+from tests.support import assert_rows, at, frame, sql_rows, tuples
 
+TABLES = ["sf0.1", "odd"]
 
-@pytest.fixture(params=["generated", "odd"])
-def folder(request, odd_dir) -> str:
-    return odd_dir if request.param == "odd" else data_dir("sf0.1")
+
+@pytest.fixture(params=TABLES)
+def folder(request, folders) -> str:
+    return folders[request.param]
+
+
+@pytest.fixture(scope="module")
+def rows_of(start_queries):
+    estimators = [
+        queries.approx_phrase_authors,
+        approx_usage_percentiles,
+        queries.post_relevance_model,
+        queries.mp_party_classifier,
+        queries.keyword_post_topics,
+    ]
+    return start_queries(estimators, TABLES)
 
 
 def posts_of(spark, texts):
@@ -35,14 +49,14 @@ def test_top_terms_stay_within_their_error(spark, folder, many_partitions):
         assert abs(estimate - exact[term]) <= max(0.0005 * total, 1)
 
 
-def test_author_estimates_stay_within_their_error(spark, folder):
+def test_author_estimates_stay_within_their_error(rows_of, folder):
     used = """
         SELECT unnest(phrases), date_trunc('month', post_day)::DATE, handle FROM $annotated_posts
     """
     authors, so_far = defaultdict(set), defaultdict(set)
     for phrase, month, handle in sql_rows(folder, expand(used)):
         authors[phrase, month].add(handle)
-    estimates = sorted(tuples(queries.approx_phrase_authors(spark, folder)))
+    estimates = sorted(rows_of(queries.approx_phrase_authors, folder))
     assert [row[:2] for row in estimates] == sorted(authors)
     for phrase, month, *counts in estimates:
         so_far[phrase] |= authors[phrase, month]
@@ -50,13 +64,13 @@ def test_author_estimates_stay_within_their_error(spark, folder):
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
-def test_percentiles_stay_within_their_error(spark, folder):
+def test_percentiles_stay_within_their_error(rows_of, folder):
     exact = """
         SELECT make_timestamp(epoch_us(reported_at))::DATE, mount, list(used_pct ORDER BY used_pct)
         FROM $usage_band GROUP BY ALL
     """
     groups = {(day, mount): values for day, mount, values in sql_rows(folder, expand(exact))}
-    estimates = tuples(approx_usage_percentiles(spark, folder))
+    estimates = rows_of(approx_usage_percentiles, folder)
     assert_rows([row[:3] for row in estimates], [(*key, len(v)) for key, v in groups.items()])
     for day, mount, n, *percentiles in estimates:
         assert percentiles == sorted(percentiles)
@@ -65,12 +79,12 @@ def test_percentiles_stay_within_their_error(spark, folder):
             assert value in groups[day, mount][max(first - 1, 0) : last]
 
 
-def test_relevance_scores_rank_held_out_posts(spark, folder):
+def test_relevance_scores_rank_held_out_posts(rows_of, folder):
     labelled = """
         SELECT tweet_id, arg_min(matches, text), tweet_id % 5 = 0
         FROM $annotated_posts WHERE text IS NOT NULL GROUP BY tweet_id
     """
-    scored = tuples(queries.post_relevance_model(spark, folder))
+    scored = rows_of(queries.post_relevance_model, folder)
     assert_rows([row[:3] for row in scored], sql_rows(folder, expand(labelled)))
     assert all(0 <= score <= 1 for *_, score in scored)
     tested = [(has_phrase, score) for _, has_phrase, held_out, score in scored if held_out]
@@ -97,7 +111,7 @@ def test_relevance_of_posts_that_are_all_alike(spark, text, score):
     assert quality is None
 
 
-def test_party_predictions_beat_the_commonest_party(spark, folder):
+def test_party_predictions_beat_the_commonest_party(rows_of, folder):
     described = """
         SELECT entity_id, party.id, count(DISTINCT tweet_id), mp_id % 4 = 0
         FROM (SELECT entity_id, min(member_number) AS mp_id FROM $active_roster GROUP BY ALL)
@@ -106,7 +120,7 @@ def test_party_predictions_beat_the_commonest_party(spark, folder):
         WHERE party.id IS NOT NULL AND text IS NOT NULL
         GROUP BY ALL
     """
-    mps = tuples(queries.mp_party_classifier(spark, folder))
+    mps = rows_of(queries.mp_party_classifier, folder)
     assert_rows([mp[:4] for mp in mps], sql_rows(folder, expand(described)))
     assert {mp[4] for mp in mps} <= {party for _, party, _, held_out, _ in mps if not held_out}
     tested = [(party, guess) for _, party, posts, held_out, guess in mps if held_out and posts >= 5]
@@ -147,7 +161,9 @@ def test_planted_themes_are_recovered(spark):
     assert {share: sorted(words.split()) for share, words in shares} == themes
 
 
-def test_every_matching_post_has_one_theme(spark, odd_dir):
-    themes = tuples(queries.keyword_post_topics(spark, odd_dir).select("posts", "share"))
-    matching = sql_rows(odd_dir, expand("SELECT count(DISTINCT tweet_id) FROM $phrase_filter"))
-    assert [sum(column) for column in zip(*themes)] == pytest.approx([matching[0][0], 1])
+def test_every_matching_post_has_one_theme(rows_of, folder):
+    *_, posts, shares = zip(*rows_of(queries.keyword_post_topics, folder))
+    ((matching,),) = sql_rows(folder, expand("SELECT count(DISTINCT tweet_id) FROM $phrase_filter"))
+    assert sum(posts) == matching and sum(shares) == pytest.approx(1)
+    if matching >= 1000:
+        assert max(shares) < 0.6

@@ -11,14 +11,21 @@ from hustings.operators import graphs
 from hustings.plans.contacts.queries import contact_hops_to_mp, duplicate_contact_clusters
 from hustings.plans.posts.queries import mention_influence_rank
 from tests.odd_tables import MP
-from tests.support import assert_rows, data_dir, frame, sql_rows
+from tests.support import assert_rows, frame, sql_rows
 
 EDGES = "source bigint, target bigint"
+TABLES = ["sf0.01", "odd"]
 
 
-@pytest.fixture(params=["generated", "odd"])
-def folder(request, odd_dir) -> str:
-    return odd_dir if request.param == "odd" else data_dir("sf0.01")
+@pytest.fixture(params=TABLES)
+def folder(request, folders) -> str:
+    return folders[request.param]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def rows_of(start_queries):
+    queries = [mention_influence_rank, contact_hops_to_mp, duplicate_contact_clusters]
+    return start_queries(queries, TABLES)
 
 
 def nearest(edges, origins) -> dict:
@@ -81,7 +88,7 @@ def test_page_rank_after_few_iterations(spark, iterations):
     assert_rows(scores, ranks(edges, iterations).items())
 
 
-def test_duplicate_contact_clusters(spark, folder):
+def test_duplicate_contact_clusters(rows_of, folder):
     sharing = defaultdict(set)
     live = "JOIN contacts ON contacts.id = {} WHERE is_deleted = 0"
     handles = f"SELECT entity_id, twitter_handle_9 FROM social_handles {live.format('entity_id')}"
@@ -92,19 +99,19 @@ def test_duplicate_contact_clusters(spark, folder):
         parts = [(postcode or "").strip().replace(" ", ""), *((n or "").strip(" ") for n in names)]
         sharing[tuple(part.lower() for part in parts)].add(contact)
     ties = [pair for key, ids in sharing.items() if all(key) for pair in combinations(ids, 2)]
-    assert_rows(duplicate_contact_clusters(spark, folder), components(ties))
+    assert_rows(rows_of(duplicate_contact_clusters, folder), components(ties))
 
 
-def test_contact_hops_to_mp(spark, folder):
+def test_contact_hops_to_mp(rows_of, folder):
     live = dict(sql_rows(folder, "SELECT id, contact_sub_type FROM contacts WHERE is_deleted = 0"))
     mps = [n for n, kind in live.items() if (kind or "").rstrip().lower() == MP.lower()]
     personal = "is_active = 1 AND relationship_type_id <> 16"
     links = sql_rows(folder, f"SELECT contact_id_a, contact_id_b FROM links WHERE {personal}")
     reached = nearest([link for link in links if live.keys() >= set(link)], mps)
-    assert_rows(contact_hops_to_mp(spark, folder), [(n, *best) for n, best in reached.items()])
+    assert_rows(rows_of(contact_hops_to_mp, folder), [(n, *best) for n, best in reached.items()])
 
 
-def test_mention_influence_rank(spark, folder):
+def test_mention_influence_rank(rows_of, folder):
     edges = {
         (author.lower(), name.lower())
         for author, text in sql_rows(folder, "SELECT user_name, text FROM posts")
@@ -117,4 +124,4 @@ def test_mention_influence_rank(spark, folder):
         (handle, score, sum(target == handle for _, target in edges), handle in tracked)
         for handle, score in ranks(edges).items()
     ]
-    assert_rows(mention_influence_rank(spark, folder), expected)
+    assert_rows(rows_of(mention_influence_rank, folder), expected)

@@ -1,41 +1,35 @@
-"""Every query that has a plain SQL statement must give exactly that statement's result."""
+"""Every query that has a plain SQL statement must give exactly that statement's result.
 
-from concurrent.futures import ThreadPoolExecutor
+The few that have none are tested elsewhere, and here only must give no rows for empty tables.
+"""
 
 import pytest
 
 from hustings import catalog, plain_sql
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql
 
 STATED = [name for name in catalog.QUERIES if plain_sql.has_statement(name)]
-UNSTATED = [name for name in catalog.QUERIES if name not in STATED]
-CASES = [(name, tables) for tables in ("generated", "odd", "empty") for name in STATED]
+CASES = [(name, tables) for tables in ("sf0.01", "odd") for name in STATED]
+CASES += [(name, "empty") for name in catalog.QUERIES]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, empty_dir):
-    """Run the selected comparisons side by side, since each leaves most cores idle."""
-    folders = {"generated": data_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
-
+def comparisons(request, spark, folders, pool):
     def compare(name: str, tables: str) -> None:
         result = catalog.QUERIES[name](spark, folders[tables])
-        assert_matches_sql(result, folders[tables], plain_sql.statement(name))
+        if name in STATED:
+            assert_matches_sql(result, folders[tables], plain_sql.statement(name))
+        else:
+            assert result.isEmpty()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    return {case: pool.submit(compare, *case) for case in selected}
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_equals_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
-
-
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert catalog.QUERIES[name](spark, empty_dir).isEmpty()

@@ -1,6 +1,7 @@
 """Streams must equal their batch statement whatever the order, the batches and the restarts."""
 
 import random
+from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
@@ -17,28 +18,30 @@ from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, sql_rows, tuples, write_table
 
 
-@pytest.fixture
-def tables(spark, odd_dir) -> Tables:
-    return Tables(spark, odd_dir)
+@dataclass
+class Rig:
+    """The odd tables, and a folder for one stream's inbox, checkpoint and output."""
 
+    tables: Tables
+    folder: Path
 
-@pytest.fixture
-def new_table(spark, tmp_path):
-    return lambda *definition: ParquetTable.with_schema(spark, str(tmp_path / "table"), *definition)
+    @property
+    def output(self) -> str:
+        return str(self.folder / "output")
 
+    def new_table(self, *definition) -> ParquetTable:
+        return ParquetTable.with_schema(self.tables.spark, self.output, *definition)
 
-@pytest.fixture
-def feed(spark, tmp_path):
-    """Deliver a shuffled table in three parts, restarting the stream for each.
+    def feed(self, name: str, start, snapshot) -> None:
+        """Deliver a shuffled table in three parts, restarting the stream for each.
 
-    The second batch runs twice, as if the stream had died after storing it but before recording
-    that. ``snapshot`` must give the same rows after both attempts.
-    """
-
-    def deliver(name: str, start, snapshot) -> None:
+        The second batch runs twice, as if the stream had died after storing it but before
+        recording that. ``snapshot`` must give the same rows after both attempts.
+        """
         rows = odd_tables.build()[name]
         random.Random(1).shuffle(rows)
-        inbox, run = Tables(spark, str(tmp_path / "inbox")), Run(str(tmp_path / "checkpoint"))
+        inbox = Tables(self.tables.spark, str(self.folder / "inbox"))
+        run = Run(str(self.folder / "checkpoint"))
         for part in range(3):
             write_table(Path(inbox.path(name)) / f"{part}.parquet", SCHEMAS[name], rows[part::3])
             start(inbox.stream(name), run).awaitTermination()
@@ -49,107 +52,134 @@ def feed(spark, tmp_path):
                 start(inbox.stream(name), run).awaitTermination()
                 assert_rows(snapshot(), stored)
 
-    return deliver
-
+    def assert_final(self, result, name: str) -> None:
+        assert_matches_sql(result, self.tables.data_dir, plain_sql.statement(name))
 
-def assert_final(result, tables: Tables, name: str) -> None:
-    assert_matches_sql(result, tables.data_dir, plain_sql.statement(name))
 
+def first_seen(rig: Rig):
+    def emitted():
+        return rig.tables.spark.read.parquet(rig.output)
 
-def test_first_seen(spark, feed, tables, tmp_path):
-    path = str(tmp_path / "seen")
-    feed(
-        "addresses",
-        lambda stream, run: addresses.emit_first_seen(stream, path, run),
-        lambda: spark.read.parquet(path),
+    rig.feed(
+        "addresses", lambda stream, run: addresses.emit_first_seen(stream, rig.output, run), emitted
     )
-    assert_final(spark.read.parquet(path), tables, "first_seen_stream")
+    rig.assert_final(emitted(), "first_seen_stream")
 
 
-def test_link_history(feed, tables, tmp_path):
-    links = ParquetTable(str(tmp_path / "links"), tables.links, ["id"])
-    lookup = build_lookup(tables.postcode_directory, tables.area_codes)
-    feed(
+def link_history(rig: Rig):
+    before = rig.tables.links
+    links = ParquetTable(rig.output, before, ["id"])
+    lookup = build_lookup(rig.tables.postcode_directory, rig.tables.area_codes)
+    rig.feed(
         "addresses",
         lambda stream, run: addresses.maintain_links(stream, lookup, links, run),
         links.read,
     )
     final = links.read()
-    expected = sql_rows(tables.data_dir, plain_sql.statement("link_history_stream"))
+    expected = sql_rows(rig.tables.data_dir, plain_sql.statement("link_history_stream"))
     assert_rows(current_links(final).select(*LINK_ENDS).distinct(), [row[:2] for row in expected])
     ids = tuples(final.select("id"))
-    assert len(ids) == len(set(ids)) and set(ids) >= set(tuples(tables.links.select("id")))
-    closed = final.exceptAll(tables.links).where("is_active = 0")
+    assert len(ids) == len(set(ids)) and set(ids) >= set(tuples(before.select("id")))
+    closed = final.exceptAll(before).where("is_active = 0")
     assert {has_end for (has_end,) in tuples(closed.selectExpr("end_date IS NOT NULL"))} == {True}
 
 
-def test_keyword_monitor(feed, tables, new_table):
-    archive = new_table(schemas.POSTS)
-    feed(
+def keyword_monitor(rig: Rig):
+    archive = rig.new_table(schemas.POSTS)
+    rig.feed(
         "posts",
         lambda stream, run: posts.collect_matches(
-            stream, tables.social_handles, archive, run, SEARCH_PHRASES, SEARCH_SINCE
+            stream, rig.tables.social_handles, archive, run, SEARCH_PHRASES, SEARCH_SINCE
         ),
         archive.read,
     )
-    assert_final(archive.read(), tables, "keyword_monitor_stream")
+    rig.assert_final(archive.read(), "keyword_monitor_stream")
 
 
-def test_phrase_counts(feed, tables, new_table):
-    counts = new_table(posts.PHRASE_COUNT_SCHEMA, posts.PHRASE_COUNT_KEY)
-    feed(
+def phrase_counts(rig: Rig):
+    counts = rig.new_table(posts.PHRASE_COUNT_SCHEMA, posts.PHRASE_COUNT_KEY)
+    rig.feed(
         "posts",
         lambda stream, run: posts.maintain_phrase_counts(stream, counts, run, SEARCH_PHRASES),
         counts.read,
     )
-    assert_final(counts.read(), tables, "phrase_daily_counts_stream")
+    rig.assert_final(counts.read(), "phrase_daily_counts_stream")
 
 
-def test_term_counts(feed, tables, new_table):
-    counts = new_table(posts.TERM_COUNT_SCHEMA, posts.TERM_COUNT_KEY)
-    feed(
+def term_counts(rig: Rig):
+    counts = rig.new_table(posts.TERM_COUNT_SCHEMA, posts.TERM_COUNT_KEY)
+    rig.feed(
         "posts",
         lambda stream, run: posts.maintain_term_counts(stream, counts, run, SEARCH_PHRASES),
         counts.read,
     )
-    assert_final(counts.read(), tables, "term_counts_stream")
+    rig.assert_final(counts.read(), "term_counts_stream")
 
 
-def test_handle_upserts(feed, tables, tmp_path):
-    handles = ParquetTable(str(tmp_path / "handles"), tables.social_handles, ["entity_id"])
-    feed(
+def handle_upserts(rig: Rig):
+    handles = ParquetTable(rig.output, rig.tables.social_handles, ["entity_id"])
+    rig.feed(
         "responses",
-        lambda stream, run: responses.maintain_handles(stream, tables.contacts, handles, run),
+        lambda stream, run: responses.maintain_handles(stream, rig.tables.contacts, handles, run),
         handles.read,
     )
-    assert_final(handles.read(), tables, "handle_upsert_stream")
+    rig.assert_final(handles.read(), "handle_upsert_stream")
 
 
-def test_member_status(feed, tables, new_table):
-    statuses = new_table(responses.STATUS_SCHEMA, responses.STATUS_KEY)
-    feed(
+def member_status(rig: Rig):
+    statuses = rig.new_table(responses.STATUS_SCHEMA, responses.STATUS_KEY)
+    rig.feed(
         "responses",
         lambda stream, run: responses.maintain_member_status(stream, statuses, run),
         statuses.read,
     )
-    assert_final(statuses.read(), tables, "member_status_stream")
+    rig.assert_final(statuses.read(), "member_status_stream")
 
 
-def test_capacity_bands(feed, tables, new_table):
-    states = new_table(capacity.STATE_SCHEMA, capacity.STATE_KEY)
-    feed(
+def capacity_bands(rig: Rig):
+    states = rig.new_table(capacity.STATE_SCHEMA, capacity.STATE_KEY)
+    rig.feed(
         "disk_reports",
         lambda stream, run: capacity.maintain_bands(stream, states, run),
         states.read,
     )
-    assert_final(states.read(), tables, "capacity_alert_stream")
+    rig.assert_final(states.read(), "capacity_alert_stream")
+
+
+SCENARIOS = [
+    link_history,
+    first_seen,
+    keyword_monitor,
+    phrase_counts,
+    term_counts,
+    handle_upserts,
+    member_status,
+    capacity_bands,
+]
+
+
+@pytest.fixture(scope="module")
+def tables(spark, odd_dir) -> Tables:
+    return Tables(spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def outcomes(tables, pool, tmp_path_factory):
+    return {
+        scenario: pool.submit(scenario, Rig(tables, tmp_path_factory.mktemp("stream")))
+        for scenario in SCENARIOS
+    }
+
+
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_a_stream_survives_restarts_and_a_replay(outcomes, scenario):
+    outcomes[scenario].result()
 
 
 def test_a_running_stream_folds_its_patches_and_leaves_the_session_alone(spark, tables, tmp_path):
     rows, inbox = odd_tables.build()["disk_reports"], Tables(spark, str(tmp_path / "inbox"))
-    states = ParquetTable.with_schema(
-        spark, str(tmp_path / "table"), capacity.STATE_SCHEMA, capacity.STATE_KEY
-    )
+    rig = Rig(tables, tmp_path)
+    states = rig.new_table(capacity.STATE_SCHEMA, capacity.STATE_KEY)
     states.max_patches = 2
     folder, settings = Path(inbox.path("disk_reports")), spark.conf.getAll
     for part in range(6):
@@ -161,6 +191,6 @@ def test_a_running_stream_folds_its_patches_and_leaves_the_session_alone(spark,
     stream.processAllAvailable()
     stream.stop()
 
-    assert_final(states.read(), tables, "capacity_alert_stream")
+    rig.assert_final(states.read(), "capacity_alert_stream")
     assert states.superseded_folders()
     assert spark.conf.getAll == settings
