@@ -47,8 +47,13 @@ def phrases_of_hit(hit: Column, phrases: Phrases) -> Column:
 
 
 def _search_pattern(phrases: Phrases) -> str:
+    """Match the first character of each occurrence, and capture the whole phrase.
+
+    Cheap tests of three characters rule out nearly all places before the full test runs.
+    """
     longest_first = sorted(phrase_list(phrases), key=len, reverse=True)
-    initials = re.escape("".join(sorted({phrase[0] for phrase in longest_first})))
-    alternatives = "|".join(map(re.escape, longest_first))
-    # Testing the initial first rules out most positions before the costlier look-behind runs.
-    return f"(?iu)(?=[{initials}]){_WORD_START}(?=({alternatives}){_WORD_END})"
+    first, *following = [
+        f"[{re.escape(''.join(sorted(set(characters))))}]" for characters in zip(*longest_first)
+    ][:3]
+    whole = f"{_WORD_START}(?=({'|'.join(map(re.escape, longest_first))}){_WORD_END})"
+    return f"(?isu){first}(?={''.join(following)})(?<={whole}.)"

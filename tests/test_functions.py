@@ -1,5 +1,7 @@
 """Column expressions. The broken JSON and HTML here is made up for the tests."""
 
+import random
+import re
 from datetime import date
 
 import pytest
@@ -25,6 +27,11 @@ def check(spark):
     return run
 
 
+def random_texts(pieces: list[str]) -> list[str]:
+    draw = random.Random(1)
+    return ["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(5000)]
+
+
 def test_normalize_postcode(check):
     cases = {"\tAB1  2CD ": "ab12cd", "\xa0Ü1　\r\n": "ü1", "A\tB": "a\tb", " ": "", None: None}
     check(text.normalize_postcode, cases)
@@ -146,6 +153,28 @@ def test_nested_and_overlapping_phrases_are_all_found(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize(
+    "searched", [["a", "a b", "🚗", "\n"], ["ab ", "b a", "é-𝐀", "𝐀ab", "a]b"]]
+)
+def test_phrase_search_agrees_with_brute_force(spark, searched):
+    texts = random_texts(["a", "b", "A", "B", " ", " ", "É-", "_", "1", "]", "\n", "🚗", "𝐀"])
+    expected = [
+        (number, phrase)
+        for number, given in enumerate(texts)
+        for phrase in searched
+        for _ in re.finditer(rf"(?i)(?<!\w)(?={re.escape(phrase)}(?!\w))", given)
+    ]
+    assert {phrase for _, phrase in expected} == set(searched)
+    posts = frame(spark, "id int, text string", enumerate(texts))
+    assert_rows(phrase_occurrences(posts, searched), expected)
+
+
+def test_words_agree_with_brute_force(check):
+    texts = random_texts(["a", "S", "s", "'", "'s", " ", "É", "_", "1", ",", "’", "🚗", "𝐀"])
+    found = {given: re.findall(r"\w[\w']*", given.lower()) for given in texts}
+    check(words.words, {given: [w.removesuffix("'s") for w in found[given]] for given in found})
+
+
 def test_tokenize(check):
     check(
         words.tokenize,

@@ -88,6 +88,15 @@ def test_page_rank_after_few_iterations(spark, iterations):
     assert_rows(scores, ranks(edges, iterations).items())
 
 
+def test_hubs_are_followed_along_all_their_salted_edges(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "partitions_for", lambda *_: 8)
+    edges = [(0, leaf) for leaf in range(1, 80)] + [(leaf, leaf + 100) for leaf in range(1, 20)]
+    table = frame(spark, EDGES, edges)
+    assert_rows(graphs.page_rank(table, 2).select("node", "score"), ranks(edges, 2).items())
+    found = graphs.nearest_origins(table, frame(spark, "node bigint", [(101,)]))
+    assert_rows(found, [(node, *best) for node, best in nearest(edges, [101]).items()])
+
+
 def test_duplicate_contact_clusters(rows_of, folder):
     sharing = defaultdict(set)
     live = "JOIN contacts ON contacts.id = {} WHERE is_deleted = 0"
