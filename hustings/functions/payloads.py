@@ -26,13 +26,14 @@ def is_json_object(body: Column | str) -> Column:
 def parse_payload(body: Column | str, value_type: DataType) -> Column:
     """Return the field ``value`` of a JSON body as ``value_type``, or null if it is unusable.
 
-    Undeclared fields are ignored. A field or list entry of the wrong type becomes null without
-    affecting its siblings; only bodies with such a flaw are parsed more than once.
+    Undeclared fields are ignored. A field of the wrong type becomes null, and a list entry that
+    is no object stays as an entry without values. Neither affects its siblings, and only bodies
+    with such a flaw are parsed more than once.
     """
     salvaged = F.from_json(body, record(value=_with_untyped_entries(value_type)))["value"]
     return F.coalesce(
         _flawless(body, record(value=value_type))["value"],
-        F.when(is_json_object(body), salvaged.try_cast(value_type)),
+        F.when(is_json_object(body), _with_typed_entries(salvaged, value_type)),
     )
 
 
@@ -55,3 +56,19 @@ def _with_untyped_entries(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return record(**{field.name: _with_untyped_entries(field.dataType) for field in data_type})
     return data_type
+
+
+def _with_typed_entries(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        entry_type = data_type.elementType
+        blank = F.from_json(F.lit("{}"), entry_type)
+
+        def typed(entry: Column) -> Column:
+            is_present = entry.isNotNull() & ~F.is_variant_null(entry)
+            return F.when(is_present, F.coalesce(entry.try_cast(entry_type), blank))
+
+        return F.transform(value, typed)
+    if data_type == _with_untyped_entries(data_type):
+        return value
+    fields = [_with_typed_entries(value[f.name], f.dataType).alias(f.name) for f in data_type]
+    return F.when(value.isNotNull(), F.struct(*fields))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from hustings.functions.labels import house_label, member_status
 from hustings.operators.columns import clean_column_names, flatten_struct
@@ -57,9 +57,12 @@ def contact_entries(responses: DataFrame) -> DataFrame:
 
 def with_party(members: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the struct ``party`` to rows with a ``member_number``, dropping those without one."""
-    documents = current_payloads(responses, "member", record(latestParty=PARTY))
-    parties = documents.selectExpr("request_key", "value.latestParty AS party")
-    return with_documents(members, parties.where("party IS NOT NULL"))
+    # Read as text first, a party that is not an object still counts as given.
+    documents = current_payloads(responses, "member", record(latestParty=StringType()))
+    parties = documents.where("value.latestParty IS NOT NULL").select(
+        "request_key", F.from_json("value.latestParty", PARTY).alias("party")
+    )
+    return with_documents(members, parties)
 
 
 def party_memberships(members: DataFrame, responses: DataFrame) -> DataFrame:

@@ -18,4 +18,4 @@ SELECT
     try_cast(regexp_extract(entry ->> '/endDate', '\A\d{4}-\d\d-\d\d') AS DATE) AS end_date,
     entry ->> '/additionalInfo' AS remark
 FROM entries
-WHERE json_type(entry) = 'OBJECT'
+WHERE json_type(entry) <> 'NULL'

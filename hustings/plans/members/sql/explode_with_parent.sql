@@ -5,4 +5,4 @@ SELECT
     entry ->> '/postcode' AS postcode,
     entry ->> '/email' AS email
 FROM $parsed_responses AS response, unnest(json_extract(value, '$$[*]')) AS entries (entry)
-WHERE endpoint = 'contact' AND is_current AND json_type(entry) = 'OBJECT'
+WHERE endpoint = 'contact' AND is_current AND json_type(entry) <> 'NULL'

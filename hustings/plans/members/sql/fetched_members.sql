@@ -8,7 +8,7 @@ SELECT
         WHEN json_type(value, '/id') LIKE '%BIGINT' THEN try_cast(value ->> '/id' AS BIGINT)
     END AS id,
     value ->> '/nameDisplayAs' AS name,
-    json_type(value, '/latestParty') = 'OBJECT' AS has_party,
+    json_type(value, '/latestParty') <> 'NULL' AS has_party,
     CASE
         WHEN json_type(value, '/latestParty/id') LIKE '%BIGINT'
         THEN try_cast(value ->> '/latestParty/id' AS BIGINT)

@@ -179,7 +179,7 @@ class _Draw(random.Random):
         return self.sparse(
             id=self.choice([int(key) if key.isdigit() else 2] * 8 + [2, "3", 4.5, None]),
             nameDisplayAs=self.choice(["Zoë 🚗", "", None]),
-            latestParty=self.choice([party] * 8 + [None, "none"]),
+            latestParty=self.choice([party] * 7 + [None, "none", ""]),
             latestHouseMembership=self.choice([membership] * 8 + [None, []]),
             unlisted={"id": 99},
         )
@@ -190,7 +190,7 @@ class _Draw(random.Random):
             self.sparse(type="Office", line1=" 1 Way\r\n", postcode="", email=self.choice(emails))
             for _ in range(2)
         ]
-        return self.choices([*entries, None], k=self.randint(0, 4))
+        return self.choices([*entries, *entries, None, "x"], k=self.randint(0, 4))
 
     def biography_document(self, key):
         def jobs():
@@ -204,7 +204,8 @@ class _Draw(random.Random):
                 )
                 for _ in range(4)
             ]
-            return self.choice([self.choices([*entries, None], k=self.randint(0, 6))] * 6 + [None])
+            listed = self.choices([*entries * 3, None, None, 7, []], k=self.randint(0, 6))
+            return self.choice([listed] * 6 + [None])
 
         return self.sparse(
             governmentPosts=jobs(), oppositionPosts=jobs(), committeeMemberships=jobs()

@@ -198,14 +198,14 @@ def test_only_one_complete_object_is_valid_json(check):
 
 def test_a_flaw_in_a_payload_costs_only_the_flawed_part(check):
     value_type = StructType.fromDDL("id bigint, party struct<id: int>, jobs array<struct<id: int>>")
-    nothing = {"id": None, "party": None, "jobs": None}
+    nothing, blank = {"id": None, "party": None, "jobs": None}, {"id": None}
     check(
         lambda body: payloads.parse_payload(body, value_type),
         {
             '{"value":{"id":1,"more":{"id":2}}}': nothing | {"id": 1},
             '{"value":{"id":"1","party":{"id":2}}}': nothing | {"party": {"id": 2}},
             '{"value":{"id":1.0,"party":[{"id":2}]}}': nothing,
-            '{"value":{"jobs":[7,{"id":3},null]}}': nothing | {"jobs": [None, {"id": 3}, None]},
+            '{"value":{"jobs":[7,{"id":3},null]}}': nothing | {"jobs": [blank, {"id": 3}, None]},
             '{"value":{"party":{"id":tru},"id":1}}': None,
             '{"value":{"id":1},"links":[': None,
             '{"value":{"id":1}} x': None,
