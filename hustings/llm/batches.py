@@ -1,7 +1,7 @@
 """Running array code over a text column, in slices small enough to keep a task's memory flat."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.arrays import run_offsets
+from hustings.operators.partitions import spread
+from hustings.operators.rows import union_all
 
 SLICE_BYTES = 1 << 20
 
@@ -50,3 +52,51 @@ def map_texts(
                 yield compute(batch[part])
 
     return rows.mapInArrow(over_batches, schema)
+
+
+def visit_blocks(
+    residents: DataFrame,
+    visitors: DataFrame,
+    meet: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    portion_bytes: int = 2 * SLICE_BYTES,
+) -> DataFrame:
+    """Call ``meet`` with all residents of a ``block`` and with each portion of its visitors.
+
+    A block's residents must fit into memory. Its visitors stream past, so they may be many.
+    """
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = run_offsets(batch["block"].to_numpy(), batch["visits"].to_numpy())
+            yield from (batch[start:end] for start, end in pairwise(offsets.tolist()))
+
+    def side_of(run: pa.RecordBatch) -> tuple[int, int]:
+        return run["block"][0].as_py(), run["visits"][0].as_py()
+
+    def over_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = {}
+        for (block, visits), rows in groupby(runs(batches), side_of):
+            if not visits:
+                present = {block: pa.concat_batches(list(rows))}
+            elif block in present:
+                yield from (meet(present[block], part) for part in portions(rows, portion_bytes))
+
+    sides = residents.withColumn("visits", F.lit(0)), visitors.withColumn("visits", F.lit(1))
+    ordered = spread(union_all(*sides), "block").sortWithinPartitions("block", "visits")
+    return ordered.mapInArrow(over_blocks, schema)
+
+
+def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches into portions of roughly ``size`` bytes."""
+    gathered, filled = [], 0
+    for batch in batches:
+        rows = max(len(batch) * size // (4 * batch.nbytes + 1), 1)
+        for start in range(0, len(batch), rows):
+            gathered.append(batch[start : start + rows])
+            filled += gathered[-1].nbytes
+            if filled >= size:
+                yield pa.concat_batches(gathered)
+                gathered, filled = [], 0
+    if gathered:
+        yield pa.concat_batches(gathered)

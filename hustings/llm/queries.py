@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from hustings.llm.bpe import Vocabulary, encode_and_decode, read_vocabulary
 from hustings.llm.decontamination import find_benchmark_items
+from hustings.llm.documents import text_sha256
 from hustings.llm.exact_dedup import exact_copies
+from hustings.llm.jaccard_join import similarity_groups
+from hustings.llm.language_model import score_texts, train_language_model
 from hustings.llm.license_templates import standard_templates
 from hustings.llm.licenses import scan_licenses
+from hustings.llm.main_text import extract_main_text, self_labelled_pages, train_extractor
+from hustings.llm.page_layouts import example_pages
 from hustings.llm.quality import score_quality, train_quality
+from hustings.llm.substring_dedup import remove_repeated_passages
 from hustings.llm.tables import read_table, table_path
 from hustings.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
@@ -25,6 +31,21 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select("doc_id", held_out, "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model, holding a seventh of them out of the training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which of the documents with the same text stays."""
     copies = exact_copies(spark, table_path(data_dir, "documents"))
@@ -37,6 +58,11 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_items(documents, read_table(spark, data_dir, "benchmark"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near copies and its number of links."""
+    return similarity_groups(read_table(spark, data_dir, "documents")).drop("text_sha256")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +76,19 @@ def bpe_round_trip(
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of earlier ones, giving a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", text_sha256().alias("kept_sha256"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    field = train_extractor([*example_pages(), *self_labelled_pages(pages)])
+    return extract_main_text(pages, field).select("page_id", "url", "text", "n_chars")
+
+
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, holding a third of them out of the training."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
