@@ -85,7 +85,8 @@ class CopyLedger:
         if name is None or complete_folders(self.spark, folder):
             return
         known = batch.where("first IS NOT NULL").select("digest", "first")
-        arrivals = materialize(skew_join(batch.where("first IS NULL").drop("first"), known, "digest"))
+        arrivals = batch.where("first IS NULL").drop("first")
+        arrivals = materialize(skew_join(arrivals, known, "digest"))
         hits = arrivals.where("file != first.file OR row != first.row")
         verdicts = arrivals.join(_collisions(hits, self.source), ["file", "row"], "left").select(
             "doc_id", "digest", F.col("first.doc_id").alias("first_id"), "colliding_text"

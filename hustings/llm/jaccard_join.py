@@ -142,8 +142,8 @@ def _shared_counts(documents: DataFrame, similarity: Similarity, buckets: int) -
             owners, contested = records["owner"], np.zeros(len(lowest), bool)
             contested[lowest[owners != owners[lowest]]] = True
             shared = pa.table(records).filter(contested[lowest])
-            counts = shared.group_by("owner", use_threads=False).aggregate([("key", "count_distinct")])
-            yield from counts.rename_columns({"key_count_distinct": "shared"}).to_batches()
+            counts = shared.group_by("owner", use_threads=False).aggregate([("key", "count")])
+            yield from counts.rename_columns({"key_count": "shared"}).to_batches()
 
     texts = documents.select("owner", "text")
     packed = map_texts(texts, postings, _SHINGLES.schema, TEXT_BYTES_PER_BUCKET)

@@ -158,8 +158,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         _SLICE_BYTES,
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    unresolved = scored.select("row", F.explode("others").alias("word"))
     others = (
-        skew_join(scored.select("row", F.explode("others").alias("word")), model.word_counts, "word")
+        skew_join(unresolved, model.word_counts, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_others"), F.expr("sum(log10(count + 1)) AS other_logs"))
     )
@@ -173,7 +174,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class _Tokens:
-    """The tokens of some texts as ``ids`` into ``words``, whose last, the empty word, ends a text."""
+    """The tokens of some texts as ``ids`` into ``words``; the empty word ends each text."""
 
     def __init__(self, texts: pa.Array):
         found = Words(texts, fold=True)

@@ -65,7 +65,8 @@ class _Layout:
             html += text + "<br>" * (style == "br")
         for outer, inner in (("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("tr", "td")):
             if self._maybe(0.08):
-                items = "".join(self._content(inner, 1, 25) for _ in range(self._chance.randint(1, 4)))
+                count = self._chance.randint(1, 4)
+                items = "".join(self._content(inner, 1, 25) for _ in range(count))
                 element = f"<{outer}>{items}</{outer}>"
                 html += f"<table><tbody>{element}</table>" if outer == "tr" else element
         if self._maybe(0.15):
@@ -90,7 +91,8 @@ class _Layout:
         return self._box("nav", "menu navbar breadcrumbs", self._links(8))
 
     def _advert(self) -> str:
-        return self._box("div", "ad advert sponsored", self._remark() + self._some(0.5, self._sharing))
+        inner = self._remark() + self._some(0.5, self._sharing)
+        return self._box("div", "ad advert sponsored", inner)
 
     def _notice(self) -> str:
         return self._box("div", "cookie-notice banner", self._remark() + self._links(1))
@@ -126,7 +128,8 @@ class _Layout:
         return self._box("section", "comments responses", html) if self._maybe(0.9) else html
 
     def _footer(self) -> str:
-        return self._box("footer", "footer legal bottom", self._remark() + self._some(0.4, self._menu))
+        inner = self._remark() + self._some(0.4, self._menu)
+        return self._box("footer", "footer legal bottom", inner)
 
     def _title(self) -> str:
         tag = self._pick("h2 h3 h4")

@@ -32,7 +32,8 @@ class Packing:
 
     def pack(self, buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
         """Return one row for each bucket that has records."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+        narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
         offsets = run_offsets(buckets[order])
         columns = {"bucket": buckets[order[offsets[:-1]]].astype(np.int64)}
         for name, width in self._widths.items():

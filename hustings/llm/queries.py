@@ -113,7 +113,8 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """Read the vocabulary from a folder, by default the one that TOKENIZER_DIR names."""
-    return read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return read_vocabulary(os.path.join(folder, VOCABULARY_FILE))
 
 
 def _in_fold(fold: int, of: int) -> Column:

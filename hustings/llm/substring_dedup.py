@@ -43,6 +43,7 @@ from hustings.llm.postings import (
 from hustings.llm.steps import stored_step
 from hustings.llm.words import Words
 from hustings.operators.joins import skew_join
+from hustings.operators.rows import union_all
 from hustings.sources.scratch import materialize, materialize_with
 
 # Documents are routed in pieces, each with the windows that start in so many words.
@@ -155,7 +156,8 @@ def _routes(documents: DataFrame, min_words: int, buckets: int) -> DataFrame:
 
     packed = map_texts(documents, windows, _WINDOWS.schema, TEXT_BYTES_PER_BUCKET)
     shared = _WINDOWS.reduce(packed, earlier_holders, "doc_id long, source long, piece long")
-    return shared.distinct().groupBy("doc_id", "source").agg(F.collect_list("piece").alias("pieces"))
+    pieces = F.collect_list("piece").alias("pieces")
+    return shared.distinct().groupBy("doc_id", "source").agg(pieces)
 
 
 @stored_step
@@ -172,13 +174,12 @@ def _plans(routes: DataFrame, size: int) -> DataFrame:
     homes = loads.withColumn("replica", F.explode(F.sequence(F.lit(0), replicas - 1)))
     trips = skew_join(routes, loads, "source")
     trips = trips.withColumn("replica", F.pmod(F.xxhash64("doc_id"), replicas))
-    return (
-        homes.select(F.col("source").alias("doc_id"), block)
-        .unionByName(
-            trips.select("doc_id", F.struct(block, "pieces").alias("trip")), allowMissingColumns=True
-        )
-        .groupBy("doc_id")
-        .agg(F.collect_set("block").alias("blocks"), F.collect_list("trip").alias("trips"))
+    roles = union_all(
+        homes.select(F.col("source").alias("doc_id"), block),
+        trips.select("doc_id", F.struct(block, "pieces").alias("trip")),
+    )
+    return roles.groupBy("doc_id").agg(
+        F.collect_set("block").alias("blocks"), F.collect_list("trip").alias("trips")
     )
 
 
@@ -192,19 +193,21 @@ def _cut_passages(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     stops = [owners_of(trip_offsets)[trip_of], blocks.to_numpy()[trip_of], pieces.to_numpy()]
     texts, blocks, pieces = np.unique(stops, axis=1)
     runs = run_offsets(texts, blocks, pieces - np.arange(len(pieces)))
-    texts, starts = texts[runs[:-1]], pieces[runs[:-1]] * _PIECE_WORDS
-    ends = np.minimum((pieces[runs[1:] - 1] + 1) * _PIECE_WORDS + min_words - 1, words.counts[texts])
     # Routes go by id, so a row may be asked for a piece of a longer text with the same id.
-    there = starts < ends
-    texts, starts, ends, first = texts[there], starts[there], ends[there], words.offsets[texts[there]]
-    edges = zip(words.starts[first + starts].tolist(), words.ends[first + ends - 1].tolist())
+    there = pieces[runs[:-1]] * _PIECE_WORDS < words.counts[texts[runs[:-1]]]
+    first, last = runs[:-1][there], runs[1:][there] - 1
+    texts, starts = texts[first], pieces[first] * _PIECE_WORDS
+    ends = np.minimum((pieces[last] + 1) * _PIECE_WORDS + min_words - 1, words.counts[texts])
+    before = words.offsets[texts]
+    edges = zip(words.starts[before + starts].tolist(), words.ends[before + ends - 1].tolist())
+    passages = [words.data[start:end].tobytes() for start, end in edges]
     return pa.record_batch(
         {
-            "block": blocks[runs[:-1]][there],
+            "block": blocks[first],
             "doc_id": rows["doc_id"].take(texts),
             "variant": rows["variant"].take(texts),
             "start": starts,
-            "text": pa.array([words.data[start:end].tobytes() for start, end in edges], pa.binary()),
+            "text": pa.array(passages, pa.binary()),
         }
     )
 

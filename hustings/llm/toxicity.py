@@ -67,8 +67,9 @@ def train_toxicity(
         return sample_texts(documents, ids.select("doc_id", F.lit(label).alias("label")), limit)
 
     with scratch_scope(documents.sparkSession):
-        both = sample(confirmed, True, max_confirmed).union(sample(documents, False, max_unlabelled))
-        examples = materialize(both.withColumn("text", F.lower("text")))
+        positive = sample(confirmed, True, max_confirmed)
+        unlabelled = sample(documents, False, max_unlabelled)
+        examples = materialize(positive.union(unlabelled).withColumn("text", F.lower("text")))
         sizes = dict(examples.groupBy("label").count().collect())
         if True not in sizes:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
@@ -145,10 +146,10 @@ def _telling_terms(examples: DataFrame, ratio: float, prior: float, limit: int)
     ``ratio`` is the number of confirmed examples per unlabelled one. A term must also make a
     document that holds it about as likely toxic as not.
     """
-    held = examples.select("label", text_function(_distinct_terms, "array<long>")("text").alias("t"))
+    held = examples.withColumn("terms", text_function(_distinct_terms, "array<long>")("text"))
     seen, expected = F.col("seen"), F.col("expected")
     counts = (
-        held.select("label", F.explode("t").alias("term"))
+        held.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(
             F.count_if("label").alias("seen"),

@@ -30,7 +30,8 @@ def edited(words: list[str], edits: int, seed: int) -> list[str]:
     chance, words = Random(seed), list(words)
     for _ in range(edits):
         place = chance.randrange(max(len(words), 1))
-        words[place : place + chance.randrange(2)] = [f"e{chance.randrange(3)}"] * chance.randrange(2)
+        added = [f"e{chance.randrange(3)}"] * chance.randrange(2)
+        words[place : place + chance.randrange(2)] = added
     return words
 
 

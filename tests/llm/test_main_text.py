@@ -17,8 +17,10 @@ LINKS = '<a href="/">Home</a> <a href="/n">News</a> <a href="/s">Sport</a>'
 RANT = "I have lived here for forty years and I will believe it when I see it. " * 6
 LAYOUTS = {
     "semantic": f"""<header><h1>The Gazette</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}
-        </article><aside><p>{RANT}</p></aside></main><footer><p>All rights reserved.</p></footer>""",
-    "named": f"""<div id="topbar">{LINKS}</div><div class="cookieBanner"><p>We use cookies.</p></div>
+        </article><aside><p>{RANT}</p></aside></main>
+        <footer><p>All rights reserved.</p></footer>""",
+    "named": f"""<div id="topbar">{LINKS}</div>
+        <div class="cookieBanner"><p>We use cookies.</p></div>
         <div class="layout has-sidebar"><div class="post">{ARTICLE}</div>
         <div class="sidebar"><p>{RANT}</p></div></div><div id="footer">The Gazette</div>""",
     "nameless": f"""<div class="c1">{LINKS}</div><div class="c2"><div class="c3">{ARTICLE}</div>

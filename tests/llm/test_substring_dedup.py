@@ -49,7 +49,8 @@ def test_a_source_that_most_documents_copy_is_shared_out_over_blocks(spark, monk
     monkeypatch.setattr(substring_dedup, "_PIECES_PER_VISIT", 20)
     monkeypatch.setattr(postings, "_PORTION_BYTES", 2_000)
     original = prose(0, 150)
-    assert_exact(spark, [(n, text_of(prose(n + 1, n % 70), edited(original, 4, n))) for n in range(300)])
+    texts = (text_of(prose(n + 1, n % 70), edited(original, 4, n)) for n in range(300))
+    assert_exact(spark, list(enumerate(texts)))
 
 
 def test_spans_need_the_full_length_and_never_cross_documents(spark):
