@@ -4,33 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hustings.functions.dates import utc_day_number
 from hustings.plans.posts.search import unescaped
 from hustings.schemas import POSTS
-from hustings.sources.files import read_csv, write_csv
-from hustings.sources.stored import StoredTable
+from hustings.sources.files import read_csv, small_table, write_csv
+from hustings.sources.scratch import materialize_counted, materialize_with, scratch_scope
+from hustings.sources.stored import ParquetTable, StoredTable
 
 HARVEST_ARCHIVE_SCHEMA = StructType(list(POSTS)).add("first_harvest", "integer")
+_SECONDS_PER_DAY = 86_400
 
 
-def add_missing(archive: StoredTable, posts: DataFrame, delivery: DataFrame) -> None:
-    """Append those of the different ``posts`` that an archive without a key lacks.
+def add_missing(archive: StoredTable, posts: DataFrame) -> int:
+    """Append those of the different ``posts`` that an archive without a key lacks; count them.
 
-    ``delivery`` holds the raw rows that they were taken from; only archived posts from its span
-    of time are read. Repeating the call changes nothing, so a stopped job can simply run again.
+    Posts are stored in order of time and only their own days are read back, so a late post costs
+    one day of the archive. Repeating the call writes nothing, so a stopped job can run again.
     """
-    span = delivery.selectExpr("min(unix_micros(posted_at))", "max(unix_micros(posted_at))").first()
-    if None in span:
-        return
-    earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in span)
-    archived = archive.read().where(F.col("posted_at").between(earliest, latest))
-    same_post = [posts[name].eqNullSafe(archived[name]) for name in POSTS.names]
-    archive.merge(posts.join(archived, same_post, "left_anti"))
+    with scratch_scope(posts.sparkSession):
+        posts, days = materialize_with(posts, F.collect_set(utc_day_number("posted_at")))
+        if not days:
+            return 0
+        archived = archive.read().where(_on_days(days))
+        same_post = [posts[name].eqNullSafe(archived[name]) for name in POSTS.names]
+        missing, count = materialize_counted(posts.join(archived, same_post, "left_anti"))
+        if count:
+            archive.merge(missing)
+    return count
+
+
+def open_archive(spark: SparkSession, path: str, schema: StructType = POSTS) -> ParquetTable:
+    """Open an archive of posts, which is empty until its first write."""
+    return ParquetTable(path, small_table(spark, schema), order=["posted_at", "tweet_id"])
 
 
 def merge_harvest(archive: StoredTable, harvest: DataFrame, number: int) -> None:
     """Unescape a harvest's posts and archive the new ones, ``number`` being ``first_harvest``."""
     posts = unescaped(harvest.select(*POSTS.names)).distinct()
-    add_missing(archive, posts.withColumn("first_harvest", F.lit(number)), harvest)
+    add_missing(archive, posts.withColumn("first_harvest", F.lit(number)))
 
 
 def save_csv(posts: DataFrame, path: str) -> None:
@@ -40,7 +51,7 @@ def save_csv(posts: DataFrame, path: str) -> None:
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read posts from CSV files with a leading index column."""
-    return read_csv(spark, path, POSTS, index=True)
+    return read_csv(spark, path, POSTS)
 
 
 def profile_duplicates(posts: DataFrame) -> DataFrame:
@@ -56,3 +67,15 @@ def profile_duplicates(posts: DataFrame) -> DataFrame:
         "count(*) AS distinct_ids",
         "count_if(versions > 1) AS conflicting_ids",
     ).fillna(0)
+
+
+def _on_days(days: list[int]) -> str:
+    """Return a condition that a scan can push down, with a range per run of consecutive days."""
+    known = set(days)
+    firsts = sorted(day for day in known if day - 1 not in known)
+    ends = sorted(day + 1 for day in known if day + 1 not in known)
+    return " OR ".join(
+        f"posted_at >= timestamp_seconds({first * _SECONDS_PER_DAY}) "
+        f"AND posted_at < timestamp_seconds({end * _SECONDS_PER_DAY})"
+        for first, end in zip(firsts, ends)
+    )

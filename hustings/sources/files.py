@@ -1,10 +1,12 @@
 """Parquet, CSV and JSON files on any Hadoop-compatible file system or object store.
 
 CSV follows RFC 4180 and loses nothing: a null is an empty field, empty text is ``""``, and
-line breaks, quotes and outer spaces survive.
+line breaks, quotes and outer spaces survive. Overwriting writes a new folder and then switches to
+it, so a failed write leaves the earlier files readable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import Literal
 from uuid import uuid4
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hustings.sources.filesystem import MARK_WHEN_COMPLETE, matching_paths
+from hustings.sources.filesystem import MARK_WHEN_COMPLETE, matching_paths, replacing
 
 SaveMode = Literal["error", "append", "overwrite"]
 
@@ -43,7 +45,8 @@ def small_table(
 def write_parquet(rows: DataFrame, path: str, mode: SaveMode = "error") -> int:
     """Write Parquet files and return the number of rows written."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode=mode)
+    with _writer(rows.observe(written, F.count("*").alias("rows")), path, mode) as writer:
+        writer.save(format="parquet")
     return written.get["rows"]
 
 
@@ -58,8 +61,8 @@ def write_csv(
     """Write headed CSV files, with a leading column of unique row numbers if ``index``."""
     if index:
         rows = rows.select(F.monotonically_increasing_id().alias(_INDEX_COLUMN), "*")
-    writer = _writer(rows, mode, partition_by).options(**_CSV_DIALECT)
-    writer.csv(path, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
+    with _writer(rows, path, mode, partition_by) as writer:
+        writer.save(format="csv", lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT, **_CSV_DIALECT)
 
 
 def read_csv(
@@ -68,23 +71,32 @@ def read_csv(
     schema: StructType,
     *,
     pattern: str | None = None,
-    index: bool = False,
     missing_ok: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read headed CSV files as one table, binding columns to ``schema`` by position.
+    """Read the columns of ``schema``, by name, from CSV files that all have the same header.
 
-    ``pattern`` restricts the file names, ``index`` drops a leading index column, and with
-    ``missing_ok`` a path that does not exist has no rows.
+    Other columns are ignored. A missing column, a malformed value or a row of the wrong length
+    raises. ``pattern`` restricts the file names, and with ``missing_ok`` a path that does not
+    exist has no rows. A file can be split over tasks only if its values hold no ``line_breaks``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if missing_ok:
         paths = [path for path in paths if matching_paths(spark, path)]
-    if not paths:
+    if not paths or not _reader(spark, pattern).text(paths).inputFiles():
         return small_table(spark, schema)
-    leading = [StructField(_INDEX_COLUMN, StringType())] if index else []
-    reader = _reader(spark, StructType(leading + schema.fields), pattern).options(**_CSV_DIALECT)
     # A null marker that no file holds keeps Spark from reading quoted empty text as null.
-    return reader.csv(paths, multiLine=True, nullValue=uuid4().hex).select(*schema.names)
+    null = uuid4().hex
+    reader = _reader(spark, pattern).options(multiLine=line_breaks, nullValue=null, **_CSV_DIALECT)
+    header = reader.csv(paths).columns
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"the header of {paths[0]} lacks {', '.join(missing)}")
+    # Spark invents a name for an empty heading, but checks the header against what it read there.
+    header = [null if name == f"_c{place}" else name for place, name in enumerate(header)]
+    declared = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
+    strict = reader.options(mode="FAILFAST", enforceSchema=False, columnPruning=False)
+    return strict.schema(layout).csv(paths).select(*schema.names)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +108,35 @@ def write_json(
     rows: DataFrame, path: str, mode: SaveMode = "error", *, partition_by: Sequence[str] = ()
 ) -> None:
     """Write JSON Lines files."""
-    _writer(rows, mode, partition_by).options(**_JSON_DIALECT).json(path)
+    with _writer(rows, path, mode, partition_by) as writer:
+        writer.save(format="json", **_JSON_DIALECT)
+
+
+def write_documents(
+    documents: DataFrame,
+    path: str,
+    mode: SaveMode = "error",
+    *,
+    partition_by: Sequence[str] = (),
+    per_array: int | None = None,
+) -> None:
+    """Write the one-line JSON texts of column ``document`` unchanged, one to a line.
+
+    With ``per_array``, each file instead holds one JSON array of up to so many of them.
+    """
+    documents, options = documents.select(*partition_by, "document"), {}
+    if per_array:
+        documents = (
+            # In a fixed order, a task that has to run again puts each row in the same file.
+            documents.sortWithinPartitions(*partition_by, "document")
+            .withColumn("file_number", F.expr(f"monotonically_increasing_id() DIV {per_array}"))
+            .groupBy(*partition_by, "file_number")
+            .agg(F.expr("'[' || array_join(collect_list(document), ',') || ']' AS documents"))
+            .drop("file_number")
+        )
+        options = {"maxRecordsPerFile": 1}
+    with _writer(documents, path, mode, partition_by) as writer:
+        writer.save(format="text", **options)
 
 
 def write_json_arrays(
@@ -109,16 +149,8 @@ def write_json_arrays(
 ) -> None:
     """Write text files that each hold one JSON array of up to ``rows_per_file`` rows."""
     fields = F.struct(*[name for name in rows.columns if name not in partition_by])
-    arrays = (
-        rows.select(*partition_by, F.to_json(fields, _JSON_DIALECT).alias("document"))
-        # In a fixed order, a task that has to run again puts each row in the same file as before.
-        .sortWithinPartitions(*partition_by, "document")
-        .withColumn("file_number", F.expr(f"monotonically_increasing_id() DIV {rows_per_file}"))
-        .groupBy(*partition_by, "file_number")
-        .agg(F.expr("'[' || array_join(collect_list(document), ',') || ']' AS documents"))
-        .drop("file_number")
-    )
-    _writer(arrays, mode, partition_by).option("maxRecordsPerFile", 1).text(path)
+    documents = rows.select(*partition_by, F.to_json(fields, _JSON_DIALECT).alias("document"))
+    write_documents(documents, path, mode, partition_by=partition_by, per_array=rows_per_file)
 
 
 def read_json(
@@ -134,15 +166,19 @@ def read_json(
     Files hold an object per line, or with ``whole_files`` a single object or array of objects
     laid out in any way.
     """
-    return _reader(spark, schema, pattern).json(path, multiLine=whole_files)
+    return _reader(spark, pattern).schema(schema).json(path, multiLine=whole_files)
 
 
-def _writer(rows: DataFrame, mode: SaveMode, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Start a write with a folder per value of ``partition_by``; overwriting replaces them all."""
-    writer = rows.write.mode(mode).partitionBy(*partition_by)
-    return writer.options(partitionOverwriteMode="static", **MARK_WHEN_COMPLETE)
+@contextmanager
+def _writer(
+    rows: DataFrame, path: str, mode: SaveMode, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrameWriter]:
+    """Yield a writer that knows its path and makes a folder per value of ``partition_by``."""
+    overwrite = mode == "overwrite"
+    with replacing(rows.sparkSession, path) if overwrite else nullcontext(path) as folder:
+        writer = rows.write.mode("error" if overwrite else mode).partitionBy(*partition_by)
+        yield writer.options(path=folder, **MARK_WHEN_COMPLETE)
 
 
-def _reader(spark: SparkSession, schema: StructType, pattern: str | None) -> DataFrameReader:
-    reader = spark.read.schema(schema)
-    return reader.option("pathGlobFilter", pattern) if pattern else reader
+def _reader(spark: SparkSession, pattern: str | None) -> DataFrameReader:
+    return spark.read.option("pathGlobFilter", pattern) if pattern else spark.read

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any Hadoop-compatible file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +41,22 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Yield a new folder to write to, and rename it to ``location`` if the block succeeds.
+
+    What was there before stays beside it as ``.NAME.superseded-TIME``, which Spark's readers skip.
+    """
+    parent, _, name = absolute(spark, location).rpartition("/")
+    staging = f"{parent}/.{name}.staging-{uuid4().hex}"
+    yield staging
+    filesystem, path = _locate(spark, location)
+    if filesystem.exists(path):
+        now = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        _rename(spark, location, f"{parent}/.{name}.superseded-{now}")
+    _rename(spark, staging, location)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent`` that lasts at most until the application ends."""
 
@@ -53,6 +72,12 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._path)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, path = _locate(spark, source)
+    if not filesystem.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -32,11 +32,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block used, so a long-lived application does not fill it."""
     folder = TemporaryFolder(spark, _shared_folder(spark))
-    outer = _scoped_folder.set(folder)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _scoped_folder.reset(outer)
         folder.remove()
 
 
@@ -64,12 +63,39 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
+class LoopState:
+    """The rows that a loop hands from one iteration to the next; only the newest are kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = scratch_path(spark, "loop")
+        self._current: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like ``materialize_with``, but then free the rows that the last call returned."""
+        earlier, self._current = self._current, TemporaryFolder(self._spark, self._parent)
+        with _writing_to(self._current):
+            stored = materialize_with(rows, aggregate)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder; only a session on one machine may lack one."""
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).location)
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

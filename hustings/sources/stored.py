@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.operators.joins import skew_join
+from hustings.operators.joins import rows_without_key, skew_join
 from hustings.operators.rows import union_all
+from hustings.session import temporary_settings
 from hustings.sources.files import small_table
-from hustings.sources.filesystem import MARK_WHEN_COMPLETE, complete_folders
+from hustings.session import temporary_settings
+from hustings.sources.filesystem import MARK_WHEN_COMPLETE, complete_folders, size_in_bytes
+
+# Spark's default type for instants has no statistics, so a scan could skip nothing by time.
+_COMPARABLE_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class StoredTable(Protocol):
@@ -26,6 +31,9 @@ class StoredTable(Protocol):
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows with the same key, if the table has a key."""
 
+    def replace_where(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows whose key occurs in ``scope``, and add ``rows``."""
+
 
 class ParquetTable:
     """A ``StoredTable`` kept as numbered Parquet folders, none of which is ever rewritten.
@@ -35,15 +43,22 @@ class ParquetTable:
     its first write the table holds the rows of ``initial``. There may be one writer at a time,
     and key columns must not be null.
 
-    A table with a key folds its patches into a full folder once there are over ``max_patches``.
-    One without a key never has to; ``replace(read())`` does it to gather small files.
+    Once there are over ``max_patches``, the newest folders of similar size are folded into one, so
+    a row is rewritten only logarithmically often. Each folder is sorted by ``order``, if given,
+    which lets a filter on those columns skip most of it.
     """
 
     def __init__(
-        self, path: str, initial: DataFrame, key: Sequence[str] = (), max_patches: int = 16
+        self,
+        path: str,
+        initial: DataFrame,
+        key: Sequence[str] = (),
+        max_patches: int = 16,
+        order: Sequence[str] = (),
     ):
         self.path = path
         self.key = list(key)
+        self.order = list(order)
         self.max_patches = max_patches
         self._initial = initial
         self._spark = initial.sparkSession
@@ -58,11 +73,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """Return the current rows; later writes do not affect the returned frame."""
         folders = self._live_folders()
-        if not folders:
-            return self._initial
-        if not self.key:
-            return self._scan(*folders)
-        return self._overlay(*map(self._scan, folders))
+        return self._combined(folders) if folders else self._initial
 
     def replace(self, rows: DataFrame) -> None:
         """Reload the table with ``rows``, keeping its columns and their types."""
@@ -75,20 +86,37 @@ class ParquetTable:
             self._write(self._overlay(self._initial, self._conform(rows)), "full", folders)
             return
         self._write(rows, "patch", folders)
-        if self.key and len(folders) > self.max_patches:
-            self.replace(self.read())
+        if len(folders) > self.max_patches:
+            self._fold(self._live_folders())
+
+    def replace_where(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows whose key occurs in ``scope``, and add ``rows``."""
+        if not self.key:
+            raise ValueError("a table without a key has no rows to name in a scope")
+        untouched = rows_without_key(self.read(), scope, *self.key)
+        self.replace(union_all(untouched, self._conform(rows)))
 
     def superseded_folders(self) -> list[str]:
         """List the folders that only earlier readers still need, for a retention job to remove."""
         folders = self._folders()
-        return folders[: _newest_full(folders)]
+        return sorted(set(folders) - set(_live(folders)))
 
     def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        return folders[_newest_full(folders) :]
+        return _live(self._folders())
 
     def _folders(self) -> list[str]:
-        return complete_folders(self._spark, f"{self.path}/*-{{full,patch}}")
+        return complete_folders(self._spark, f"{self.path}/*-{{full,patch,fold*}}")
+
+    def _fold(self, folders: list[str]) -> None:
+        sizes = [size_in_bytes(self._spark, folder) for folder in reversed(folders)]
+        count = 2
+        while count < len(folders) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        kind = "full" if count == len(folders) else f"fold{count}"
+        self._write(self._combined(folders[-count:]), kind, folders)
+
+    def _combined(self, folders: list[str]) -> DataFrame:
+        return self._overlay(*map(self._scan, folders)) if self.key else self._scan(*folders)
 
     def _scan(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(self._initial.schema).parquet(*folders)
@@ -109,10 +137,28 @@ class ParquetTable:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
     def _write(self, rows: DataFrame, kind: str, earlier: list[str]) -> None:
-        number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 0
-        folder = f"{self.path}/{number:010d}-{uuid4().hex}-{kind}"
-        self._conform(rows).write.options(**MARK_WHEN_COMPLETE).parquet(folder)
-
-
-def _newest_full(folders: list[str]) -> int:
-    return max((place for place, name in enumerate(folders) if name.endswith("full")), default=0)
+        rows = self._conform(rows)
+        if self.order:
+            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+        with temporary_settings(rows.sparkSession, _COMPARABLE_INSTANTS if self.order else {}):
+            writer = rows.write.options(**MARK_WHEN_COMPLETE)
+            writer.parquet(f"{self.path}/{next_version(earlier)}-{kind}")
+
+
+def next_version(folders: list[str]) -> str:
+    """Return an unused folder name that sorts after these, which were named in the same way."""
+    number = int(folders[-1].rpartition("/")[2].partition("-")[0]) + 1 if folders else 0
+    return f"{number:010d}-{uuid4().hex}"
+
+
+def _live(folders: list[str]) -> list[str]:
+    """Replay the writes: ``full`` supersedes all folders before it, and ``foldN`` the last N."""
+    live = []
+    for folder in folders:
+        kind = folder.rpartition("-")[2]
+        if kind == "full":
+            live.clear()
+        elif kind != "patch":
+            del live[-int(kind.removeprefix("fold")) :]
+        live.append(folder)
+    return live

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hustings import schemas
-from hustings.sources.files import SaveMode
+from hustings.sources.files import SaveMode, write_parquet
 from hustings.sources.filesystem import is_folder
 
 SCHEMAS = {
@@ -39,15 +40,13 @@ class Tables:
         """Return where the named table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def whole(self, name: str) -> DataFrame:
+        """Read the named table with any undeclared columns that it has, after the declared ones."""
+        return _conformed(self.spark.read.parquet(self.path(name)), SCHEMAS[name])
+
     def write(self, name: str, rows: DataFrame, mode: SaveMode = "error") -> None:
-        """Store ``rows`` as the named table, cast to its schema; absent columns become null."""
-        given = set(rows.columns)
-        columns = [
-            (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
-            for field in SCHEMAS[name]
-        ]
-        conformed = rows.select(*columns).toDF(*SCHEMAS[name].names)
-        conformed.write.parquet(self.path(name), mode=mode)
+        """Store ``rows`` as the named table; absent columns become null and extra ones stay."""
+        write_parquet(_conformed(rows, SCHEMAS[name]), self.path(name), mode)
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """Read the named table as a stream of the files that arrive in it.
@@ -59,3 +58,10 @@ class Tables:
             # The file source accepts a single file only in the form of a glob pattern.
             path = f"{self.data_dir}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    absent = dict.fromkeys(set(schema.names) - set(rows.columns), F.lit(None))
+    declared = [F.col(field.name).cast(field.dataType) for field in schema]
+    extra = [f"`{name}`" for name in rows.columns if name not in schema.names]
+    return rows.withColumns(absent).select(*declared, *extra)

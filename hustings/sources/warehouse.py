@@ -6,23 +6,29 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.sources.files import read_csv_inferred
-from hustings.sources.filesystem import absolute
+from hustings.sources.filesystem import MARK_WHEN_COMPLETE, absolute, complete_folders
 from hustings.sources.scratch import scratch_path
+from hustings.sources.stored import next_version
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """A catalog database whose tables lie in ``location``, or else where the catalog puts them."""
+    """A catalog database whose tables lie in ``location``, or else where the catalog puts them.
+
+    Each load is written to a new folder, and the catalog is pointed at it only once it is
+    complete. A table may have one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
         # The catalog would take a relative location to lie inside its own default folder.
-        self.location = location and absolute(spark, location)
+        location = location and absolute(spark, location)
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
         placement = " LOCATION :location" if location else ""
-        spark.sql(create + placement, {"name": database, "location": self.location})
+        spark.sql(create + placement, {"name": database, "location": location})
+        self.location = location or spark.catalog.getDatabase(database).locationUri
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -30,17 +36,37 @@ class Warehouse:
         return cls(spark, f"hustings_{uuid4().hex}", scratch_path(spark, "warehouse"))
 
     def read(self, table: str) -> DataFrame:
-        """Return the rows of a table."""
-        return self.spark.table(f"{self.database}.{table}")
+        """Return the rows of a table, even if the catalog has forgotten it since it was loaded."""
+        name = f"{self.database}.{table}"
+        if not self.spark.catalog.tableExists(name) and (versions := self._versions(table)):
+            self.spark.catalog.createTable(name, versions[-1], "parquet")
+        return self.spark.table(name)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whole, its columns included, and return the published rows."""
-        placement = {"path": f"{self.location}/{table}"} if self.location else {}
-        rows.write.saveAsTable(f"{self.database}.{table}", mode="overwrite", **placement)
-        return self.read(table)
+        """Replace a table whole, its columns included, and return the published rows.
+
+        If the write fails, the table keeps its earlier rows.
+        """
+        folder = f"{self.location}/{table}/{next_version(self._versions(table))}"
+        rows.write.options(**MARK_WHEN_COMPLETE).parquet(folder)
+        name = f"{self.database}.{table}"
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes == rows.dtypes:
+            move = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+            self.spark.sql(move, {"name": name, "folder": folder})
+            return self.spark.table(name)
+        # This drops only the catalog's entry, which ``read`` restores if the job stops here.
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        return self.spark.catalog.createTable(name, folder, "parquet", rows.schema)
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """List the folders that only earlier readers still need, for a retention job to remove."""
+        return self._versions(table)[:-1]
 
     def load_csv(self, table: str, path: str) -> int:
         """Replace a table by headed CSV files with detected column types; return its row count."""
         loaded_rows = self.replace(table, read_csv_inferred(self.spark, path)).count()
         log.info("loaded %d rows into %s", loaded_rows, table)
         return loaded_rows
+
+    def _versions(self, table: str) -> list[str]:
+        return complete_folders(self.spark, f"{self.location}/{table}/[0-9]*")

@@ -10,7 +10,7 @@ from hustings.functions.phrases import Phrases
 from hustings.operators.partitions import partitions_for
 from hustings.plans.geography.links import LINK_ENDS, current_links
 from hustings.plans.geography.postcodes import build_lookup
-from hustings.schemas import POSTS
+from hustings.plans.posts.archive import open_archive
 from hustings.settings import SEARCH_PHRASES, SEARCH_SINCE
 from hustings.sources.filesystem import size_in_bytes
 from hustings.sources.scratch import scratch_path
@@ -49,7 +49,7 @@ def keyword_monitor_stream(
     since: date | None = SEARCH_SINCE,
 ) -> DataFrame:
     """Collect the tracked authors' matching posts as they arrive, each once."""
-    tables, archive = Tables(spark, data_dir), _new_table(spark, POSTS)
+    tables, archive = Tables(spark, data_dir), open_archive(spark, scratch_path(spark, "archive"))
     arriving, run = _new_stream(tables, "posts")
     handles = tables.social_handles
     posts.collect_matches(arriving, handles, archive, run, phrases, since).awaitTermination()

@@ -17,7 +17,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.enabled": "false",
@@ -99,3 +101,9 @@ def start_queries(spark, folders, pool):
 def tables_of(tmp_path):
     """Write a folder of input tables from the given rows; tables not named are empty."""
     return lambda **rows: odd_tables.write(tmp_path / "tables", rows)
+
+
+@pytest.fixture
+def run_on(spark, tables_of):
+    """Run a query on input tables with the given rows."""
+    return lambda query, **rows: query(spark, tables_of(**rows))

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 def data_dir(scale: str) -> str:
     """Return the folder of generated tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.sources import files
 from hustings.sources.database import Database, DatabaseTable, TableExistsError
 from hustings.sources.filesystem import matching_paths
-from hustings.sources.scratch import materialize, scratch_path, scratch_scope
+from hustings.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from hustings.sources.stored import ParquetTable
 from hustings.sources.warehouse import Warehouse
 from tests.support import assert_rows, at, failing, frame
@@ -53,7 +54,7 @@ def test_csv_loses_nothing(spark, tmp_path, awkward, index):
     table, rows = awkward
     files.write_csv(table.limit(1), str(tmp_path), "append", index=index)
     files.write_csv(table, str(tmp_path), "overwrite", index=index)
-    assert_rows(files.read_csv(spark, str(tmp_path), table.schema, index=index), rows)
+    assert_rows(files.read_csv(spark, str(tmp_path), table.schema), rows)
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -75,10 +76,51 @@ def test_csv_from_other_tools(spark, tmp_path):
     (tmp_path / "mp_2.csv").write_bytes(b",k,v\n0,3,c")
     (tmp_path / "other.csv").write_bytes(b",k,v\n0,4,d")
     schema = StructType.fromDDL("k bigint, v string")
-    gathered = files.read_csv(spark, str(tmp_path), schema, pattern="mp_*.csv", index=True)
+    gathered = files.read_csv(spark, str(tmp_path), schema, pattern="mp_*.csv")
     assert_rows(gathered, [(1, 'a,"b"'), (2, None), (3, "c")])
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_csv_columns_are_found_by_name(spark, tmp_path, line_breaks):
+    (tmp_path / "wide.csv").write_text("v,other,k\na,b,1\n")
+    rows = files.read_csv(spark, str(tmp_path), pairs(spark).schema, line_breaks=line_breaks)
+    assert_rows(rows, [(1, "a")])
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+@pytest.mark.parametrize(
+    ("contents", "complaint"),
+    [
+        (["k,w\n1,a"], "lacks v"),
+        (["k,v\n172.0,a"], "MALFORMED_RECORD"),
+        (["k,v\n1,a,b"], "MALFORMED_RECORD"),
+        (["k,v\n1,2", "v,k\n1,2"], "header does not conform"),
+    ],
+)
+def test_csv_that_would_be_misread_raises(spark, tmp_path, contents, complaint, line_breaks):
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        files.read_csv(spark, str(tmp_path), pairs(spark).schema, line_breaks=line_breaks).collect()
+
+
+def test_one_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    (tmp_path / "large.csv").write_text("k,v\n" + "".join(f"{n},a\n" for n in range(2_000)))
+    rows = files.read_csv(spark, str(tmp_path), pairs(spark).schema, line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 4
+    assert_rows(rows, [(n, "a") for n in range(2_000)])
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv", "json"])
+def test_a_failed_overwrite_leaves_the_earlier_files(spark, tmp_path, kind):
+    write, path = getattr(files, f"write_{kind}"), str(tmp_path / "out")
+    write(pairs(spark, (1, "kept")), path, "overwrite")
+    with pytest.raises(Exception, match="planned failure"):
+        write(failing(pairs(spark, (1, "lost"))), path, "overwrite")
+    assert_rows(spark.read.load(path, kind, header=True).select("v"), [("kept",)])
+
+
 def test_a_missing_csv_is_empty_only_on_request(spark, tmp_path):
     schema, path = StructType.fromDDL("k bigint"), str(tmp_path / "absent")
     assert files.read_csv(spark, path, schema, missing_ok=True).isEmpty()
@@ -114,9 +156,26 @@ def test_a_warehouse_table_is_replaced_whole(spark):
     assert_rows(warehouse.read("things"), [(1, "a")])
 
 
+def test_a_failed_load_leaves_the_warehouse_table_as_it_was(spark):
+    warehouse = Warehouse.temporary(spark)
+    warehouse.replace("things", pairs(spark, (1, "old")))
+    warehouse.replace("things", warehouse.read("things").withColumn("v", F.lit("kept")))
+    with pytest.raises(Exception, match="planned failure"):
+        warehouse.replace("things", failing(pairs(spark, (1, "lost"))))
+    assert_rows(warehouse.read("things"), [(1, "kept")])
+    assert len(warehouse.superseded_folders("things")) == 1
+
+
+def test_a_warehouse_outlives_a_catalog_that_forgets_its_tables(spark):
+    for number in (1, 2):
+        Warehouse(spark, "forgetful").replace("things", pairs(spark, (number, "a")))
+        spark.sql("DROP TABLE forgetful.things")
+    assert_rows(Warehouse(spark, "forgetful").read("things"), [(2, "a")])
+
+
 def test_a_relative_warehouse_location_starts_from_the_working_folder(spark, tmp_path):
     Warehouse(spark, "nearby", os.path.relpath(tmp_path)).replace("things", spark.range(5))
-    assert spark.read.parquet(f"{tmp_path}/things").count() == 5
+    assert spark.read.parquet(f"{tmp_path}/things/*").count() == 5
 
 
 def test_a_warehouse_needs_no_location(spark):
@@ -147,6 +206,22 @@ def test_a_scope_frees_only_its_own_scratch_files(spark):
     assert materialize(before).count() == 3
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = LoopState(spark)
+    first, _ = state.advance(spark.range(3), F.count("*"))
+    second, total = state.advance(first.selectExpr("id + 1 AS id"), F.sum("id"))
+    assert not matching_paths(spark, first.inputFiles()[0])
+    assert (second.count(), total) == (3, 6)
+
+
+def test_replacing_a_scope_deletes_rows_that_have_no_replacement(spark, stored):
+    stored.replace_where(pairs(spark, (1, "x"), (1, "y"), (9, "z")), pairs(spark, (3, "d")))
+    assert_rows(stored.read(), [(2, "c"), (3, "d")])
+    with pytest.raises(Exception, match="planned failure"):
+        stored.replace_where(stored.read(), failing(pairs(spark, (1, "lost"))))
+    assert_rows(stored.read(), [(2, "c"), (3, "d")])
+
+
 def test_merging_replaces_all_rows_of_a_key(spark, stored):
     stored.merge(pairs(spark, (3, "d")))
     stored.merge(pairs(spark, (1, "e"), (4, "f")))
@@ -188,6 +263,29 @@ def test_patches_are_folded_into_a_full_folder_now_and_then(spark, tmp_path):
         assert len(table.superseded_folders()) == superseded
 
 
+@pytest.mark.parametrize("key", [[], ["k"]])
+def test_small_patches_are_folded_without_rewriting_a_large_table(spark, tmp_path, key):
+    table = ParquetTable(str(tmp_path), pairs(spark), key, max_patches=2)
+    table.replace(spark.range(10, 5_010).selectExpr("id AS k", "sha2(string(id), 256) AS v"))
+    patches = [(number % 2, str(number)) for number in range(6)]
+    for patch in patches:
+        table.merge(pairs(spark, patch))
+    live = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(live) <= 3 and min(live).startswith("0000000000-")
+    assert_rows(table.read().where("k < 10"), patches[-2:] if key else patches)
+
+
+def test_a_failed_swap_keeps_both_the_old_and_the_uploaded_rows(spark, database, monkeypatch):
+    database.upload(pairs(spark, (1, "kept")), "pairs")
+    renamings = Database._renamings
+    monkeypatch.setattr(Database, "_renamings", lambda *args: [renamings(*args)[0], "no statement"])
+    with pytest.raises(Py4JJavaError):
+        database.upload(pairs(spark, (2, "new")), "pairs", "replace")
+    assert_rows(database.read_table("pairs"), [(1, "kept")])
+    staged = database.read_query("SELECT * FROM sys.systables WHERE tablename LIKE 'STAGING%'")
+    assert_rows(database.read_table(staged.first().TABLENAME), [(2, "new")])
+
+
 def test_upload_modes(spark, database, awkward):
     table, rows = awkward
     assert database.upload(pairs(spark, (1, "other shape")), "things") == 1
