@@ -1,16 +1,20 @@
 """Strict parsing of fetched JSON bodies.
 
 On its own ``from_json`` ignores whatever follows the first value and salvages parts of broken
-text. Each body is therefore parsed inside a frame whose closing field is only reached if the
-body is exactly one well-formed value.
+text. Each body is therefore parsed as the first entry of a list whose second entry is a seal. Both
+the list and the seal have a name that no body can know, so the seal ends up second in that list
+only if the body is exactly one well-formed value.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
 
 from hustings.schemas import record
 
+_SEAL = f"seal_{uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,12 +43,13 @@ def parse_payload(body: Column | str, value_type: DataType) -> Column:
 
 def _flawless(body: Column | str, body_type: StructType) -> Column:
     """Parse the body if neither its syntax nor the type of a declared field is wrong."""
-    framed = F.concat(F.lit('{"bodies":['), body, F.lit('],"frame_closed":true}'))
-    frame_type = record(bodies=ArrayType(body_type), frame_closed=BooleanType(), fault=StringType())
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    entry_type = StructType(list(body_type)).add(_SEAL, BooleanType())
+    frame_type = record(fault=StringType()).add(_SEAL, ArrayType(entry_type))
 
     def only_body(frame: Column) -> Column:
-        intact = frame["fault"].isNull() & frame["frame_closed"] & (F.size(frame["bodies"]) == 1)
-        return F.when(intact, frame["bodies"][0])
+        entries = frame[_SEAL]
+        return F.when(frame["fault"].isNull() & F.get(entries, 1)[_SEAL], entries[0])
 
     # The one-element array binds the parsed frame to a variable, so it is parsed only once.
     return F.transform(F.array(F.from_json(framed, frame_type, _STRICT)), only_body)[0]

@@ -97,6 +97,12 @@ def job_lists(members: DataFrame, responses: DataFrame) -> DataFrame:
     return numbered.select("member_number", "id", *JOB_COLUMNS)
 
 
+def jobs_of_member(members: DataFrame, responses: DataFrame, member_number: int) -> DataFrame:
+    """Number the different jobs of one of ``members`` from 1, parsing only their biography."""
+    member = members.where(F.col("member_number") == member_number)
+    return job_lists(member, responses.where(F.col("request_key") == str(member_number)))
+
+
 def service_days(responses: DataFrame, as_of: date) -> DataFrame:
     """Measure each member's days in each kind of job, counting a day once however many jobs."""
     key = ["request_key", "job_kind"]

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hustings.functions.labels import house_label, member_status
+from hustings.functions.payloads import parse_payload
 from hustings.operators.columns import clean_column_names, flatten_struct
 from hustings.operators.joins import skew_join
+from hustings.operators.ranking import latest_per_key
 from hustings.operators.sequences import value_changes
-from hustings.plans.members.responses import current_payloads, payloads
+from hustings.plans.members.responses import current_payloads, payloads, successful
 from hustings.plans.members.roster import with_documents
 from hustings.schemas import CONTACT_DOCUMENT, MEMBER_DOCUMENT, PARTY, record
 from hustings.sources.scratch import materialize
@@ -29,6 +31,21 @@ def member_documents(responses: DataFrame, schema: StructType = MEMBER_DOCUMENT)
     return current_payloads(responses, "member", schema).withColumns(standing())
 
 
+def whole_member_documents(responses: DataFrame) -> DataFrame:
+    """Give each key's current ``document`` as one line of JSON, with its ``member_status``."""
+    whole = F.translate(parse_payload("body", StringType()), "\r\n", "  ")
+    usable = F.col("value").isNotNull()
+    fetched = successful(responses, "member")
+    documents = fetched.withColumn("value", parse_payload("body", MEMBER_DOCUMENT)).select(
+        "request_key",
+        "response_id",
+        F.when(usable, whole).alias("document"),
+        standing()["member_status"].alias("member_status"),
+    )
+    newest = latest_per_key(documents, ["request_key"], "response_id")
+    return newest.where("document IS NOT NULL").select("document", "member_status")
+
+
 def flat_members(responses: DataFrame, schema: StructType = MEMBER_DOCUMENT) -> DataFrame:
     """Give each member a row with a column per field of ``schema``, the house being named."""
     nested = member_documents(responses, schema).select("request_key", "member_status", "value.*")

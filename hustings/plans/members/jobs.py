@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.plans.members.careers import job_lists, job_table
-from hustings.plans.members.directory import contact_entries, flat_members, member_documents
+from hustings.plans.members.directory import contact_entries, flat_members, whole_member_documents
 from hustings.plans.members.responses import REQUEST, verdict, with_is_current
 from hustings.plans.members.roster import split_sitting
 from hustings.schemas import MEMBER_DOCUMENT
 from hustings.sources.files import (
     read_csv,
     read_json,
+    small_table,
     write_csv,
-    write_json,
-    write_json_arrays,
+    write_documents,
     write_parquet,
 )
 from hustings.sources.scratch import materialize
@@ -88,15 +88,20 @@ def export_job_lists(members: DataFrame, responses: DataFrame, folder: str) -> D
     return read_csv(responses.sparkSession, path, lists.schema, pattern="part-*.csv")
 
 
-def archive_members(responses: DataFrame, path: str, schema: StructType = MEMBER_DOCUMENT) -> None:
-    """Replace the archive of nested member documents, which has a folder per member status."""
-    documents = member_documents(responses, schema).select("value.*", "member_status")
-    write_json(documents, path, "overwrite", partition_by=["member_status"])
+def archive_members(responses: DataFrame, path: str) -> None:
+    """Replace the archive of whole member documents, which has a folder per member status."""
+    documents = whole_member_documents(responses)
+    write_documents(documents, path, "overwrite", partition_by=["member_status"])
 
 
-def bundle_archive(archived: DataFrame, path: str) -> None:
+def bundle_archive(spark: SparkSession, archive: str, path: str, per_file: int = 10_000) -> None:
     """Replace ``path`` by a copy of an archive for tools that expect one JSON array per file."""
-    write_json_arrays(archived, path, "overwrite", partition_by=["member_status"])
+    documents = spark.read.schema("document string, member_status string").text(archive)
+    if not documents.inputFiles():
+        documents = small_table(spark, documents.schema)
+    write_documents(
+        documents, path, "overwrite", partition_by=["member_status"], per_array=per_file
+    )
 
 
 def load_archive(

@@ -43,7 +43,7 @@ def member_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the member documents, bundle the archive into array files and load those."""
     archive, bundles = scratch_path(spark, "archive"), scratch_path(spark, "bundles")
     jobs.archive_members(Tables(spark, data_dir).responses, archive)
-    jobs.bundle_archive(jobs.load_archive(spark, archive), bundles)
+    jobs.bundle_archive(spark, archive, bundles)
     return jobs.load_archive(spark, bundles, arrays=True).selectExpr(
         "member_status",
         "id",

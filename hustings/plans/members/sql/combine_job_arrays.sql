@@ -12,7 +12,7 @@ entries AS (
 SELECT
     request_key,
     job_kind,
-    try_cast(entry ->> '/id' AS BIGINT) AS office_id,
+    entry ->> '/id' AS office_id,
     entry ->> '/name' AS name,
     try_cast(regexp_extract(entry ->> '/startDate', '\A\d{4}-\d\d-\d\d') AS DATE) AS start_date,
     try_cast(regexp_extract(entry ->> '/endDate', '\A\d{4}-\d\d-\d\d') AS DATE) AS end_date,

@@ -81,8 +81,9 @@ MEMBER_DOCUMENT = record(
     ),
 )
 CONTACT_DOCUMENT = ArrayType(record(type=_STRING, line1=_STRING, postcode=_STRING, email=_STRING))
+# An office's id is only ever compared, so it is kept as written rather than made a number.
 _JOB_LIST = ArrayType(
-    record(id=_BIGINT, name=_STRING, startDate=_STRING, endDate=_STRING, additionalInfo=_STRING)
+    record(id=_STRING, name=_STRING, startDate=_STRING, endDate=_STRING, additionalInfo=_STRING)
 )
 BIOGRAPHY_DOCUMENT = record(
     governmentPosts=_JOB_LIST, oppositionPosts=_JOB_LIST, committeeMemberships=_JOB_LIST

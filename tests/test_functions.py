@@ -1,5 +1,6 @@
 """Column expressions. The broken JSON and HTML here is made up for the tests."""
 
+import json
 import random
 import re
 from datetime import date
@@ -196,6 +197,26 @@ def test_only_one_complete_object_is_valid_json(check):
     check(payloads.is_json_object, {body: body in valid for body in [*valid, *invalid, None]})
 
 
+def test_no_mutated_body_is_judged_otherwise_than_by_a_strict_parser(check):
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    # Deliberately corrupted bodies, made up to break out of any frame that they are parsed in.
+    sound = '{"value":{"id":1,"list":[{},"a"]}}'
+    pieces = [*'{}[],:" 0\\\n', "", "null", "NaN", '],"x":[', '],"x":[1', ",{}", "]}", '},{"y":']
+    draw, bodies = random.Random(0), [sound + '],"x":[1', sound + '],"frame_closed":true} junk']
+    for _ in range(5_000):
+        body = sound
+        for _ in range(draw.randint(1, 3)):
+            place = draw.choice([0, len(body), draw.randint(0, len(body))])
+            body = body[:place] + draw.choice(pieces) + body[place + draw.randint(0, 1) :]
+        bodies.append(body)
+    check(payloads.is_json_object, {body: is_object(body) for body in bodies})
+
+
 def test_a_flaw_in_a_payload_costs_only_the_flawed_part(check):
     value_type = StructType.fromDDL("id bigint, party struct<id: int>, jobs array<struct<id: int>>")
     nothing, blank = {"id": None, "party": None, "jobs": None}, {"id": None}

@@ -94,6 +94,22 @@ def test_archiving_again_leaves_nothing_of_the_earlier_archive(spark, tmp_path,
     )
 
 
+def test_the_archive_holds_documents_whole(spark, tmp_path):
+    documents = [
+        {"id": 1, "photo": "a\nb é", "latestHouseMembership": {"status": {"id": [1.5, None]}}},
+        {"id": "two", "latestParty": [], "latestHouseMembership": {"membershipEndDate": ""}},
+    ]
+    bodies = [json.dumps({"value": value}, indent=1) for value in [*documents, '{"id": 3}', [{}]]]
+    responses = crawl_log(spark, *(("member", str(n), 200, body) for n, body in enumerate(bodies)))
+    jobs.archive_members(responses, f"{tmp_path}/lines")
+    jobs.bundle_archive(spark, f"{tmp_path}/lines", f"{tmp_path}/arrays")
+    for status, document in zip(["active", "former"], documents):
+        for kind, expected in (("lines", document), ("arrays", [document])):
+            files = tmp_path.glob(f"{kind}/member_status={status}/part-*")
+            lines = [line for file in files for line in file.read_text("utf-8").splitlines()]
+            assert list(map(json.loads, lines)) == [expected]
+
+
 def test_an_export_never_gathers_an_earlier_one(spark, tmp_path):
     members = frame(spark, "entity_id bigint, member_number bigint", [(10, 1), (11, 1), (20, 2)])
     jobs.export_job_lists(members, crawl_log(spark, biography(2, (5, "Old"))), str(tmp_path))
