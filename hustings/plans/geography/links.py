@@ -148,3 +148,9 @@ def link_updates(
     added = number_rows(skew_join(missing, inherited, "contact_id_a", "left"), LINK_ENDS)
     added = with_link_defaults(added.withColumn("id", F.col("id") + highest_id), link_type)
     return union_all(closed, added).select(*links.columns)
+
+
+def with_possible_ends(links: DataFrame) -> DataFrame:
+    """Mend ends that precede the start: a closed link ends as it starts, an active one never."""
+    mended = F.expr("if(end_date < start_date, if(is_active = 1, NULL, start_date), end_date)")
+    return links.withColumn("end_date", mended)

@@ -40,7 +40,9 @@ def maintain_links(
     """Keep each contact linked to exactly the constituencies of all its addresses so far.
 
     ``links`` is keyed by ``id``. A link starts on the day its address was entered, and ends on
-    the day of the contact's newest constituency, so a replayed batch finds nothing left to do.
+    the day of the contact's newest constituency, but never before its own start. The dates come
+    from the data, so a replayed batch finds nothing left to do.
+
     The joins run per batch rather than in the stream, where Spark would not split a hot postcode.
     """
     homes = ParquetTable.with_schema(
@@ -61,7 +63,7 @@ def maintain_links(
             .agg(F.min("entered_on").alias("entered_on"))
         )
         homes.merge(wanted)
-        apply_wanted_links(wanted, links, F.col("entered_on"), link_type)
+        apply_wanted_links(wanted, links, F.col("entered_on"), link_type, backdated=True)
 
     eligible = eligible_addresses(addresses, excluded_prefix).where("contact_id IS NOT NULL")
     return run.for_each_batch(eligible, store)

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from hustings import plain_sql, schemas
+from hustings import plain_sql
 from hustings.plans.geography.links import LINK_ENDS, current_links
 from hustings.plans.geography.postcodes import build_lookup
+from hustings.plans.posts.archive import open_archive
 from hustings.settings import SEARCH_PHRASES, SEARCH_SINCE
 from hustings.sources.stored import ParquetTable
 from hustings.sources.tables import SCHEMAS, Tables
@@ -82,10 +83,11 @@ def link_history(rig: Rig):
     assert len(ids) == len(set(ids)) and set(ids) >= set(tuples(before.select("id")))
     closed = final.exceptAll(before).where("is_active = 0")
     assert {has_end for (has_end,) in tuples(closed.selectExpr("end_date IS NOT NULL"))} == {True}
+    assert final.exceptAll(before).where("end_date < start_date").isEmpty()
 
 
 def keyword_monitor(rig: Rig):
-    archive = rig.new_table(schemas.POSTS)
+    archive = open_archive(rig.tables.spark, rig.output)
     rig.feed(
         "posts",
         lambda stream, run: posts.collect_matches(
