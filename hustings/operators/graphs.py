@@ -12,10 +12,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.joins import skew_join
+from hustings.operators.joins import rows_without_key, skew_join
 from hustings.operators.partitions import partitions_for
 from hustings.operators.rows import union_all
-from hustings.sources.scratch import materialize, materialize_counted, materialize_with
+from hustings.sources.scratch import LoopState, materialize, materialize_counted
 
 _ENDS = ("source", "target")
 _EDGES_PER_PARTITION = 20_000
@@ -66,25 +66,58 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Give each ``node`` within reach its ``hops`` to the nearest of ``origins``, and that one.
 
     Edges run both ways, and of equally near origins the lowest wins. ``origins`` has one column,
-    ``node``. The search is breadth-first from all origins at once, one job per hop.
+    ``node``. Chains are contracted first, so the search takes a job per fork on the longest
+    shortest path, rather than one per hop.
     """
-    frontier, reached = materialize_counted(
-        origins.distinct().selectExpr("node", "0 AS hops", "node AS origin")
-    )
-    levels = [frontier]
-    edges, edge_count = materialize_counted(_both_ways(edges.where("source != target")).distinct())
-    with _edges_in_place(edges, edge_count) as edges_from:
-        while reached:
-            offers = (
-                edges_from(frontier)
+    state, fresh = LoopState(edges.sparkSession), F.count_if("fresh")
+    starts = origins.distinct().selectExpr("node", "0 AS hops", "node AS origin", "true AS fresh")
+    best, improved = state.advance(starts, fresh)
+    edges = materialize(_both_ways(edges.where("source != target")).distinct())
+    with _edges_in_place(*_contract_chains(edges, best)) as edges_from:
+        while improved:
+            offers = edges_from(best.where("fresh")).selectExpr(
+                "node", "hops + length AS hops", "origin", "fresh"
+            )
+            nearest = (
+                union_all(best.withColumn("fresh", F.lit(False)), offers)
                 .groupBy("node")
-                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
+                .agg(F.min(F.struct("hops", "origin", "fresh")).alias("nearest"))
             )
-            # Edges run both ways, so a neighbour that was seen before is in the last two levels.
-            unseen = offers.join(union_all(*levels[-2:]), "node", "left_anti")
-            frontier, reached = materialize_counted(unseen)
-            levels.append(frontier)
-    return union_all(*levels)
+            best, improved = state.advance(nearest.select("node", "nearest.*"), fresh)
+    return best.drop("fresh")
+
+
+def _contract_chains(edges: DataFrame, stops: DataFrame) -> tuple[DataFrame, int]:
+    """Extend each edge backwards until its source is a fork, a dead end or a node of ``stops``.
+
+    Returns the edges with their ``length``, and their number. An edge remembers the node ``after``
+    its source and the one ``before`` its target, so that it can take over the path that enters
+    its source from the other side. Each step doubles the lengths.
+    """
+    inner = edges.groupBy(F.col("source").alias("node")).count().where("count = 2")
+    inner = rows_without_key(inner, stops, "node").selectExpr("node AS source", "true AS open")
+    paths = skew_join(edges, inner, "source", "left").selectExpr(
+        *_ENDS, "1 AS length", "target AS after", "source AS before", "open IS TRUE AS open"
+    )
+    state, tally = LoopState(edges.sparkSession), F.array(F.count_if("open"), F.count("*"))
+    paths, (unfinished, total) = state.advance(paths, tally)
+    earlier = None
+    # Only the edges of a ring, which no stop reaches, stay open when a step finishes none.
+    while unfinished not in (0, earlier):
+        entering = paths.select(F.col("target").alias("source"), F.struct("*").alias("lead"))
+        extended = skew_join(
+            paths.where("open"), entering, "source", where=F.expr("lead.before != after")
+        ).selectExpr(
+            "lead.source",
+            "target",
+            "length + lead.length AS length",
+            "lead.after",
+            "before",
+            "lead.open",
+        )
+        earlier = unfinished
+        paths, (unfinished, _) = state.advance(union_all(paths.where("NOT open"), extended), tally)
+    return paths.where("NOT open").select(*_ENDS, "length"), total - unfinished
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -111,11 +144,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         remainder = (1 - (total or 0)) / max(node_count, 1)
         return received.selectExpr("node", f"score + {remainder!r}D AS score")
 
+    state = LoopState(edges.sparkSession)
     scores = topped_up(nodes.selectExpr("node", "0D AS score"), 0)
     with _edges_in_place(materialize(shares), edge_count) as edges_from:
         for _ in range(iterations):
             received = edges_from(scores).groupBy("node").agg(F.expr("sum(score * share) AS score"))
-            scores = topped_up(*materialize_with(received, F.sum("score")))
+            scores = topped_up(*state.advance(received, F.sum("score")))
     return scores.join(nodes.select("node", "in_degree"), "node")
 
 

@@ -81,6 +81,20 @@ def test_nearest_origin_prefers_few_hops_then_the_lowest(spark):
     assert_rows(found, [(node, *best) for node, best in nearest(edges, origins).items()])
 
 
+def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, monkeypatch):
+    steps, advance = [], graphs.LoopState.advance
+    monkeypatch.setattr(
+        graphs.LoopState, "advance", lambda *args: steps.append(1) or advance(*args)
+    )
+    loop, ring = pairwise([400, 2001, 2002, 2003, 400]), pairwise([3000, 3001, 3002, 3000])
+    edges, origins = [*pairwise(range(1001)), *loop, *ring], [0, 1000]
+    found = graphs.nearest_origins(
+        frame(spark, EDGES, edges), frame(spark, "node bigint", zip(origins))
+    )
+    assert_rows(found, [(node, *best) for node, best in nearest(edges, origins).items()])
+    assert len(steps) < 20
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_after_few_iterations(spark, iterations):
     edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 4)]
@@ -128,7 +142,7 @@ def test_mention_influence_rank(rows_of, folder):
         if author.lower() != name.lower()
     }
     stored = sql_rows(folder, "SELECT twitter_handle_9 FROM social_handles")
-    tracked = {handle.replace(" ", "").lower() for (handle,) in stored if handle is not None}
+    tracked = {(handle or "").replace(" ", "").lower() for (handle,) in stored} - {""}
     expected = [
         (handle, score, sum(target == handle for _, target in edges), handle in tracked)
         for handle, score in ranks(edges).items()
