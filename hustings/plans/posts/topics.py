@@ -2,26 +2,27 @@
 
 A post is too short to be about several things, so themes are fitted as a mixture of multinomials,
 in which each post has one (Nigam, McCallum, Thrun and Mitchell, "Text classification from labeled
-and unlabeled documents using EM", 2000). Every iteration is one pass over all posts. Only the
-model, a matrix of vocabulary by themes, travels between the tasks and the application.
+and unlabeled documents using EM", 2000). The model is a table with a row for every term, which
+each iteration joins to the posts. Only two totals per theme reach the application.
 """
 
-from collections.abc import Iterator
+import math
+from functools import reduce
+from operator import add
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.phrases import Phrases, phrase_words
 from hustings.functions.words import tokenize
+from hustings.operators.joins import skew_join
+from hustings.operators.ranking import top_per_group
 from hustings.plans.posts.search import matching
 from hustings.settings import STOPWORDS
 from hustings.sources.files import small_table
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import LoopState
 
-_THEME_SCHEMA = "topic int, leading_words string, posts bigint, share double"
+_THEME_SCHEMA = "topic int, leading_words string, posts bigint"
 _LINK_MENTION_OR_ENTITY = r"https?://\S+|@\w+|&\w+;"
 
 
@@ -30,7 +31,6 @@ def discover_topics(
     phrases: Phrases,
     topics: int = 8,
     leading_words: int = 10,
-    vocabulary_size: int = 20_000,
     iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
@@ -38,66 +38,94 @@ def discover_topics(
 
     Links, mentions and the phrases' own words are left out, since they would lead every theme. A
     theme's leading words are those that set it apart most, rather than its most frequent ones.
+    Posts that share no term with any other have no theme; they get a row with a null ``topic``.
     """
+    themes = [f"theme_{number}" for number in range(topics)]
     prose = F.regexp_replace("text", _LINK_MENTION_OR_ENTITY, " ")
     terms = F.array_distinct(tokenize(prose, [*STOPWORDS, *phrase_words(phrases)]))
-    documents = materialize(
+    drawn = F.pmod(F.xxhash64("tweet_id", F.lit(seed)), F.lit(topics))
+    shares = (
         matching(posts, phrases)
         .groupBy("tweet_id")
         .agg(F.min("text").alias("text"))
-        .select(terms.alias("terms"))
+        .select("tweet_id", terms.alias("terms"))
+        .withColumns({theme: (drawn == n).cast("double") for n, theme in enumerate(themes)})
     )
-    commonest = (
-        documents.selectExpr("explode(terms) AS term")
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .limit(vocabulary_size)
-        .toArrow()
+    state = LoopState(posts.sparkSession)
+    shares, totals = state.advance(shares, _totals(themes))
+    all_posts = totals.posts
+    for _ in range(iterations):
+        shares, totals = state.advance(_reassigned(shares, totals, themes), _totals(themes))
+
+    themeless = [(None, None, all_posts - totals.posts)]
+    described = _described(shares, totals, themes, leading_words).union(
+        small_table(posts.sparkSession, _THEME_SCHEMA, themeless)
     )
-    vocabulary, overall = commonest["term"].to_pylist(), commonest["count"].to_numpy()[:, None]
+    return described.where("posts > 0").withColumn("share", F.try_divide("posts", F.lit(all_posts)))
 
-    counts = overall * np.random.default_rng(seed).dirichlet(np.full(topics, 50), len(vocabulary))
-    for _ in range(iterations):
-        counts, sizes = _reestimate(documents, vocabulary, counts)
 
-    expected = overall * counts.sum(axis=0) / max(overall.sum(), 1)
-    prominence = counts * np.log((counts + 1) / (expected + 1))
-    themes = []
-    for theme in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
-        leading = np.argsort(-prominence[:, theme], kind="stable")[:leading_words]
-        listed, size = " ".join(vocabulary[place] for place in leading), int(sizes[theme])
-        themes.append((len(themes) + 1, listed, size, size / sizes.sum()))
-    return small_table(posts.sparkSession, _THEME_SCHEMA, themes)
+def _totals(themes: list[str]) -> Column:
+    """Count the posts, and add up each theme's shares of posts (``weights``) and of their terms."""
+
+    def sums(factor: Column) -> Column:
+        return F.array(*[F.coalesce(F.sum(factor * F.col(theme)), F.lit(0.0)) for theme in themes])
+
+    return F.struct(
+        F.count("*").alias("posts"),
+        sums(F.lit(1)).alias("weights"),
+        sums(F.size("terms")).alias("terms"),
+    )
+
+
+def _term_rates(totals: Row) -> list[float]:
+    return [(terms + 1) / (sum(totals.terms) + len(totals.terms)) for terms in totals.terms]
+
 
+def _model(shares: DataFrame, themes: list[str]) -> DataFrame:
+    """Count each term's ``uses`` in all and, as ``in_theme_0`` and so on, in each theme."""
+    counts = [F.sum(theme).alias(f"in_{theme}") for theme in themes]
+    uses = shares.select(F.explode("terms").alias("term"), *themes)
+    return uses.groupBy("term").agg(F.count("*").alias("uses"), *counts)
 
-def _reestimate(
-    documents: DataFrame, vocabulary: list[str], counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Share every post among the themes by how well their word ``counts`` explain it.
 
-    Returns the new word counts of each theme, and the number of posts that it explains best.
+def _reassigned(shares: DataFrame, totals: Row, themes: list[str]) -> DataFrame:
+    """Share every post among the themes by their weights and by how well they explain its terms.
+
+    The post's own part is taken out of the counts, or its rare terms would hold it where it is.
     """
-    words, themes = counts.shape
-    log_rates = np.log(counts + 1) - np.log((counts + 1).sum(axis=0) + 1)
-    columns = [f"theme_{theme}" for theme in range(themes)]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The row after the last word holds the numbers of posts.
-        totals, known = np.zeros((themes, words + 1)), pa.array(vocabulary, pa.string())
-        for batch in batches:
-            places = pc.index_in(batch["terms"].flatten(), known)
-            post = pc.list_parent_indices(batch["terms"]).filter(places.is_valid()).to_numpy()
-            word = places.drop_null().to_numpy()
-            fit = np.array([np.bincount(post, rates[word], len(batch)) for rates in log_rates.T])
-            shares = np.exp(fit - fit.max(axis=0))
-            shares /= shares.sum(axis=0)
-            totals += [np.bincount(word, share[post], words + 1) for share in shares]
-            totals[:, words] += np.bincount(fit.argmax(axis=0), minlength=themes)
-        yield pa.record_batch([np.arange(words + 1), *totals], ["place", *columns])
-
-    schema = ", ".join(["place bigint", *(f"{name} double" for name in columns)])
-    summed = documents.mapInArrow(tally, schema).groupBy("place").sum(*columns).toArrow()
-    totals = np.zeros((words + 1, themes))
-    totals[summed["place"].to_numpy()] = np.column_stack(summed.columns[1:])
-    return totals[:words], totals[words]
+
+    def fit(theme: str, rate: float, weight: float) -> Column:
+        others = F.col(f"in_{theme}") - F.col(theme)
+        return (F.sum(F.log(others / rate + len(themes))) + math.log(weight + 1)).alias(theme)
+
+    fits = map(fit, themes, _term_rates(totals), totals.weights)
+    uses = shares.select("tweet_id", F.explode("terms").alias("term"), *themes)
+    best = F.array_max(F.array(*themes))
+    total = reduce(add, map(F.col, themes))
+    return (
+        skew_join(uses, _model(shares, themes).where("uses > 1"), "term")
+        .groupBy("tweet_id")
+        .agg(F.collect_list("term").alias("terms"), *fits)
+        .withColumns({theme: F.exp(F.col(theme) - best) for theme in themes})
+        .withColumns({theme: F.col(theme) / total for theme in themes})
+    )
+
+
+def _described(shares: DataFrame, totals: Row, themes: list[str], words: int) -> DataFrame:
+    """Rank the themes by the posts that they explain best, and list their leading words."""
+    prominences = [
+        F.expr(f"in_{theme} * ln((in_{theme} + 1) / (uses * {rate!r}D + 1))")
+        for theme, rate in zip(themes, _term_rates(totals))
+    ]
+    terms = _model(shares, themes).select(
+        "term", F.posexplode(F.array(*prominences)).alias("theme", "prominence")
+    )
+    leading = (
+        top_per_group(terms, ["theme"], [F.desc("prominence"), "term"], words)
+        .groupBy("theme")
+        .agg(F.expr("listagg(term, ' ') WITHIN GROUP (ORDER BY rank) AS leading_words"))
+    )
+    best = F.array_position(F.array(*themes), F.array_max(F.array(*themes))) - 1
+    sizes = shares.groupBy(best.alias("theme")).agg(F.count("*").alias("posts"))
+    topic = F.row_number().over(Window.orderBy(F.desc("posts"), "theme"))
+    return sizes.join(leading, "theme").select(topic.alias("topic"), "leading_words", "posts")

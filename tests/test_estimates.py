@@ -11,7 +11,7 @@ from hustings import schemas
 from hustings.plain_sql import expand
 from hustings.plans.capacity.queries import approx_usage_percentiles
 from hustings.plans.posts import parties, queries, relevance, topics
-from tests.support import assert_rows, at, frame, sql_rows, tuples
+from tests.support import assert_rows, at, data_dir, frame, sql_rows, tuples
 
 TABLES = ["sf0.1", "odd"]
 
@@ -33,6 +33,11 @@ def rows_of(start_queries):
     return start_queries(estimators, TABLES)
 
 
+def is_generated(folder: str) -> bool:
+    """Tell whether the tables are those that are large enough to measure a model's quality."""
+    return folder == data_dir(TABLES[0])
+
+
 def posts_of(spark, texts):
     rows = [(n, at("2023-01-01"), text, "ann") for n, text in enumerate(texts)]
     return frame(spark, schemas.POSTS, rows)
@@ -90,7 +95,8 @@ def test_relevance_scores_rank_held_out_posts(rows_of, folder):
     tested = [(has_phrase, score) for _, has_phrase, held_out, score in scored if held_out]
     hits = [score for has_phrase, score in tested if has_phrase]
     misses = sorted(score for has_phrase, score in tested if not has_phrase)
-    if min(len(hits), len(misses)) >= 200:
+    if is_generated(folder):
+        assert min(len(hits), len(misses)) >= 200
         wins = sum(bisect_left(misses, hit) + bisect_right(misses, hit) for hit in hits) / 2
         assert wins / (len(hits) * len(misses)) >= 0.65
 
@@ -124,7 +130,8 @@ def test_party_predictions_beat_the_commonest_party(rows_of, folder):
     assert_rows([mp[:4] for mp in mps], sql_rows(folder, expand(described)))
     assert {mp[4] for mp in mps} <= {party for _, party, _, held_out, _ in mps if not held_out}
     tested = [(party, guess) for _, party, posts, held_out, guess in mps if held_out and posts >= 5]
-    if len(tested) >= 100:
+    if is_generated(folder):
+        assert len(tested) >= 100
         commonest = max(Counter(party for party, _ in tested).values())
         assert sum(party == guess for party, guess in tested) - commonest >= 0.1 * len(tested)
 
@@ -161,9 +168,24 @@ def test_planted_themes_are_recovered(spark):
     assert {share: sorted(words.split()) for share, words in shares} == themes
 
 
-def test_every_matching_post_has_one_theme(rows_of, folder):
+def test_posts_without_shared_terms_inflate_no_theme(spark):
+    texts = ["heat pump bill cost"] * 30 + ["heat pump cable plug"] * 30
+    texts += ["heat pump"] * 139 + ["heat pump unheard"]
+    found = topics.discover_topics(posts_of(spark, texts), "heat pump", topics=2, leading_words=2)
+    expected = [("bill cost", 30, 0.15), ("cable plug", 30, 0.15), (None, 140, 0.7)]
+    assert_rows(found.drop("topic"), expected)
+
+
+def test_a_theme_is_found_among_the_rarest_of_very_many_terms(spark):
+    verbose = "heat pump " + " ".join(f"w{number}" for number in range(21_000))
+    posts = posts_of(spark, [verbose] * 5 + ["heat pump cable plug socket wire"] * 4)
+    found = topics.discover_topics(posts, "heat pump", topics=2, leading_words=4)
+    assert_rows(found.where("topic = 2"), [(2, "cable plug socket wire", 4, 4 / 9)])
+
+
+def test_every_matching_post_is_counted_once(rows_of, folder):
     *_, posts, shares = zip(*rows_of(queries.keyword_post_topics, folder))
     ((matching,),) = sql_rows(folder, expand("SELECT count(DISTINCT tweet_id) FROM $phrase_filter"))
     assert sum(posts) == matching and sum(shares) == pytest.approx(1)
-    if matching >= 1000:
+    if is_generated(folder):
         assert max(shares) < 0.6
