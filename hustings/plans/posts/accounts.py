@@ -9,7 +9,7 @@ from hustings.functions.dates import utc_day_number, utc_midnight
 from hustings.functions.phrases import Phrases
 from hustings.functions.text import bare_handle
 from hustings.operators.graphs import page_rank
-from hustings.plans.posts.authors import handle_holders, stored_handles, with_handle
+from hustings.plans.posts.authors import handle_holders, posts_by, with_handle
 from hustings.plans.posts.search import matching
 
 _MENTION = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
@@ -19,7 +19,7 @@ def handle_activity(social_handles: DataFrame, posts: DataFrame, quiet_before: d
     """Summarise each tracked handle's posts and call it ``active``, ``quiet`` or ``never``."""
     tracked = handle_holders(social_handles).groupBy("handle").agg(F.count("*").alias("holders"))
     posting = (
-        with_handle(posts)
+        posts_by(posts, tracked)
         .groupBy("handle")
         .agg(
             F.count_distinct("tweet_id").alias("post_count"),
@@ -43,7 +43,7 @@ def untracked_leads(
 
     ``likely_contact_id`` is a contact who stores the author's handle, but with an ``@`` in it.
     """
-    holders = stored_handles(social_handles)
+    holders = handle_holders(social_handles)
     authors = (
         with_handle(matching(posts, phrases))
         .groupBy("handle")
@@ -53,7 +53,7 @@ def untracked_leads(
         )
     )
     mistyped = (
-        holders.where(F.col("handle").contains("@"))
+        holders.where(F.col("handle").contains("@") & (bare_handle("handle") != ""))
         .groupBy(bare_handle("handle").alias("handle"))
         .agg(F.min("entity_id").alias("likely_contact_id"))
     )
@@ -79,7 +79,7 @@ def mentions(posts: DataFrame) -> DataFrame:
 
 def influence(posts: DataFrame, social_handles: DataFrame) -> DataFrame:
     """Score every account in the network of mentions by PageRank, marking the tracked ones."""
-    tracked = stored_handles(social_handles).selectExpr("handle", "true AS is_tracked").distinct()
+    tracked = handle_holders(social_handles).selectExpr("handle", "true AS is_tracked").distinct()
     return (
         page_rank(mentions(posts))
         .selectExpr("node AS handle", "score", "in_degree AS mentioned_by")

@@ -1,8 +1,8 @@
 """Crediting posts to the contacts that hold their author's handle, and to groups of contacts.
 
 One handle may have very many posts and very many holders, so posts are never joined to holders
-directly. Posts meet only the different groups of their handle, and holders meet only summaries
-of its posts.
+directly. They are counted into bundles before they meet the different groups of their handle, and
+holders meet only summaries of its posts.
 """
 
 from collections.abc import Sequence
@@ -112,12 +112,11 @@ def by_constituency(
         )
     )
     group = ["constituency_id", "post_year"]
-    post_counts = (
-        skew_join(hits, covered_spans(stays, ["handle", "constituency_id"]), "handle")
-        .where("start <= day AND day < end")
-        .groupBy(*group)
-        .agg(F.count_distinct("tweet_id").alias("matching_posts"))
-    )
+    place = ["handle", "day", "post_year"]
+    bundles = bundle_ids(hits, "tweet_id", place, matching_posts=F.lit(True))
+    homes = covered_spans(stays, ["handle", "constituency_id"])
+    at_home = skew_join(bundles, homes, "handle").where("start <= day AND day < end")
+    post_counts = count_bundled(at_home, group, "matching_posts")
     posting_days = hits.groupBy("handle", "post_year").agg(F.collect_set("day").alias("days"))
     contact_counts = (
         skew_join(stays, posting_days, "handle")
@@ -152,11 +151,9 @@ def _reach(
     hits: DataFrame, holders: DataFrame, group: Sequence[str], period: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Count the different posts, and the contacts with any, per ``period`` and ``group``."""
-    post_counts = (
-        skew_join(hits, holders.select("handle", *group).distinct(), "handle")
-        .groupBy(*period, *group)
-        .agg(F.count_distinct("tweet_id").alias("matching_posts"))
-    )
+    bundles = bundle_ids(hits, "tweet_id", ["handle", *period], matching_posts=F.lit(True))
+    credited = skew_join(bundles, holders.select("handle", *group).distinct(), "handle")
+    post_counts = count_bundled(credited, [*period, *group], "matching_posts")
     contact_counts = (
         skew_join(holders, hits.select("handle", *period).distinct(), "handle")
         .groupBy(*period, *group)

@@ -7,15 +7,10 @@ from hustings.functions.text import remove_spaces
 from hustings.operators.joins import rows_with_key
 
 
-def stored_handles(social_handles: DataFrame) -> DataFrame:
-    """Give the ``handle`` and ``entity_id`` of every stored row, blank ones included."""
-    handle = F.lower(remove_spaces("twitter_handle_9")).alias("handle")
-    return social_handles.select(handle, "entity_id")
-
-
 def handle_holders(social_handles: DataFrame) -> DataFrame:
     """Give each tracked ``handle`` once per contact (``entity_id``) that stores it."""
-    return stored_handles(social_handles).where("handle != ''").distinct()
+    handle = F.lower(remove_spaces("twitter_handle_9")).alias("handle")
+    return social_handles.select(handle, "entity_id").where("handle != ''").distinct()
 
 
 def with_handle(posts: DataFrame) -> DataFrame:

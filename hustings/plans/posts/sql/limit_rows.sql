@@ -1 +1 @@
-SELECT * EXCLUDE (id) FROM $surrogate_id WHERE id <= 30
+SELECT * FROM posts ORDER BY posted_at DESC, tweet_id DESC, text NULLS LAST, user_name LIMIT 30

@@ -1,4 +1,4 @@
-WITH holders AS (SELECT entity_id, lower(handle) AS handle FROM $remove_spaces),
+WITH holders AS (SELECT entity_id, lower(handle) AS handle FROM $remove_spaces WHERE handle <> ''),
 leads AS (
     SELECT
         handle AS author,
@@ -10,7 +10,7 @@ leads AS (
 )
 SELECT
     *,
-    (SELECT min(entity_id) FROM holders WHERE replace(handle, '@', '') = author)
+    (SELECT min(entity_id) FROM holders WHERE replace(handle, '@', '') = nullif(author, ''))
         AS likely_contact_id
 FROM leads
 ORDER BY matching_posts DESC, author

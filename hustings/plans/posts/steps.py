@@ -66,8 +66,8 @@ def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_rows(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
-    """Preview the newest different posts."""
-    return distinct_rows(spark, data_dir).orderBy(*search.newest_first()).limit(limit)
+    """Preview the newest rows of the post table."""
+    return Tables(spark, data_dir).posts.orderBy(*search.newest_first()).limit(limit)
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,8 +218,6 @@ def _split_by_rows_per_id(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     first part it is enough to count rows.
     """
     repeated_ids = posts.groupBy("tweet_id").count().where("count > 1").drop("count")
-    # As shuffle joins, both parts come from one scan of the texts.
-    repeated_ids = repeated_ids.hint("shuffle_hash")
     return (
         skew_join(posts, repeated_ids, "tweet_id", "left_anti"),
         skew_join(posts, repeated_ids, "tweet_id", "left_semi"),

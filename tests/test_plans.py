@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings import catalog
+from hustings import catalog, schemas
 from hustings.operators import graphs
 from hustings.operators.joins import skew_join
-from hustings.plans.posts import search
+from hustings.plans.posts import archive, attribution, search
 from hustings.sources.scratch import materialize
 from hustings.sources.tables import Tables
 from hustings.streaming.runner import Run
-from tests.support import data_dir
+from tests.support import at, data_dir, frame
 
 
 @pytest.fixture
@@ -102,6 +102,57 @@ def test_activity_reads_no_post_text(query_plan):
     assert "text:string" not in query_plan("tracked_handle_activity")
 
 
+def test_activity_counts_only_the_posts_of_tracked_handles(query_plan):
+    tree = query_plan("tracked_handle_activity").partition("\n\n")[0]
+    assert "LeftSemi" in tree.partition("Expand")[2]
+
+
+def test_a_preview_shuffles_nothing(query_plan):
+    plan = query_plan("limit_rows")
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["keyword_reach_by_tag", "keyword_posts_by_constituency"])
+def test_the_posts_of_a_hot_handle_are_not_repeated_per_group(run_on, monkeypatch, name):
+    joins = []
+
+    def recorded_join(*args) -> DataFrame:
+        joins.append(skew_join(*args))
+        return joins[-1]
+
+    monkeypatch.setattr(attribution, "skew_join", recorded_join)
+    result = run_on(
+        catalog.QUERIES[name],
+        posts=[(n, at("2023-01-01"), "ev charging", "feed") for n in range(2_000)],
+        social_handles=[(n, "feed") for n in range(50)],
+        tag_definitions=[(n, "tag") for n in range(50)],
+        tag_assignments=[(n, n) for n in range(50)],
+        links=[(n, n, 100 + n, 16, None, None, 1) for n in range(50)],
+    )
+    assert [row.matching_posts for row in result.collect()] == [2_000] * 50
+    assert max(join.count() for join in joins) == 50
+
+
+def test_an_archive_is_read_only_on_new_days_and_written_only_for_new_posts(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    def posts_on(*days: str) -> DataFrame:
+        return frame(spark, schemas.POSTS, [(1, at(day), "a", "ann") for day in days])
+
+    plans, count = [], archive.materialize_counted
+    stored = archive.open_archive(spark, str(tmp_path))
+    assert archive.add_missing(stored, posts_on("2021-01-01", "2022-01-01", "2023-01-01")) == 3
+    monkeypatch.setattr(
+        archive,
+        "materialize_counted",
+        lambda rows: plans.append(plan_of(rows, "formatted")) or count(rows),
+    )
+    assert archive.add_missing(stored, posts_on("2021-01-01", "2023-01-01")) == 0
+    assert archive.add_missing(stored, posts_on()) == 0
+    assert len(list(tmp_path.iterdir())) == 1
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(posted_at", plans[0])
+
+
 @pytest.mark.parametrize("name", ["profile_links", "drop_not_found", "member_service_days"])
 def test_bodies_are_parsed_before_any_shuffle(query_plan, name):
     plan = query_plan(name)
