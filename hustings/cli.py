@@ -12,21 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hustings import catalog, schemas, settings
 from hustings.plans.contacts.jobs import sync_warehouse
-from hustings.plans.geography.jobs import update_constituencies
+from hustings.plans.geography.jobs import ChangeLedger, publish_lookup, update_constituencies
 from hustings.plans.geography.postcodes import build_lookup
 from hustings.plans.handles.jobs import refresh_handle_table, remove_at_signs
 from hustings.plans.members import jobs as member_jobs
+from hustings.plans.members.careers import jobs_of_member
 from hustings.plans.members.roster import sitting_members
 from hustings.plans.posts.jobs import monitor_posts
 from hustings.session import build_session
 from hustings.sources import files
-from hustings.sources.database import Database, DatabaseTable
+from hustings.sources.database import Database, DatabaseTable, UploadMode
 from hustings.sources.stored import ParquetTable, StoredTable
 from hustings.sources.tables import SCHEMAS, Tables
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming import addresses, capacity, posts, responses
 from hustings.streaming.runner import Run
 
+log = logging.getLogger(__name__)
+
 _WRITERS = {"parquet": files.write_parquet, "csv": files.write_csv, "json": files.write_json}
 _STREAMS = ("first-seen", "links", "matches", "phrases", "terms", "handles", "members", "capacity")
 
@@ -42,7 +45,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _query(tables: Tables, args: argparse.Namespace) -> None:
     query = catalog.QUERIES[args.name]
     options = {name: getattr(args, name) for name in _query_options(query)}
-    result = query(tables.spark, tables.data_dir, **options)
+    _present(query(tables.spark, tables.data_dir, **options), args)
+
+
+def _member_jobs(tables: Tables, args: argparse.Namespace) -> None:
+    """Show or save the numbered jobs of one sitting MP."""
+    members = sitting_members(tables.roster, tables.contacts)
+    _present(jobs_of_member(members, tables.responses, args.member_number).orderBy("id"), args)
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         _WRITERS[args.format](result, args.output, args.mode)
     else:
@@ -55,6 +67,32 @@ def _import_table(tables: Tables, args: argparse.Namespace) -> None:
     tables.write(args.name, rows, args.mode)
 
 
+def _upload(tables: Tables, args: argparse.Namespace) -> None:
+    """Write Parquet or CSV files to a table of the operational database."""
+    spark, is_csv = tables.spark, args.format == "csv"
+    rows = files.read_csv_inferred(spark, args.path) if is_csv else spark.read.parquet(args.path)
+    count = Database(spark, args.url).upload(rows, args.table, args.mode)
+    log.info("uploaded %d rows to %s", count, args.table)
+
+
+def _load_csv(tables: Tables, args: argparse.Namespace) -> None:
+    """Replace a warehouse table by CSV files, detecting the types of their columns."""
+    _warehouse(tables, args).load_csv(args.table, args.path)
+
+
+def _publish_lookup(tables: Tables, args: argparse.Namespace) -> None:
+    """Turn the national postcode file into the published postcode lookup."""
+    publish_lookup(args.path, tables.area_codes, args.output, args.line_breaks)
+
+
+def _record_changes(tables: Tables, args: argparse.Namespace) -> None:
+    """Record the link changes of the contacts that no earlier run of the ledger has handled."""
+    ledger, lookup = ChangeLedger(tables.spark, args.ledger), _lookup(tables)
+    ledger.run(
+        tables.addresses, lookup, tables.links, args.run_date, args.excluded_prefix, args.link_type
+    )
+
+
 def _update_constituencies(tables: Tables, args: argparse.Namespace) -> None:
     """Close and open constituency links in the stored link table."""
     lookup, links = _lookup(tables), _stored(tables.links, "id", args.store, args.table)
@@ -65,13 +103,13 @@ def _update_constituencies(tables: Tables, args: argparse.Namespace) -> None:
 
 def _refresh_handles(tables: Tables, args: argparse.Namespace) -> None:
     """Put the handles from MPs' profile pages into the stored handle table."""
-    handles = _stored(tables.social_handles, "entity_id", args.store, args.table)
+    handles = _stored(tables.whole("social_handles"), "entity_id", args.store, args.table)
     refresh_handle_table(tables.contacts, tables.responses, handles)
 
 
 def _clean_handles(tables: Tables, args: argparse.Namespace) -> None:
     """Remove at signs and spaces from the stored handle table."""
-    remove_at_signs(_stored(tables.social_handles, "entity_id", args.store, args.table))
+    remove_at_signs(_stored(tables.whole("social_handles"), "entity_id", args.store, args.table))
 
 
 def _sync_warehouse(tables: Tables, args: argparse.Namespace) -> None:
@@ -79,7 +117,7 @@ def _sync_warehouse(tables: Tables, args: argparse.Namespace) -> None:
     sync_warehouse(
         _warehouse(tables, args),
         tables.contacts,
-        tables.social_handles,
+        tables.whole("social_handles"),
         tables.tag_assignments,
         tables.tag_definitions,
     )
@@ -133,7 +171,7 @@ def _start_stream(tables: Tables, args: argparse.Namespace) -> StreamingQuery:
             counts = table(posts.TERM_COUNT_SCHEMA, posts.TERM_COUNT_KEY)
             return posts.maintain_term_counts(tables.stream("posts"), counts, run, args.phrases)
         case "handles":
-            handles = ParquetTable(path, tables.social_handles, ["entity_id"])
+            handles = ParquetTable(path, tables.whole("social_handles"), ["entity_id"])
             return responses.maintain_handles(
                 tables.stream("responses"), tables.contacts, handles, run
             )
@@ -183,11 +221,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hustings", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(group, name: str, command: Callable, summary: str | None = None):
+    def add(group, name: str, command: Callable, summary: str | None = None, data: bool = True):
         summary = summary or command.__doc__
         added = group.add_parser(name, help=summary, description=summary)
-        added.add_argument("--data", required=True, help="folder of the input tables")
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, data=".")
+        if data:
+            added.add_argument("--data", required=True, help="folder of the input tables")
+        return added
+
+    def add_report(group, name: str, command: Callable, summary: str | None = None):
+        added = add(group, name, command, summary)
+        added.add_argument("--output", help="folder to write the result to")
+        added.add_argument("--mode", choices=get_args(files.SaveMode), default="error")
+        added.add_argument("--format", choices=_WRITERS, default="parquet")
         return added
 
     def add_table_job(name: str, command: Callable, table: str):
@@ -196,8 +242,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(added, table=table)
         return added
 
-    def add_warehouse_job(name: str, command: Callable):
-        added = add(commands, name, command)
+    def add_warehouse_job(name: str, command: Callable, data: bool = True):
+        added = add(commands, name, command, data=data)
         added.add_argument("--warehouse", required=True, help="catalog database to publish in")
         added.add_argument("--location", help="folder for the warehouse's tables")
         return added
@@ -205,11 +251,8 @@ def _parser() -> argparse.ArgumentParser:
     queries = commands.add_parser("query", help="Show or save the result of a query.")
     names = queries.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in catalog.QUERIES.items():
-        added = add(names, name, _query, query.__doc__)
-        added.add_argument("--output", help="folder to write the result to")
-        added.add_argument("--mode", choices=get_args(files.SaveMode), default="error")
-        added.add_argument("--format", choices=_WRITERS, default="parquet")
-        _add_options(added, **_query_options(query))
+        _add_options(add_report(names, name, _query, query.__doc__), **_query_options(query))
+    add_report(commands, "member-jobs", _member_jobs).add_argument("member_number", type=int)
 
     copy = add(commands, "import-table", _import_table)
     copy.add_argument("name", choices=SCHEMAS)
@@ -218,13 +261,34 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--mode", choices=get_args(files.SaveMode), default="error")
     copy.add_argument("--split-by", help="integer column by which to read it in parallel")
 
+    upload = add(commands, "upload", _upload, data=False)
+    upload.add_argument("path", help="file or folder to read")
+    upload.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    upload.add_argument("--url", required=True, help="JDBC URL of the database")
+    upload.add_argument("--table", required=True)
+    upload.add_argument("--mode", choices=get_args(UploadMode), default="fail")
+
+    load = add_warehouse_job("load-csv", _load_csv, data=False)
+    load.add_argument("path", help="file or folder to read")
+    load.add_argument("--table", required=True)
+
+    lookup = add(commands, "publish-lookup", _publish_lookup)
+    lookup.add_argument("path", help="CSV file or folder with the columns pcd and pcon")
+    lookup.add_argument("--output", required=True, help="folder for the lookup")
+    lookup.add_argument("--line-breaks", action="store_true", help="values may hold line breaks")
+
+    link_rules = {
+        "run_date": datetime.now(UTC).date(),
+        "excluded_prefix": settings.EXCLUDED_POSTCODE_PREFIX,
+        "link_type": settings.CONSTITUENCY_LINK_TYPE,
+    }
+    update = add_table_job("update-constituencies", _update_constituencies, "links")
+    _add_options(update, **link_rules)
+    ledger = add(commands, "record-changes", _record_changes)
+    ledger.add_argument("--ledger", required=True, help="folder of the runs so far")
+    _add_options(ledger, **link_rules)
+
     search = {"phrases": settings.SEARCH_PHRASES, "since": settings.SEARCH_SINCE}
-    _add_options(
-        add_table_job("update-constituencies", _update_constituencies, "links"),
-        run_date=datetime.now(UTC).date(),
-        excluded_prefix=settings.EXCLUDED_POSTCODE_PREFIX,
-        link_type=settings.CONSTITUENCY_LINK_TYPE,
-    )
     add_table_job("refresh-handles", _refresh_handles, "social_handles")
     add_table_job("clean-handles", _clean_handles, "social_handles")
     add_warehouse_job("sync-warehouse", _sync_warehouse)

@@ -4,10 +4,12 @@ import pytest
 
 from hustings import plain_sql
 from hustings.cli import main
+from hustings.plans.geography.jobs import ChangeLedger
 from hustings.sources.stored import ParquetTable
 from hustings.sources.tables import Tables
 from hustings.streaming import capacity
-from tests.support import assert_matches_sql, assert_rows, at
+from tests import legislature
+from tests.support import assert_matches_sql, assert_rows, at, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -69,6 +71,51 @@ def test_publishing_to_a_warehouse(spark, odd_dir, tmp_path, command, table, res
     assert_matches_sql(spark.table(f"shared.{table}"), odd_dir, plain_sql.statement(result))
 
 
+def test_extra_handle_columns_reach_the_warehouse(spark, tables_of, tmp_path):
+    folder = tables_of()
+    handles = frame(spark, "id int, twitter_handle_9 string, entity_id int", [(5, "a nn", 7)])
+    Tables(spark, folder).write("social_handles", handles, "overwrite")
+    main(["sync-warehouse", "--data", folder, "--warehouse", "wide"])
+    assert_rows(spark.table("wide.twitter_handles"), [(7, "ann", None, 5)])
+
+
+def test_publishing_the_lookup_from_a_wide_postcode_file(spark, tables_of, tmp_path):
+    (tmp_path / "national.csv").write_text("pcon,pcd2,pcd\nA,x,N1 1AA\nB,y,N2 2BB\n")
+    source = [f"{tmp_path}/national.csv", "--data", tables_of(area_codes=[(70, "A")])]
+    main(["publish-lookup", *source, "--output", f"{tmp_path}/lookup"])
+    assert_rows(spark.read.csv(f"{tmp_path}/lookup", header=True), [("n11aa", "70")])
+
+
+def test_the_ledger_handles_each_contact_once(spark, tables_of, tmp_path):
+    folder = tables_of(
+        addresses=[(1, 7, "N1 1AA", at("2023-01-01"))],
+        postcode_directory=[("N1 1AA", "A")],
+        area_codes=[(70, "A")],
+    )
+    for day in ("2024-01-01", "2024-01-02"):
+        run = ["--ledger", f"{tmp_path}/runs", "--run-date", day]
+        main(["record-changes", "--data", folder, *run])
+    changes = ChangeLedger(spark, f"{tmp_path}/runs").changes()
+    assert_rows(changes.selectExpr("string(run_date)", "contact_id_b"), [("2024-01-01", 70)])
+
+
+def test_loading_and_uploading_a_csv_file(spark, database, tmp_path):
+    (tmp_path / "gifts.csv").write_text("donor,pounds\nann,5\n")
+    source = [f"{tmp_path}/gifts.csv", "--table", "gifts"]
+    main(["load-csv", *source, "--warehouse", "loads"])
+    main(["upload", *source, "--format", "csv", "--url", database.url])
+    assert_rows(spark.table("loads.gifts"), [("ann", 5)])
+    assert_rows(database.read_table("gifts"), [("ann", 5)])
+
+
+@pytest.mark.parametrize(("number", "jobs"), [(11, 4), (12, 0)])
+def test_asking_for_one_members_jobs(spark, tables_of, tmp_path, number, jobs):
+    folder = tables_of(**legislature.TABLES)
+    main(["member-jobs", str(number), "--data", folder, "--output", f"{tmp_path}/jobs"])
+    listed = spark.read.parquet(f"{tmp_path}/jobs").select("member_number", "id")
+    assert_rows(listed, [(number, place + 1) for place in range(jobs)])
+
+
 def test_a_stream_resumes_from_its_store(spark, odd_dir, tmp_path):
     for _ in range(2):
         main(["stream", "capacity", "--data", odd_dir, "--store", str(tmp_path)])
