@@ -22,7 +22,7 @@ def _defined_in(*module_names: str) -> dict[str, Query]:
     }
 
 
-REPORTS = _defined_in(*(f"hustings.plans.{subject}.queries" for subject in _SUBJECTS))
+REPORTS = _defined_in(*(f"hustings.plans.{name}.queries" for name in (*_SUBJECTS, "upkeep")))
 STREAMS = _defined_in("hustings.streaming.queries")
 STEPS = _defined_in(*(f"hustings.plans.{subject}.steps" for subject in _SUBJECTS))
 QUERIES = REPORTS | STREAMS | STEPS

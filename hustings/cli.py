@@ -8,17 +8,25 @@ from datetime import UTC, date, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hustings import catalog, schemas, settings
-from hustings.plans.contacts.jobs import sync_warehouse
-from hustings.plans.geography.jobs import ChangeLedger, publish_lookup, update_constituencies
+from hustings.plans.contacts.jobs import DATABASE_TABLES, mirror_tables, sync_warehouse
+from hustings.plans.contacts.merging import MERGED_TABLES, merge_duplicates
+from hustings.plans.geography.jobs import (
+    ChangeLedger,
+    publish_lookup,
+    rebuild_constituencies,
+    update_constituencies,
+)
 from hustings.plans.geography.postcodes import build_lookup
 from hustings.plans.handles.jobs import refresh_handle_table, remove_at_signs
 from hustings.plans.members import jobs as member_jobs
-from hustings.plans.members.careers import jobs_of_member
+from hustings.plans.members.careers import requested_jobs
 from hustings.plans.members.roster import sitting_members
 from hustings.plans.posts.jobs import monitor_posts
+from hustings.plans.upkeep.jobs import refresh_all
 from hustings.session import build_session
 from hustings.sources import files
 from hustings.sources.database import Database, DatabaseTable, UploadMode
@@ -49,9 +57,13 @@ def _query(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _member_jobs(tables: Tables, args: argparse.Namespace) -> None:
-    """Show or save the numbered jobs of one sitting MP."""
+    """Show or save the jobs of sitting MPs, given their member numbers."""
+    keys = list(map(str, args.member_numbers))
+    requests = files.small_table(tables.spark, "request_key string", list(zip(keys)))
+    responses = tables.responses.where(F.col("request_key").isin(keys))
     members = sitting_members(tables.roster, tables.contacts)
-    _present(jobs_of_member(members, tables.responses, args.member_number).orderBy("id"), args)
+    answers = requested_jobs(requests, members, responses, args.numbered)
+    _present(answers.orderBy(*answers.columns), args)
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
@@ -85,6 +97,15 @@ def _publish_lookup(tables: Tables, args: argparse.Namespace) -> None:
     publish_lookup(args.path, tables.area_codes, args.output, args.line_breaks)
 
 
+def _rebuild_constituencies(tables: Tables, args: argparse.Namespace) -> None:
+    """Publish the lookup from a new postcode file and rebuild all current links from it."""
+    lookup = publish_lookup(args.path, tables.area_codes, args.output, args.line_breaks)
+    links = _stored(tables.links, "id", args.store, args.table)
+    rebuild_constituencies(
+        tables.addresses, lookup, links, args.run_date, args.excluded_prefix, args.link_type
+    )
+
+
 def _record_changes(tables: Tables, args: argparse.Namespace) -> None:
     """Record the link changes of the contacts that no earlier run of the ledger has handled."""
     ledger, lookup = ChangeLedger(tables.spark, args.ledger), _lookup(tables)
@@ -123,6 +144,23 @@ def _sync_warehouse(tables: Tables, args: argparse.Namespace) -> None:
     )
 
 
+def _mirror(tables: Tables, args: argparse.Namespace) -> None:
+    """Copy tables to the warehouse with all their columns, and profile the copies."""
+    sources = {name: tables.whole(name) for name in args.tables}
+    mirror_tables(_warehouse(tables, args), sources).show(1_000, truncate=60)
+
+
+def _merge_duplicates(tables: Tables, args: argparse.Namespace) -> None:
+    """Store the contact tables in the warehouse with duplicate contacts merged."""
+    sources = {name: tables.whole(name) for name in MERGED_TABLES}
+    merge_duplicates(sources, _warehouse(tables, args)).show()
+
+
+def _refresh(tables: Tables, args: argparse.Namespace) -> None:
+    """Run the whole upkeep, from the postcode lookup to the post search."""
+    refresh_all(tables, _warehouse(tables, args), args.run_date, args.phrases, args.since)
+
+
 def _publish_members(tables: Tables, args: argparse.Namespace) -> None:
     """Validate the crawl, then publish legislators, their contact entries and their jobs."""
     fetched, roster, contacts = tables.responses, tables.roster, tables.contacts
@@ -252,7 +290,9 @@ def _parser() -> argparse.ArgumentParser:
     names = queries.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in catalog.QUERIES.items():
         _add_options(add_report(names, name, _query, query.__doc__), **_query_options(query))
-    add_report(commands, "member-jobs", _member_jobs).add_argument("member_number", type=int)
+    requests = add_report(commands, "member-jobs", _member_jobs)
+    requests.add_argument("member_numbers", type=int, nargs="+")
+    requests.add_argument("--numbered", action=argparse.BooleanOptionalAction, default=True)
 
     copy = add(commands, "import-table", _import_table)
     copy.add_argument("name", choices=SCHEMAS)
@@ -272,10 +312,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("path", help="file or folder to read")
     load.add_argument("--table", required=True)
 
-    lookup = add(commands, "publish-lookup", _publish_lookup)
-    lookup.add_argument("path", help="CSV file or folder with the columns pcd and pcon")
-    lookup.add_argument("--output", required=True, help="folder for the lookup")
-    lookup.add_argument("--line-breaks", action="store_true", help="values may hold line breaks")
+    rebuild = add_table_job("rebuild-constituencies", _rebuild_constituencies, "links")
+    for job in (add(commands, "publish-lookup", _publish_lookup), rebuild):
+        job.add_argument("path", help="CSV file or folder with the columns pcd and pcon")
+        job.add_argument("--output", required=True, help="folder for the lookup")
+        job.add_argument("--line-breaks", action="store_true", help="values may hold line breaks")
 
     link_rules = {
         "run_date": datetime.now(UTC).date(),
@@ -283,15 +324,18 @@ def _parser() -> argparse.ArgumentParser:
         "link_type": settings.CONSTITUENCY_LINK_TYPE,
     }
     update = add_table_job("update-constituencies", _update_constituencies, "links")
-    _add_options(update, **link_rules)
     ledger = add(commands, "record-changes", _record_changes)
     ledger.add_argument("--ledger", required=True, help="folder of the runs so far")
-    _add_options(ledger, **link_rules)
+    for job in (rebuild, update, ledger):
+        _add_options(job, **link_rules)
 
     search = {"phrases": settings.SEARCH_PHRASES, "since": settings.SEARCH_SINCE}
     add_table_job("refresh-handles", _refresh_handles, "social_handles")
     add_table_job("clean-handles", _clean_handles, "social_handles")
     add_warehouse_job("sync-warehouse", _sync_warehouse)
+    _add_options(add_warehouse_job("mirror", _mirror), tables=DATABASE_TABLES)
+    add_warehouse_job("merge-duplicates", _merge_duplicates)
+    _add_options(add_warehouse_job("refresh", _refresh), run_date=link_rules["run_date"], **search)
     members = add_warehouse_job("publish-members", _publish_members)
     members.add_argument("--output", required=True, help="folder for the published files")
     _add_options(add_warehouse_job("monitor-posts", _monitor_posts), **search)

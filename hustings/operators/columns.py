@@ -63,3 +63,19 @@ def _unique(names: list[str]) -> list[str]:
     if colliding:
         raise ValueError(f"column names collide: {', '.join(colliding)}")
     return names
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Count the rows, the nulls and the different values of every column, in one scan."""
+    numbered = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
+            F.count("*").alias("loaded_rows"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+            F.count_distinct(column).alias("distinct_values"),
+        )
+        for ordinal, (name, column) in enumerate(zip(rows.columns, numbered.columns), 1)
+    ]
+    return numbered.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -1,12 +1,15 @@
 """Jobs that load the warehouse: its copies of handles, contacts and tags, and published CSV."""
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 
+from hustings.operators.columns import profile_columns
+from hustings.operators.rows import union_all
 from hustings.plans.contacts.extracts import clean_handles, contact_handles
 from hustings.plans.contacts.tags import known_assignments
 from hustings.sources.warehouse import Warehouse
@@ -17,6 +20,17 @@ log = logging.getLogger(__name__)
 HANDLE_TABLE = "twitter_handles"
 CONTACT_TABLE = "contact_info_twitter"
 TAG_TABLE = "tag_info"
+# The tables of the contact database.
+DATABASE_TABLES = (
+    "contacts",
+    "addresses",
+    "links",
+    "area_codes",
+    "social_handles",
+    "tag_definitions",
+    "tag_assignments",
+    "roster",
+)
 
 
 class LoadReport(NamedTuple):
@@ -70,6 +84,21 @@ def sync_warehouse(
     return reports
 
 
+def mirror_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Copy tables with whatever columns they have, and profile every column of the copies.
+
+    If ``social_handles`` is among them, its cleaned extract is published too.
+    """
+    copies = {name: warehouse.replace(name, rows) for name, rows in tables.items()}
+    if "social_handles" in copies:
+        copies[HANDLE_TABLE] = publish_handles(warehouse, copies["social_handles"])
+    profiles = [
+        profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in copies.items()
+    ]
+    return union_all(*profiles)
+
+
 def load_published_csv(warehouse: Warehouse, table: str, path: str) -> DataFrame:
     """Replace a table by CSV files with detected types, and describe each loaded column."""
     loaded_rows = warehouse.load_csv(table, path)

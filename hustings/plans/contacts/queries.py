@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.plans.contacts import jobs, network, quality, tags
+from hustings.plans.contacts import jobs, merging, network, quality, tags
 from hustings.sources.files import small_table, write_csv
 from hustings.sources.scratch import scratch_path
 from hustings.sources.tables import Tables
@@ -43,6 +43,12 @@ def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, "table_name string, source_rows bigint, loaded_rows bigint", reports)
 
 
+def database_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the whole contact database to the warehouse and profile every copied column."""
+    tables = {name: Tables(spark, data_dir).whole(name) for name in jobs.DATABASE_TABLES}
+    return jobs.mirror_tables(Warehouse.temporary(spark), tables)
+
+
 def csv_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the links as CSV, load the files into the warehouse and describe the columns."""
     path = scratch_path(spark, "links")
@@ -81,6 +87,12 @@ def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_clusters(tables.contacts, tables.addresses, tables.social_handles)
 
 
+def duplicate_contact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicate contacts in a stored copy of the tables; count what each survivor holds."""
+    tables = {name: Tables(spark, data_dir).whole(name) for name in merging.MERGED_TABLES}
+    return merging.merge_duplicates(tables, Warehouse.temporary(spark))
+
+
 def contact_hops_to_mp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest MP that each contact can reach through personal links."""
     tables = Tables(spark, data_dir)

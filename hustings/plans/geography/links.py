@@ -144,13 +144,42 @@ def link_updates(
     missing = rows_without_key(wanted, current, *LINK_ENDS).selectExpr(
         *LINK_ENDS, "change_date AS start_date", "1 AS is_active"
     )
-    highest_id = links.selectExpr("coalesce(max(id), 0)").scalar()
-    added = number_rows(skew_join(missing, inherited, "contact_id_a", "left"), LINK_ENDS)
-    added = with_link_defaults(added.withColumn("id", F.col("id") + highest_id), link_type)
+    added = _as_new_links(skew_join(missing, inherited, "contact_id_a", "left"), links, link_type)
     return union_all(closed, added).select(*links.columns)
 
 
+def rebuilt_links(
+    wanted: DataFrame,
+    deleted: DataFrame,
+    links: DataFrame,
+    run_date: date,
+    link_type: int = CONSTITUENCY_LINK_TYPE,
+) -> DataFrame:
+    """Give one link per wanted pair, to take the place of the ``deleted`` part of ``links``.
+
+    It keeps the dates and description of the pair's lowest deleted link, if there is one.
+    """
+    history = F.struct("start_date", "end_date", "description")
+    earlier = deleted.groupBy(*LINK_ENDS).agg(F.min_by(history, "id").alias("earlier"))
+    start = F.when(F.isnull("earlier"), run_date).otherwise(F.col("earlier.start_date"))
+    dated = skew_join(wanted, earlier, LINK_ENDS, "left").select(
+        *LINK_ENDS,
+        start.alias("start_date"),
+        "earlier.end_date",
+        "earlier.description",
+        F.lit(1).alias("is_active"),
+    )
+    return _as_new_links(dated, links, link_type)
+
+
 def with_possible_ends(links: DataFrame) -> DataFrame:
     """Mend ends that precede the start: a closed link ends as it starts, an active one never."""
     mended = F.expr("if(end_date < start_date, if(is_active = 1, NULL, start_date), end_date)")
     return links.withColumn("end_date", mended)
+
+
+def _as_new_links(rows: DataFrame, links: DataFrame, link_type: int) -> DataFrame:
+    """Give rows the ids after the highest of ``links``, and the defaults of a new link."""
+    highest_id = links.selectExpr("coalesce(max(id), 0)").scalar()
+    numbered = number_rows(rows, LINK_ENDS)
+    return with_link_defaults(numbered.withColumn("id", F.col("id") + highest_id), link_type)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import leading_date
 from hustings.functions.labels import chair_title, committee_title
 from hustings.operators.intervals import covered_spans, overlapping_pairs
+from hustings.operators.joins import rows_with_key, rows_without_key
+from hustings.operators.rows import union_all
 from hustings.operators.sequences import number_rows, number_within
 from hustings.plans.members.responses import current_payloads
 from hustings.plans.members.roster import with_documents
@@ -97,10 +99,37 @@ def job_lists(members: DataFrame, responses: DataFrame) -> DataFrame:
     return numbered.select("member_number", "id", *JOB_COLUMNS)
 
 
-def jobs_of_member(members: DataFrame, responses: DataFrame, member_number: int) -> DataFrame:
-    """Number the different jobs of one of ``members`` from 1, parsing only their biography."""
-    member = members.where(F.col("member_number") == member_number)
-    return job_lists(member, responses.where(F.col("request_key") == str(member_number)))
+def requested_jobs(
+    requests: DataFrame, members: DataFrame, responses: DataFrame, numbered: bool = True
+) -> DataFrame:
+    """Answer each different ``request_key``, a member number, with that member's jobs.
+
+    The ``outcome`` of those rows is ``found``. Any other request gets one row without a job that
+    says why: ``no_biography``, ``no_jobs`` or ``not_sitting``. If ``numbered``, ``id`` counts each
+    member's jobs from 1 and is 0 in the other rows.
+    """
+    lists = F.array_compact(F.array(*[f"value.{field}" for field in _JOB_LISTS.values()]))
+    has_jobs = F.exists(F.flatten(lists), lambda entry: entry.isNotNull()).alias("has_jobs")
+    biographies = current_payloads(responses, "biography", BIOGRAPHY_DOCUMENT)
+    key = F.col("member_number").cast("string")
+    wanted = rows_with_key(members.withColumn("request_key", key), requests, "request_key")
+    if numbered:
+        jobs = job_lists(wanted, responses)
+    else:
+        jobs = jobs_of(wanted, responses).drop("job_kind").distinct()
+    outcome = """
+        CASE
+            WHEN has_jobs IS NULL THEN 'no_biography'
+            WHEN NOT has_jobs THEN 'no_jobs'
+            ELSE 'not_sitting'
+        END AS outcome
+    """
+    asked = requests.select("request_key").distinct()
+    asked = asked.join(biographies.select("request_key", has_jobs), "request_key", "left")
+    found = jobs.select(key.alias("request_key"), F.lit("found").alias("outcome"), "*")
+    unanswered = rows_without_key(asked, found, "request_key").selectExpr("request_key", outcome)
+    answers = union_all(found.drop("member_number"), unanswered)
+    return answers.fillna({"id": 0}) if numbered else answers
 
 
 def service_days(responses: DataFrame, as_of: date) -> DataFrame:

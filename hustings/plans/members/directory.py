@@ -72,6 +72,12 @@ def contact_entries(responses: DataFrame) -> DataFrame:
     return list_entries(documents, F.col("member_number").alias("mp_id"))
 
 
+def member_emails(responses: DataFrame) -> DataFrame:
+    """Give each active member (``mp_id``) who has any the smallest ``email`` of their entries."""
+    addresses = contact_entries(responses).where("email != ''")
+    return addresses.groupBy("mp_id").agg(F.min("email").alias("email"))
+
+
 def with_party(members: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the struct ``party`` to rows with a ``member_number``, dropping those without one."""
     # Read as text first, a party that is not an object still counts as given.

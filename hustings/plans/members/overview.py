@@ -7,7 +7,7 @@ from hustings.operators.joins import skew_join
 from hustings.operators.rows import union_all
 from hustings.plans.contacts.extracts import clean_handles
 from hustings.plans.members.careers import JOB_COLUMNS, jobs_of
-from hustings.plans.members.directory import contact_entries, with_party
+from hustings.plans.members.directory import member_emails, with_party
 from hustings.plans.members.roster import lowest_numbers
 from hustings.sources.scratch import materialize
 
@@ -22,12 +22,7 @@ def describe_members(
     members = materialize(members)
     numbers = lowest_numbers(members)
     parties = with_party(numbers, responses).selectExpr("entity_id", "party.name AS party_name")
-    emails = (
-        contact_entries(responses)
-        .where("email != ''")
-        .groupBy(F.col("mp_id").alias("member_number"))
-        .agg(F.min("email").alias("email"))
-    )
+    emails = member_emails(responses).withColumnRenamed("mp_id", "member_number")
     handles = clean_handles(social_handles).selectExpr("entity_id", "twitter_handle_9 AS handle")
     jobs = (
         jobs_of(members, responses)

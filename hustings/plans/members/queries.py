@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.plans.handles.profiles import found_handles
 from hustings.plans.handles.upsert import upserted
 from hustings.plans.members import careers, crawl, directory, jobs, overview, roster
+from hustings.plans.members.representatives import representatives
 from hustings.settings import RECENT_SINCE, REPORT_DATE
 from hustings.sources.scratch import materialize, scratch_path
 from hustings.sources.tables import Tables
@@ -83,6 +84,13 @@ def job_history_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_job_lists(_sitting(tables), tables.responses, scratch_path(spark, "jobs"))
 
 
+def member_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer a request for the jobs of every crawled member number, or say why there are none."""
+    tables = Tables(spark, data_dir)
+    requests = tables.responses.where("endpoint IN ('member', 'biography')")
+    return careers.requested_jobs(requests, _sitting(tables), tables.responses)
+
+
 def job_flags(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Give the job table with its current and front-bench jobs flagged."""
     tables = Tables(spark, data_dir)
@@ -109,6 +117,12 @@ def mp_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.describe_members(_sitting(tables), contacts, responses, handles)
 
 
+def contact_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every contact which sitting MP represents them, with party and mail address."""
+    tables = Tables(spark, data_dir)
+    return representatives(tables.contacts, tables.links, tables.responses)
+
+
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every URL that a full crawl has to fetch."""
     tables = Tables(spark, data_dir)

@@ -41,8 +41,8 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def whole(self, name: str) -> DataFrame:
-        """Read the named table with any undeclared columns that it has, after the declared ones."""
-        return _conformed(self.spark.read.parquet(self.path(name)), SCHEMAS[name])
+        """Read the named table as it is stored, with any columns that only some files have."""
+        return self.spark.read.parquet(self.path(name), mergeSchema=True)
 
     def write(self, name: str, rows: DataFrame, mode: SaveMode = "error") -> None:
         """Store ``rows`` as the named table; absent columns become null and extra ones stay."""

@@ -35,6 +35,11 @@ class Warehouse:
         """Return a new, empty warehouse in scratch space."""
         return cls(spark, f"hustings_{uuid4().hex}", scratch_path(spark, "warehouse"))
 
+    def has_table(self, table: str) -> bool:
+        """Tell whether a table has been loaded."""
+        in_catalog = self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return in_catalog or bool(self._versions(table))
+
     def read(self, table: str) -> DataFrame:
         """Return the rows of a table, even if the catalog has forgotten it since it was loaded."""
         name = f"{self.database}.{table}"

@@ -108,12 +108,40 @@ def test_loading_and_uploading_a_csv_file(spark, database, tmp_path):
     assert_rows(database.read_table("gifts"), [("ann", 5)])
 
 
-@pytest.mark.parametrize(("number", "jobs"), [(11, 4), (12, 0)])
-def test_asking_for_one_members_jobs(spark, tables_of, tmp_path, number, jobs):
-    folder = tables_of(**legislature.TABLES)
-    main(["member-jobs", str(number), "--data", folder, "--output", f"{tmp_path}/jobs"])
-    listed = spark.read.parquet(f"{tmp_path}/jobs").select("member_number", "id")
-    assert_rows(listed, [(number, place + 1) for place in range(jobs)])
+def test_rebuilding_deletes_the_links_that_no_postcode_supports(spark, tables_of, tmp_path):
+    folder = tables_of(
+        area_codes=[(70, "A")],
+        addresses=[(1, 1, "N1 1AA", at("2023-01-01")), (2, 2, "N2 2BB", at("2023-01-01"))],
+        links=[(n, owner, 70, 16, None, None, 1, str(n)) for n, owner in enumerate([1, 1, 2, 3])],
+    )
+    places = ["--data", folder, "--store", str(tmp_path), "--output", f"{tmp_path}/lookup"]
+    command = ["rebuild-constituencies", f"{tmp_path}/national.csv", *places]
+    (tmp_path / "national.csv").write_text("pcon,region,pcd\nA,x,N1 1AA\n")
+    for _ in range(2):
+        main(command)
+    (tmp_path / "national.csv").write_text("region,pcd\nx,N1 1AA\n")
+    with pytest.raises(ValueError, match="lacks pcon"):
+        main(command)
+    links = ParquetTable(f"{tmp_path}/links", Tables(spark, folder).links, ["id"]).read()
+    assert_rows(links.select("contact_id_a", "description"), [(1, "0"), (3, "3")])
+
+
+def test_a_second_refresh_changes_nothing(odd_dir, caplog):
+    for _ in range(2):
+        main(["refresh", "--data", odd_dir, "--warehouse", "upkeep", "--run-date", "2024-02-01"])
+    reports = [message for message in caplog.messages if "rows before" in message]
+    unchanged = [report.endswith(" 0 added, 0 removed") for report in reports]
+    assert unchanged == [False] * 10 + [True] * 10
+
+
+@pytest.mark.parametrize("numbering", ["--numbered", "--no-numbered"])
+def test_asking_for_members_jobs(spark, tables_of, tmp_path, numbering):
+    places = ["--data", tables_of(**legislature.TABLES), "--output", f"{tmp_path}/jobs"]
+    main(["member-jobs", "11", "11", "14", "99", numbering, *places])
+    answers = spark.read.parquet(f"{tmp_path}/jobs")
+    expected = [("11", "found")] * 4 + [("14", "not_sitting"), ("99", "no_biography")]
+    assert_rows(answers.select("request_key", "outcome"), expected)
+    assert ("id" in answers.columns) == (numbering == "--numbered")
 
 
 def test_a_stream_resumes_from_its_store(spark, odd_dir, tmp_path):

@@ -4,8 +4,11 @@ from datetime import date
 
 from hustings.plans.capacity import queries as capacity
 from hustings.plans.contacts import queries as contacts
+from hustings.plans.contacts.merging import MERGED_TABLES, merge_duplicates
 from hustings.plans.geography import queries as geography
-from tests.support import assert_rows, at
+from hustings.sources.tables import Tables
+from hustings.sources.warehouse import Warehouse
+from tests.support import assert_rows, at, frame, tuples
 
 day = date.fromisoformat
 AREAS = [(70, "A"), (80, "B"), (90, None)]
@@ -200,6 +203,41 @@ def test_csv_load_inferred(run_on):
     assert_rows(result, expected)
 
 
+def test_database_mirror(spark, tables_of):
+    folder = tables_of()
+    handles = [(1, "a", 5), (1, "A", None), (2, " a", 5), (3, "", 5), (4, None, 6)]
+    wide = frame(spark, "entity_id long, twitter_handle_9 string, `added.later` int", handles)
+    Tables(spark, folder).write("social_handles", wide, "overwrite")
+    profiles = tuples(contacts.database_mirror(spark, folder))
+    assert len(profiles) == 8 + 4 + 11 + 2 + 4 + 3 + 2 + 4 + 4
+    assert set(profiles) >= {
+        ("social_handles", "twitter_handle_9", 2, 5, 1, 4),
+        ("social_handles", "added.later", 4, 5, 1, 2),
+        ("twitter_handles", "twitter_handle_9", 2, 3, 0, 2),
+        ("twitter_handles", "added.later", 4, 3, 1, 1),
+        ("roster", "id", 1, 0, 0, 0),
+    }
+
+
+def test_duplicate_contact_merge(spark, tables_of):
+    folder = tables_of(
+        contacts=[person(n) for n in (1, 2, 3, 4)],
+        social_handles=[(1, "ann"), (2, "ann"), (2, "bo"), (3, "@Bo"), (4, "cy"), (4, "cy")],
+        addresses=addresses((3, "a"), (3, "a"), (None, "b")),
+        links=[home(1, 2, 3), home(2, 4, 4), home(3, 4, 2), home(4, 3, 70), home(5, 1, 1)],
+        tag_assignments=[(9, 1), (9, 3), (8, 3), (9, 4), (9, 4)],
+        area_codes=[(2, "A")],
+    )
+    tables, warehouse = Tables(spark, folder), Warehouse.temporary(spark)
+    report = merge_duplicates({name: tables.whole(name) for name in MERGED_TABLES}, warehouse)
+    assert_rows(report, [(1, 2, 2, 2, 3, 2, 0)])
+    assert_rows(warehouse.read("contacts")["id", "is_deleted"], [(1, 0), (2, 1), (3, 1), (4, 0)])
+    assert_rows(warehouse.read("links")["contact_id_a", "contact_id_b"], [(4, 4), (4, 1), (1, 70)])
+    assert_rows(warehouse.read("tag_assignments"), [(9, 1), (8, 1), (9, 4), (9, 4)])
+    assert_rows(warehouse.read("addresses").select("contact_id"), [(1,), (1,), (None,)])
+    assert_rows(warehouse.read("area_codes"), [(1, "A")])
+
+
 def test_capacity_band_episodes(run_on):
     reports = [
         report("a", "2024-01-01", 59),

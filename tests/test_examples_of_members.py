@@ -25,6 +25,44 @@ def test_job_flags(run_on):
     assert_rows(run_on(queries.job_flags, **TABLES), [row + pair for row, pair in zip(JOBS, flags)])
 
 
+def test_member_job_requests(run_on):
+    jobless = 99, *fetch("biography", 15, {"governmentPosts": [None], "oppositionPosts": "none"})
+    reasons = {"12": "no_biography", "14": "not_sitting", "15": "no_jobs"}
+    expected = [("11", "found", *row) for row in JOBS]
+    expected += [(key, reason, 0, *[None] * 5) for key, reason in reasons.items()]
+    tables = TABLES | {"responses": [*TABLES["responses"], jobless]}
+    assert_rows(run_on(queries.member_job_requests, **tables), expected)
+
+
+def test_contact_representatives(run_on):
+    def claim(key: int, number: int, seat: str, since: str | None, house: int = 1) -> tuple:
+        membership = {"house": house, "membershipFrom": seat, "membershipStartDate": since}
+        named = {"id": number, "nameDisplayAs": f"MP {key}", "latestParty": RED}
+        return fetch("member", key, named | {"latestHouseMembership": membership})
+
+    names = {1: "Ann", 2: "Bo", 70: "Vale ", 80: ""}
+    homes = [(1, 70), (1, 70), (1, 80), (1, 90), (2, 70)]
+    result = run_on(
+        queries.contact_representatives,
+        contacts=[{"id": n, "display_name": names[n], "is_deleted": int(n > 1)} for n in names],
+        links=[(n, *ends, 16, None, None, 1) for n, ends in enumerate(homes)],
+        responses=logged(
+            claim(1, 1, "Vale", None),
+            claim(9, 1, " vale", "2020"),
+            claim(10, 10, "VALE", "2020"),
+            claim(11, 11, "Vale", "2023", house=2),
+            claim(12, 12, "", "2020"),
+            fetch("contact", 10, [{"email": ""}, {"email": "mp@mail.example"}]),
+        ),
+    )
+    expected = [
+        (1, 70, "Vale ", 2, 10, "MP 10", "Red", "mp@mail.example"),
+        (1, 80, "", 0, None, None, None, None),
+        (1, 90, None, 0, None, None, None, None),
+    ]
+    assert_rows(result, expected)
+
+
 def test_member_parties(run_on):
     expected = [(1, "Red", "R", 11), (2, None, None, 12), (2, None, None, 12)]
     assert_rows(run_on(queries.member_parties, **TABLES), expected)
