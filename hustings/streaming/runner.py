@@ -64,6 +64,8 @@ class Run:
         return {
             # State grows with the data, so it belongs on disk rather than on the executors' heap.
             _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB,
+            # Otherwise each partition's store reserves megabytes of disk, however little it holds.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             PARTITIONS_SETTING: self.partitions or shuffle_partitions(spark),
         }
 
