@@ -13,16 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import from_lists, mix, owners_of, to_lists, to_structs
+from hustings.llm.arrays import from_lists, owners_of, to_lists, to_structs
 from hustings.llm.batches import text_function
 from hustings.llm.fitting import descend, sample_texts
 from hustings.llm.words import Words, span_hashes
 from hustings.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
-_STEM_BYTES = 6
-# The value of a chi-squared statistic that chance exceeds once in 10,000 times.
-_SIGNIFICANT = 15.1
+_STEM_BYTES = (4, 5, 6)
+# The value of a chi-squared statistic that chance exceeds once in 1,000 times.
+_SIGNIFICANT = 10.8
 _TYPICAL_WORDS = 200
 
 
@@ -51,7 +51,7 @@ def train_toxicity(
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit a model to the ``documents`` whose ``doc_id`` is ``confirmed``, against all of them.
 
@@ -113,11 +113,13 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Return the text and the hash of every word, and of the stem of every long word."""
-    long = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
-    stems = mix(span_hashes(words.data, words.starts[long], np.full(len(long), _STEM_BYTES)))
-    owners = words.owners()
-    return np.append(owners, owners[long]), np.append(words.hashes(), stems).view(np.int64)
+    """Return the text and the hash of every word, and of its first few bytes as stems."""
+    owners, hashes = [words.owners()], [words.hashes()]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(words.ends - words.starts > size)
+        owners.append(owners[0][long])
+        hashes.append(~span_hashes(words.data, words.starts[long], np.full(len(long), size)))
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
@@ -178,7 +180,7 @@ def risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.n
 
 
 def _minimise_risk(
-    vectors: pa.Array, positive: np.ndarray, term_count: int, prior: float, decay: float = 1e-5
+    vectors: pa.Array, positive: np.ndarray, term_count: int, prior: float, decay: float = 1e-4
 ) -> np.ndarray:
     """Return the weights of the terms, followed by the bias."""
     cells, offsets = from_lists(vectors)
