@@ -34,14 +34,17 @@ def train_extractor(labelled: Iterable[tuple[str, str]]) -> RandomField:
     return fit_field(forest, labels, forest.features.shape[1] * _VALUES, state_count=3, steps=200)
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> list[tuple[str, str]]:
-    """Sample at most ``max_pages`` pages, and label those that have exactly one ``article``.
+def self_labelled_pages(
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 256 << 10
+) -> list[tuple[str, str]]:
+    """Draw a training sample within both limits, and label the pages with exactly one ``article``.
 
     Its text, less any part that is marked as furniture, is taken as the page's main text.
     """
     keyed = pages.select(F.xxhash64("page_id", "url").alias("key"), "html")
     chosen = keyed.select("key").distinct().orderBy("key").limit(max_pages)
-    sample = keyed.join(F.broadcast(chosen), "key").groupBy("key").agg(F.max("html"))
+    small = keyed.where(F.octet_length("html") <= max_page_bytes)
+    sample = small.join(F.broadcast(chosen), "key").groupBy("key").agg(F.max("html"))
     htmls = [html for _, html in sorted(sample.collect())]
     trees = PageTrees(htmls)
     articles = trees.tagged("article")

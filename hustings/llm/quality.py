@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import from_lists, list_sums, mix, owners_of, ranges, to_lists, to_structs
+from hustings.llm.arrays import (
+    from_lists,
+    list_sums,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    to_lists,
+    to_structs,
+)
 from hustings.llm.batches import text_function
 from hustings.llm.fitting import sample_texts
 from hustings.llm.random_fields import Forest, RandomField, fit_field
@@ -48,18 +57,20 @@ class _Lines:
 
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 4_000
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_lines: int = 100
 ) -> RandomField:
     """Fit the field to at most ``max_documents`` whose ``label`` is 1 for good or 0 for bad.
 
-    Lines take the label of their document. The documents are strung together, so that the field
-    also sees good text turn bad. Null ids and labels are ignored, and a repeated id counts once.
-    Without any labelled line, the field gives every line even odds.
+    Up to ``max_lines`` lines from the middle of each take its label. The documents are strung
+    together, so that the field also sees good text turn bad. Null ids and labels are ignored, and
+    a repeated id counts once. Without any labelled line, the field gives every line even odds.
     """
 
     def bins_of(texts: pa.Array) -> pa.Array:
         lines = _measure(texts)
-        return to_lists(lines.bins.ravel(), lines.offsets * _MEASURES)
+        taken = np.minimum(np.diff(lines.offsets), max_lines)
+        middle = ranges((lines.offsets[:-1] + lines.offsets[1:] - taken) // 2, taken)
+        return to_lists(lines.bins[middle].ravel(), offsets_of(taken) * _MEASURES)
 
     sample = sample_texts(documents, labels, max_documents).select(
         F.xxhash64("doc_id").alias("place"),

@@ -101,7 +101,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_of):
 
 @pytest.mark.parametrize(
     ("rows", "counts"),
-    [(odd_documents(), [20, 15, 12, 11, 11]), ([], [0] * 5)],
+    [(odd_documents(), [20, 15, 11, 10, 10]), ([], [0] * 5)],
     ids=["odd rows", "no rows"],
 )
 def test_the_stages_pass_on_whole_rows(spark, corpus_of, tmp_path, rows, counts):
