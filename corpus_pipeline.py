@@ -1,5 +1,7 @@
 """From raw documents to token ids, in five stages that each work on what the last one kept."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from hustings.llm.documents import whole_text
 from hustings.llm.exact_dedup import drop_exact_copies
 from hustings.llm.jaccard_join import drop_near_copies
 from hustings.llm.queries import standard_vocabulary, toxicity_model
-from hustings.llm.steps import stored_step
+from hustings.llm.steps import FREE_SHUFFLES
 from hustings.llm.tables import read_table
 from hustings.llm.toxicity import drop_toxic
+from hustings.session import temporary_settings
+from hustings.sources.scratch import LoopState, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, passing each result on as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _stage(docs, stage, sf_dir)
+    """Apply the stages to a folder's documents, passing each result on as Parquet.
+
+    The files lie in the shared checkpoint folder, and each stage frees those of the one before.
+    """
+    docs, state = read_table(spark, sf_dir, "documents"), LoopState(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark), temporary_settings(spark, FREE_SHUFFLES):
+            docs, count = state.advance(stage(spark, docs, sf_dir), F.count("*"))
+        log.info("%d documents after %s", count, name)
     return docs
-
-
-@stored_step
-def _stage(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
