@@ -11,6 +11,7 @@ cannot reach the threshold, because they hold none of the items' anchors, are no
 """
 
 import operator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
@@ -22,6 +23,7 @@ from hustings.llm.documents import drop_listed, text_sha256
 from hustings.llm.steps import stored_step
 from hustings.operators.joins import skew_join
 from hustings.operators.partitions import spread
+from hustings.operators.rows import union_all
 from hustings.sources.scratch import materialize, materialize_with
 
 MAX_BROADCAST_ANCHORS = 2_000_000
@@ -150,10 +152,11 @@ def weighted_jaccard(left: Column, right: Column) -> Column:
         shared = weight(F.transform(common, lambda one: F.substring_index(one, "#", 1)))
         return _given(shared, lambda n: n / (weight(lists["left"]) + weight(lists["right"]) - n))
 
-    return _given(F.struct(F.sort_array(left).alias("left"), F.sort_array(right).alias("right")), ratio)
+    ordered = F.struct(F.sort_array(left).alias("left"), F.sort_array(right).alias("right"))
+    return _given(ordered, ratio)
 
 
-def _given(value: Column, use) -> Column:
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -169,7 +172,7 @@ def _numbered(ordered: Column) -> Column:
     )
 
 
-def _with_bits(bits) -> int:
+def _with_bits(bits: Iterable[int]) -> int:
     """Return the signed 64-bit number in which these bits are set."""
     return sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits)
 
@@ -226,35 +229,47 @@ def _anchors(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _windows(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Return every item-sized window of the documents that holds an anchor of that size."""
-    width = F.least("n_words", F.lit(matching.shingle_words))
-    anchors, (count, widths) = materialize_with(
-        _anchors(items, matching), F.struct(F.count("*"), F.collect_set(width))
+    """Return every item-sized window of the documents that holds an anchor of that size.
+
+    The starts of such windows are gathered in tiles of one item's length, and only the words
+    around those tiles are shuffled.
+    """
+    size = F.col("n_words")
+    earliest = F.expr(f"greatest(place - greatest(n_words - {matching.shingle_words}, 0), 0)")
+    first_tile, last_tile = (place - place % size for place in (earliest, F.col("place")))
+    tile = ["doc_id", "text_sha256", "n_words", "tile"]
+    tiles = (
+        _anchored(documents, _anchors(items, matching), matching.shingle_words)
+        .withColumn("tile", F.explode(F.sequence(first_tile, last_tile, size)))
+        .groupBy(*tile, F.slice("words", F.col("tile") + 1, 2 * size).alias("context"))
+        .agg(
+            F.min(F.greatest(earliest, "tile")).alias("first"),
+            F.max(F.least("place", F.col("tile") + size - 1)).alias("last"),
+        )
     )
-    keyed = documents.withColumn("key", F.xxhash64("doc_id", "text"))
-    places = keyed.select("key", _words().alias("words")).select(
-        "key", "words", F.posexplode_outer("words").alias("place", "word")
+    return (
+        spread(tiles, *tile)
+        .withColumn("start_word", F.explode(F.sequence("first", "last")))
+        .selectExpr(*tile, "start_word", "slice(context, start_word - tile + 1, n_words) AS words")
+        .where("size(words) = n_words")
     )
-    hashes = F.array(*map(_shingle_hash, widths or [matching.shingle_words]))
-    shingles = places.select("key", "place", F.explode(hashes).alias("hash"))
-    if count <= MAX_BROADCAST_ANCHORS:
-        hits = shingles.join(F.broadcast(anchors), "hash")
-    else:
-        hits = skew_join(shingles, anchors, "hash")
-    starts = F.sequence(F.greatest(F.col("place") + width - F.col("n_words"), F.lit(0)), "place")
-    wanted = (
-        hits.withColumn("start_word", F.explode(starts))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start_word", "n_words")).alias("windows"))
+
+
+def _anchored(documents: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """Repeat each document's ``words`` for every ``place`` and size at which it has an anchor.
+
+    The anchors are broadcast in parts of bounded size, each of which takes one scan.
+    """
+    anchors, (count, widths) = materialize_with(
+        anchors, F.struct(F.count("*"), F.collect_set(F.least("n_words", F.lit(width))))
     )
-    suspects = skew_join(keyed, materialize(wanted), "key").select(
-        "doc_id", text_sha256().alias("text_sha256"), "text", "windows"
+    shingles = (
+        documents.select("doc_id", text_sha256().alias("text_sha256"), _words().alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("hash", F.explode(F.array(*map(_shingle_hash, widths or [width]))))
     )
-    return (
-        spread(suspects.dropDuplicates(["doc_id", "text_sha256"]), "doc_id", "text_sha256")
-        .withColumn("words", _words())
-        .select("doc_id", "text_sha256", "words", F.inline("windows"))
-        .where("start_word + n_words <= size(words)")
-        .withColumn("words", F.slice("words", F.col("start_word") + 1, F.col("n_words")))
-        .drop("n_words")
+    parts = 1 + count // MAX_BROADCAST_ANCHORS
+    part = F.pmod("hash", F.lit(parts))
+    return union_all(
+        *[shingles.join(F.broadcast(anchors.where(part == n)), "hash") for n in range(parts)]
     )
