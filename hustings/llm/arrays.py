@@ -1,6 +1,7 @@
 """NumPy helpers for ragged data: one flat array of values, cut into lists by ``offsets``."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -59,6 +60,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the different values as they appear; return each one's number, and their places."""
+    codes = pd.factorize(values)[0]
+    return codes, np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+
+
 def matches(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pair the place of each key with the place of every equal value of a sorted array."""
     first = np.searchsorted(ordered, keys, "left")

@@ -54,36 +54,38 @@ def map_texts(
     return rows.mapInArrow(over_batches, schema)
 
 
-def visit_blocks(
+def visit(
     residents: DataFrame,
     visitors: DataFrame,
+    place: str,
     meet: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
     schema: str,
     portion_bytes: int = 2 * SLICE_BYTES,
 ) -> DataFrame:
-    """Call ``meet`` with all residents of a ``block`` and with each portion of its visitors.
+    """Call ``meet`` with all residents of a place and with each portion of its visitors.
 
-    A block's residents must fit into memory. Its visitors stream past, so they may be many.
+    ``place`` is an integer column of both. A place's residents must fit into memory, while its
+    visitors stream past and so may be many.
     """
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets = run_offsets(batch["block"].to_numpy(), batch["visits"].to_numpy())
+            offsets = run_offsets(batch[place].to_numpy(), batch["visits"].to_numpy())
             yield from (batch[start:end] for start, end in pairwise(offsets.tolist()))
 
     def side_of(run: pa.RecordBatch) -> tuple[int, int]:
-        return run["block"][0].as_py(), run["visits"][0].as_py()
+        return run[place][0].as_py(), run["visits"][0].as_py()
 
     def over_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = {}
-        for (block, visits), rows in groupby(runs(batches), side_of):
+        for (here, visits), rows in groupby(runs(batches), side_of):
             if not visits:
-                present = {block: pa.concat_batches(list(rows))}
-            elif block in present:
-                yield from (meet(present[block], part) for part in portions(rows, portion_bytes))
+                present = {here: pa.concat_batches(list(rows))}
+            elif here in present:
+                yield from (meet(present[here], part) for part in portions(rows, portion_bytes))
 
     sides = residents.withColumn("visits", F.lit(0)), visitors.withColumn("visits", F.lit(1))
-    ordered = spread(union_all(*sides), "block").sortWithinPartitions("block", "visits")
+    ordered = spread(union_all(*sides), place).sortWithinPartitions(place, "visits")
     return ordered.mapInArrow(over_blocks, schema)
 
 

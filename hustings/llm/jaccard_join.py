@@ -16,11 +16,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import from_lists, list_sums, matches, mix, offsets_of, ranges, to_lists
-from hustings.llm.batches import map_texts, visit_blocks
+from hustings.llm.arrays import (
+    from_lists,
+    list_sums,
+    matches,
+    mix,
+    numbered,
+    offsets_of,
+    ranges,
+    to_lists,
+)
+from hustings.llm.batches import map_texts, visit
 from hustings.llm.documents import document_key, keep_once, text_sha256
 from hustings.llm.postings import (
     TEXT_BYTES_PER_BUCKET,
@@ -40,6 +50,9 @@ from hustings.operators.partitions import spread
 from hustings.sources.scratch import materialize, materialize_with
 
 _SHINGLES = Packing(key=4, owner=8)
+_LISTS = Packing(key=8, home=4, length=4)
+_LOOKUPS = Packing(key=8, set_id=8, unit=4)
+_INDEX_BYTES_PER_SHINGLE = 32
 _MIN_HASHES = 4
 
 
@@ -81,8 +94,12 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     )
     shared = _shared_counts(documents, similarity, bucket_count(documents, size or 0))
     hopeful = texts.join(shared, "owner").where(f"100 * shared >= {similarity.percent} * size")
-    sets = _in_blocks(hopeful, documents, similarity)
-    classes = _classes(sets, _links(sets, _probes(sets, similarity), similarity))
+    hopeful, shingles = materialize_with(hopeful, F.coalesce(F.sum("size"), F.lit(0)))
+    sets = _in_blocks(hopeful, documents, shingles, similarity)
+    buckets = bucket_count(documents, shingles * _INDEX_BYTES_PER_SHINGLE)
+    index = materialize(_index(sets, buckets, similarity))
+    probes = _probes(sets, index, buckets, similarity)
+    classes = _classes(sets, _links(sets, index, probes, similarity))
     verdicts = texts.join(classes, "text_sha256", "left").selectExpr(
         "text_sha256",
         "coalesce(component_id, doc_id) AS component_id",
@@ -152,13 +169,14 @@ def _shared_counts(documents: DataFrame, similarity: Similarity, buckets: int) -
 
 
 @stored_step
-def _in_blocks(sets: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _in_blocks(
+    sets: DataFrame, documents: DataFrame, shingles: int, similarity: Similarity
+) -> DataFrame:
     """Give each set a ``set_id``, its ``text`` and a ``block``.
 
     Sets follow the most popular of their min-hashes, so that near copies fill few blocks; a
     min-hash that draws more than half a block is cut into several parts.
     """
-    sets, total = materialize_with(sets, F.coalesce(F.sum("size"), F.lit(0)))
     votes = sets.withColumn("anchor", F.explode("min_hashes"))
     weights = votes.groupBy("anchor").agg(F.sum("size").alias("weight"))
     parts = F.ceil(2 * F.col("best.weight") / similarity.block_shingles)
@@ -167,33 +185,38 @@ def _in_blocks(sets: DataFrame, documents: DataFrame, similarity: Similarity) ->
         skew_join(votes, weights, "anchor")
         .groupBy(document_key().alias("key"), "size", "copies")
         .agg(F.max(F.struct("weight", "anchor")).alias("best"))
-        .withColumn("block", F.pmod(home, F.lit(1 + total // similarity.block_shingles)))
+        .withColumn("block", F.pmod(home, F.lit(1 + shingles // similarity.block_shingles)))
     )
     keyed = documents.withColumn("key", document_key())
     filled = skew_join(keyed, materialize(placed.drop("best")), "key").dropDuplicates(["key"])
-    numbered = spread(filled, "key").withColumn("set_id", F.monotonically_increasing_id())
-    return numbered.drop("key", "owner")
+    filled = spread(filled, "key").drop("key", "owner")
+    return filled.withColumn("set_id", F.monotonically_increasing_id())
+
 
+def _index(sets: DataFrame, buckets: int, similarity: Similarity) -> DataFrame:
+    """Say, in packed rows, how many sets of each ``home`` block are listed under each key."""
 
-def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    def entries(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def lists(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles = hashed_shingles(rows["text"], similarity.shingle_words)
         holders, keys = Segmentation(similarity.percent).index_keys(*shingles)
-        return pa.record_batch({"key": keys.view(np.int64), "block": rows["block"].take(holders)})
+        homes = rows["block"].to_numpy()[holders]
+        codes, first = numbered(keys + mix(homes))
+        fields = {"key": keys[first], "home": homes[first], "length": np.bincount(codes)}
+        return _LISTS.pack(bucket_of(keys[first], buckets), **fields)
 
-    return map_texts(sets.select("block", "text"), entries, "key long, block long")
+    return map_texts(sets.select("block", "text"), lists, _LISTS.schema)
 
 
 @stored_step
-def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _probes(sets: DataFrame, index: DataFrame, buckets: int, similarity: Similarity) -> DataFrame:
     """Return the ``key`` of each lookup that a set has to make and that will find another set."""
     segmentation = Segmentation(similarity.percent)
 
     def lookups(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles = hashed_shingles(rows["text"], similarity.shingle_words)
         askers, units, keys = segmentation.lookups(*shingles)
-        set_ids = rows["set_id"].take(askers)
-        return pa.record_batch({"set_id": set_ids, "unit": units, "key": keys.view(np.int64)})
+        set_ids = rows["set_id"].to_numpy()[askers]
+        return _LOOKUPS.pack(bucket_of(keys, buckets), key=keys, set_id=set_ids, unit=units)
 
     def allocate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -203,35 +226,55 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
             for size, (start, end) in zip(rows["size"].to_pylist(), pairwise(offsets)):
                 chosen[start:end] = segmentation.allocate(size, units[start:end], costs[start:end])
             set_ids = np.repeat(rows["set_id"].to_numpy(), np.diff(offsets))
-            yield pa.record_batch({"set_id": set_ids[chosen], "key": keys[chosen]})
+            columns = [set_ids, keys, bucket_of(keys.view(np.uint64), buckets)]
+            yield pa.record_batch(columns, ["set_id", "key", "bucket"]).filter(chosen)
 
-    possible = map_texts(sets.select("set_id", "text"), lookups, "set_id long, unit long, key long")
-    lengths = _index(sets, similarity).groupBy("key").count()
+    possible = map_texts(sets.select("set_id", "text"), lookups, _LOOKUPS.schema)
+    offer = "key long, set_id long, unit long, cost long"
+    offers = visit(index, possible, "bucket", _priced, offer, portion_bytes=8 << 20)
     return (
-        skew_join(possible, lengths, "key")
-        # A set is itself on the list of each of its whole segments.
-        .withColumn("cost", F.expr("count - (1 - unit % 2)"))
-        .where("cost > 0")
+        spread(offers, "set_id")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("unit", "key", "cost")).alias("offers"))
         .join(sets.select("set_id", "size"), "set_id")
-        .mapInArrow(allocate, "set_id long, key long")
+        .mapInArrow(allocate, "set_id long, key long, bucket long")
     )
 
 
+def _priced(index: pa.RecordBatch, lookups: pa.RecordBatch) -> pa.RecordBatch:
+    """Give the lookups that find other sets their ``cost``, the number of those."""
+    lists, asked = _LISTS.unpack(index), _LOOKUPS.unpack(lookups)
+    codes, _ = numbered(np.append(lists["key"], asked["key"]))
+    listed, wanted = np.split(codes, [len(lists["key"])])
+    lengths = np.bincount(listed, lists["length"], len(codes))[wanted].astype(np.int64)
+    # A set is itself on the list of each of its whole segments.
+    costs = lengths - (asked["unit"] % 2 == 0)
+    return pa.record_batch({**asked, "cost": costs}).filter(costs > 0)
+
+
+def _probed_blocks(index: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
+    lists = _LISTS.unpack(index)
+    blocks = pa.record_batch({"key": lists["key"], "block": lists["home"]})
+    return blocks.filter(pc.is_in(blocks["key"], probes["probed"]))
+
+
 @stored_step
-def _links(sets: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    sets: DataFrame, index: DataFrame, probes: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Return edges from ``source`` to ``target``, and without a target, counts of ``links``."""
-    listed = rows_with_key(_index(sets, similarity), probes, "key").distinct()
+    probed = probes.selectExpr("bucket", "key AS probed").distinct()
+    listed = visit(index, probed, "bucket", _probed_blocks, "key long, block long").distinct()
     visits = (
         skew_join(probes, listed, "key")
         .groupBy("set_id", "block")
         .agg(F.collect_list("key").alias("keys"))
     )
     residents = sets.select("block", "set_id", "copies", "text")
-    return visit_blocks(
+    return visit(
         residents,
         visits.join(residents.drop("block"), "set_id"),
+        "block",
         partial(_verify, similarity=similarity),
         "source long, target long, links long",
     )

@@ -31,7 +31,7 @@ from hustings.llm.arrays import (
     to_binary,
     to_lists,
 )
-from hustings.llm.batches import map_texts, visit_blocks
+from hustings.llm.batches import map_texts, visit
 from hustings.llm.bloom import BITS_PER_ENTRY, Scale, build_shard, probe_levels
 from hustings.llm.postings import (
     TEXT_BYTES_PER_BUCKET,
@@ -112,8 +112,8 @@ def train_language_model(
             break
         held, lowest = held + entries[level], level
     bloom = _gather(grams.where(F.col("level") >= lowest), 1 + held // _ENTRIES_PER_SHARD)
-    rare = grams.where(F.col("level") < lowest)
-    rare_shards = materialize(_shards(rare, buckets)) if held < sum(entries.values()) else None
+    rare = _shards(grams.where(F.col("level") < lowest), buckets).toDF("bucket", "bits")
+    rare_shards = materialize(rare) if held < sum(entries.values()) else None
     shared = documents.sparkSession.sparkContext.broadcast((bloom, frequent.combine_chunks()))
     return LanguageModel(
         smoothing, tokens or 0, vocabulary, buckets, lowest, shared, word_counts, rare_shards
@@ -281,23 +281,23 @@ def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFr
 
 
 def _shards(grams: DataFrame, count: int) -> DataFrame:
-    """Build the ``bits`` of a filter with so many shards, each a ``block`` of whole buckets."""
+    """Deal the buckets out to ``count`` shards, and build the ``bits`` of each ``shard``."""
 
     def build(rows: pa.Table) -> pa.Table:
         sizes = rows["n"].to_numpy()
         hashes = from_binary(rows["keys"].combine_chunks())[0].view("<u4")
         keys = _keys(np.repeat(rows["bucket"].to_numpy(), sizes), hashes)
         bits = build_shard(keys, np.repeat(rows["level"].to_numpy(), sizes))
-        return pa.table({"block": rows["block"][:1], "bits": [bits.tobytes()]})
+        return pa.table({"shard": rows["shard"][:1], "bits": [bits.tobytes()]})
 
-    blocks = grams.withColumn("block", F.col("bucket") % count).groupBy("block")
-    return blocks.applyInArrow(build, "block long, bits binary")
+    shards = grams.withColumn("shard", F.col("bucket") % count).groupBy("shard")
+    return shards.applyInArrow(build, "shard long, bits binary")
 
 
 def _gather(grams: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the words and shard offsets of a whole filter."""
     built = dict(_shards(grams, count).collect())
-    shards = [np.frombuffer(built.get(block, bytes(8)), np.uint64) for block in range(count)]
+    shards = [np.frombuffer(built.get(shard, bytes(8)), np.uint64) for shard in range(count)]
     return np.concatenate(shards), offsets_of([len(shard) for shard in shards])
 
 
@@ -319,16 +319,15 @@ def _with_answers(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(shard: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
         bits, records = np.frombuffer(shard["bits"][0].as_py(), np.uint64), _PROBES.unpack(probes)
-        keys = _keys(shard["block"][0].as_py(), records["key"])
+        keys = _keys(shard["bucket"][0].as_py(), records["key"])
         levels = probe_levels(bits, offsets_of([len(bits)]), keys, np.full(len(keys), lowest - 1))
         columns = {"asker": records["asker"], "key": keys.view(np.int64), "level": levels}
         return pa.record_batch(columns).filter(levels > 0)
 
     asking = documents.withColumn("asker", F.xxhash64("doc_id", "text"))
     probes = map_texts(asking, misses, _PROBES.schema, _SLICE_BYTES)
-    probes = probes.withColumnRenamed("bucket", "block")
     answers = (
-        visit_blocks(model.rare_shards, probes, answer, "asker long, key long, level long")
+        visit(model.rare_shards, probes, "bucket", answer, "asker long, key long, level long")
         .groupBy("asker")
         .agg(F.collect_set(F.struct("key", "level")).alias("answers"))
     )

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,6 +21,7 @@ from hustings.llm.arrays import (
     from_lists,
     gram_hashes,
     mix,
+    numbered,
     offsets_of,
     owners_of,
     ranges,
@@ -29,7 +29,7 @@ from hustings.llm.arrays import (
     to_lists,
     to_structs,
 )
-from hustings.llm.batches import map_texts, visit_blocks
+from hustings.llm.batches import map_texts, visit
 from hustings.llm.postings import (
     TEXT_BYTES_PER_BUCKET,
     Packing,
@@ -89,9 +89,10 @@ def duplicate_spans(documents: DataFrame, min_words: int) -> DataFrame:
         partial(_cut_passages, min_words=min_words),
         "block long, doc_id long, variant long, start long, text binary",
     )
-    factors = visit_blocks(
+    factors = visit(
         references.withColumn("text", F.col("text").cast("binary")),
         passages,
+        "block",
         partial(_factor_passages, min_words=min_words),
         "doc_id long, variant long, start long, end long",
     )
@@ -220,8 +221,8 @@ def _factor_passages(
     words, doc_ids = Words(rows["text"]), rows["doc_id"].to_numpy()
     ids = words.ids()
     starts, texts = words.window_starts(min_words)
-    codes = pd.factorize(gram_hashes(mix(ids), min_words)[starts])[0]
-    first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
+    codes, places = numbered(gram_hashes(mix(ids), min_words)[starts])
+    first = places[codes]
     is_reference = texts < len(references)
     found = np.flatnonzero(
         ~is_reference & is_reference[first] & (doc_ids[texts[first]] < doc_ids[texts])
