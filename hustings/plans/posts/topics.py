@@ -43,16 +43,16 @@ def discover_topics(
     themes = [f"theme_{number}" for number in range(topics)]
     prose = F.regexp_replace("text", _LINK_MENTION_OR_ENTITY, " ")
     terms = F.array_distinct(tokenize(prose, [*STOPWORDS, *phrase_words(phrases)]))
-    drawn = F.pmod(F.xxhash64("tweet_id", F.lit(seed)), F.lit(topics))
-    shares = (
+    drawn = {theme: F.xxhash64("tweet_id", F.lit(f"{seed} {theme}")) / 2.0**61 for theme in themes}
+    fits = (
         matching(posts, phrases)
         .groupBy("tweet_id")
         .agg(F.min("text").alias("text"))
         .select("tweet_id", terms.alias("terms"))
-        .withColumns({theme: (drawn == n).cast("double") for n, theme in enumerate(themes)})
+        .withColumns(drawn)
     )
     state = LoopState(posts.sparkSession)
-    shares, totals = state.advance(shares, _totals(themes))
+    shares, totals = state.advance(_as_shares(fits, themes), _totals(themes))
     all_posts = totals.posts
     for _ in range(iterations):
         shares, totals = state.advance(_reassigned(shares, totals, themes), _totals(themes))
@@ -77,10 +77,6 @@ def _totals(themes: list[str]) -> Column:
     )
 
 
-def _term_rates(totals: Row) -> list[float]:
-    return [(terms + 1) / (sum(totals.terms) + len(totals.terms)) for terms in totals.terms]
-
-
 def _model(shares: DataFrame, themes: list[str]) -> DataFrame:
     """Count each term's ``uses`` in all and, as ``in_theme_0`` and so on, in each theme."""
     counts = [F.sum(theme).alias(f"in_{theme}") for theme in themes]
@@ -94,28 +90,35 @@ def _reassigned(shares: DataFrame, totals: Row, themes: list[str]) -> DataFrame:
     The post's own part is taken out of the counts, or its rare terms would hold it where it is.
     """
 
-    def fit(theme: str, rate: float, weight: float) -> Column:
-        others = F.col(f"in_{theme}") - F.col(theme)
-        return (F.sum(F.log(others / rate + len(themes))) + math.log(weight + 1)).alias(theme)
+    def fit(theme: str, terms: float, weight: float) -> Column:
+        own, length = F.col(theme), F.col("length")
+        rate = (terms - own * length + 1) / (sum(totals.terms) - length + len(themes))
+        lift = (F.col(f"in_{theme}") - own) / rate + len(themes)
+        return (F.sum(F.log(lift)) + math.log(weight + 1)).alias(theme)
 
-    fits = map(fit, themes, _term_rates(totals), totals.weights)
-    uses = shares.select("tweet_id", F.explode("terms").alias("term"), *themes)
-    best = F.array_max(F.array(*themes))
-    total = reduce(add, map(F.col, themes))
-    return (
+    fits = map(fit, themes, totals.terms, totals.weights)
+    uses = shares.selectExpr("tweet_id", "size(terms) AS length", "explode(terms) AS term", *themes)
+    fitted = (
         skew_join(uses, _model(shares, themes).where("uses > 1"), "term")
         .groupBy("tweet_id")
         .agg(F.collect_list("term").alias("terms"), *fits)
-        .withColumns({theme: F.exp(F.col(theme) - best) for theme in themes})
-        .withColumns({theme: F.col(theme) / total for theme in themes})
     )
+    return _as_shares(fitted, themes)
+
+
+def _as_shares(fits: DataFrame, themes: list[str]) -> DataFrame:
+    """Turn each post's log likelihoods under the themes into shares that add up to 1."""
+    best, total = F.array_max(F.array(*themes)), reduce(add, map(F.col, themes))
+    odds = fits.withColumns({theme: F.exp(F.col(theme) - best) for theme in themes})
+    return odds.withColumns({theme: F.col(theme) / total for theme in themes})
 
 
 def _described(shares: DataFrame, totals: Row, themes: list[str], words: int) -> DataFrame:
     """Rank the themes by the posts that they explain best, and list their leading words."""
+    rates = [terms / max(sum(totals.terms), 1) for terms in totals.terms]
     prominences = [
         F.expr(f"in_{theme} * ln((in_{theme} + 1) / (uses * {rate!r}D + 1))")
-        for theme, rate in zip(themes, _term_rates(totals))
+        for theme, rate in zip(themes, rates)
     ]
     terms = _model(shares, themes).select(
         "term", F.posexplode(F.array(*prominences)).alias("theme", "prominence")
