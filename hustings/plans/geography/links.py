@@ -73,7 +73,7 @@ def with_link_defaults(rows: DataFrame, link_type: int = CONSTITUENCY_LINK_TYPE)
     )
 
 
-def match_existing(wanted: DataFrame, current: DataFrame) -> DataFrame:
+def match_existing(wanted: DataFrame, current: DataFrame, how: str = "inner") -> DataFrame:
     """Set each wanted link beside each different current link of its contact.
 
     The current link's constituency is ``linked_to``, and ``links`` counts its identical copies.
@@ -83,7 +83,7 @@ def match_existing(wanted: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("contact_id_a", "linked_to", "start_date", "end_date", "description")
         .agg(F.count("*").alias("links"))
     )
-    return skew_join(wanted, existing, "contact_id_a")
+    return skew_join(wanted, existing, "contact_id_a", how)
 
 
 def link_changes(
@@ -95,25 +95,18 @@ def link_changes(
     contact without any current link gives a ``new`` row. Equal addresses and equal links are
     compared once, and their rows are repeated afterwards.
     """
-    current = current_links(links, link_type)
+    compared = match_existing(wanted, current_links(links, link_type), "left")
     today = f"DATE'{run_date.isoformat()}'"
-    moves = changed_rows(match_existing(wanted, current), "contact_id_b", "linked_to").selectExpr(
+    possible = changed_rows(compared, "contact_id_b", "linked_to").selectExpr(
         "contact_id_a",
         "description",
-        "matches * links AS copies",
-        f"""stack(2,
-            'close', linked_to, start_date, {today}, 0,
-            'open', contact_id_b, {today}, end_date, 1
-        ) AS (change_kind, contact_id_b, start_date, end_date, is_active)""",
-    )
-    arrivals = rows_without_key(wanted, current, "contact_id_a").selectExpr(
-        *LINK_ENDS,
-        "matches AS copies",
-        "'new' AS change_kind",
-        f"{today} AS start_date",
-        "1 AS is_active",
+        f"""stack(3,
+            'close', linked_to, start_date, {today}, 0, matches * links,
+            'open', contact_id_b, {today}, end_date, 1, matches * links,
+            'new', contact_id_b, {today}, NULL, 1, if(links IS NULL, matches, 0)
+        ) AS (change_kind, contact_id_b, start_date, end_date, is_active, copies)""",
     )
-    changes = repeat_rows(union_all(moves, arrivals), "copies")
+    changes = repeat_rows(possible, "copies")
     return with_link_defaults(changes, link_type).select(*_CHANGE_COLUMNS)
 
 
