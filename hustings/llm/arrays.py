@@ -1,5 +1,7 @@
 """NumPy helpers for ragged data: one flat array of values, cut into lists by ``offsets``."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -12,10 +14,14 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into unsigned 64-bit hashes, one to one."""
-    values = values.astype(np.uint64) + GOLDEN
-    values = (values ^ (values >> 30)) * _FIRST_MULTIPLIER
-    values = (values ^ (values >> 27)) * _SECOND_MULTIPLIER
-    return values ^ (values >> 31)
+    values = values.astype(np.uint64)
+    values += GOLDEN
+    values ^= values >> 30
+    values *= _FIRST_MULTIPLIER
+    values ^= values >> 27
+    values *= _SECOND_MULTIPLIER
+    values ^= values >> 31
+    return values
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -56,8 +62,8 @@ def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """Return the offsets of the runs of rows that are equal in all columns."""
     edges = np.ones(len(columns[0]) + 1, bool)
-    edges[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(edges)
+    edges[1:-1] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    return edges.nonzero()[0]
 
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,17 +3,21 @@
 A count is quantised to a level on a logarithmic scale. A key of level ``q`` is inserted ``q``
 times, paired with 1 to ``q``, and is read back by probing 1, 2 and so on until a probe fails.
 Errors are one-sided: a level is never too low, and each further level that it is too high by is
-about a hundred times less likely.
+about fifty times less likely. All entries of a key lie in one cache line.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from hustings.llm.arrays import GOLDEN, mix
+from hustings.llm.arrays import mix
+from hustings.llm.postings import bucket_of
 
 BITS_PER_ENTRY = 12
+TOP_LEVEL = np.iinfo(np.int16).max
 _BITS_SET = 5
+_WORDS_PER_LINE = 8
+_PATTERN_BITS = 13
 
 
 @dataclass(frozen=True)
@@ -36,38 +40,44 @@ class Scale:
 
 def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Return the 64-bit words of a filter that holds these keys at these levels."""
-    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    lines = int(levels.sum()) * BITS_PER_ENTRY // (64 * _WORDS_PER_LINE) + 1
+    words, patterns = np.zeros(lines * _WORDS_PER_LINE, np.uint64), _patterns()
+    hashes = mix(keys)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_entries(keys, level, np.uint64(len(words))))
+        hashes, levels = hashes[levels >= level], levels[levels >= level]
+        places, choices = _entries(hashes, bucket_of(hashes, len(words)), level)
+        np.bitwise_or.at(words, places, patterns[choices])
     return words
 
 
 def probe_levels(
-    words: np.ndarray, offsets: np.ndarray, keys: np.ndarray, at_most: np.ndarray
+    words: np.ndarray, offsets: np.ndarray, keys: np.ndarray, at_most: int = TOP_LEVEL
 ) -> np.ndarray:
-    """Read the level of each key, but none above what ``at_most`` allows it.
+    """Read the level of each key, but none above ``at_most``.
 
     ``offsets`` cuts ``words`` into shards, and a key's high half, modulo their number, is its own.
     """
-    levels = np.zeros(len(keys), np.int64)
-    asking = np.flatnonzero(at_most)
-    shards = (keys[asking] >> 32).astype(np.int64) % (len(offsets) - 1)
-    sizes, level = np.diff(offsets).astype(np.uint64), 0
-    while len(asking):
-        level += 1
-        places, bits = _entries(keys[asking], level, sizes[shards])
-        present = words[offsets[shards] + places] & bits == bits
-        levels[asking[present]] = level
-        further = present & (at_most[asking] > level)
-        asking, shards = asking[further], shards[further]
+    levels, patterns = np.zeros(len(keys), np.int16), _patterns()
+    shards = (keys >> 32).astype(np.uint32) % np.uint32(len(offsets) - 1)
+    asking, hashes = np.arange(len(keys)), mix(keys)
+    homes = offsets[shards] + bucket_of(hashes, np.diff(offsets)[shards])
+    for level in range(1, at_most + 1):
+        places, choices = _entries(hashes, homes, level)
+        present = np.flatnonzero(patterns.take(choices) & ~words.take(places) == 0)
+        if not len(present):
+            break
+        asking, hashes, homes = asking.take(present), hashes.take(present), homes.take(present)
+        levels[asking] = level
     return levels
 
 
-def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return a word for each key and the bits in it, so that a probe reads memory only once."""
-    hashes = mix(keys * GOLDEN + np.uint64(level))
-    bits = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_SET):
-        bits |= np.uint64(1) << ((hashes >> (6 * bit)) & 63)
-    return (((hashes >> 32) * sizes) >> 32).astype(np.int64), bits
+def _entries(hashes: np.ndarray, homes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the word that holds each key's entry for a level, and the number of its pattern."""
+    scrambled = hashes * (mix(np.array([level])) | 1)
+    return homes ^ (level % _WORDS_PER_LINE), (scrambled >> (64 - _PATTERN_BITS)).view(np.int64)
+
+
+def _patterns() -> np.ndarray:
+    """Return the sets of bits that an entry may switch on."""
+    draws = mix(np.arange(_BITS_SET << _PATTERN_BITS)).reshape(_BITS_SET, -1)
+    return np.bitwise_or.reduce(np.uint64(1) << (draws & 63))

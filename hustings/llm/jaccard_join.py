@@ -38,6 +38,7 @@ from hustings.llm.postings import (
     Records,
     bucket_count,
     bucket_of,
+    reduce_buckets,
     salt_repeats,
     with_lowest_owner,
 )
@@ -164,7 +165,7 @@ def _shared_counts(documents: DataFrame, similarity: Similarity, buckets: int) -
 
     texts = documents.select("owner", "text")
     packed = map_texts(texts, postings, _SHINGLES.schema, TEXT_BYTES_PER_BUCKET)
-    partial_counts = _SHINGLES.reduce(packed, sharers, "owner long, shared long")
+    partial_counts = reduce_buckets(_SHINGLES, packed, sharers, "owner long, shared long")
     return partial_counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
 

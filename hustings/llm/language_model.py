@@ -32,13 +32,14 @@ from hustings.llm.arrays import (
     to_lists,
 )
 from hustings.llm.batches import map_texts, visit
-from hustings.llm.bloom import BITS_PER_ENTRY, Scale, build_shard, probe_levels
+from hustings.llm.bloom import BITS_PER_ENTRY, TOP_LEVEL, Scale, build_shard, probe_levels
 from hustings.llm.postings import (
     TEXT_BYTES_PER_BUCKET,
     Packing,
     Records,
     bucket_count,
     bucket_of,
+    reduce_buckets,
     text_bytes,
 )
 from hustings.llm.steps import stored_step
@@ -49,8 +50,7 @@ from hustings.sources.scratch import materialize
 _COUNTS = Packing(key=4, count=4)
 _PROBES = Packing(key=4, asker=8)
 _ENTRIES_PER_SHARD = 1_000_000
-_ANY_LEVEL = 1 << 20
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -102,15 +102,13 @@ def train_language_model(
     buckets = bucket_count(texts, text_bytes(texts))
     word_counts = _count_words(texts)
     tokens, vocabulary = word_counts.agg(F.sum("count"), F.count("*")).first()
-    frequent = word_counts.orderBy(F.desc("count"), "word").limit(max_shared_words).toArrow()
+    graded = word_counts.withColumn("grade", F.floor(4 * F.log2("count")))
+    grade, _ = _top_that_fits(dict(graded.groupBy("grade").count().collect()), max_shared_words)
+    frequent = graded.where(F.col("grade") >= grade).drop("grade").toArrow()
 
     grams = _count_grams(texts, smoothing, buckets)
     entries = dict(grams.groupBy("level").agg(F.expr("sum(level * n)")).collect())
-    held, lowest = 0, _ANY_LEVEL
-    for level in sorted(entries, reverse=True):
-        if (held + entries[level]) * BITS_PER_ENTRY > 8 * max_filter_bytes:
-            break
-        held, lowest = held + entries[level], level
+    lowest, held = _top_that_fits(entries, 8 * max_filter_bytes // BITS_PER_ENTRY)
     bloom = _gather(grams.where(F.col("level") >= lowest), 1 + held // _ENTRIES_PER_SHARD)
     rare = _shards(grams.where(F.col("level") < lowest), buckets).toDF("bucket", "bits")
     rare_shards = materialize(rare) if held < sum(entries.values()) else None
@@ -197,6 +195,16 @@ class _Tokens:
             yield _keys(bucket_of(hashes, buckets), hashes), positions >= length - 2
 
 
+def _top_that_fits(sizes: dict[int, int], limit: int) -> tuple[int, int]:
+    """Take levels from the top while their sizes fit; return the lowest one and their sum."""
+    lowest, held = TOP_LEVEL, 0
+    for level in sorted(sizes, reverse=True):
+        if held + sizes[level] > limit:
+            break
+        lowest, held = level, held + sizes[level]
+    return lowest, held
+
+
 def _keys(buckets: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
     return np.asarray(buckets, np.uint64) << 32 | hashes.astype(np.uint32)
 
@@ -210,18 +218,16 @@ def _read_levels(
     """
     rare_keys, rare_levels = (field.to_numpy() for field in from_lists(answers)[0].flatten())
     rare = pd.Series(rare_levels).groupby(rare_keys.view(np.uint64)).max()
-    levels = np.full(len(tokens.ids), _ANY_LEVEL)
+    levels = np.full(len(tokens.ids), TOP_LEVEL, np.int16)
     for keys, exists in tokens.grams(order, buckets):
         contexts = np.roll(levels, 1) * exists
         bounds = np.minimum(levels, contexts)
         asked = np.flatnonzero(bounds)
         codes, distinct = pd.factorize(keys[asked])
-        at_most = np.zeros(len(distinct), np.int64)
-        np.maximum.at(at_most, codes, bounds[asked])
-        found = probe_levels(*bloom, distinct, at_most)
+        found = probe_levels(*bloom, distinct)
         if len(rare):
             found = np.maximum(found, rare.reindex(distinct, fill_value=0).to_numpy())
-        levels = np.zeros(len(keys), np.int64)
+        levels = np.zeros_like(bounds)
         levels[asked] = np.minimum(found[codes], bounds[asked])
         yield levels, contexts
 
@@ -261,8 +267,7 @@ def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFr
     def quantised(bucket: int, portions: Iterator[Records]) -> Iterator[pa.RecordBatch]:
         keys = seen = np.zeros(0, np.int64)
         for records in portions:
-            codes, keys = pd.factorize(np.append(keys, records["key"]))
-            seen = np.bincount(codes, np.append(seen, records["count"]))
+            keys, seen = _totals(np.append(keys, records["key"]), np.append(seen, records["count"]))
         levels = smoothing.scale.levels(seen)
         kept = np.flatnonzero(levels)
         kept = kept[np.argsort(levels[kept])]
@@ -277,7 +282,16 @@ def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFr
         )
 
     packed = map_texts(texts, counts, _COUNTS.schema, TEXT_BYTES_PER_BUCKET)
-    return _COUNTS.reduce(packed, quantised, "bucket long, level long, n long, keys binary")
+    schema = "bucket long, level long, n long, keys binary"
+    return reduce_buckets(_COUNTS, packed, quantised, schema)
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts of each 32-bit key, by sorting the keys with their places attached."""
+    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    keys = (ordered >> 32).astype(np.int64)
+    runs = run_offsets(keys)
+    return keys[runs[:-1]], np.diff(offsets_of(counts[ordered.astype(np.uint32)])[runs])
 
 
 def _shards(grams: DataFrame, count: int) -> DataFrame:
@@ -297,14 +311,15 @@ def _shards(grams: DataFrame, count: int) -> DataFrame:
 def _gather(grams: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the words and shard offsets of a whole filter."""
     built = dict(_shards(grams, count).collect())
-    shards = [np.frombuffer(built.get(shard, bytes(8)), np.uint64) for shard in range(count)]
+    empty = build_shard(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    shards = [np.frombuffer(built.get(shard, empty), np.uint64) for shard in range(count)]
     return np.concatenate(shards), offsets_of([len(shard) for shard in shards])
 
 
 def _with_answers(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``answers``: the levels of the n-grams of each text that only the rare shards know."""
     if model.rare_shards is None:
-        nothing = F.lit(None).cast("array<struct<key: long, level: long>>")
+        nothing = F.lit(None).cast("array<struct<key: long, level: short>>")
         return documents.withColumn("answers", nothing)
     order, buckets, shared = model.smoothing.order, model.buckets, model.shared
     lowest = model.lowest_shared_level
@@ -313,21 +328,21 @@ def _with_answers(documents: DataFrame, model: LanguageModel) -> DataFrame:
         tokens, packed = _Tokens(rows["text"]), []
         askers = np.repeat(rows["asker"].to_numpy(), np.diff(tokens.offsets))
         for keys, exists in tokens.grams(order, buckets):
-            missed = exists & (probe_levels(*shared.value[0], keys, exists * lowest) < lowest)
+            missed = exists & (probe_levels(*shared.value[0], keys, lowest) < lowest)
             packed.append(_PROBES.pack(keys[missed] >> 32, key=keys[missed], asker=askers[missed]))
         return pa.concat_batches(packed)
 
     def answer(shard: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
         bits, records = np.frombuffer(shard["bits"][0].as_py(), np.uint64), _PROBES.unpack(probes)
         keys = _keys(shard["bucket"][0].as_py(), records["key"])
-        levels = probe_levels(bits, offsets_of([len(bits)]), keys, np.full(len(keys), lowest - 1))
+        levels = probe_levels(bits, offsets_of([len(bits)]), keys, lowest - 1)
         columns = {"asker": records["asker"], "key": keys.view(np.int64), "level": levels}
         return pa.record_batch(columns).filter(levels > 0)
 
     asking = documents.withColumn("asker", F.xxhash64("doc_id", "text"))
     probes = map_texts(asking, misses, _PROBES.schema, _SLICE_BYTES)
     answers = (
-        visit(model.rare_shards, probes, "bucket", answer, "asker long, key long, level long")
+        visit(model.rare_shards, probes, "bucket", answer, "asker long, key long, level short")
         .groupBy("asker")
         .agg(F.collect_set(F.struct("key", "level")).alias("answers"))
     )

@@ -37,34 +37,34 @@ class Packing:
         offsets = run_offsets(buckets[order])
         columns = {"bucket": buckets[order[offsets[:-1]]].astype(np.int64)}
         for name, width in self._widths.items():
-            whole = fields[name][order].astype("<u8").view(np.uint8).reshape(-1, 8)
-            columns[name] = to_binary(whole[:, :width].flatten(), offsets * width)
+            packed = _low_bytes(fields[name][order].astype("<u8"), width).copy()
+            columns[name] = to_binary(packed.view(np.uint8), offsets * width)
         return pa.record_batch(columns)
 
     def unpack(self, rows: pa.RecordBatch) -> Records:
         """Return the records of some rows, each field as signed 64-bit integers."""
         records = {}
         for name, width in self._widths.items():
-            packed = from_binary(rows[name])[0].reshape(-1, width)
-            whole = np.zeros((len(packed), 8), np.uint8)
-            whole[:, :width] = packed
-            records[name] = whole.view("<i8").ravel()
+            packed = from_binary(rows[name])[0].view(f"V{width}")
+            records[name] = np.zeros(len(packed), "<i8")
+            _low_bytes(records[name], width)[:] = packed
         return records
 
-    def reduce(
-        self,
-        packed: DataFrame,
-        combine: Callable[[int, Iterator[Records]], Iterator[pa.RecordBatch]],
-        schema: str,
-    ) -> DataFrame:
-        """Pass each bucket's number and records to ``combine``, in portions of bounded size."""
 
-        def over_bucket(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            yield from combine(key[0].as_py(), map(self.unpack, portions(batches, _PORTION_BYTES)))
+def reduce_buckets(
+    packing: Packing,
+    packed: DataFrame,
+    combine: Callable[[int, Iterator[Records]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Pass each bucket's number and records to ``combine``, in portions of bounded size."""
 
-        return spread(packed, "bucket").groupBy("bucket").applyInArrow(over_bucket, schema)
+    def over_bucket(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield from combine(key[0].as_py(), map(packing.unpack, portions(batches, _PORTION_BYTES)))
+
+    return spread(packed, "bucket").groupBy("bucket").applyInArrow(over_bucket, schema)
 
 
 def text_bytes(documents: DataFrame) -> int:
@@ -112,6 +112,10 @@ def with_lowest_owner(bucket: Iterator[Records]) -> Iterator[tuple[Records, np.n
         carried = {name: field[leading] for name, field in records.items()}
 
 
+def _low_bytes(values: np.ndarray, width: int) -> np.ndarray:
+    return np.ndarray(len(values), f"V{width}", values, strides=(8,))
+
+
 def _lowest_places(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     codes, distinct = pd.factorize(keys)
     lowest = np.full(len(distinct), np.iinfo(np.int64).max)

@@ -36,6 +36,7 @@ from hustings.llm.postings import (
     Records,
     bucket_count,
     bucket_of,
+    reduce_buckets,
     salt_repeats,
     text_bytes,
     with_lowest_owner,
@@ -156,7 +157,8 @@ def _routes(documents: DataFrame, min_words: int, buckets: int) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "source", "piece"])
 
     packed = map_texts(documents, windows, _WINDOWS.schema, TEXT_BYTES_PER_BUCKET)
-    shared = _WINDOWS.reduce(packed, earlier_holders, "doc_id long, source long, piece long")
+    schema = "doc_id long, source long, piece long"
+    shared = reduce_buckets(_WINDOWS, packed, earlier_holders, schema)
     pieces = F.collect_list("piece").alias("pieces")
     return shared.distinct().groupBy("doc_id", "source").agg(pieces)
 

@@ -11,6 +11,7 @@ from tests.llm.corpora import documents_of, odd_documents, split_words
 from tests.support import assert_rows, tuples
 
 END = ""
+CACHE_LINE_BYTES = 64
 
 
 def tokens(text: str | None) -> list[str]:
@@ -77,7 +78,7 @@ def test_scores_follow_exact_counts_however_little_may_be_broadcast(spark, limit
     documents = documents_of(spark, list(enumerate(training)))
     model = train_language_model(documents, max_filter_bytes=limit)
     (words, _), _ = model.shared.value
-    assert words.nbytes <= limit + 8
+    assert words.nbytes <= limit + CACHE_LINE_BYTES
     assert (model.rare_shards is None) == (limit == 1 << 20)
 
     scored = sorted(tuples(score_texts(documents_of(spark, list(enumerate(texts))), model)))
@@ -97,7 +98,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     keys = np.arange(40_000, dtype=np.uint64)
     levels = np.tile([0, 1, 1, 2, 9], 8_000)
     words = build_shard(keys, levels)
-    read = probe_levels(words, np.array([0, len(words)]), keys, np.full(len(keys), 99))
+    read = probe_levels(words, np.array([0, len(words)]), keys)
     assert (read >= levels).all()
     assert (read > levels).mean() < 0.015
 
