@@ -34,7 +34,7 @@ def length_as_digest():
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd rows", "no rows"])
 def test_groups_equal_brute_force(spark, tmp_path, rows):
     documents_of(spark, rows).write.parquet(f"{tmp_path}/in box")
-    assert_rows(exact_copies(spark, f"{tmp_path}/in box"), brute_force(rows))
+    assert_rows(exact_copies(spark, f"{tmp_path}/in box").drop("first_id"), brute_force(rows))
 
 
 @pytest.mark.parametrize("digest", [text_sha256, length_as_digest])
