@@ -83,8 +83,7 @@ def _forest(trees: PageTrees) -> Forest:
     plain = np.rint(lengths * (1 - trees.linked)).astype(np.int64)
     landmarks = (trees.tagged("article", "main") | (trees.hints == Hint.ARTICLE)) & ~marked
     unmarked = ~trees.within(marked)
-    titles = trees.tagged("h1") * (1 + trees.below(plain))
-    headline = _best(trees, titles > 0, titles, unmarked, trees.within(landmarks))
+    headline = _headline(trees, plain, unmarked, trees.within(landmarks))
     prose = _own_prose(trees, plain)
     core = _best(trees, prose > 0, prose, trees.within(landmarks), unmarked)
     # The smallest element that holds the headline and some text besides.
@@ -114,6 +113,7 @@ def _forest(trees: PageTrees) -> Forest:
         8 * kind + share(trees.below(plain), trees.per_page(plain)),
         8 * kind + share(prose, trees.below(plain)),
         5 * kind + to_landmark,
+        30 * unmarked + 5 * to_headline + to_landmark,
         6 * kind + to_headline,
         6 * kind + to_core,
         6 * kind + to_story,
@@ -127,6 +127,17 @@ def _forest(trees: PageTrees) -> Forest:
     return Forest(features, trees.parents, trees.depths)
 
 
+def _headline(
+    trees: PageTrees, plain: np.ndarray, unmarked: np.ndarray, in_landmark: np.ndarray
+) -> np.ndarray:
+    """Flag each page's likeliest headline, which unlike a site's name leads unlinked text."""
+    leaves = np.flatnonzero(trees.tagged(TEXT))
+    leads_text = np.append(trees.linked[leaves] < 0.5, False)[np.searchsorted(leaves, trees.ends)]
+    top = trees.tagged("h1")
+    eligible = top & in_landmark | trees.tagged("h1", "h2") & unmarked & leads_text
+    return _best(trees, eligible, top * trees.below(plain), unmarked, in_landmark, top)
+
+
 def _own_prose(trees: PageTrees, plain: np.ndarray) -> np.ndarray:
     """Credit unlinked text to the element that holds it, or to the one that holds its paragraph."""
     leaves = np.flatnonzero(plain)

@@ -8,7 +8,7 @@ furniture in the middle of the text.
 from random import Random
 
 
-def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 1_000, seed: int = 0) -> list[tuple[str, str]]:
     """Return pairs of a page's HTML and its main text; the same seed gives the same pages."""
     chance = Random(seed)
     return [_Layout(chance).page() for _ in range(count)]
@@ -33,7 +33,7 @@ class _Layout:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         elif self._maybe(0.4):
             columns = [self._box("div", "row content has-sidebar", "".join(columns))]
-        top = self._some(0.5, self._notice, self._masthead, self._menu, self._advert)
+        top = self._some(0.65, self._notice, self._masthead, self._menu, self._advert)
         bottom = self._some(0.3, self._advert, self._form) + self._some(0.9, self._footer)
         body = top + "".join(columns) + bottom + self._some(0.2, self._notice)
         if self._maybe(0.3):
@@ -41,7 +41,7 @@ class _Layout:
         return f"<html><body>{body}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
-        headline = self._content(self._pick("h1 h1 h1 h1 h2"), 1, 12) if self._maybe(0.85) else ""
+        headline = self._content(self._pick("h1 h1 h2"), 1, 12) if self._maybe(0.8) else ""
         if headline and self._maybe(0.2):
             headline = self._box("header", "entry-header title", headline)
         style = self._pick("p p p p div br")
@@ -83,7 +83,7 @@ class _Layout:
 
     def _masthead(self) -> str:
         name = self._links(1) if self._maybe(0.5) else self._words(1, 3)
-        tag = self._pick("h1 div div p")
+        tag = self._pick("h1 h1 div div p")
         inner = f"<{tag}>{name}</{tag}>" + self._some(0.5, self._remark, self._menu)
         return self._box("header", "masthead site-header header top", inner)
 

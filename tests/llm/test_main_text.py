@@ -26,6 +26,8 @@ LAYOUTS = {
     "nameless": f"""<div class="c1">{LINKS}</div><div class="c2"><div class="c3">{ARTICLE}</div>
         <div class="c4"><h3>Comments</h3><div><div>ann</div><p>{RANT}</p></div>
         <div><div>bob</div><p>Good news.</p></div></div></div><div class="c5">The Gazette</div>""",
+    "the site's name is the only h1": f"""<div><h1>The Gazette</h1></div><div>{LINKS}</div>
+        <div>{ARTICLE.replace("h1", "h2")}</div><div><p>The Gazette</p></div>""",
     "table": f"""<table><tr><td>{LINKS}<td>{ARTICLE}<td><ul><li>{LINKS}</ul></table>
         <center>The Gazette</center>""",
     "furniture inside the article": f"""<article><header><h1>Bridge to reopen</h1></header>
