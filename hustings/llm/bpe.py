@@ -10,11 +10,9 @@ import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -34,6 +32,7 @@ from hustings.llm.batches import text_function
 
 # How byte-level tokenizers cut text into the pieces that merges never cross.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN_WORD = r"\A ?\pL+\z"
 # The bytes that stand for themselves in a vocabulary file; the others count up from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _NONE = -1
@@ -121,7 +120,8 @@ class _PairIndex:
 
     def __init__(self, vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray):
         self._vocabulary = vocabulary
-        self._ranks = pd.Index(_pair_keys(vocabulary.left, vocabulary.right))
+        pairs = _pair_keys(vocabulary.left, vocabulary.right)
+        self._pairs, self._ranks = np.unique(pairs, return_index=True)
         # One spare slot at the end stands for the missing neighbour at both ends of a piece.
         self._ids = np.append(ids, np.int32(_NONE))
         self._after = np.arange(1, len(ids) + 2, dtype=np.int32)
@@ -139,12 +139,14 @@ class _PairIndex:
 
     def _list(self, positions: np.ndarray) -> None:
         keys = _pair_keys(self._ids[positions], self._ids[self._after[positions]])
-        ranks = self._ranks.get_indexer(keys)
-        known = np.flatnonzero(ranks >= 0)
-        known = known[np.argsort(ranks[known])]
-        ranks, positions = ranks[known], positions[known]
-        bounds = run_offsets(ranks)
-        for rank, (start, end) in zip(ranks[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
+        order = keys.argsort()
+        keys, positions = keys[order], positions[order]
+        bounds = run_offsets(keys)
+        pairs = keys[bounds[:-1]]
+        places = self._pairs.searchsorted(pairs)
+        known = self._pairs.take(places, mode="clip") == pairs
+        listed = self._ranks[places[known]], bounds[:-1][known], bounds[1:][known]
+        for rank, start, end in zip(*(column.tolist() for column in listed)):
             if rank not in self._positions:
                 heapq.heappush(self._active, rank)
             self._positions.setdefault(rank, []).append(positions[start:end])
@@ -174,27 +176,45 @@ class _PairIndex:
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.astype(np.int64) * 0x9E3779B1 + right
+    return (left.astype(np.int64) << 32) + right
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Cut texts into chunks and those into pieces, handling each different one only once."""
     data, bounds = from_binary(texts)
-    # No piece goes on over a space that follows a visible ASCII character.
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    cuts = _safe_cuts(data, vocabulary)
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     chunks = to_binary(data, cuts).dictionary_encode()
-    split = pa.array(_split(chunks.dictionary, vocabulary), pa.list_(pa.string()))
-    pieces, piece_offsets = from_lists(split)
+    pieces, piece_offsets = from_lists(_split(chunks.dictionary, vocabulary))
     pieces = pieces.dictionary_encode()
     of_pieces = _encode_pieces(pieces.dictionary, vocabulary)
     of_chunks = _concatenated(of_pieces.take(pieces.indices), piece_offsets)
     return _concatenated(of_chunks.take(chunks.indices), np.searchsorted(cuts, bounds))
 
 
-def _split(chunks: pa.BinaryArray, vocabulary: Vocabulary) -> Iterator[list[str]]:
+def _safe_cuts(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Flag places that no piece spans: where a space follows visible ASCII, or a stop a letter."""
+    before, after = data[:-1], data[1:]
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (after == ord(" ")) & (before > 0x20) & (before < 0x7F)
+    follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    for stop in set(".,") - set("".join(vocabulary.special_ids)):
+        cuts[1:-1] |= follows_letter & (after == ord(stop))
+    return cuts
+
+
+def _split(chunks: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
+    """List the pieces of each chunk; most chunks are one plain word and need no further look."""
+    strings = chunks.view(pa.string())
+    plain = pc.match_substring_regex(strings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    words = to_lists(strings.filter(plain), np.arange(plain.sum() + 1))
+    others = pa.array(_pieces(chunks.filter(~plain), vocabulary), words.type)
+    places = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
+    return pa.concat_arrays([words, others]).take(places)
+
+
+def _pieces(chunks: pa.BinaryArray, vocabulary: Vocabulary) -> Iterator[list[str]]:
     find_pieces = regex.compile(_PIECE).findall
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
