@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm.arrays import run_offsets
@@ -14,12 +14,25 @@ from hustings.operators.partitions import spread
 from hustings.operators.rows import union_all
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python a few megabytes at a time, unless the session sets its own limit.
+
+    The limit has to stay set, since a plan reads it only when it runs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows into runs of about ``slice_bytes`` of text; a single text is never cut."""
+    """Cut rows into even runs of about ``slice_bytes`` of text; a single text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    for start, end in pairwise(run_offsets(ends // slice_bytes).tolist()):
+    total = int(ends.max(initial=0))
+    count = max(round(total / slice_bytes), 1)
+    for start, end in pairwise(run_offsets(ends * count // (total + 1)).tolist()):
         yield slice(start, end)
 
 
@@ -27,6 +40,7 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """Make a column function of one that gives a value for each text of an array."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -45,6 +59,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of ``rows``, which have a column ``text``, by any number of others."""
+    use_small_batches(rows.sparkSession)
 
     def over_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

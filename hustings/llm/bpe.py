@@ -28,7 +28,7 @@ from hustings.llm.arrays import (
     to_lists,
     to_structs,
 )
-from hustings.llm.batches import text_function
+from hustings.llm.batches import BATCH_BYTES, text_function
 
 # How byte-level tokenizers cut text into the pieces that merges never cross.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,7 +36,6 @@ _PLAIN_WORD = r"\A ?\pL+\z"
 # The bytes that stand for themselves in a vocabulary file; the others count up from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _NONE = -1
-_SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. No special token is added, but one that is spelt out in
     the text gets its id. Rows are independent, so repeated rows and null ids stay as they are.
     """
-    ids = text_function(lambda texts: _encode(texts, vocabulary), "array<int>", _SLICE_BYTES)
+    ids = text_function(lambda texts: _encode(texts, vocabulary), "array<int>", BATCH_BYTES)
     return documents.withColumn("ids", ids("text"))
 
 
@@ -110,7 +109,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
         ids = _encode(texts, vocabulary)
         return to_structs(ids=ids, decoded=_decode(ids, vocabulary))
 
-    result = text_function(both, "struct<ids: array<int>, decoded: string>", _SLICE_BYTES)
+    result = text_function(both, "struct<ids: array<int>, decoded: string>", BATCH_BYTES)
     coded = documents.withColumn("ids", result("text"))
     return coded.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
 

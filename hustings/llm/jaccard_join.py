@@ -30,10 +30,9 @@ from hustings.llm.arrays import (
     ranges,
     to_lists,
 )
-from hustings.llm.batches import map_texts, visit
+from hustings.llm.batches import BATCH_BYTES, SLICE_BYTES, map_texts, visit
 from hustings.llm.documents import document_key, keep_once, text_sha256
 from hustings.llm.postings import (
-    TEXT_BYTES_PER_BUCKET,
     Packing,
     Records,
     bucket_count,
@@ -164,7 +163,7 @@ def _shared_counts(documents: DataFrame, similarity: Similarity, buckets: int) -
             yield from counts.rename_columns({"key_count": "shared"}).to_batches()
 
     texts = documents.select("owner", "text")
-    packed = map_texts(texts, postings, _SHINGLES.schema, TEXT_BYTES_PER_BUCKET)
+    packed = map_texts(texts, postings, _SHINGLES.schema, 2 * SLICE_BYTES)
     partial_counts = reduce_buckets(_SHINGLES, packed, sharers, "owner long, shared long")
     return partial_counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
@@ -232,7 +231,7 @@ def _probes(sets: DataFrame, index: DataFrame, buckets: int, similarity: Similar
 
     possible = map_texts(sets.select("set_id", "text"), lookups, _LOOKUPS.schema)
     offer = "key long, set_id long, unit long, cost long"
-    offers = visit(index, possible, "bucket", _priced, offer, portion_bytes=8 << 20)
+    offers = visit(index, possible, "bucket", _priced, offer, BATCH_BYTES)
     return (
         spread(offers, "set_id")
         .groupBy("set_id")

@@ -31,10 +31,9 @@ from hustings.llm.arrays import (
     to_binary,
     to_lists,
 )
-from hustings.llm.batches import map_texts, visit
+from hustings.llm.batches import BATCH_BYTES, SLICE_BYTES, map_texts, visit
 from hustings.llm.bloom import BITS_PER_ENTRY, TOP_LEVEL, Scale, build_shard, probe_levels
 from hustings.llm.postings import (
-    TEXT_BYTES_PER_BUCKET,
     Packing,
     Records,
     bucket_count,
@@ -50,7 +49,6 @@ from hustings.sources.scratch import materialize
 _COUNTS = Packing(key=4, count=4)
 _PROBES = Packing(key=4, asker=8)
 _ENTRIES_PER_SHARD = 1_000_000
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -153,7 +151,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         score,
         """doc_id long, n_tokens long, n_frequent long, frequent_logs double, score double,
         others array<binary>""",
-        _SLICE_BYTES,
+        2 * SLICE_BYTES,
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     unresolved = scored.select("row", F.explode("others").alias("word"))
@@ -249,7 +247,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
         tokens = _Tokens(rows["text"])
         return pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.ids)})
 
-    partial = map_texts(texts, counts, "word binary, count long", TEXT_BYTES_PER_BUCKET)
+    partial = map_texts(texts, counts, "word binary, count long", BATCH_BYTES)
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -281,7 +279,7 @@ def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFr
             }
         )
 
-    packed = map_texts(texts, counts, _COUNTS.schema, TEXT_BYTES_PER_BUCKET)
+    packed = map_texts(texts, counts, _COUNTS.schema, BATCH_BYTES)
     schema = "bucket long, level long, n long, keys binary"
     return reduce_buckets(_COUNTS, packed, quantised, schema)
 
@@ -340,7 +338,7 @@ def _with_answers(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.record_batch(columns).filter(levels > 0)
 
     asking = documents.withColumn("asker", F.xxhash64("doc_id", "text"))
-    probes = map_texts(asking, misses, _PROBES.schema, _SLICE_BYTES)
+    probes = map_texts(asking, misses, _PROBES.schema, 2 * SLICE_BYTES)
     answers = (
         visit(model.rare_shards, probes, "bucket", answer, "asker long, key long, level short")
         .groupBy("asker")

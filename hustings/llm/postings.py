@@ -17,7 +17,7 @@ from hustings.llm.arrays import from_binary, mix, run_offsets, to_binary
 from hustings.llm.batches import portions
 from hustings.operators.partitions import shuffle_partitions, spread
 
-TEXT_BYTES_PER_BUCKET = 4 << 20
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 _PORTION_BYTES = 16 << 20
 
 Records = dict[str, np.ndarray]
@@ -75,7 +75,7 @@ def text_bytes(documents: DataFrame) -> int:
 def bucket_count(documents: DataFrame, size: int) -> int:
     """Return how many buckets the words of ``size`` bytes of text need to fill all partitions."""
     least = 4 * shuffle_partitions(documents.sparkSession)
-    return max(math.ceil(size / TEXT_BYTES_PER_BUCKET), least)
+    return max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), least)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:

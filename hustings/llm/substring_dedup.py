@@ -29,9 +29,8 @@ from hustings.llm.arrays import (
     to_lists,
     to_structs,
 )
-from hustings.llm.batches import map_texts, visit
+from hustings.llm.batches import BATCH_BYTES, map_texts, visit
 from hustings.llm.postings import (
-    TEXT_BYTES_PER_BUCKET,
     Packing,
     Records,
     bucket_count,
@@ -156,7 +155,7 @@ def _routes(documents: DataFrame, min_words: int, buckets: int) -> DataFrame:
             columns = [owners[later], owners[lowest[later]], records["piece"][later]]
             yield pa.record_batch(columns, ["doc_id", "source", "piece"])
 
-    packed = map_texts(documents, windows, _WINDOWS.schema, TEXT_BYTES_PER_BUCKET)
+    packed = map_texts(documents, windows, _WINDOWS.schema, BATCH_BYTES)
     schema = "doc_id long, source long, piece long"
     shared = reduce_buckets(_WINDOWS, packed, earlier_holders, schema)
     pieces = F.collect_list("piece").alias("pieces")
