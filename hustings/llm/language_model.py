@@ -48,6 +48,7 @@ from hustings.sources.scratch import materialize
 
 _COUNTS = Packing(key=4, count=4)
 _PROBES = Packing(key=4, asker=8)
+_BYTES_BESIDE_A_WORD = 12
 _ENTRIES_PER_SHARD = 1_000_000
 
 
@@ -88,7 +89,7 @@ def train_language_model(
     documents: DataFrame,
     smoothing: Smoothing = Smoothing(),
     max_filter_bytes: int = 96 << 20,
-    max_shared_words: int = 200_000,
+    max_word_bytes: int = 4 << 20,
 ) -> LanguageModel:
     """Count the tokens and n-grams of every whole ``text``.
 
@@ -101,7 +102,8 @@ def train_language_model(
     word_counts = _count_words(texts)
     tokens, vocabulary = word_counts.agg(F.sum("count"), F.count("*")).first()
     graded = word_counts.withColumn("grade", F.floor(4 * F.log2("count")))
-    grade, _ = _top_that_fits(dict(graded.groupBy("grade").count().collect()), max_shared_words)
+    sizes = graded.groupBy("grade").agg(F.sum(F.length("word") + _BYTES_BESIDE_A_WORD))
+    grade, _ = _top_that_fits(dict(sizes.collect()), max_word_bytes)
     frequent = graded.where(F.col("grade") >= grade).drop("grade").toArrow()
 
     grams = _count_grams(texts, smoothing, buckets)

@@ -52,7 +52,7 @@ def exact_scores(training: list[str], texts: list[str], smoothing: Smoothing) ->
 def test_the_baseline_is_exact_on_odd_rows_and_beyond_the_broadcast_words(spark):
     rows = odd_documents()
     training = rows[::2]
-    model = train_language_model(documents_of(spark, training), max_shared_words=50)
+    model = train_language_model(documents_of(spark, training), max_word_bytes=1_000)
     counts = Counter(token for _, text in training for token in tokens(text))
     assert (model.tokens, model.vocabulary) == (counts.total(), len(counts))
     total = counts.total() + len(counts) + 1
