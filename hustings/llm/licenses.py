@@ -80,8 +80,10 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def align(template: Sequence[int], words: Sequence[int], low: int, high: int) -> Alignment:
-    """Find the best local alignment that sets template word ``n`` against words ``n + low`` to
-    ``n + high`` only (Smith and Waterman's recurrence, confined to a band)."""
+    """Find the best local alignment, by Smith and Waterman's recurrence confined to a band.
+
+    Word ``n`` of the template is set only against the words from ``n + low`` to ``n + high``.
+    """
     nothing = (0, 0, 0)
     best, above = Alignment(0, 0, 0, 0), {}
     for row, wanted in enumerate(template):

@@ -77,7 +77,12 @@ def _marked(trees: PageTrees) -> np.ndarray:
 
 
 def _forest(trees: PageTrees) -> Forest:
-    """Describe each node by its markup, its text and its place in the page, in no language."""
+    """Describe each node by its markup, its text and its place in the page, in no language.
+
+    Places are told from the page's ``headline``, its ``core`` (the element with the most prose of
+    its own) and its ``story`` (the smallest element with the headline and some text besides). Each
+    slot combines two or three small numbers into one feature.
+    """
     leaves, marked = trees.tagged(TEXT), _marked(trees)
     lengths = np.fromiter(map(len, trees.texts), np.int64)
     plain = np.rint(lengths * (1 - trees.linked)).astype(np.int64)
@@ -86,7 +91,6 @@ def _forest(trees: PageTrees) -> Forest:
     headline = _headline(trees, plain, unmarked, trees.within(landmarks))
     prose = _own_prose(trees, plain)
     core = _best(trees, prose > 0, prose, trees.within(landmarks), unmarked)
-    # The smallest element that holds the headline and some text besides.
     grown = (trees.below(headline) > 0) & (trees.below(plain * ~trees.within(headline)) > 0)
     story = _best(trees, grown, trees.depths)
 
@@ -157,7 +161,11 @@ def _best(trees: PageTrees, eligible: np.ndarray, *merits: np.ndarray) -> np.nda
 
 
 def _relation(trees: PageTrees, chosen: np.ndarray) -> np.ndarray:
-    """Say where each node is from its page's chosen one, if there is one, as a number below 6."""
+    """Say where each node is from its page's chosen one, as a number below 6.
+
+    In order: the page has none, or the node holds it, is inside it, comes before it, is a later
+    sibling of it, or comes later elsewhere.
+    """
     places = np.arange(len(chosen))
     holds = trees.below(chosen) > 0
     beside = holds[trees.parents] & (trees.depths == trees.per_page(chosen * trees.depths))
