@@ -79,6 +79,17 @@ def test_extra_handle_columns_reach_the_warehouse(spark, tables_of, tmp_path):
     assert_rows(spark.table("wide.twitter_handles"), [(7, "ann", None, 5)])
 
 
+def test_mirroring_and_merging_contacts(spark, tables_of):
+    folder = tables_of(
+        contacts=[{"id": n, "is_deleted": 0} for n in (1, 2)],
+        social_handles=[(1, "ann"), (2, "ann")],
+    )
+    main(["mirror", "--data", folder, "--warehouse", "copies", "--tables", "contacts"])
+    main(["merge-duplicates", "--data", folder, "--warehouse", "merged"])
+    assert_rows(spark.table("copies.contacts")["id", "is_deleted"], [(1, 0), (2, 0)])
+    assert_rows(spark.table("merged.contacts")["id", "is_deleted"], [(1, 0), (2, 1)])
+
+
 def test_publishing_the_lookup_from_a_wide_postcode_file(spark, tables_of, tmp_path):
     (tmp_path / "national.csv").write_text("pcon,pcd2,pcd\nA,x,N1 1AA\nB,y,N2 2BB\n")
     source = [f"{tmp_path}/national.csv", "--data", tables_of(area_codes=[(70, "A")])]
