@@ -22,19 +22,18 @@ _PATTERN_BITS = 13
 
 @dataclass(frozen=True)
 class Scale:
-    """Level 1 begins at the count ``least``, and each further level at ``base`` times as much."""
+    """Level 1 begins at a count of one, and each further level at ``base`` times as much."""
 
-    least: int = 2
     base: float = 2.0
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
-        """Quantise counts; those below ``least`` get level 0."""
-        steps = np.floor(np.log(counts / self.least) / np.log(self.base) + 1e-9)
-        return np.maximum(steps + 1, 0).astype(np.int64)
+        """Quantise counts; only a count of zero gets level 0."""
+        steps = np.floor(np.log(np.maximum(counts, 1)) / np.log(self.base) + 1e-9)
+        return steps.astype(np.int64) + (counts > 0)
 
     def counts(self, levels: np.ndarray) -> np.ndarray:
         """Return the middle of the counts that each level stands for."""
-        lowest = self.least * self.base ** np.arange(levels.max(initial=0))
+        lowest = self.base ** np.arange(levels.max(initial=0))
         return np.append(0, (lowest * (1 + self.base) - 1) / 2)[levels]
 
 

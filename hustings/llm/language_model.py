@@ -10,6 +10,7 @@ Exact word counts are kept beside the filter, and give every text an add-one uni
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from hustings.llm.arrays import (
     GOLDEN,
     from_binary,
-    from_lists,
     list_sums,
     mix,
     offsets_of,
@@ -41,13 +41,15 @@ from hustings.llm.postings import (
     reduce_buckets,
     text_bytes,
 )
-from hustings.llm.steps import stored_step
+from hustings.llm.steps import FREE_SHUFFLES, stored_step
 from hustings.llm.words import Words, span_hashes
 from hustings.operators.joins import skew_join
-from hustings.sources.scratch import materialize
+from hustings.operators.partitions import spread
+from hustings.session import temporary_settings
+from hustings.sources.scratch import materialize, scratch_path, scratch_scope
 
 _COUNTS = Packing(key=4, count=4)
-_PROBES = Packing(key=4, asker=8)
+_PROBES = Packing(key=4)
 _BYTES_BESIDE_A_WORD = 12
 _ENTRIES_PER_SHARD = 1_000_000
 
@@ -57,14 +59,15 @@ class Smoothing:
     """Interpolation of each order with the one below it.
 
     A context's own counts get at most ``weight``, and half of that if it was seen ``patience``
-    times. The default scale leaves out n-grams seen once, which would mostly let a training
-    document recognise itself.
+    times. Together they also give up ``discount`` sightings to the order below, which damps the
+    rare contexts by which a training document would recognise itself.
     """
 
     order: int = 3
     weight: float = 0.2
     patience: float = 5.0
     scale: Scale = Scale()
+    discount: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -106,13 +109,18 @@ def train_language_model(
     grade, _ = _top_that_fits(dict(sizes.collect()), max_word_bytes)
     frequent = graded.where(F.col("grade") >= grade).drop("grade").toArrow()
 
-    grams = _count_grams(texts, smoothing, buckets)
-    entries = dict(grams.groupBy("level").agg(F.expr("sum(level * n)")).collect())
-    lowest, held = _top_that_fits(entries, 8 * max_filter_bytes // BITS_PER_ENTRY)
-    bloom = _gather(grams.where(F.col("level") >= lowest), 1 + held // _ENTRIES_PER_SHARD)
-    rare = _shards(grams.where(F.col("level") < lowest), buckets).toDF("bucket", "bits")
-    rare_shards = materialize(rare) if held < sum(entries.values()) else None
-    shared = documents.sparkSession.sparkContext.broadcast((bloom, frequent.combine_chunks()))
+    spark, rare_shards = documents.sparkSession, None
+    rare_path = scratch_path(spark, "rare_shards")
+    with scratch_scope(spark), temporary_settings(spark, FREE_SHUFFLES):
+        grams = _count_grams(texts, smoothing, buckets)
+        entries = dict(grams.groupBy("level").agg(F.expr("sum(level * n)")).collect())
+        lowest, held = _top_that_fits(entries, 8 * max_filter_bytes // BITS_PER_ENTRY)
+        bloom = _gather(grams.where(F.col("level") >= lowest), 1 + held // _ENTRIES_PER_SHARD)
+        if held < sum(entries.values()):
+            rare = _shards(grams.where(F.col("level") < lowest), buckets).toDF("bucket", "bits")
+            rare.write.parquet(rare_path)
+            rare_shards = spark.read.schema(rare.schema).parquet(rare_path)
+    shared = spark.sparkContext.broadcast((bloom, frequent.combine_chunks()))
     return LanguageModel(
         smoothing, tokens or 0, vocabulary, buckets, lowest, shared, word_counts, rare_shards
     )
@@ -129,11 +137,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     smoothing, buckets, shared = model.smoothing, model.buckets, model.shared
     total = model.tokens + model.vocabulary + 1
+    top = int(smoothing.scale.levels(np.array(model.tokens)))
+    unshared = 0 if model.rare_shards is None else min(model.lowest_shared_level - 1, top)
+    level_type, bucket_type = np.min_scalar_type(top), np.min_scalar_type(buckets)
 
     def score(rows: pa.RecordBatch) -> pa.RecordBatch:
         (bloom, frequent), tokens = shared.value, _Tokens(rows["text"])
-        levels = _read_levels(tokens, smoothing.order, buckets, bloom, rows["answers"])
-        chances = _smoothed(levels, smoothing, total)
+        keys, levels = _read_levels(tokens, smoothing.order, buckets, bloom, unshared, top)
+        if unshared:
+            outcome = _open_questions(keys, levels, tokens.offsets, unshared, bucket_type)
+        else:
+            outcome = {"score": _scores(levels, tokens.offsets, smoothing, total)}
         places = pc.index_in(tokens.words, frequent["word"])
         counts = frequent["count"].take(places).fill_null(0).to_numpy()[tokens.ids]
         others = tokens.words.take(tokens.ids[counts == 0])
@@ -143,16 +157,32 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 "n_tokens": np.diff(tokens.offsets),
                 "n_frequent": list_sums(counts > 0, tokens.offsets),
                 "frequent_logs": list_sums(np.log10(counts + 1), tokens.offsets),
-                "score": list_sums(np.log10(chances), tokens.offsets),
                 "others": to_lists(others, offsets_of(counts == 0)[tokens.offsets]),
+                **outcome,
             }
         )
 
+    def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.sort_by("row")
+        answers = answers.sort_by([("bucket", "ascending"), ("row", "ascending")])
+        levels = _unpacked(texts["levels"].combine_chunks(), level_type).copy()
+        sent_to = _unpacked(texts["buckets"].combine_chunks(), bucket_type)
+        sent = np.argsort(sent_to, kind="stable")
+        asked = _missed(levels, unshared)[sent]
+        # A bucket without rare n-grams has no shard, and so does not answer.
+        answered = np.isin(sent_to[sent], answers["bucket"].to_numpy())
+        levels[asked[~answered]] = 0
+        levels[asked[answered]] = _unpacked(answers["levels"].combine_chunks(), level_type)
+        offsets = offsets_of(texts["n_tokens"].to_numpy())
+        scores = _scores(levels.reshape(-1, smoothing.order), offsets, smoothing, total)
+        return pa.table({"row": texts["row"], "score": scores})
+
+    last = "place long, levels binary, buckets binary, keys binary" if unshared else "score double"
     scored = map_texts(
-        _with_answers(documents.select(F.col("doc_id").cast("long"), "text"), model),
+        documents.select(F.col("doc_id").cast("long"), "text"),
         score,
-        """doc_id long, n_tokens long, n_frequent long, frequent_logs double, score double,
-        others array<binary>""",
+        f"""doc_id long, n_tokens long, n_frequent long, frequent_logs double,
+        others array<binary>, {last}""",
         2 * SLICE_BYTES,
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -162,6 +192,13 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_others"), F.expr("sum(log10(count + 1)) AS other_logs"))
     )
+    if unshared:
+        asking = scored.withColumn("block", F.col("row") - F.col("place"))
+        answers = _ask_shards(asking, model.rare_shards, unshared, level_type, bucket_type)
+        waiting = asking.select("block", "row", "n_tokens", "levels", "buckets")
+        waiting, answers = (spread(side, "block").groupBy("block") for side in (waiting, answers))
+        scores = waiting.cogroup(answers).applyInArrow(finish, "row long, score double")
+        scored = scored.join(materialize(scores), "row")
     return scored.join(others, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
@@ -210,37 +247,40 @@ def _keys(buckets: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
 
 
 def _read_levels(
-    tokens: _Tokens, order: int, buckets: int, bloom: tuple, answers: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield for each length the levels of the n-grams and of their contexts.
+    tokens: _Tokens, order: int, buckets: int, bloom: tuple, unshared: int, top: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the keys and levels of the n-grams, with a row per token and a column per length.
 
     An n-gram is no more frequent than its two parts, which saves probes and false positives.
+    One that the filter lacks gets the highest level that it may still have, ``unshared``.
     """
-    rare_keys, rare_levels = (field.to_numpy() for field in from_lists(answers)[0].flatten())
-    rare = pd.Series(rare_levels).groupby(rare_keys.view(np.uint64)).max()
-    levels = np.full(len(tokens.ids), TOP_LEVEL, np.int16)
-    for keys, exists in tokens.grams(order, buckets):
-        contexts = np.roll(levels, 1) * exists
-        bounds = np.minimum(levels, contexts)
-        asked = np.flatnonzero(bounds)
-        codes, distinct = pd.factorize(keys[asked])
-        found = probe_levels(*bloom, distinct)
-        if len(rare):
-            found = np.maximum(found, rare.reindex(distinct, fill_value=0).to_numpy())
-        levels = np.zeros_like(bounds)
-        levels[asked] = np.minimum(found[codes], bounds[asked])
-        yield levels, contexts
-
-
-def _smoothed(
-    levels: Iterator[tuple[np.ndarray, np.ndarray]], smoothing: Smoothing, total: int
+    keys = np.empty((len(tokens.ids), order), np.uint64)
+    levels = np.empty(keys.shape, np.min_scalar_type(top))
+    bounds = np.full(len(keys), top, np.int16)
+    for column, (own, exists) in enumerate(tokens.grams(order, buckets)):
+        bounds = np.minimum(bounds, np.roll(bounds, 1)) * exists
+        asked = np.flatnonzero(bounds > unshared)
+        codes, distinct = pd.factorize(own[asked])
+        found = np.maximum(probe_levels(*bloom, distinct), unshared)
+        bounds[asked] = np.minimum(found[codes], bounds[asked])
+        keys[:, column], levels[:, column] = own, bounds
+    return keys, levels
+
+
+def _scores(
+    levels: np.ndarray, offsets: np.ndarray, smoothing: Smoothing, total: int
 ) -> np.ndarray:
-    chances = np.minimum((smoothing.scale.counts(next(levels)[0]) + 1) / total, 1)
-    for own, context in levels:
-        seen = smoothing.scale.counts(context)
-        trust = smoothing.weight / (seen + smoothing.patience)
-        chances = trust * smoothing.scale.counts(own) + (1 - trust * seen) * chances
-    return chances
+    """Return the log probability of each text from the levels of its n-grams."""
+    positions = ranges(0, np.diff(offsets))
+    own = smoothing.scale.counts(levels[:, 0])
+    chances = np.minimum((own + 1) / total, 1)
+    for column in range(1, smoothing.order):
+        seen = np.roll(own, 1) * (positions >= column - 1)
+        own = np.minimum(smoothing.scale.counts(levels[:, column]), np.minimum(own, seen))
+        kept = np.maximum(seen - smoothing.discount, 0)
+        trust = smoothing.weight * kept / (seen + smoothing.patience)
+        chances += trust * (own / np.maximum(seen, 1) - chances)
+    return list_sums(np.log10(chances), offsets)
 
 
 @stored_step
@@ -269,15 +309,14 @@ def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFr
         for records in portions:
             keys, seen = _totals(np.append(keys, records["key"]), np.append(seen, records["count"]))
         levels = smoothing.scale.levels(seen)
-        kept = np.flatnonzero(levels)
-        kept = kept[np.argsort(levels[kept])]
-        runs = run_offsets(levels[kept])
+        by_level = np.argsort(levels.astype(np.int16), kind="stable")
+        runs = run_offsets(levels[by_level])
         yield pa.record_batch(
             {
                 "bucket": np.full(len(runs) - 1, bucket),
-                "level": levels[kept[runs[:-1]]],
+                "level": levels[by_level[runs[:-1]]],
                 "n": np.diff(runs),
-                "keys": to_binary(keys[kept].astype("<u4"), 4 * runs),
+                "keys": to_binary(keys[by_level].astype("<u4"), 4 * runs),
             }
         )
 
@@ -316,34 +355,59 @@ def _gather(grams: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(shards), offsets_of([len(shard) for shard in shards])
 
 
-def _with_answers(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``answers``: the levels of the n-grams of each text that only the rare shards know."""
-    if model.rare_shards is None:
-        nothing = F.lit(None).cast("array<struct<key: long, level: short>>")
-        return documents.withColumn("answers", nothing)
-    order, buckets, shared = model.smoothing.order, model.buckets, model.shared
-    lowest = model.lowest_shared_level
-
-    def misses(rows: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, packed = _Tokens(rows["text"]), []
-        askers = np.repeat(rows["asker"].to_numpy(), np.diff(tokens.offsets))
-        for keys, exists in tokens.grams(order, buckets):
-            missed = exists & (probe_levels(*shared.value[0], keys, lowest) < lowest)
-            packed.append(_PROBES.pack(keys[missed] >> 32, key=keys[missed], asker=askers[missed]))
-        return pa.concat_batches(packed)
+def _open_questions(
+    keys: np.ndarray, levels: np.ndarray, offsets: np.ndarray, unshared: int, bucket_type: np.dtype
+) -> dict[str, np.ndarray | pa.Array]:
+    """Return each text's place in its slice, its levels so far and its keys for the rare shards."""
+    missed, bounds = _missed(levels, unshared), offsets * levels.shape[1]
+    keys, cuts = keys.take(missed), np.searchsorted(missed, bounds)
+    return {
+        "place": np.arange(len(offsets) - 1),
+        "levels": _packed(levels.ravel(), bounds),
+        "buckets": _packed((keys >> 32).astype(bucket_type), cuts),
+        "keys": _packed(keys.astype("<u4"), cuts),
+    }
+
+
+@stored_step
+def _ask_shards(
+    asking: DataFrame, shards: DataFrame, unshared: int, level_type: np.dtype, bucket_type: np.dtype
+) -> DataFrame:
+    """Return the ``levels`` that a ``bucket`` gives the texts of a ``block`` from a ``row`` on.
+
+    Levels come back in the order asked, so neither a probe nor its answer has to name its text.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, rows = batch["block"].to_numpy(), batch["row"].to_numpy()
+            for start, end in pairwise(run_offsets(blocks, rows - np.arange(len(rows))).tolist()):
+                buckets = _unpacked(batch["buckets"][start:end], bucket_type)
+                packed = _PROBES.pack(buckets, key=_unpacked(batch["keys"][start:end], "<u4"))
+                packed = packed.append_column("block", pa.repeat(blocks[start], len(packed)))
+                yield packed.append_column("row", pa.repeat(rows[start], len(packed)))
 
     def answer(shard: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
-        bits, records = np.frombuffer(shard["bits"][0].as_py(), np.uint64), _PROBES.unpack(probes)
-        keys = _keys(shard["bucket"][0].as_py(), records["key"])
-        levels = probe_levels(bits, offsets_of([len(bits)]), keys, lowest - 1)
-        columns = {"asker": records["asker"], "key": keys.view(np.int64), "level": levels}
-        return pa.record_batch(columns).filter(levels > 0)
-
-    asking = documents.withColumn("asker", F.xxhash64("doc_id", "text"))
-    probes = map_texts(asking, misses, _PROBES.schema, 2 * SLICE_BYTES)
-    answers = (
-        visit(model.rare_shards, probes, "bucket", answer, "asker long, key long, level short")
-        .groupBy("asker")
-        .agg(F.collect_set(F.struct("key", "level")).alias("answers"))
-    )
-    return skew_join(asking, materialize(answers), "asker", "left").drop("asker")
+        bits = np.frombuffer(shard["bits"][0].as_py(), np.uint64)
+        hashes, bounds = from_binary(probes["key"])
+        keys = _keys(shard["bucket"][0].as_py(), hashes.view("<u4"))
+        levels = probe_levels(bits, offsets_of([len(bits)]), keys, unshared).astype(level_type)
+        askers = probes.select(["block", "row", "bucket"])
+        return askers.append_column("levels", _packed(levels, bounds // 4))
+
+    questions = asking.select("block", "row", "buckets", "keys")
+    probes = questions.mapInArrow(ask, f"{_PROBES.schema}, block long, row long")
+    schema = "block long, row long, bucket long, levels binary"
+    return visit(shards, probes, "bucket", answer, schema)
+
+
+def _missed(levels: np.ndarray, unshared: int) -> np.ndarray:
+    return np.flatnonzero((levels > 0) & (levels <= unshared))
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return to_binary(values, offsets * values.itemsize)
+
+
+def _unpacked(strings: pa.Array, dtype: np.dtype | str) -> np.ndarray:
+    return from_binary(strings)[0].view(dtype)

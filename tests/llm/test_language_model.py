@@ -42,8 +42,10 @@ def exact_scores(training: list[str], texts: list[str], smoothing: Smoothing) ->
     def log_chance(ending: list[tuple]) -> float:
         chance = (seen[ending[0]] + 1) / total
         for gram in ending[1:]:
-            trust = smoothing.weight / (seen[gram[:-1]] + smoothing.patience)
-            chance = trust * seen[gram] + (1 - trust * seen[gram[:-1]]) * chance
+            if context := seen[gram[:-1]]:
+                kept = context - smoothing.discount
+                trust = smoothing.weight * kept / (context + smoothing.patience)
+                chance = trust * seen[gram] / context + (1 - trust) * chance
         return math.log10(chance)
 
     return [sum(map(log_chance, grams(text))) for text in texts]
@@ -88,6 +90,32 @@ def test_scores_follow_exact_counts_however_little_may_be_broadcast(spark, limit
     assert (scores[:20] > scores[20:]).all()
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_words_and_phrases_seen_once_count(spark, limit):
+    model = train_language_model(documents_of(spark, [(0, "a b")]), max_filter_bytes=limit)
+    scored = score_texts(documents_of(spark, [(1, "a b"), (2, "b a"), (3, "x y")]), model)
+    trust, word = 0.2 * 0.25 / 6, 2 / 7
+    pair = trust + (1 - trust) * word
+    triple = trust + (1 - trust) * pair
+    chances = {1: pair * triple**2, 2: ((1 - trust) * word) ** 3, 3: (1 - trust) / 7 / 7 * word}
+    assert_rows(scored.select("doc_id", "score"), [(n, math.log10(p)) for n, p in chances.items()])
+
+
+def test_answers_of_the_rare_shards_reach_their_own_tokens(spark):
+    common = "the same old line"
+    training = [common] * 8 + [" ".join(walk(seed, 20)) for seed in range(30)]
+    model = train_language_model(
+        documents_of(spark, list(enumerate(training))), max_filter_bytes=300
+    )
+    assert 1 < model.lowest_shared_level <= 4
+    for texts in [*training, None, "", "w1 unseen w7"], [common]:
+        documents = documents_of(spark, list(enumerate(texts)))
+        scored = sorted(tuples(score_texts(documents, model).select("doc_id", "score")))
+        expected = exact_scores(training, texts, model.smoothing)
+        errors = np.abs(np.array([score for _, score in scored]) / expected - 1)
+        assert np.median(errors) < 1e-9 and errors.max() < 0.03
+
+
 def test_no_rows(spark):
     model = train_language_model(documents_of(spark, []))
     assert_rows(score_texts(documents_of(spark, []), model), [])
@@ -104,5 +132,5 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
 
 
 def test_levels_are_logarithmic():
-    assert Scale().levels(np.array([1, 2, 3, 4, 7, 8, 2**30])).tolist() == [0, 1, 1, 2, 2, 3, 30]
-    assert Scale().counts(np.array([0, 1, 2])).tolist() == [0, 2.5, 5.5]
+    assert Scale().levels(np.array([1, 2, 3, 4, 7, 8, 2**30])).tolist() == [1, 2, 2, 3, 3, 4, 31]
+    assert Scale().counts(np.array([0, 1, 2, 3])).tolist() == [0, 1, 2.5, 5.5]
