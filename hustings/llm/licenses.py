@@ -52,6 +52,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]],
     min_coverage: float = 0.9,
     band: int = 16,
+    min_words: int = 25,
 ) -> DataFrame:
     """Return a row for each place at which a whole ``text`` holds the wording of a licence.
 
@@ -59,6 +60,10 @@ def scan_licenses(
     may hold ``MAX_TEMPLATE_BYTES``. Case, punctuation and line breaks are ignored, and a text may
     run up to ``band`` words ahead of a template or behind it.
 
+    A finding matches ``min_coverage`` of a template's words, or else it is partial and matches at
+    least ``min_words`` of them. A partial finding names the nearest wording, whose missing terms
+    need not apply, and never displaces the whole wording of another licence.
+
     A row has ``doc_id``, ``license``, ``matched_words``, their ``coverage`` of the template, and
     ``span_start`` and ``span_end`` in characters from 0, the end excluded. Of findings that
     overlap, the best aligned stays, then the best covered, then the earlier template. Null and
@@ -67,7 +72,7 @@ def scan_licenses(
     """
     if sum(len(wording.encode()) for _, wording in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError("too many templates for one scan; split them over several")
-    index = _TemplateIndex(templates, min_coverage, band)
+    index = _TemplateIndex(templates, min_coverage, band, min_words)
     findings = text_function(index.scan, _FINDINGS)("text")
     return documents.select("doc_id", findings.alias("found")).select("doc_id", F.inline("found"))
 
@@ -106,8 +111,10 @@ def align(template: Sequence[int], words: Sequence[int], low: int, high: int) ->
 class _TemplateIndex:
     """The words of each template, and the templates and places that hold each fingerprint."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float, band: int):
-        self._min_coverage, self._band = min_coverage, band
+    def __init__(
+        self, templates: Sequence[tuple[str, str]], min_coverage: float, band: int, min_words: int
+    ):
+        self._min_coverage, self._band, self._min_words = min_coverage, band, min_words
         self._licenses = [name for name, _ in templates]
         self._templates: list[list[int]] = []
         self._holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -157,20 +164,45 @@ class _TemplateIndex:
             for number, diagonals in seeds.items()
             for found in self._alignments(self._templates[number], words, diagonals)
         )
-        taken = np.zeros(len(words), bool)
-        for *_, number, found in ranked:
-            if not taken[found.start : found.end].any():
-                taken[found.start : found.end] = True
-                yield number, found
+        findings = [(number, found) for *_, number, found in ranked]
+        whole = [(n, found) for n, found in findings if self._covers(n, found)]
+        claimed = {
+            place: self._licenses[number]
+            for number, found in _disjoint(whole, len(words))
+            for place in range(found.start, found.end)
+        }
+
+        def uncontested(number: int, found: Alignment) -> bool:
+            name = self._licenses[number]
+            return all(claimed.get(place, name) == name for place in range(found.start, found.end))
+
+        return _disjoint([finding for finding in findings if uncontested(*finding)], len(words))
+
+    def _covers(self, number: int, found: Alignment) -> bool:
+        return found.matched / len(self._templates[number]) >= self._min_coverage
 
     def _alignments(
         self, template: list[int], words: list[int], diagonals: set[int]
     ) -> Iterator[Alignment]:
+        def enough(matched: int) -> bool:
+            return matched >= self._min_words or matched / len(template) >= self._min_coverage
+
         # A band of under half the template cannot stray into the next copy of it.
         band = min(self._band, (len(template) - 1) // 2)
         for diagonal in diagonals:
             nearby = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
-            if sum(word in nearby for word in template) / len(template) >= self._min_coverage:
+            if enough(sum(word in nearby for word in template)):
                 found = align(template, words, diagonal - band, diagonal + band)
-                if found.matched / len(template) >= self._min_coverage:
+                if enough(found.matched):
                     yield found
+
+
+def _disjoint(
+    findings: list[tuple[int, Alignment]], word_count: int
+) -> Iterator[tuple[int, Alignment]]:
+    """Yield each finding that overlaps none of those yielded before it."""
+    taken = np.zeros(word_count, bool)
+    for number, found in findings:
+        if not taken[found.start : found.end].any():
+            taken[found.start : found.end] = True
+            yield number, found

@@ -31,8 +31,35 @@ def test_a_reflowed_and_edited_licence_is_found_with_its_coverage(spark):
     assert span.startswith("PERMISSION") and span.endswith("SOFTWARE")
 
 
+def test_long_parts_of_a_licence_are_found_with_their_coverage(spark):
+    mit, gpl = TEMPLATES[0][1], dict(TEMPLATES)["GPL-3.0-or-later"]
+    texts = [
+        mit.partition("THE SOFTWARE IS PROVIDED")[0],
+        gpl.replace("either ", "").partition(", or (at")[0],
+        mit[:400],
+        " ".join(mit.split()[:25]),
+    ]
+    found = sorted(scanned(spark, texts))
+    assert [row[:3] for row in found] == [
+        (0, "MIT", 87 / 163),
+        (1, "GPL-3.0-or-later", 32 / 40),
+        (2, "MIT", 62 / 163),
+        (3, "MIT", 25 / 163),
+    ]
+    assert found[0][3] == texts[0].strip("\n.")
+
+
+def test_a_part_displaces_only_a_notice_of_its_own_licence(spark):
+    two_clauses, apache = dict(TEMPLATES)["BSD-2-Clause"], TEMPLATES[3][1].partition(" Unless")[0]
+    # The sentence after the clauses is made up for the test, to resemble the third clause.
+    texts = [two_clauses + "The name of the copyright holder is below.", apache]
+    found = [(name, span) for _, name, _, span in sorted(scanned(spark, texts))]
+    assert found == [("BSD-2-Clause", two_clauses.strip("\n.")), ("Apache-2.0", apache.strip())]
+
+
 def test_scraps_of_a_licence_are_no_finding(spark):
-    texts = [TEMPLATES[0][1][:400], "licensed under the sun", "all rights", "reserved"]
+    opening = " ".join(TEMPLATES[0][1].split()[:24])
+    texts = [opening, "licensed under the sun", "all rights", "reserved"]
     assert scanned(spark, texts) == []
 
 
