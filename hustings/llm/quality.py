@@ -57,20 +57,19 @@ class _Lines:
 
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_lines: int = 100
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4_000
 ) -> RandomField:
     """Fit the field to at most ``max_documents`` whose ``label`` is 1 for good or 0 for bad.
 
-    Up to ``max_lines`` lines from the middle of each take its label. The documents are strung
-    together, so that the field also sees good text turn bad. Null ids and labels are ignored, and
-    a repeated id counts once. Without any labelled line, the field gives every line even odds.
+    Every line of each takes its label, so the fit's memory grows with their length. The documents
+    are strung together, so that the field also sees good text turn bad. Null ids and labels are
+    ignored, and a repeated id counts once. Without any labelled line, the field gives every line
+    even odds.
     """
 
     def bins_of(texts: pa.Array) -> pa.Array:
         lines = _measure(texts)
-        taken = np.minimum(np.diff(lines.offsets), max_lines)
-        middle = ranges((lines.offsets[:-1] + lines.offsets[1:] - taken) // 2, taken)
-        return to_lists(lines.bins[middle].ravel(), offsets_of(taken) * _MEASURES)
+        return to_lists(lines.bins.ravel(), lines.offsets * _MEASURES)
 
     sample = sample_texts(documents, labels, max_documents).select(
         F.xxhash64("doc_id").alias("place"),

@@ -39,6 +39,17 @@ def test_the_score_is_the_length_weighted_mean_of_the_lines(spark, field):
     assert score == pytest.approx(weighted / sum(map(len, text)))
 
 
+def test_the_start_and_the_end_of_a_long_document_are_learnt(spark):
+    # The junk is made up for the test.
+    start = [f"{n} | {n + 1} | {n + 2} | ###" for n in range(40)]
+    end = [" ".join(prose(n, 40)).upper() + "!!!" for n in range(40)]
+    middle = lines(1, 100, good=True)
+    documents = documents_of(spark, [(0, "\n".join(start + middle + end)), (1, "\n".join(middle))])
+    field = train_quality(documents, frame(spark, LABEL, [(0, 0), (1, 1)]))
+    parts = documents_of(spark, [(2, "\n".join(start)), (3, "\n".join(end))])
+    assert max(score for (score,) in tuples(score_quality(parts, field).select("score"))) < 0.1
+
+
 def test_odd_rows(spark, field):
     rows = [*odd_documents(), (30, "One more line.\n" * 5_000)]
     scored = tuples(score_quality(documents_of(spark, rows), field).select("text", "score"))
