@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hustings.sources.filesystem import MARK_WHEN_COMPLETE, matching_paths, replacing
+from hustings.sources.filesystem import (
+    MARK_WHEN_COMPLETE,
+    TemporaryFolder,
+    matching_paths,
+    rename,
+    replacing,
+)
 
 SaveMode = Literal["error", "append", "overwrite"]
 
@@ -169,6 +175,23 @@ def read_json(
     return _reader(spark, pattern).schema(schema).json(path, multiLine=whole_files)
 
 
+def write_binary_files(pieces: DataFrame, path: str, suffix: str, terminator: bytes) -> None:
+    """Replace a folder by one file per number ``file``, with each ``content`` in ``place`` order.
+
+    The pieces of a file must lie in one partition. Spark's only sink for raw bytes is that for
+    text, which ends each piece with a ``terminator`` of ASCII bytes.
+    """
+    spark = pieces.sparkSession
+    ordered = pieces.sortWithinPartitions("file", "place").selectExpr("file", "string(content)")
+    with replacing(spark, path) as folder:
+        parts = TemporaryFolder(spark, folder)
+        ordered.write.partitionBy("file").text(f"{parts.location}/all", lineSep=terminator.decode())
+        for part in matching_paths(spark, f"{parts.location}/all/file=*/part-*"):
+            number = int(part.rpartition("/file=")[2].partition("/")[0])
+            rename(spark, part, f"{folder}/part-{number:012x}{suffix}")
+        parts.remove()
+
+
 @contextmanager
 def _writer(
     rows: DataFrame, path: str, mode: SaveMode, partition_by: Sequence[str] = ()

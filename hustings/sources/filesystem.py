@@ -41,6 +41,13 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    filesystem, path = _locate(spark, source)
+    if not filesystem.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 @contextmanager
 def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield a new folder to write to, and rename it to ``location`` if the block succeeds.
@@ -53,8 +60,8 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     filesystem, path = _locate(spark, location)
     if filesystem.exists(path):
         now = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-        _rename(spark, location, f"{parent}/.{name}.superseded-{now}")
-    _rename(spark, staging, location)
+        rename(spark, location, f"{parent}/.{name}.superseded-{now}")
+    rename(spark, staging, location)
 
 
 class TemporaryFolder:
@@ -72,12 +79,6 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._path)
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, path = _locate(spark, source)
-    if not filesystem.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
