@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hustings.llm.arrays import (
     GOLDEN,
@@ -14,6 +15,7 @@ from hustings.llm.arrays import (
     owners_of,
     ranges,
     to_binary,
+    to_lists,
 )
 
 LINE_END = ord("\n")
@@ -48,6 +50,12 @@ class Words:
         """Return the words themselves."""
         return to_binary(self.data[self._inside], offsets_of(self.ends - self.starts))
 
+    def joined(self, kept: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+        """Join the flagged words of each text by spaces; return those texts and their counts."""
+        offsets = offsets_of(kept)[self.offsets]
+        texts = pc.binary_join(to_lists(self.strings().filter(kept), offsets), b" ")
+        return texts.view(pa.string()), np.diff(offsets)
+
     def ids(self) -> np.ndarray:
         """Number the different words from 1, so that equal numbers mean equal bytes."""
         return self.strings().dictionary_encode().indices.to_numpy() + 1
