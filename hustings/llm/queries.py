@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, as a function of (spark, data_dir)."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from hustings.llm.quality import score_quality, train_quality
 from hustings.llm.substring_dedup import remove_repeated_passages
 from hustings.llm.tables import read_table, table_path
 from hustings.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from hustings.llm.warc import read_warc, resolve_revisits, write_warc
+from hustings.sources.scratch import scratch_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -103,6 +106,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"), standard_templates())
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, storing equal payloads once, and describe the records read back."""
+    path = scratch_path(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), path, captured_at=datetime.now(UTC))
+    records = resolve_revisits(read_warc(spark, path, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train outside the held-out quarter; labels of clean documents serve only for the prior."""
     training = ~_in_fold(2, of=4)

@@ -39,6 +39,7 @@ def corpus_of(spark, tmp_path):
     [
         (queries.exact_dedup, "exact_copy_groups"),
         (queries.substring_dedup, "repeated_passages_removed"),
+        (queries.warc_round_trip, "archived_pages"),
     ],
 )
 def test_query_equals_its_statement(spark, query, name):
