@@ -1,4 +1,4 @@
-"""Choosing partition counts where adaptive execution cannot."""
+"""Choosing partition counts and join strategies where adaptive execution cannot."""
 
 import math
 
@@ -23,3 +23,14 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Spark would merge small partitions, not knowing that each row is about to become many.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimizer's estimate of a frame's size, which takes no job to work out."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether a frame is within the session's limit for the broadcast side of a join."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
