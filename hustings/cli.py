@@ -24,6 +24,8 @@ from hustings.plans.geography.postcodes import build_lookup
 from hustings.plans.handles.jobs import refresh_handle_table, remove_at_signs
 from hustings.plans.members import jobs as member_jobs
 from hustings.plans.members.careers import requested_jobs
+from hustings.plans.members.directory import whole_member_documents
+from hustings.plans.members.export import export_all_fields, load_member_files
 from hustings.plans.members.roster import sitting_members
 from hustings.plans.posts.jobs import monitor_posts
 from hustings.plans.upkeep.jobs import refresh_all
@@ -169,10 +171,18 @@ def _publish_members(tables: Tables, args: argparse.Namespace) -> None:
     member_jobs.archive_members(fetched, f"{args.output}/archive")
     member_jobs.publish_directory(fetched, f"{args.output}/directory")
     member_jobs.publish_contact_entries(fetched, f"{args.output}/contact_entries")
+    if args.all_fields:
+        export_all_fields(whole_member_documents(fetched), f"{args.output}/all_fields")
     members = sitting_members(roster, contacts)
     member_jobs.publish_job_table(_warehouse(tables, args), members, fetched)
 
 
+def _export_members(tables: Tables, args: argparse.Namespace) -> None:
+    """Publish every field of legislators' JSON files as CSV, stopping on a broken file."""
+    members = load_member_files(tables.spark, args.path, args.pattern, not args.lines)
+    export_all_fields(members, args.output)
+
+
 def _monitor_posts(tables: Tables, args: argparse.Namespace) -> None:
     """Store tracked authors' matching posts, and their word cloud, in the warehouse."""
     warehouse = _warehouse(tables, args)
@@ -337,7 +347,13 @@ def _parser() -> argparse.ArgumentParser:
     add_warehouse_job("merge-duplicates", _merge_duplicates)
     _add_options(add_warehouse_job("refresh", _refresh), run_date=link_rules["run_date"], **search)
     members = add_warehouse_job("publish-members", _publish_members)
-    members.add_argument("--output", required=True, help="folder for the published files")
+    members.add_argument("--all-fields", action="store_true", help="export undeclared fields too")
+    export = add(commands, "export-members", _export_members, data=False)
+    export.add_argument("path", help="JSON file or folder to read")
+    export.add_argument("--pattern", help="read only files with such a name, as in '*.json'")
+    export.add_argument("--lines", action="store_true", help="files hold one object per line")
+    for job in (members, export):
+        job.add_argument("--output", required=True, help="folder for the published files")
     _add_options(add_warehouse_job("monitor-posts", _monitor_posts), **search)
 
     stream = add(commands, "stream", _stream)

@@ -1,4 +1,4 @@
-"""Strict parsing of fetched JSON bodies.
+"""Strict parsing of JSON texts, such as fetched bodies.
 
 On its own ``from_json`` ignores whatever follows the first value and salvages parts of broken
 text. Each body is therefore parsed as the first entry of a list whose second entry is a seal. Both
@@ -41,15 +41,36 @@ def parse_payload(body: Column | str, value_type: DataType) -> Column:
     )
 
 
-def _flawless(body: Column | str, body_type: StructType) -> Column:
-    """Parse the body if neither its syntax nor the type of a declared field is wrong."""
-    framed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    entry_type = StructType(list(body_type)).add(_SEAL, BooleanType())
+def parse_objects(text: Column, schema: StructType) -> Column:
+    """List the one object, or the array of objects, that a text without leading space holds.
+
+    The result is null if the text is anything else, or if a declared field has the wrong type.
+    """
+    listed, single = _flawless(text, schema, listed=True), F.array(_flawless(text, schema))
+    return F.transform(
+        F.array(F.when(text.startswith("["), listed).otherwise(single)),
+        lambda objects: F.when(F.forall(objects, lambda one: one.isNotNull()), objects),
+    )[0]
+
+
+def object_texts(text: Column) -> Column:
+    """Like ``parse_objects``, but list the JSON text of each object."""
+    texts = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    return F.when(parse_objects(text, record()).isNotNull(), texts.otherwise(F.array(text)))
+
+
+def _flawless(body: Column | str, body_type: StructType, listed: bool = False) -> Column:
+    """Parse the body, or a list of them, if neither syntax nor a declared field's type is wrong."""
+    seal, entry_type = f'{{"{_SEAL}":true}}', StructType(list(body_type)).add(_SEAL, BooleanType())
+    if listed:
+        seal, entry_type = f"[{seal}]", ArrayType(entry_type)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{seal}]}}"))
     frame_type = record(fault=StringType()).add(_SEAL, ArrayType(entry_type))
 
     def only_body(frame: Column) -> Column:
         entries = frame[_SEAL]
-        return F.when(frame["fault"].isNull() & F.get(entries, 1)[_SEAL], entries[0])
+        second = F.get(F.get(entries, 1), 0) if listed else F.get(entries, 1)
+        return F.when(frame["fault"].isNull() & second[_SEAL], entries[0])
 
     # The one-element array binds the parsed frame to a variable, so it is parsed only once.
     return F.transform(F.array(F.from_json(framed, frame_type, _STRICT)), only_body)[0]

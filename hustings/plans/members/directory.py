@@ -43,7 +43,7 @@ def whole_member_documents(responses: DataFrame) -> DataFrame:
         standing()["member_status"].alias("member_status"),
     )
     newest = latest_per_key(documents, ["request_key"], "response_id")
-    return newest.where("document IS NOT NULL").select("document", "member_status")
+    return newest.where("document IS NOT NULL").drop("response_id")
 
 
 def flat_members(responses: DataFrame, schema: StructType = MEMBER_DOCUMENT) -> DataFrame:

@@ -14,12 +14,12 @@ from hustings.plans.members.roster import split_sitting
 from hustings.schemas import MEMBER_DOCUMENT
 from hustings.sources.files import (
     read_csv,
-    read_json,
     small_table,
     write_csv,
     write_documents,
     write_parquet,
 )
+from hustings.sources.json_files import read_documents
 from hustings.sources.scratch import materialize
 from hustings.sources.warehouse import Warehouse
 
@@ -111,6 +111,12 @@ def load_archive(
     pattern: str = "part-*",
     arrays: bool = False,
 ) -> DataFrame:
-    """Read archived documents with their ``member_status``; ``arrays`` reads bundled ones."""
-    with_status = StructType(list(schema)).add("member_status", "string")
-    return read_json(spark, path, with_status, pattern=pattern, whole_files=arrays)
+    """Read archived documents with their ``member_status``; ``arrays`` reads bundled ones.
+
+    A broken file raises. Documents are archived as fetched, so a field of the wrong type is null.
+    """
+    archived = read_documents(spark, path, pattern=pattern, whole_files=arrays)
+    if "member_status" not in archived.columns:
+        archived = archived.withColumn("member_status", F.lit(None).cast("string"))
+    fields = F.inline(F.array(F.from_json("document", schema)))
+    return archived.select(fields, "member_status")

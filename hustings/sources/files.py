@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hustings.operators.fetching import file_id
+from hustings.operators.partitions import estimated_bytes
+from hustings.sources.csv_splits import split_records
 from hustings.sources.filesystem import (
     MARK_WHEN_COMPLETE,
     TemporaryFolder,
@@ -48,6 +51,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def file_reader(spark: SparkSession, pattern: str | None) -> DataFrameReader:
+    """Return a reader of the files whose names match a glob pattern, or of all files."""
+    return spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
+
+
 def write_parquet(rows: DataFrame, path: str, mode: SaveMode = "error") -> int:
     """Write Parquet files and return the number of rows written."""
     written = Observation()
@@ -78,31 +86,56 @@ def read_csv(
     *,
     pattern: str | None = None,
     missing_ok: bool = False,
+    by_position: bool = False,
     line_breaks: bool = True,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Read the columns of ``schema``, by name, from CSV files that all have the same header.
 
     Other columns are ignored. A missing column, a malformed value or a row of the wrong length
     raises. ``pattern`` restricts the file names, and with ``missing_ok`` a path that does not
-    exist has no rows. A file can be split over tasks only if its values hold no ``line_breaks``.
+    exist has no rows. With ``by_position``, ``schema`` renames all columns in their order.
+
+    A file of over ``split_bytes``, by default the session's partition size, is read by several
+    tasks. That takes a second pass, unless the values are known to hold no ``line_breaks``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if missing_ok:
         paths = [path for path in paths if matching_paths(spark, path)]
-    if not paths or not _reader(spark, pattern).text(paths).inputFiles():
+    lines = file_reader(spark, pattern).schema("_text string").text(paths)
+    if not lines.inputFiles():
         return small_table(spark, schema)
     # A null marker that no file holds keeps Spark from reading quoted empty text as null.
-    null = uuid4().hex
-    reader = _reader(spark, pattern).options(multiLine=line_breaks, nullValue=null, **_CSV_DIALECT)
-    header = reader.csv(paths).columns
-    if missing := [name for name in schema.names if name not in header]:
-        raise ValueError(f"the header of {paths[0]} lacks {', '.join(missing)}")
-    # Spark invents a name for an empty heading, but checks the header against what it read there.
-    header = [null if name == f"_c{place}" else name for place, name in enumerate(header)]
-    declared = {field.name: field.dataType for field in schema}
-    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    strict = reader.options(mode="FAILFAST", enforceSchema=False, columnPruning=False)
-    return strict.schema(layout).csv(paths).select(*schema.names)
+    dialect = _CSV_DIALECT | {"multiLine": str(line_breaks), "nullValue": uuid4().hex}
+    reader = file_reader(spark, pattern).options(**dialect)
+    layout = schema if by_position else _csv_layout(reader, paths, schema, dialect["nullValue"])
+    reader.options(mode="FAILFAST", enforceSchema=by_position, columnPruning=False)
+    rows = reader.schema(layout).csv(paths)
+    split_bytes = split_bytes or spark._jconf.filesMaxPartitionBytes()
+    if not line_breaks or estimated_bytes(lines) <= split_bytes:
+        return rows.select(*schema.names)
+
+    in_folders = [field for field in layout if field.name in lines.columns]
+    in_files = StructType([field for field in layout if field not in in_folders])
+    reader = file_reader(spark, pattern).schema(StructType([lines.schema[0], *in_folders]))
+    is_large = F.col("_metadata.file_size") > split_bytes
+    records, irregular = split_records(
+        reader.text(paths, lineSep="\n").where(is_large),
+        csv_headings(spark, paths, pattern),
+        split_bytes,
+    )
+    values = F.from_csv("_text", in_files.toDDL(), dialect | {"mode": "FAILFAST"})
+    split = records.select("*", F.inline(F.array(values))).select(*schema.names)
+    return rows.where(~is_large | file_id().isin(irregular)).select(*schema.names).union(split)
+
+
+def csv_headings(
+    spark: SparkSession, paths: str | list[str], pattern: str | None = None
+) -> list[str]:
+    """Return the header of some CSV files exactly as it is written."""
+    reader = file_reader(spark, pattern).options(**_CSV_DIALECT, recursiveFileLookup=True)
+    header = reader.csv(paths, header=False, multiLine=True).first()
+    return [heading or "" for heading in header or ()]
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -159,22 +192,6 @@ def write_json_arrays(
     write_documents(documents, path, mode, partition_by=partition_by, per_array=rows_per_file)
 
 
-def read_json(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    pattern: str | None = None,
-    whole_files: bool = False,
-) -> DataFrame:
-    """Read the JSON files whose names match ``pattern`` as one table.
-
-    Files hold an object per line, or with ``whole_files`` a single object or array of objects
-    laid out in any way.
-    """
-    return _reader(spark, pattern).schema(schema).json(path, multiLine=whole_files)
-
-
 def write_binary_files(pieces: DataFrame, path: str, suffix: str, terminator: bytes) -> None:
     """Replace a folder by one file per number ``file``, with each ``content`` in ``place`` order.
 
@@ -203,5 +220,14 @@ def _writer(
         yield writer.options(path=folder, **MARK_WHEN_COMPLETE)
 
 
-def _reader(spark: SparkSession, pattern: str | None) -> DataFrameReader:
-    return spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
+def _csv_layout(
+    reader: DataFrameReader, paths: list[str], schema: StructType, null: str
+) -> StructType:
+    """Return all columns of the files, as text unless ``schema`` has them."""
+    header = reader.csv(paths).columns
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"the header of {paths[0]} lacks {', '.join(missing)}")
+    # Spark invents a name for an empty heading, but checks the header against what it read there.
+    header = [null if name == f"_c{place}" else name for place, name in enumerate(header)]
+    declared = {field.name: field.dataType for field in schema}
+    return StructType([StructField(name, declared.get(name, StringType())) for name in header])

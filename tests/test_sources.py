@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from hustings.sources import files
 from hustings.sources.database import Database, DatabaseTable, TableExistsError
 from hustings.sources.filesystem import matching_paths
+from hustings.sources.json_files import read_json
 from hustings.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from hustings.sources.stored import ParquetTable
 from hustings.sources.warehouse import Warehouse
@@ -131,7 +132,7 @@ def test_a_missing_csv_is_empty_only_on_request(spark, tmp_path):
 def test_json_lines_lose_nothing(spark, tmp_path, awkward):
     table, rows = awkward
     files.write_json(table, str(tmp_path), "append")
-    assert_rows(files.read_json(spark, str(tmp_path), table.schema, pattern="*.json"), rows)
+    assert_rows(read_json(spark, str(tmp_path), table.schema, pattern="*.json"), rows)
 
 
 def test_json_array_files_are_bounded_and_lose_nothing(spark, tmp_path, awkward):
@@ -139,14 +140,14 @@ def test_json_array_files_are_bounded_and_lose_nothing(spark, tmp_path, awkward)
     files.write_json_arrays(table.coalesce(1), str(tmp_path), "append", rows_per_file=4)
     sizes = [len(json.loads(path.read_text("utf-8"))) for path in tmp_path.glob("part-*")]
     assert sorted(sizes) == [3, 4, 4, 4]
-    assert_rows(files.read_json(spark, str(tmp_path), table.schema, whole_files=True), rows)
+    assert_rows(read_json(spark, str(tmp_path), table.schema, whole_files=True), rows)
 
 
 def test_json_files_may_hold_an_indented_object_or_array(spark, tmp_path):
     (tmp_path / "one.json").write_text(json.dumps({"k": 1}, indent=1))
     (tmp_path / "many.json").write_text(json.dumps([{"k": 2}, {"k": 3, "extra": []}], indent=1))
     schema = StructType.fromDDL("k bigint")
-    assert_rows(files.read_json(spark, str(tmp_path), schema, whole_files=True), [(1,), (2,), (3,)])
+    assert_rows(read_json(spark, str(tmp_path), schema, whole_files=True), [(1,), (2,), (3,)])
 
 
 def test_a_warehouse_table_is_replaced_whole(spark):
