@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.bloom import KeyFilter
+from hustings.operators.partitions import fits_broadcast
+from hustings.sources.scratch import materialize_counted
+
 
 def skew_join(
     left: DataFrame,
@@ -42,6 +46,28 @@ def rows_without_key(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame
     return skew_join(rows, others.select(*key).distinct(), key, "left_anti")
 
 
+def sift(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """Like ``rows_with_key``, for many or wide rows of which few are kept.
+
+    If the keys are too many to broadcast, a Bloom filter of them is broadcast instead and drops
+    nearly all other rows where they are read.
+    """
+    keys, summary = _summarised(others.select(*key).distinct())
+    return skew_join(summary.passing(rows) if summary else rows, keys, key, "left_semi")
+
+
+def sift_out(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """Like ``rows_without_key``, for many or wide rows of which few are dropped.
+
+    If the keys are too many to broadcast, the rows are scanned twice, and only those that pass a
+    Bloom filter of the keys are shuffled.
+    """
+    keys, summary = _summarised(others.select(*key).distinct())
+    if not summary:
+        return skew_join(rows, keys, key, "left_anti")
+    return summary.failing(rows).union(skew_join(summary.passing(rows), keys, key, "left_anti"))
+
+
 def outer_with_origin(
     left: DataFrame,
     right: DataFrame,
@@ -62,3 +88,11 @@ def outer_with_origin(
 def keep_if_any(rows: DataFrame, gate: DataFrame) -> DataFrame:
     """Return ``rows`` if ``gate`` has at least one row, and none of them otherwise."""
     return rows.where(gate.exists())
+
+
+def _summarised(keys: DataFrame) -> tuple[DataFrame, KeyFilter | None]:
+    """Return the keys, with a filter of them unless their estimated or true size is small."""
+    if fits_broadcast(keys):
+        return keys, None
+    keys, count = materialize_counted(keys)
+    return keys, None if fits_broadcast(keys) else KeyFilter(keys, count)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.text import remove_spaces
-from hustings.operators.joins import rows_with_key
+from hustings.operators.joins import sift
 
 
 def handle_holders(social_handles: DataFrame) -> DataFrame:
@@ -20,4 +20,4 @@ def with_handle(posts: DataFrame) -> DataFrame:
 
 def posts_by(posts: DataFrame, handles: DataFrame) -> DataFrame:
     """Keep the posts whose author is a ``handle`` of ``handles``, and add that column."""
-    return rows_with_key(with_handle(posts), handles, "handle")
+    return sift(with_handle(posts), handles, "handle")
