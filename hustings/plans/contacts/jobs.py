@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 from hustings.operators.columns import profile_columns
 from hustings.operators.rows import union_all
 from hustings.plans.contacts.extracts import clean_handles, contact_handles
-from hustings.plans.contacts.tags import known_assignments
+from hustings.plans.contacts.tags import assigned_tags
 from hustings.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,7 @@ def publish_tags(
     warehouse: Warehouse, tag_assignments: DataFrame, tag_definitions: DataFrame
 ) -> DataFrame:
     """Replace the tag table, which has a row per assignment, and return its rows."""
-    assigned = known_assignments(tag_assignments, tag_definitions)
-    return warehouse.replace(TAG_TABLE, assigned.select("tag_id", "name", "description"))
+    return warehouse.replace(TAG_TABLE, assigned_tags(tag_assignments, tag_definitions))
 
 
 def sync_warehouse(
@@ -69,10 +68,13 @@ def sync_warehouse(
     tag_assignments: DataFrame,
     tag_definitions: DataFrame,
 ) -> list[LoadReport]:
-    """Replace all three tables and count what they hold afterwards; a failed load raises."""
-    handles = publish_handles(warehouse, social_handles)
-    described = publish_contact_handles(warehouse, contacts, social_handles, tag_assignments)
-    tags = publish_tags(warehouse, tag_assignments, tag_definitions)
+    """Replace all three tables in one step and count what they hold; a failed load raises."""
+    extracts = {
+        HANDLE_TABLE: clean_handles(social_handles),
+        CONTACT_TABLE: contact_handles(contacts, social_handles, tag_assignments),
+        TAG_TABLE: assigned_tags(tag_assignments, tag_definitions),
+    }
+    handles, described, tags = warehouse.replace_together(extracts).values()
     stored_handles = social_handles.count()
     reports = [
         LoadReport(HANDLE_TABLE, stored_handles, handles.count()),
@@ -87,11 +89,12 @@ def sync_warehouse(
 def mirror_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Copy tables with whatever columns they have, and profile every column of the copies.
 
-    If ``social_handles`` is among them, its cleaned extract is published too.
+    If ``social_handles`` is among them, its cleaned extract is published too. All copies change
+    in one step, so they always stem from the same run.
     """
-    copies = {name: warehouse.replace(name, rows) for name, rows in tables.items()}
-    if "social_handles" in copies:
-        copies[HANDLE_TABLE] = publish_handles(warehouse, copies["social_handles"])
+    if "social_handles" in tables:
+        tables = {**tables, HANDLE_TABLE: clean_handles(tables["social_handles"])}
+    copies = warehouse.replace_together(tables)
     profiles = [
         profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in copies.items()

@@ -35,16 +35,15 @@ def merge_duplicates(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> D
     """Store the ``MERGED_TABLES`` with duplicates merged, and count what each survivor holds.
 
     The other contacts of a cluster are marked as deleted and everything that refers to them moves
-    to the survivor. Its links to itself go, and its equal handle and tag rows are kept once.
+    to the survivor. Its links to itself go, and its equal handle and tag rows are kept once. All
+    tables change in one step, so a failed write leaves every one of them as it was.
     """
     contacts, handles = tables["contacts"], tables["social_handles"]
     clusters = materialize(duplicate_clusters(contacts, tables["addresses"], handles))
-    stored = {
-        name: warehouse.replace(name, _moved(name, tables[name], clusters)) for name in REFERENCES
-    }
+    moved = {name: _moved(name, tables[name], clusters) for name in REFERENCES}
     is_deleted = F.when(F.col("_id") != F.col("id"), 1).otherwise(F.col("is_deleted"))
     marked = _with_survivor(contacts, "id", clusters).withColumn("is_deleted", is_deleted)
-    warehouse.replace("contacts", marked.drop("_id"))
+    stored = warehouse.replace_together(moved | {"contacts": marked.drop("_id")})
 
     survivors = clusters.where("contact_id = cluster_id")
     held = [

@@ -14,6 +14,12 @@ def known_assignments(tag_assignments: DataFrame, tag_definitions: DataFrame) ->
     return skew_join(tag_assignments, tag_definitions.withColumnRenamed("id", "tag_id"), "tag_id")
 
 
+def assigned_tags(tag_assignments: DataFrame, tag_definitions: DataFrame) -> DataFrame:
+    """Give the id, name and description of a defined tag once for each of its assignments."""
+    assigned = known_assignments(tag_assignments, tag_definitions)
+    return assigned.select("tag_id", "name", "description")
+
+
 def tag_pairs(
     tag_assignments: DataFrame, tag_definitions: DataFrame, contacts: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The few file operations that DataFrames lack, on any Hadoop-compatible file system."""
 
+import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -64,14 +65,32 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     rename(spark, staging, location)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent`` that lasts at most until the application ends."""
+def write_note(spark: SparkSession, location: str, content: dict) -> None:
+    """Create a small JSON file, which nobody sees before it is whole."""
+    parent, _, name = location.rpartition("/")
+    draft = f"{parent}/.{name}.staging-{uuid4().hex}"
+    filesystem, path = _locate(spark, draft)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(json.dumps(content).encode())
+    rename(spark, draft, location)
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent.rstrip('/')}/hustings-{uuid4().hex}"
-        self._filesystem, self._path = _locate(spark, self.location)
+
+def read_note(spark: SparkSession, location: str) -> dict:
+    """Return the content of a small JSON file, which may be empty."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return json.loads(stream.readAllBytes() or "{}")
+
+
+class NewFolder:
+    """A folder that did not exist before, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._filesystem, self._path = _locate(spark, location)
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(location)
         self._filesystem.mkdirs(self._path)
-        self._filesystem.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder now, with everything in it."""
@@ -79,6 +98,14 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._path)
 
 
+class TemporaryFolder(NewFolder):
+    """A new, uniquely named folder in ``parent`` that lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/hustings-{uuid4().hex}")
+        self._filesystem.deleteOnExit(self._path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

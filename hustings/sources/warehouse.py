@@ -1,12 +1,14 @@
 """The analytical warehouse: named tables in one database of Spark's catalog."""
 
 import logging
+from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hustings.sources.files import read_csv_inferred
-from hustings.sources.filesystem import MARK_WHEN_COMPLETE, absolute, complete_folders
+from hustings.sources.filesystem import NewFolder, absolute, matching_paths, write_note
 from hustings.sources.scratch import scratch_path
 from hustings.sources.stored import next_version
 
@@ -16,8 +18,9 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """A catalog database whose tables lie in ``location``, or else where the catalog puts them.
 
-    Each load is written to a new folder, and the catalog is pointed at it only once it is
-    complete. A table may have one writer at a time.
+    A load writes each of its tables to a new folder, and then one commit marker makes all of them
+    current at once. The catalog follows the markers: if a job stops before it has pointed the
+    catalog at a new folder, the next read does so. A table may have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -28,7 +31,8 @@ class Warehouse:
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
         placement = " LOCATION :location" if location else ""
         spark.sql(create + placement, {"name": database, "location": location})
-        self.location = location or spark.catalog.getDatabase(database).locationUri
+        self.location = location or absolute(spark, spark.catalog.getDatabase(database).locationUri)
+        self._own_folders: dict[str, NewFolder] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -38,34 +42,65 @@ class Warehouse:
     def has_table(self, table: str) -> bool:
         """Tell whether a table has been loaded."""
         in_catalog = self.spark.catalog.tableExists(f"{self.database}.{table}")
-        return in_catalog or bool(self._versions(table))
+        return in_catalog or bool(self._current([table]))
 
     def read(self, table: str) -> DataFrame:
-        """Return the rows of a table, even if the catalog has forgotten it since it was loaded."""
-        name = f"{self.database}.{table}"
-        if not self.spark.catalog.tableExists(name) and (versions := self._versions(table)):
-            self.spark.catalog.createTable(name, versions[-1], "parquet")
-        return self.spark.table(name)
+        """Return the rows of a table, even if the catalog has forgotten it or lags behind."""
+        name, folder = f"{self.database}.{table}", self._current([table]).get(table)
+        if not folder:
+            return self.spark.table(name)
+        if self.spark.catalog.tableExists(name):
+            rows = self.spark.table(name)
+            if any(_version(folder) in file for file in rows.inputFiles()):
+                return rows
+        return self._register(table, folder, self.spark.read.parquet(folder).schema)
+
+    def read_together(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Return several tables as they were at one moment, whatever is being loaded meanwhile."""
+        tables = list(tables)
+        folders = self._current(tables)
+        if missing := [table for table in tables if table not in folders]:
+            raise LookupError(f"the warehouse {self.database} lacks {', '.join(missing)}")
+        return {table: self.spark.read.parquet(folder) for table, folder in folders.items()}
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole, its columns included, and return the published rows.
 
         If the write fails, the table keeps its earlier rows.
         """
-        folder = f"{self.location}/{table}/{next_version(self._versions(table))}"
-        rows.write.options(**MARK_WHEN_COMPLETE).parquet(folder)
-        name = f"{self.database}.{table}"
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes == rows.dtypes:
-            move = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
-            self.spark.sql(move, {"name": name, "folder": folder})
-            return self.spark.table(name)
-        # This drops only the catalog's entry, which ``read`` restores if the job stops here.
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        return self.spark.catalog.createTable(name, folder, "parquet", rows.schema)
+        return self.replace_together({table: rows})[table]
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables in one step and return their published rows.
+
+        If any write fails or the job is stopped during one, all keep their earlier rows.
+        """
+        version, drafts = next_version(self._commits()), {}
+        try:
+            for table, rows in tables.items():
+                drafts[table] = NewFolder(self.spark, f"{self.location}/{table}/{version}")
+                rows.write.parquet(drafts[table].location, mode="append")
+        except Exception:
+            for draft in drafts.values():
+                draft.remove()
+            raise
+        write_note(self.spark, f"{self.location}/_commits/{version}", {"tables": list(tables)})
+        self._own_folders |= {draft.location: draft for draft in drafts.values()}
+        return {
+            table: self._register(table, drafts[table].location, rows.schema)
+            for table, rows in tables.items()
+        }
 
     def superseded_folders(self, table: str) -> list[str]:
-        """List the folders that only earlier readers still need, for a retention job to remove."""
-        return self._versions(table)[:-1]
+        """List a table's earlier and abandoned folders, for a retention job between two loads."""
+        current = self._current([table]).get(table)
+        return [folder for folder in self._folders(table) if folder != current]
+
+    def discard_own_versions(self, table: str) -> None:
+        """Remove the superseded folders that this very object wrote; all others stay."""
+        for folder in self.superseded_folders(table):
+            if folder in self._own_folders:
+                self._own_folders.pop(folder).remove()
 
     def load_csv(self, table: str, path: str) -> int:
         """Replace a table by headed CSV files with detected column types; return its row count."""
@@ -73,5 +108,33 @@ class Warehouse:
         log.info("loaded %d rows into %s", loaded_rows, table)
         return loaded_rows
 
-    def _versions(self, table: str) -> list[str]:
-        return complete_folders(self.spark, f"{self.location}/{table}/[0-9]*")
+    def _register(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        name, catalog = f"{self.database}.{table}", self.spark.catalog
+        if catalog.tableExists(name):
+            if self.spark.table(name).schema.simpleString() == schema.simpleString():
+                move = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+                self.spark.sql(move, {"name": name, "folder": folder})
+                return self.spark.table(name)
+            # This drops only the catalog's entry, which ``read`` restores if the job stops here.
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        return catalog.createTable(name, folder, "parquet", schema)
+
+    def _current(self, tables: Iterable[str]) -> dict[str, str]:
+        """Find the newest committed folder of each table, going by one listing of the markers."""
+        committed = set(map(_version, self._commits()))
+        return {
+            table: folder
+            for table in tables
+            for folder in self._folders(table)
+            if _version(folder) in committed
+        }
+
+    def _commits(self) -> list[str]:
+        return self._folders("_commits")
+
+    def _folders(self, table: str) -> list[str]:
+        return matching_paths(self.spark, f"{self.location}/{table}/[0-9]*")
+
+
+def _version(path: str) -> str:
+    return path.rpartition("/")[2]
