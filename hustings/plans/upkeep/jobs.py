@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from hustings.functions.phrases import Phrases
 from hustings.operators.joins import rows_without_key
 from hustings.operators.rows import union_all
 from hustings.plans.contacts.extracts import clean_handles, contact_handles
-from hustings.plans.contacts.tags import known_assignments
+from hustings.plans.contacts.tags import assigned_tags
 from hustings.plans.geography.links import link_updates
 from hustings.plans.geography.postcodes import build_lookup, wanted_links
 from hustings.plans.handles.profiles import found_handles
@@ -21,6 +22,7 @@ from hustings.plans.members.careers import job_table
 from hustings.plans.members.directory import contact_entries, flat_members
 from hustings.plans.members.roster import sitting_members
 from hustings.plans.posts.search import newest_per_author, tracked_matches
+from hustings.plans.upkeep.edits import ENTERED, own_changes, replayed_handles, replayed_links
 from hustings.settings import POSTS_PER_AUTHOR
 from hustings.sources.scratch import materialize, scratch_scope
 from hustings.sources.tables import Tables
@@ -28,6 +30,9 @@ from hustings.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Ends the name of the table that holds the upkeep's own changes to another.
+_OWN_CHANGES = "_own_changes"
+
 
 class TableChange(NamedTuple):
     """What a job did to its table; a changed row counts as both added and removed."""
@@ -44,31 +49,40 @@ def refresh_all(
 ) -> list[TableChange]:
     """Run ten jobs in order, each replacing the warehouse table of its own name.
 
-    Later jobs read what earlier ones stored. The link and handle tables start out as the input's
-    and then carry on from their last run. A job that fails raises, which leaves its table as it
-    was and stops the later jobs. Running again changes no table that was already refreshed.
+    Later jobs read what earlier ones stored. Every run reads the input afresh. The link and handle
+    tables start from the input's rows with the changes of earlier runs replayed on them, so what
+    staff have entered or deleted meanwhile counts as neither added nor removed. A job that fails
+    raises, which leaves its table as it was and stops the later jobs. Running again changes no
+    table that was already refreshed.
     """
-    starting = {
-        "constituency_history": tables.links,
-        "refresh_handles": tables.whole("social_handles"),
+    replays = {
+        "constituency_history": partial(replayed_links, tables.links),
+        "refresh_handles": partial(replayed_handles, tables.whole("social_handles")),
     }
 
     def stored(name: str) -> DataFrame | None:
-        return warehouse.read(name) if warehouse.has_table(name) else starting.get(name)
+        return warehouse.read(name) if warehouse.has_table(name) else None
+
+    @cache
+    def before(name: str) -> DataFrame | None:
+        return replays[name](stored(name + _OWN_CHANGES)) if name in replays else stored(name)
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        if name not in replays:
+            return warehouse.replace(name, rows)
+        rows = materialize(rows)
+        both = {name: rows.drop(ENTERED), name + _OWN_CHANGES: own_changes(rows)}
+        return warehouse.replace_together(both)[name]
 
     def history() -> DataFrame:
-        links = stored("constituency_history")
+        links = before("constituency_history")
         wanted = wanted_links(tables.addresses, stored("postcode_lookup"))
         updates = link_updates(wanted, links, F.lit(run_date))
         return union_all(rows_without_key(links, updates, "id"), updates)
 
     def handles() -> DataFrame:
         found = materialize(found_handles(tables.contacts, tables.responses))
-        return upserted(stored("refresh_handles"), found).drop("outcome")
-
-    def tags() -> DataFrame:
-        assigned = known_assignments(tables.tag_assignments, tables.tag_definitions)
-        return assigned.select("tag_id", "name", "description")
+        return upserted(before("refresh_handles"), found).drop("outcome")
 
     def matches() -> DataFrame:
         found = tracked_matches(tables.posts, stored("refresh_handles"), phrases, since)
@@ -87,14 +101,14 @@ def refresh_all(
         "contact_handle_extract": lambda: contact_handles(
             tables.contacts, stored("refresh_handles"), tables.tag_assignments
         ),
-        "tag_extract": tags,
+        "tag_extract": lambda: assigned_tags(tables.tag_assignments, tables.tag_definitions),
         "keyword_posts": matches,
     }
     changes = []
     for name, job in jobs.items():
         try:
             with scratch_scope(tables.spark):
-                changes.append(_change(name, stored(name), warehouse.replace(name, job())))
+                changes.append(_change(name, before(name), publish(name, job())))
         except Exception:
             log.exception("%s failed, so the jobs after it were not run", name)
             raise
@@ -107,6 +121,7 @@ def _change(name: str, before: DataFrame | None, after: DataFrame) -> TableChang
     rows_after = after.count()
     if before is None:
         return TableChange(name, 0, rows_after, rows_after, 0)
+    before = before.drop(ENTERED)
     both = union_all(before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1)))
     gains = both.groupBy(*both.drop("_sign").columns).agg(F.sum("_sign").alias("_gain"))
     added, removed = gains.selectExpr(

@@ -11,7 +11,9 @@ from hustings.sources.files import small_table
 from hustings.sources.tables import Tables
 from hustings.sources.warehouse import Warehouse
 
-_REPORT = "job_name string, rows_before long, rows_after long, rows_added long, rows_removed long"
+REPORT_SCHEMA = (
+    "job_name string, rows_before long, rows_after long, rows_added long, rows_removed long"
+)
 
 
 def scheduled_refresh(
@@ -23,4 +25,5 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Run all ten upkeep jobs into a new warehouse and report what each changed."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.temporary(spark)
-    return small_table(spark, _REPORT, refresh_all(tables, warehouse, run_date, phrases, since))
+    changes = refresh_all(tables, warehouse, run_date, phrases, since)
+    return small_table(spark, REPORT_SCHEMA, changes)
