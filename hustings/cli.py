@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hustings import catalog, schemas, settings
+from hustings.plans.contacts.erasure import ERASED_TABLES, erase_deleted
 from hustings.plans.contacts.jobs import DATABASE_TABLES, mirror_tables, sync_warehouse
 from hustings.plans.contacts.merging import MERGED_TABLES, merge_duplicates
 from hustings.plans.geography.jobs import (
@@ -23,6 +24,7 @@ from hustings.plans.geography.jobs import (
 from hustings.plans.geography.postcodes import build_lookup
 from hustings.plans.handles.jobs import refresh_handle_table, remove_at_signs
 from hustings.plans.members import jobs as member_jobs
+from hustings.plans.members.autofill import FILLED_TABLES, autofill_roster
 from hustings.plans.members.careers import requested_jobs
 from hustings.plans.members.directory import whole_member_documents
 from hustings.plans.members.export import export_all_fields, load_member_files
@@ -154,8 +156,24 @@ def _mirror(tables: Tables, args: argparse.Namespace) -> None:
 
 def _merge_duplicates(tables: Tables, args: argparse.Namespace) -> None:
     """Store the contact tables in the warehouse with duplicate contacts merged."""
-    sources = {name: tables.whole(name) for name in MERGED_TABLES}
-    merge_duplicates(sources, _warehouse(tables, args)).show()
+    warehouse = _warehouse(tables, args)
+    merge_duplicates(_starting(tables, warehouse, args, MERGED_TABLES), warehouse).show()
+
+
+def _autofill_roster(tables: Tables, args: argparse.Namespace) -> None:
+    """Store the roster and the contacts in the warehouse, corrected and with the new MPs."""
+    warehouse = _warehouse(tables, args)
+    roster, contacts = _starting(tables, warehouse, args, FILLED_TABLES).values()
+    autofill_roster(roster, contacts, tables.responses, warehouse)
+
+
+def _erase_deleted(tables: Tables, args: argparse.Namespace) -> None:
+    """Erase deleted contacts, their rows and their posts from the warehouse's tables."""
+    warehouse = _warehouse(tables, args)
+    if args.load:
+        source = Tables(tables.spark, args.load)
+        warehouse.replace_together({name: source.whole(name) for name in ERASED_TABLES})
+    erase_deleted(warehouse)
 
 
 def _refresh(tables: Tables, args: argparse.Namespace) -> None:
@@ -239,6 +257,14 @@ def _warehouse(tables: Tables, args: argparse.Namespace) -> Warehouse:
     return Warehouse(tables.spark, args.warehouse, args.location)
 
 
+def _starting(
+    tables: Tables, warehouse: Warehouse, args: argparse.Namespace, names: Sequence[str]
+) -> dict[str, DataFrame]:
+    if args.stored:
+        return warehouse.read_together(names)
+    return {name: tables.whole(name) for name in names}
+
+
 def _stored(initial: DataFrame, key: str, store: str, table: str) -> StoredTable:
     if store.startswith("jdbc:"):
         return DatabaseTable(Database(initial.sparkSession, store), table, key)
@@ -344,7 +370,11 @@ def _parser() -> argparse.ArgumentParser:
     add_table_job("clean-handles", _clean_handles, "social_handles")
     add_warehouse_job("sync-warehouse", _sync_warehouse)
     _add_options(add_warehouse_job("mirror", _mirror), tables=DATABASE_TABLES)
-    add_warehouse_job("merge-duplicates", _merge_duplicates)
+    merge = add_warehouse_job("merge-duplicates", _merge_duplicates)
+    for job in (merge, add_warehouse_job("autofill-roster", _autofill_roster)):
+        job.add_argument("--stored", action="store_true", help="start from the warehouse's tables")
+    erase = add_warehouse_job("erase-deleted", _erase_deleted, data=False)
+    erase.add_argument("--load", help="folder of input tables to copy to the warehouse first")
     _add_options(add_warehouse_job("refresh", _refresh), run_date=link_rules["run_date"], **search)
     members = add_warehouse_job("publish-members", _publish_members)
     members.add_argument("--all-fields", action="store_true", help="export undeclared fields too")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.plans.contacts import jobs, merging, network, quality, tags
+from hustings.plans.contacts import erasure, jobs, merging, network, quality, tags
 from hustings.sources.files import small_table, write_csv
 from hustings.sources.scratch import scratch_path
 from hustings.sources.tables import Tables
@@ -93,6 +93,14 @@ def duplicate_contact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.merge_duplicates(tables, Warehouse.temporary(spark))
 
 
+def deleted_contact_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase deleted contacts from a stored copy of the tables; count what each table lost."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.replace_together({name: tables.whole(name) for name in erasure.ERASED_TABLES})
+    counts = ", ".join(f"{name} bigint" for name in erasure.Loss._fields[1:])
+    return small_table(spark, f"table_name string, {counts}", erasure.erase_deleted(warehouse))
+
+
 def contact_hops_to_mp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest MP that each contact can reach through personal links."""
     tables = Tables(spark, data_dir)

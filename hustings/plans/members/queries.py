@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.plans.handles.profiles import found_handles
 from hustings.plans.handles.upsert import upserted
 from hustings.plans.members import careers, crawl, directory, jobs, overview, roster
+from hustings.plans.members.autofill import autofill_roster
 from hustings.plans.members.representatives import representatives
 from hustings.settings import RECENT_SINCE, REPORT_DATE
 from hustings.sources.scratch import materialize, scratch_path
@@ -29,6 +30,12 @@ def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.reconcile(tables.roster, materialize(statuses))
 
 
+def roster_autofill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the roster and enter new MPs in stored copies; show each roster row's change."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse.temporary(spark)
+    return autofill_roster(tables.roster, tables.contacts, tables.responses, warehouse)
+
+
 def member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish flat lists of active and former legislators."""
     return jobs.publish_directory(Tables(spark, data_dir).responses, scratch_path(spark, "members"))

@@ -7,6 +7,7 @@ CONSTITUENCY_LINK_TYPE = 16
 MP_SUBTYPE = "Member_of_UK_Parliament"
 MP_SUFFIX_ID = 9
 ACTIVE_ROSTER_STATUS = "Active"
+FORMER_ROSTER_STATUS = "Former"
 
 # Postcodes that start like this are Westminster offices rather than homes.
 EXCLUDED_POSTCODE_PREFIX = "SW1"

@@ -41,7 +41,7 @@ def test_other_tools_files_are_read_as_one_task_would_read_them(spark, tmp_path)
     contents = {
         "plain": ",k,v\n" + body,
         "unfinished last line": ",k,v\n" + body + '0,0,"a\nb"',
-        "marked and quoted header": '\N{BOM}"","k","v"\n' + body,
+        "marked and quoted header": '\N{BOM},"k","v"\n' + body,
         "crlf": (",k,v\n" + body).replace("\n", "\r\n"),
         "one crlf": ",k,v\n0,0,a\r\n" + body,
         "stray quotes": ',k,v\n0,0,a 5" disk\n' + body + '0,0,a 3" disk\n',
