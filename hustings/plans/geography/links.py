@@ -115,12 +115,14 @@ def link_updates(
     links: DataFrame,
     change_date: Column,
     link_type: int = CONSTITUENCY_LINK_TYPE,
+    highest_id: int | None = None,
 ) -> DataFrame:
     """Give the links to close and to add so that contacts have exactly their wanted links.
 
     Merging the result into ``links`` by id gives the new history. Contacts absent from
     ``wanted`` are not touched. ``change_date`` is a literal or a column of ``wanted``. An added
-    link takes over the end date and description of the contact's highest closed link.
+    link takes over the end date and description of the contact's highest closed link. If
+    ``links`` holds only these contacts' links, ``highest_id`` must be that of the whole table.
     """
     wanted = materialize(wanted.select(*LINK_ENDS, change_date.alias("change_date")))
     current = current_links(links, link_type)
@@ -137,7 +139,8 @@ def link_updates(
     missing = rows_without_key(wanted, current, *LINK_ENDS).selectExpr(
         *LINK_ENDS, "change_date AS start_date", "1 AS is_active"
     )
-    added = _as_new_links(skew_join(missing, inherited, "contact_id_a", "left"), links, link_type)
+    missing = skew_join(missing, inherited, "contact_id_a", "left")
+    added = _as_new_links(missing, links, link_type, highest_id)
     return union_all(closed, added).select(*links.columns)
 
 
@@ -171,8 +174,11 @@ def with_possible_ends(links: DataFrame) -> DataFrame:
     return links.withColumn("end_date", mended)
 
 
-def _as_new_links(rows: DataFrame, links: DataFrame, link_type: int) -> DataFrame:
+def _as_new_links(
+    rows: DataFrame, links: DataFrame, link_type: int, highest_id: int | None = None
+) -> DataFrame:
     """Give rows the ids after the highest of ``links``, and the defaults of a new link."""
-    highest_id = links.selectExpr("coalesce(max(id), 0)").scalar()
+    if highest_id is None:
+        highest_id = links.selectExpr("coalesce(max(id), 0)").scalar()
     numbered = number_rows(rows, LINK_ENDS)
     return with_link_defaults(numbered.withColumn("id", F.col("id") + highest_id), link_type)

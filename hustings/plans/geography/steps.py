@@ -88,7 +88,7 @@ def replace_where(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
     """Replace the in-scope links that are past their end by closed ones, in a stored copy."""
     stored = ParquetTable(scratch_path(spark, "links"), Tables(spark, data_dir).links, key=["id"])
     lapsed = links_in_scope(spark, data_dir).where(F.col("end_date") < as_of)
-    stored.replace_where(lapsed, lapsed.withColumn("is_active", F.lit(0)))
+    stored.prepared().replace_where(lapsed, lapsed.withColumn("is_active", F.lit(0)))
     return stored.read()
 
 

@@ -1,22 +1,32 @@
 """Tables that jobs change in place, where a failed write must leave the old rows readable."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from hustings.operators.joins import rows_without_key, skew_join
+from hustings.operators.joins import rows_with_key, skew_join
+from hustings.operators.partitions import shuffle_partitions
 from hustings.operators.rows import union_all
 from hustings.session import temporary_settings
 from hustings.sources.files import small_table
-from hustings.session import temporary_settings
-from hustings.sources.filesystem import MARK_WHEN_COMPLETE, complete_folders, size_in_bytes
+from hustings.sources.filesystem import (
+    MARK_WHEN_COMPLETE,
+    complete_folders,
+    matching_paths,
+    read_note,
+    size_in_bytes,
+    write_note,
+)
 
 # Spark's default type for instants has no statistics, so a scan could skip nothing by time.
 _COMPARABLE_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A patch's row replaces the earlier rows of its key, unless this column says 'add' or 'delete'.
+_EFFECT = "_effect"
 
 
 class StoredTable(Protocol):
@@ -25,6 +35,12 @@ class StoredTable(Protocol):
     def read(self) -> DataFrame:
         """Return the current rows."""
 
+    def rows_for(self, values: DataFrame) -> DataFrame:
+        """Return the current rows that agree with a row of ``values`` in its only column."""
+
+    def highest_key(self) -> int:
+        """Return a number that no stored key exceeds, the key being one integer column."""
+
     def replace(self, rows: DataFrame) -> None:
         """Reload the table with ``rows``, keeping its definition."""
 
@@ -38,14 +54,18 @@ class StoredTable(Protocol):
 class ParquetTable:
     """A ``StoredTable`` kept as numbered Parquet folders, none of which is ever rewritten.
 
-    A ``full`` folder holds the whole table and each later ``patch`` folder the rows of one merge,
-    so a merge writes only what changed. Folders whose write did not finish are ignored. Until
-    its first write the table holds the rows of ``initial``. There may be one writer at a time,
-    and key columns must not be null.
+    A ``full`` folder holds the whole table, and each later ``patch`` folder the rows and deleted
+    keys of one change, so a change writes only what it touches. Folders whose write did not
+    finish are ignored. Until its first write the table holds the rows of ``initial``. There may
+    be one writer at a time, and key columns must not be null.
 
     Once there are over ``max_patches``, the newest folders of similar size are folded into one, so
     a row is rewritten only logarithmically often. Each folder is sorted by ``order``, if given,
     which lets a filter on those columns skip most of it.
+
+    With ``bucket_by``, a hash of that column deals each folder into ``buckets`` subfolders, by
+    default one per shuffle partition, and ``rows_for`` opens only those that it needs. Each folder
+    records its own number, which may therefore grow. A merge must not change a key's bucket.
     """
 
     def __init__(
@@ -55,46 +75,81 @@ class ParquetTable:
         key: Sequence[str] = (),
         max_patches: int = 16,
         order: Sequence[str] = (),
+        bucket_by: str | None = None,
+        buckets: int | None = None,
     ):
         self.path = path
         self.key = list(key)
         self.order = list(order)
         self.max_patches = max_patches
+        self.bucket_by = bucket_by
         self._initial = initial
         self._spark = initial.sparkSession
+        self.buckets = buckets or shuffle_partitions(self._spark)
 
     @classmethod
     def with_schema(
-        cls, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()
+        cls, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), **layout
     ) -> "ParquetTable":
         """Open a table that is empty until its first write."""
-        return cls(path, small_table(spark, schema), key)
+        return cls(path, small_table(spark, schema), key, **layout)
+
+    def prepared(self) -> "ParquetTable":
+        """Store the initial rows in this table's layout, unless it has been written; return it."""
+        if not self._live_folders():
+            self.replace(self._initial)
+        return self
 
     def read(self) -> DataFrame:
         """Return the current rows; later writes do not affect the returned frame."""
         folders = self._live_folders()
-        return self._combined(folders) if folders else self._initial
+        return self._combined([[folder] for folder in folders]) if folders else self._initial
+
+    def rows_for(self, values: DataFrame) -> DataFrame:
+        """Return the current rows that agree with a row of ``values`` in its only column."""
+        (column,) = values.columns
+
+        @cache
+        def needed(buckets: int) -> set[str]:
+            numbers = values.select(self._bucket(column, buckets)).distinct().collect()
+            return {f"_bucket={number}" for (number,) in numbers}
+
+        def parts(folder: str) -> list[str]:
+            layout = self._layout(folder)
+            if layout.get("bucket_by") != column:
+                return [folder]
+            names = ",".join(needed(layout["buckets"]))
+            return matching_paths(self._spark, f"{folder}/{{{names}}}") if names else []
+
+        folders = self._live_folders()
+        rows = self._combined(list(map(parts, folders))) if folders else self._initial
+        return rows_with_key(rows, values, column)
+
+    def highest_key(self) -> int:
+        """Return a number that no stored key exceeds; a bucketed table has recorded one."""
+        recorded = [self._layout(folder).get("highest_key") for folder in self._live_folders()]
+        if recorded and None not in recorded:
+            return max(recorded)
+        return self.read().agg(F.max(*self.key)).first()[0] or 0
 
     def replace(self, rows: DataFrame) -> None:
         """Reload the table with ``rows``, keeping its columns and their types."""
-        self._write(rows, "full", self._live_folders())
+        self._write(self._conform(rows), "full", self._live_folders())
 
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows with the same key, if the table has a key."""
-        folders = self._live_folders()
-        if not folders:
-            self._write(self._overlay(self._initial, self._conform(rows)), "full", folders)
-            return
-        self._write(rows, "patch", folders)
-        if len(folders) > self.max_patches:
-            self._fold(self._live_folders())
+        self._patch(self._marked(rows, None))
 
     def replace_where(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows whose key occurs in ``scope``, and add ``rows``."""
         if not self.key:
             raise ValueError("a table without a key has no rows to name in a scope")
-        untouched = rows_without_key(self.read(), scope, *self.key)
-        self.replace(union_all(untouched, self._conform(rows)))
+        named = scope.select(*self.key)
+        if self.bucket_by not in (None, *self.key):
+            # A deletion has to lie in the bucket of the rows that it deletes.
+            named = rows_with_key(self.read(), scope, *self.key).select(*self.key, self.bucket_by)
+        deletions = union_all(self._initial.limit(0), named.distinct())
+        self._patch(union_all(self._marked(deletions, "delete"), self._marked(rows, "add")))
 
     def superseded_folders(self) -> list[str]:
         """List the folders that only earlier readers still need, for a retention job to remove."""
@@ -107,42 +162,95 @@ class ParquetTable:
     def _folders(self) -> list[str]:
         return complete_folders(self._spark, f"{self.path}/*-{{full,patch,fold*}}")
 
+    def _layout(self, folder: str) -> dict:
+        return read_note(self._spark, f"{folder}/_SUCCESS")
+
+    def _patch(self, changes: DataFrame) -> None:
+        folders = self._live_folders()
+        if not folders:
+            self._write(self._overlay(self._initial, [changes]), "full", folders)
+            return
+        self._write(changes, "patch", folders)
+        if len(folders) > self.max_patches:
+            self._fold(self._live_folders())
+
     def _fold(self, folders: list[str]) -> None:
         sizes = [size_in_bytes(self._spark, folder) for folder in reversed(folders)]
         count = 2
         while count < len(folders) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1
-        kind = "full" if count == len(folders) else f"fold{count}"
-        self._write(self._combined(folders[-count:]), kind, folders)
-
-    def _combined(self, folders: list[str]) -> DataFrame:
-        return self._overlay(*map(self._scan, folders)) if self.key else self._scan(*folders)
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._initial.schema).parquet(*folders)
-
-    def _overlay(self, base: DataFrame, *patches: DataFrame) -> DataFrame:
-        """Take each key's rows from the last frame that has any."""
-        if not patches or not self.key:
-            return union_all(base, *patches)
-        numbered = [rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches)]
-        changed = union_all(*numbered)
-        newest = changed.groupBy(*self.key).agg(F.max("_patch").alias("_patch"))
-        if len(patches) > 1:
-            changed = skew_join(changed, newest, [*self.key, "_patch"], "left_semi")
-        return skew_join(base, newest, self.key, "left_anti").unionByName(changed.drop("_patch"))
+        if count == len(folders):
+            self._write(self.read(), "full", folders)
+        else:
+            # Deletions stay in the folded patch, since older folders still hold what they delete.
+            patches = [self._scan([folder]) for folder in folders[-count:]]
+            self._write(self._net_changes(patches), f"fold{count}", folders)
+
+    def _combined(self, folders: list[list[str]]) -> DataFrame:
+        """Return the rows that some folders add up to, given the paths to read of each."""
+        if not self.key:
+            return self._scan([path for paths in folders for path in paths]).drop(_EFFECT)
+        patches = [self._scan(paths) for paths in folders[1:] if paths]
+        return self._overlay(self._scan(folders[0]).drop(_EFFECT), patches)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = StructType(list(self._initial.schema)).add(_EFFECT, StringType())
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _overlay(self, base: DataFrame, patches: list[DataFrame]) -> DataFrame:
+        if not patches:
+            return base
+        if self.key:
+            base = skew_join(base, self._last_replaced(patches), self.key, "left_anti")
+        rows = self._net_changes(patches).where(f"{_EFFECT} IS DISTINCT FROM 'delete'")
+        return base.unionByName(rows.drop(_EFFECT))
+
+    def _net_changes(self, patches: list[DataFrame]) -> DataFrame:
+        """Keep the rows of the patches that no later one of them replaces or deletes."""
+        if len(patches) == 1 or not self.key:
+            return union_all(*patches)
+        replaced, is_outdated = self._last_replaced(patches), F.expr("_patch < _replaced_by")
+        net = skew_join(_numbered(patches), replaced, self.key, "left_anti", where=is_outdated)
+        return net.drop("_patch")
+
+    def _last_replaced(self, patches: list[DataFrame]) -> DataFrame:
+        replacing = _numbered(patches).where(f"{_EFFECT} IS DISTINCT FROM 'add'")
+        return replacing.groupBy(*self.key).agg(F.max("_patch").alias("_replaced_by"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = self._initial.schema
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
+    def _marked(self, rows: DataFrame, effect: str | None) -> DataFrame:
+        return self._conform(rows).withColumn(_EFFECT, F.lit(effect).cast("string"))
+
+    def _bucket(self, column: str, buckets: int) -> Column:
+        value = F.col(column).try_cast(self._initial.schema[column].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(buckets))
+
     def _write(self, rows: DataFrame, kind: str, earlier: list[str]) -> None:
-        rows = self._conform(rows)
-        if self.order:
-            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+        folder = f"{self.path}/{next_version(earlier)}-{kind}"
         with temporary_settings(rows.sparkSession, _COMPARABLE_INSTANTS if self.order else {}):
-            writer = rows.write.options(**MARK_WHEN_COMPLETE)
-            writer.parquet(f"{self.path}/{next_version(earlier)}-{kind}")
+            if self.bucket_by:
+                self._write_buckets(rows, folder)
+                return
+            if self.order:
+                rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+            rows.write.options(**MARK_WHEN_COMPLETE).parquet(folder)
+
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        """Write a subfolder per bucket, and mark the folder complete with a note of its layout."""
+        numbers = [key for key in self.key if isinstance(rows.schema[key].dataType, IntegralType)]
+        highest, seen = F.max(numbers[0] if numbers else F.lit(0)).alias("highest"), Observation()
+        # Unlike a plain shuffle by bucket, this hint splits a hot one over several tasks.
+        dealt = rows.withColumn("_bucket", self._bucket(self.bucket_by, self.buckets))
+        dealt = dealt.hint("rebalance", "_bucket").observe(seen, highest)
+        writer = dealt.sortWithinPartitions("_bucket", self.bucket_by, *self.order).write
+        unmarked = dict.fromkeys(MARK_WHEN_COMPLETE, "false")
+        writer.options(**unmarked).partitionBy("_bucket").parquet(folder)
+        layout = {"bucket_by": self.bucket_by, "buckets": self.buckets}
+        note = layout | {"highest_key": seen.get["highest"] or 0}
+        write_note(self._spark, f"{folder}/_SUCCESS", note)
 
 
 def next_version(folders: list[str]) -> str:
@@ -151,6 +259,10 @@ def next_version(folders: list[str]) -> str:
     return f"{number:010d}-{uuid4().hex}"
 
 
+def _numbered(patches: list[DataFrame]) -> DataFrame:
+    return union_all(*(rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches)))
+
+
 def _live(folders: list[str]) -> list[str]:
     """Replay the writes: ``full`` supersedes all folders before it, and ``foldN`` the last N."""
     live = []

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
 from hustings.functions.dates import utc_day
-from hustings.operators.joins import rows_with_key
+from hustings.functions.text import normalize_postcode
 from hustings.operators.rows import union_all
-from hustings.plans.geography.jobs import apply_wanted_links
-from hustings.plans.geography.links import LINK_ENDS
+from hustings.plans.geography.jobs import apply_updates
+from hustings.plans.geography.links import LINK_ENDS, link_updates, with_possible_ends
 from hustings.plans.geography.postcodes import eligible_addresses, look_up
 from hustings.schemas import record
 from hustings.settings import CONSTITUENCY_LINK_TYPE, EXCLUDED_POSTCODE_PREFIX
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import materialize, scratch_path
 from hustings.sources.stored import ParquetTable, StoredTable
 from hustings.streaming.runner import Run, first_arrivals
 
@@ -36,6 +36,7 @@ def maintain_links(
     run: Run,
     excluded_prefix: str = EXCLUDED_POSTCODE_PREFIX,
     link_type: int = CONSTITUENCY_LINK_TYPE,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each contact linked to exactly the constituencies of all its addresses so far.
 
@@ -44,26 +45,35 @@ def maintain_links(
     from the data, so a replayed batch finds nothing left to do.
 
     The joins run per batch rather than in the stream, where Spark would not split a hot postcode.
+    The lookup is stored in ``buckets`` once per start, as are the contacts' known homes, and a
+    batch reads only the buckets of its own postcodes and contacts. So it does of ``links`` if that
+    comes from ``links_by_contact``, which also knows its highest id without a scan.
     """
-    homes = ParquetTable.with_schema(
-        lookup.sparkSession, f"{run.checkpoint}/homes", _HOMES_SCHEMA, key=["contact_id_a"]
-    )
+    spark, lookup = lookup.sparkSession, lookup.distinct()
+    by_postcode = {"bucket_by": "pcd", "buckets": buckets}
+    by_contact = {"key": ["contact_id_a"], "bucket_by": "contact_id_a", "buckets": buckets}
+    places = ParquetTable(scratch_path(spark, "lookup"), lookup, **by_postcode).prepared()
+    homes = ParquetTable.with_schema(spark, f"{run.checkpoint}/homes", _HOMES_SCHEMA, **by_contact)
 
     def store(batch: DataFrame) -> None:
+        postcodes = batch.select(normalize_postcode("postal_code").alias("pcd"))
         arrived = materialize(
-            look_up(batch, lookup.distinct()).select(
+            look_up(batch, places.rows_for(postcodes)).select(
                 F.col("contact_id").alias("contact_id_a"),
                 F.col("entity_id").alias("contact_id_b"),
                 utc_day("entered_at").alias("entered_on"),
             )
         )
+        contacts = arrived.select("contact_id_a")
         wanted = materialize(
-            union_all(rows_with_key(homes.read(), arrived, "contact_id_a"), arrived)
+            union_all(homes.rows_for(contacts), arrived)
             .groupBy(*LINK_ENDS)
             .agg(F.min("entered_on").alias("entered_on"))
         )
         homes.merge(wanted)
-        apply_wanted_links(wanted, links, F.col("entered_on"), link_type, backdated=True)
+        own = materialize(links.rows_for(contacts))
+        updates = link_updates(wanted, own, F.col("entered_on"), link_type, links.highest_key())
+        apply_updates(with_possible_ends(updates), links)
 
     eligible = eligible_addresses(addresses, excluded_prefix).where("contact_id IS NOT NULL")
     return run.for_each_batch(eligible, store)

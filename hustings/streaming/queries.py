@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from hustings.functions.phrases import Phrases
 from hustings.operators.partitions import partitions_for
+from hustings.plans.geography.jobs import links_by_contact
 from hustings.plans.geography.links import LINK_ENDS, current_links
 from hustings.plans.geography.postcodes import build_lookup
 from hustings.plans.posts.archive import open_archive
@@ -35,7 +36,7 @@ def link_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     arriving, run = _new_stream(tables, "addresses")
     lookup = build_lookup(tables.postcode_directory, tables.area_codes)
-    links = ParquetTable(scratch_path(spark, "links"), tables.links, key=["id"])
+    links = links_by_contact(scratch_path(spark, "links"), tables.links)
     addresses.maintain_links(arriving, lookup, links, run).awaitTermination()
     before = current_links(tables.links).selectExpr(*LINK_ENDS, "false AS is_new").distinct()
     after = current_links(links.read()).select(*LINK_ENDS).distinct()

@@ -35,12 +35,14 @@ def awkward(spark):
     return frame(spark, "id bigint, text string, day date, time timestamp", rows), rows
 
 
-@pytest.fixture(params=["parquet", "database"])
+@pytest.fixture(params=["parquet", "bucketed", "database"])
 def stored(request, spark, tmp_path):
     """A table keyed by ``k`` that holds 1 twice and 2 once."""
     initial = pairs(spark, (1, "a"), (1, "b"), (2, "c"))
     if request.param == "parquet":
         return ParquetTable(str(tmp_path / "table"), initial, ["k"], max_patches=2)
+    if request.param == "bucketed":
+        return ParquetTable(str(tmp_path / "table"), initial, ["k"], 2, bucket_by="k").prepared()
     database = request.getfixturevalue("database")
     database.upload(initial, "pairs")
     return DatabaseTable(database, "pairs", "k")
@@ -223,6 +225,14 @@ def test_replacing_a_scope_deletes_rows_that_have_no_replacement(spark, stored):
     assert_rows(stored.read(), [(2, "c"), (3, "d")])
 
 
+def test_a_table_finds_the_rows_of_some_keys_and_its_highest(spark, stored):
+    stored.merge(pairs(spark, (9, "d")))
+    keys = frame(spark, "k int", [(1,), (1,), (7,), (9,), (None,)])
+    assert_rows(stored.rows_for(keys), [(1, "a"), (1, "b"), (9, "d")])
+    assert_rows(stored.rows_for(keys.limit(0)), [])
+    assert stored.highest_key() == 9
+
+
 def test_merging_replaces_all_rows_of_a_key(spark, stored):
     stored.merge(pairs(spark, (3, "d")))
     stored.merge(pairs(spark, (1, "e"), (4, "f")))

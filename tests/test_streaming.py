@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from hustings import plain_sql, schemas
+from hustings.plans.geography.jobs import links_by_contact
 from hustings.plans.geography.links import LINK_ENDS, current_links
 from hustings.plans.geography.postcodes import build_lookup
 from hustings.plans.posts.archive import open_archive
@@ -69,7 +70,7 @@ def first_seen(rig: Rig):
 
 def link_history(rig: Rig):
     before = rig.tables.links
-    links = ParquetTable(rig.output, before, ["id"])
+    links = links_by_contact(rig.output, before)
     lookup = build_lookup(rig.tables.postcode_directory, rig.tables.area_codes)
     rig.feed(
         "addresses",
