@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from hustings.functions.markup import child_link
 from hustings.functions.text import handle_from_url
 from hustings.operators.joins import skew_join
-from hustings.operators.ranking import latest_per_key
 from hustings.plans.contacts.people import profile_keys
-from hustings.plans.members.responses import successful
+from hustings.plans.members.responses import current_responses, successful
 from hustings.settings import PROFILE_LINK_POSITION, PROFILE_LINKS_CLASS
 
 
@@ -23,9 +22,11 @@ def page_links(
     return links.withColumn("handle", handle_from_url("href"))
 
 
-def current_page_links(responses: DataFrame) -> DataFrame:
-    """Give the link and handle of each key's newest page; the pages are never shuffled."""
-    return latest_per_key(page_links(responses), ["request_key"], "response_id").drop("response_id")
+def current_page_links(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Give the link and handle on the newest page of each key, or of each that is ``wanted``."""
+    href = child_link("body", PROFILE_LINKS_CLASS, PROFILE_LINK_POSITION)
+    links = current_responses(responses, "profile", href, wanted).withColumnRenamed("value", "href")
+    return links.withColumn("handle", handle_from_url("href"))
 
 
 def handles_of_contacts(contacts: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,4 +39,4 @@ def handles_of_contacts(contacts: DataFrame, links: DataFrame) -> DataFrame:
 
 def found_handles(contacts: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each MP whose newest profile page shows a handle that ``found_handle``."""
-    return handles_of_contacts(contacts, current_page_links(responses))
+    return handles_of_contacts(contacts, current_page_links(responses, profile_keys(contacts)))

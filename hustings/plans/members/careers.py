@@ -12,7 +12,7 @@ from hustings.operators.joins import rows_with_key, rows_without_key
 from hustings.operators.rows import union_all
 from hustings.operators.sequences import number_rows, number_within
 from hustings.plans.members.responses import current_payloads
-from hustings.plans.members.roster import with_documents
+from hustings.plans.members.roster import with_documents, with_request_key
 from hustings.schemas import BIOGRAPHY_DOCUMENT
 from hustings.sources.scratch import materialize
 
@@ -35,11 +35,11 @@ _JOB_LISTS = {
 }
 
 
-def job_entries(responses: DataFrame) -> DataFrame:
-    """Give a row per entry in the three job lists of each key's current biography."""
+def job_entries(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Give a row per job in the current biography of each key, or of each that is ``wanted``."""
     lists = ", ".join(f"'{kind}', value.{field}" for kind, field in _JOB_LISTS.items())
     return (
-        current_payloads(responses, "biography", BIOGRAPHY_DOCUMENT)
+        current_payloads(responses, "biography", BIOGRAPHY_DOCUMENT, wanted)
         .selectExpr("request_key", f"stack({len(_JOB_LISTS)}, {lists}) AS (job_kind, entries)")
         .selectExpr("request_key", "job_kind", "explode(entries) AS entry")
         .where("entry IS NOT NULL")
@@ -57,7 +57,7 @@ def job_entries(responses: DataFrame) -> DataFrame:
 
 def jobs_of(members: DataFrame, responses: DataFrame) -> DataFrame:
     """Give every job entry of ``members`` in the columns of the job table, with its kind."""
-    entries = job_entries(responses).withColumn(
+    entries = job_entries(responses, with_request_key(members)).withColumn(
         "job_title_11", chair_title(committee_title(F.col("name")), F.col("remark"))
     )
     holders = members.select("entity_id", "member_number").distinct()
@@ -110,7 +110,7 @@ def requested_jobs(
     """
     lists = F.array_compact(F.array(*[f"value.{field}" for field in _JOB_LISTS.values()]))
     has_jobs = F.exists(F.flatten(lists), lambda entry: entry.isNotNull()).alias("has_jobs")
-    biographies = current_payloads(responses, "biography", BIOGRAPHY_DOCUMENT)
+    biographies = current_payloads(responses, "biography", BIOGRAPHY_DOCUMENT, requests)
     key = F.col("member_number").cast("string")
     wanted = rows_with_key(members.withColumn("request_key", key), requests, "request_key")
     if numbered:

@@ -8,10 +8,9 @@ from hustings.functions.labels import house_label, member_status
 from hustings.functions.payloads import parse_payload
 from hustings.operators.columns import clean_column_names, flatten_struct
 from hustings.operators.joins import skew_join
-from hustings.operators.ranking import latest_per_key
 from hustings.operators.sequences import value_changes
-from hustings.plans.members.responses import current_payloads, payloads, successful
-from hustings.plans.members.roster import with_documents
+from hustings.plans.members.responses import current_payloads, current_responses, payloads
+from hustings.plans.members.roster import with_documents, with_request_key
 from hustings.schemas import CONTACT_DOCUMENT, MEMBER_DOCUMENT, PARTY, record
 from hustings.sources.scratch import materialize
 
@@ -34,16 +33,10 @@ def member_documents(responses: DataFrame, schema: StructType = MEMBER_DOCUMENT)
 def whole_member_documents(responses: DataFrame) -> DataFrame:
     """Give each key's current ``document`` as one line of JSON, with its ``member_status``."""
     whole = F.translate(parse_payload("body", StringType()), "\r\n", "  ")
-    usable = F.col("value").isNotNull()
-    fetched = successful(responses, "member")
-    documents = fetched.withColumn("value", parse_payload("body", MEMBER_DOCUMENT)).select(
-        "request_key",
-        "response_id",
-        F.when(usable, whole).alias("document"),
-        standing()["member_status"].alias("member_status"),
-    )
-    newest = latest_per_key(documents, ["request_key"], "response_id")
-    return newest.where("document IS NOT NULL").drop("response_id")
+    both = F.struct(whole.alias("document"), parse_payload("body", MEMBER_DOCUMENT).alias("value"))
+    documents = current_responses(responses, "member", both).select("request_key", "value.*")
+    status = standing()["member_status"].alias("member_status")
+    return documents.where("value IS NOT NULL").select("request_key", "document", status)
 
 
 def flat_members(responses: DataFrame, schema: StructType = MEMBER_DOCUMENT) -> DataFrame:
@@ -67,9 +60,9 @@ def list_entries(documents: DataFrame, parent: Column | str) -> DataFrame:
 
 def contact_entries(responses: DataFrame) -> DataFrame:
     """List the postal, mail and web entries of every active member (``mp_id``)."""
-    lists = current_payloads(responses, "contact", CONTACT_DOCUMENT)
-    documents = with_documents(active_member_ids(responses), lists)
-    return list_entries(documents, F.col("member_number").alias("mp_id"))
+    wanted = with_request_key(active_member_ids(responses))
+    lists = current_payloads(responses, "contact", CONTACT_DOCUMENT, wanted)
+    return list_entries(lists, F.col("request_key").try_cast("bigint").alias("mp_id"))
 
 
 def member_emails(responses: DataFrame) -> DataFrame:
@@ -81,7 +74,8 @@ def member_emails(responses: DataFrame) -> DataFrame:
 def with_party(members: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the struct ``party`` to rows with a ``member_number``, dropping those without one."""
     # Read as text first, a party that is not an object still counts as given.
-    documents = current_payloads(responses, "member", record(latestParty=StringType()))
+    as_text = record(latestParty=StringType())
+    documents = current_payloads(responses, "member", as_text, with_request_key(members))
     parties = documents.where("value.latestParty IS NOT NULL").select(
         "request_key", F.from_json("value.latestParty", PARTY).alias("party")
     )

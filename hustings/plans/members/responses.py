@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from hustings.functions.payloads import is_json_object, parse_payload
+from hustings.operators.columns import with_costly_column
+from hustings.operators.fetching import ADDRESS, fetch, with_address
+from hustings.operators.joins import rows_with_key
 from hustings.operators.ranking import latest_per_key
 
 HTTP_OK = 200
@@ -23,14 +26,32 @@ def payloads(responses: DataFrame, endpoint: str, value_type: DataType) -> DataF
     return successful(responses, endpoint).select("request_key", "response_id", "fetched_at", value)
 
 
-def current_payloads(responses: DataFrame, endpoint: str, value_type: DataType) -> DataFrame:
-    """Give each key's ``value`` from its newest success, unless that one is unusable.
+def current_responses(
+    responses: DataFrame, endpoint: str, value: Column, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Give each ``request_key`` the ``value`` that an expression makes of its newest success.
 
-    Bodies are parsed where they are read, so only the declared fields are shuffled.
+    If some rows with that column are ``wanted``, only their keys count. The newest responses are
+    chosen without reading a body and then fetched by their place in the log, so no body is
+    shuffled and none is parsed in vain.
     """
-    parsed = payloads(responses, endpoint, value_type)
-    newest = latest_per_key(parsed, ["request_key"], "response_id")
-    return newest.where("value IS NOT NULL").select("request_key", "value")
+    fetches = with_address(successful(responses, endpoint))
+    places = fetches.select("request_key", "response_id", *ADDRESS)
+    if wanted is not None:
+        places = rows_with_key(places, wanted, "request_key")
+
+    def parsed(newest: DataFrame) -> DataFrame:
+        return with_costly_column(newest, "value", value).select("request_key", "value")
+
+    return fetch(fetches, latest_per_key(places, ["request_key"], "response_id"), parsed)
+
+
+def current_payloads(
+    responses: DataFrame, endpoint: str, value_type: DataType, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Give each key's JSON ``value`` from its newest success, unless that one is unusable."""
+    value = parse_payload("body", value_type)
+    return current_responses(responses, endpoint, value, wanted).where("value IS NOT NULL")
 
 
 def verdict() -> Column:

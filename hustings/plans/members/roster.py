@@ -39,10 +39,14 @@ def lowest_numbers(members: DataFrame) -> DataFrame:
     return members.groupBy("entity_id").agg(F.min("member_number").alias("member_number"))
 
 
+def with_request_key(members: DataFrame) -> DataFrame:
+    """Add the ``request_key`` under which the documents of a ``member_number`` are fetched."""
+    return members.withColumn("request_key", F.col("member_number").cast("string"))
+
+
 def with_documents(members: DataFrame, documents: DataFrame) -> DataFrame:
     """Join rows that have a ``member_number`` to the rows fetched under that number."""
-    keyed = members.withColumn("request_key", F.col("member_number").cast("string"))
-    return skew_join(keyed, documents, "request_key").drop("request_key")
+    return skew_join(with_request_key(members), documents, "request_key").drop("request_key")
 
 
 def reconcile(roster: DataFrame, directory: DataFrame) -> DataFrame:

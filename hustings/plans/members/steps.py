@@ -30,12 +30,11 @@ def response_scan(spark: SparkSession, data_dir: str, endpoint: str = "member")
 
 
 def responses_for_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which successful biography fetches exist for the member numbers of sitting MPs."""
-    tables = Tables(spark, data_dir)
-    numbers = roster.sitting_members(tables.roster, tables.contacts).select("member_number")
-    fetches = responses.successful(tables.responses, "biography")
-    found = roster.with_documents(numbers.distinct(), fetches)
-    return found.select("member_number", "response_id", "fetched_at", "body")
+    """Show the biography that counts for each member number of a sitting MP, as it was fetched."""
+    tables, fetched = Tables(spark, data_dir), F.struct("response_id", "fetched_at", "body")
+    wanted = roster.with_request_key(roster.sitting_members(tables.roster, tables.contacts))
+    found = responses.current_responses(tables.responses, "biography", fetched, wanted)
+    return found.selectExpr("try_cast(request_key AS bigint) AS member_number", "value.*")
 
 
 def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
