@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hustings import catalog, schemas, settings
+from hustings import catalog, settings
 from hustings.plans.contacts.erasure import ERASED_TABLES, erase_deleted
 from hustings.plans.contacts.jobs import DATABASE_TABLES, mirror_tables, sync_warehouse
 from hustings.plans.contacts.merging import MERGED_TABLES, merge_duplicates
 from hustings.plans.geography.jobs import (
     ChangeLedger,
+    links_by_contact,
     publish_lookup,
     rebuild_constituencies,
     update_constituencies,
@@ -29,6 +30,8 @@ from hustings.plans.members.careers import requested_jobs
 from hustings.plans.members.directory import whole_member_documents
 from hustings.plans.members.export import export_all_fields, load_member_files
 from hustings.plans.members.roster import sitting_members
+from hustings.plans.posts.archive import open_archive
+from hustings.plans.posts.index import PostIndex
 from hustings.plans.posts.jobs import monitor_posts
 from hustings.plans.upkeep.jobs import refresh_all
 from hustings.session import build_session
@@ -203,9 +206,19 @@ def _export_members(tables: Tables, args: argparse.Namespace) -> None:
 
 def _monitor_posts(tables: Tables, args: argparse.Namespace) -> None:
     """Store tracked authors' matching posts, and their word cloud, in the warehouse."""
-    warehouse = _warehouse(tables, args)
-    cloud = monitor_posts(warehouse, tables.posts, tables.social_handles, args.phrases, args.since)
-    warehouse.replace("word_cloud", cloud)
+    warehouse, search = _warehouse(tables, args), (args.phrases, args.since)
+    found = PostIndex(tables.spark, args.index).matching(*search) if args.index else tables.posts
+    warehouse.replace("word_cloud", monitor_posts(warehouse, found, tables.social_handles, *search))
+
+
+def _index_posts(tables: Tables, args: argparse.Namespace) -> None:
+    """Add the posts of a folder of input tables to a stored word index."""
+    PostIndex(tables.spark, args.index, args.buckets).add(tables.posts)
+
+
+def _search_posts(tables: Tables, args: argparse.Namespace) -> None:
+    """Answer search strings, such as '"heat pump" OR solar from:ann', from a word index."""
+    _present(PostIndex(tables.spark, args.index).answer(args.searches), args)
 
 
 def _stream(tables: Tables, args: argparse.Namespace) -> None:
@@ -223,10 +236,12 @@ def _start_stream(tables: Tables, args: argparse.Namespace) -> StreamingQuery:
         case "first-seen":
             return addresses.emit_first_seen(tables.stream("addresses"), path, run)
         case "links":
-            links = ParquetTable(path, tables.links, ["id"])
-            return addresses.maintain_links(tables.stream("addresses"), _lookup(tables), links, run)
+            links = links_by_contact(path, tables.links, args.buckets)
+            return addresses.maintain_links(
+                tables.stream("addresses"), _lookup(tables), links, run, buckets=args.buckets
+            )
         case "matches":
-            handles, archive = tables.social_handles, table(schemas.POSTS)
+            handles, archive = tables.social_handles, open_archive(tables.spark, path)
             return posts.collect_matches(
                 tables.stream("posts"), handles, archive, run, args.phrases, args.since
             )
@@ -303,8 +318,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--data", required=True, help="folder of the input tables")
         return added
 
-    def add_report(group, name: str, command: Callable, summary: str | None = None):
-        added = add(group, name, command, summary)
+    def add_report(group, name: str, command: Callable, summary: str | None = None, data=True):
+        added = add(group, name, command, summary, data)
         added.add_argument("--output", help="folder to write the result to")
         added.add_argument("--mode", choices=get_args(files.SaveMode), default="error")
         added.add_argument("--format", choices=_WRITERS, default="parquet")
@@ -384,11 +399,20 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--lines", action="store_true", help="files hold one object per line")
     for job in (members, export):
         job.add_argument("--output", required=True, help="folder for the published files")
-    _add_options(add_warehouse_job("monitor-posts", _monitor_posts), **search)
+    monitor = add_warehouse_job("monitor-posts", _monitor_posts)
+    monitor.add_argument("--index", help="word index to search instead of scanning the posts")
+    _add_options(monitor, **search)
+    indexing = add(commands, "index-posts", _index_posts)
+    searching = add_report(commands, "search-posts", _search_posts, data=False)
+    searching.add_argument("searches", nargs="+")
+    for job in (indexing, searching):
+        job.add_argument("--index", required=True, help="folder of the word index")
 
     stream = add(commands, "stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--store", required=True, help="folder for the table and the checkpoint")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     _add_options(stream, **search)
+    for job in (indexing, stream):
+        job.add_argument("--buckets", type=int, help="parts in which words or links are stored")
     return parser

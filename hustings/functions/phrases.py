@@ -31,6 +31,14 @@ def holds_phrase(text: Column | str, phrases: Phrases) -> Column:
     return F.rlike(text, F.lit(_search_pattern(phrases)))
 
 
+def caseless_words(text: Column | str) -> Column:
+    """List a text's words in one case, such that those of any phrase it holds follow each other."""
+    # Changing the case of these two characters would move the edge of a word.
+    text = F.lower(F.replace(text, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("I")))
+    text = F.upper(F.replace(text, F.lit("\N{COMBINING GREEK YPOGEGRAMMENI}"), F.lit(" ")))
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]+"), 0)
+
+
 def phrase_hits(text: Column | str, phrases: Phrases) -> Column:
     """List the text of the longest phrase at each place where one starts."""
     return F.regexp_extract_all(text, F.lit(_search_pattern(phrases)), 1)

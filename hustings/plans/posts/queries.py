@@ -1,5 +1,6 @@
 """The post monitoring jobs and reports, run on a folder of input tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from hustings.plans.posts import (
     topics,
     trends,
 )
-from hustings.settings import RECENT_SINCE, SEARCH_PHRASES, SEARCH_SINCE
+from hustings.plans.posts.index import PostIndex
+from hustings.settings import RECENT_SINCE, SAVED_SEARCHES, SEARCH_PHRASES, SEARCH_SINCE
 from hustings.sources.scratch import scratch_path
 from hustings.sources.tables import Tables
 from hustings.sources.warehouse import Warehouse
@@ -49,6 +51,15 @@ def keyword_word_cloud(
     return jobs.monitor_posts(warehouse, tables.posts, tables.social_handles, phrases, since)
 
 
+def post_search_service(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES
+) -> DataFrame:
+    """Store a word index of all posts and answer search strings from it."""
+    index = PostIndex(spark, scratch_path(spark, "index"))
+    index.add(Tables(spark, data_dir).posts)
+    return index.answer(searches)
+
+
 def stored_posts_latest(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
     """Store all posts in the warehouse and pull the newest ones back."""
     warehouse = Warehouse.temporary(spark)

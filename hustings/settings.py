@@ -35,6 +35,16 @@ SEARCH_PHRASES = (
 SEARCH_SINCE = date(2021, 9, 27)
 POSTS_PER_AUTHOR = 301
 
+# The saved searches of all posts, whoever wrote them.
+SAVED_SEARCHES = (
+    "electric vehicle",
+    '("charge point" OR "range anxiety") (battery OR grid) since:2021-09-27',
+    '"EV charging" (from:zorvel_voltfeed) since:2023-01-01',
+    '"of the" (tariff OR (council bus))',
+    "from:Zorvel_VoltFeed since:2024-01-01",
+    "éclavé OR 7kW",
+)
+
 # Words left out of word counts: common English words, then leftovers of links and entities.
 STOPWORDS = tuple("a and are for in is it of on that the this to we with https t co amp".split())
 
