@@ -51,14 +51,13 @@ def train_toxicity(
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit a model to the ``documents`` whose ``doc_id`` is ``confirmed``, against all of them.
 
     ``prior`` is the share of all documents that is thought to be toxic. The fit sees at most
-    ``max_confirmed`` toxic and ``max_unlabelled`` arbitrary documents, and of each only the
-    ``max_terms`` terms that are most typical of the toxic ones. Null ids are ignored and a
-    repeated id counts once. With nothing confirmed, the model finds nothing toxic.
+    ``max_confirmed`` toxic and ``max_unlabelled`` arbitrary documents, each of them whole, and
+    weighs every term that is typical of the toxic ones. Null ids are ignored and a repeated id
+    counts once. With nothing confirmed, as in an empty table, the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
@@ -73,7 +72,7 @@ def train_toxicity(
         sizes = dict(examples.groupBy("label").count().collect())
         if True not in sizes:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        terms = _telling_terms(examples, sizes[True] / sizes[False], prior, max_terms)
+        terms = _telling_terms(examples, sizes[True] / sizes[False], prior)
 
         def vectors(texts: pa.Array) -> pa.Array:
             rows, found, values = _features(texts, terms)
@@ -104,7 +103,11 @@ def score_toxicity(
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Keep, unchanged, the rows that score below ``threshold``."""
+    """Keep, unchanged, the rows whose whole text scores below ``threshold``.
+
+    A null or empty text scores like any harmless one. Repeated rows, null ids and columns of any
+    name stay as they are, and no rows give no rows.
+    """
     return documents.where(model.score("text") < threshold)
 
 
@@ -142,7 +145,7 @@ def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows, columns, np.log2(1 + counts) / np.sqrt(1 + words.counts[rows] / _TYPICAL_WORDS)
 
 
-def _telling_terms(examples: DataFrame, ratio: float, prior: float, limit: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, ratio: float, prior: float) -> np.ndarray:
     """Pick the terms that confirmed documents hold far more often than chance would have it.
 
     ``ratio`` is the number of confirmed examples per unlabelled one. A term must also make a
@@ -163,7 +166,7 @@ def _telling_terms(examples: DataFrame, ratio: float, prior: float, limit: int)
         .withColumn("surprise", 2 * (seen * F.log(seen / expected) - seen + expected))
         .where(F.col("surprise") >= _SIGNIFICANT)
     )
-    return telling.orderBy(F.desc("surprise"), "term").limit(limit).toArrow()["term"].to_numpy()
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:

@@ -3,9 +3,13 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hustings.llm import toxicity
+from hustings.llm.fitting import descend
 from hustings.llm.toxicity import drop_toxic, risk_slopes, score_toxicity, train_toxicity
+from hustings.llm.words import Words
 from tests.llm.corpora import documents_of, odd_documents, prose, text_of
 from tests.support import assert_rows, frame, tuples
 
@@ -56,3 +60,37 @@ def test_a_negative_estimate_of_the_clean_loss_is_pushed_back_up():
     learning = risk_slopes(np.array([0.0, 0.0]), positive, prior=0.3)
     overfitted = risk_slopes(np.array([5.0, -5.0]), positive, prior=0.3)
     assert np.sign([learning, overfitted]).tolist() == [[-1, 1], [1, -1]]
+
+
+def test_every_telling_term_counts_however_many_there_are(spark):
+    insults = [[f"z{group:03}{word:02}" for word in range(40)] for group in range(150)]
+    toxic = [(n, text_of(insults[n % 150], prose(n, 5, 50))) for n in range(2_400)]
+    clean = [(n, text_of(prose(n, 5, 50))) for n in range(2_400, 20_000)]
+    documents, confirmed = documents_of(spark, toxic + clean), spark.range(2_400).toDF("doc_id")
+    model = train_toxicity(documents, confirmed, prior=0.12)
+    alone = pa.array([word for group in insults for word in group])
+    whole_words = Words(alone).hashes().view(np.int64)
+    assert len(whole_words) == 6_000 and np.isin(whole_words, model.terms[model.weights > 0]).all()
+    assert_rows(drop_toxic(documents, model).select("doc_id", "text"), clean)
+
+
+def test_the_fit_equals_descending_the_plainly_written_risk():
+    draw, prior, decay = np.random.default_rng(0), 0.3, 1e-4
+    is_toxic, confirmed = np.arange(300) < 125, np.arange(300) < 50
+    features = draw.poisson(0.3 + 0.5 * is_toxic[:, None], (300, 4)).astype(float)
+
+    def losses(point: np.ndarray) -> tuple[float, float]:
+        chances = 1 / (1 + np.exp(-(features @ point[:-1] + point[-1])))
+        on_clean = chances[~confirmed].mean() - prior * chances[confirmed].mean()
+        return prior * (1 - chances[confirmed]).mean(), on_clean
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        signs = (1, 1) if losses(point)[1] >= 0 else (0, -1)
+        rises = [np.subtract(losses(point + h), losses(point - h)) for h in 1e-6 * np.eye(5)]
+        return np.dot(rises, signs) / 2e-6 + decay * point
+
+    start = np.array([1, 1, 1, 1, -2.0])
+    vectors = [[{"term": n, "value": x} for n, x in enumerate(row) if x] for row in features]
+    fitted = toxicity._minimise_risk(pa.array(vectors), confirmed, 4, prior, decay)
+    assert fitted == pytest.approx(descend(gradient, start, steps=300, rate=0.1), abs=1e-3)
+    assert sum(losses(fitted)) < sum(losses(start)) - 0.02
