@@ -34,17 +34,14 @@ def train_extractor(labelled: Iterable[tuple[str, str]]) -> RandomField:
     return fit_field(forest, labels, forest.features.shape[1] * _VALUES, state_count=3, steps=200)
 
 
-def self_labelled_pages(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 256 << 10
-) -> list[tuple[str, str]]:
-    """Draw a training sample within both limits, and label the pages with exactly one ``article``.
+def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> list[tuple[str, str]]:
+    """Draw ``max_pages`` whole pages for training, and label those with exactly one ``article``.
 
     Its text, less any part that is marked as furniture, is taken as the page's main text.
     """
     keyed = pages.select(F.xxhash64("page_id", "url").alias("key"), "html")
     chosen = keyed.select("key").distinct().orderBy("key").limit(max_pages)
-    small = keyed.where(F.octet_length("html") <= max_page_bytes)
-    sample = small.join(F.broadcast(chosen), "key").groupBy("key").agg(F.max("html"))
+    sample = keyed.join(F.broadcast(chosen), "key").groupBy("key").agg(F.max("html"))
     htmls = [html for _, html in sorted(sample.collect())]
     trees = PageTrees(htmls)
     articles = trees.tagged("article")
@@ -60,7 +57,8 @@ def extract_main_text(pages: DataFrame, field: RandomField) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line ends in page order; ``br`` ends a block. A null or empty page, or one without
     content, gives an empty text. Pages are independent, so repeated rows and nulls in other
-    columns stay as they are. Columns that already have these two names are replaced.
+    columns stay as they are, and no rows give no rows. Columns that already have these two names
+    are replaced.
     """
 
     def main_texts(htmls: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """Labelled pages in the common layouts of the web, filled with nonsense words.
 
 A crawl's own markup can label only the pages that need no model. These examples add the hard
-ones: pages without semantic tags or telling names, comments that outweigh a short article, and
-furniture in the middle of the text.
+ones: pages without semantic tags or telling names, comments that outweigh a short article,
+furniture in the middle of the text, and sections of the text whose names sound like furniture.
 """
 
 from random import Random
@@ -21,6 +21,7 @@ class _Layout:
         self._chance = chance
         self._semantic = chance.choice([0, 0, 0.5, 1])
         self._named = chance.choice([0, 0.7, 1])
+        self._prefix = "brand-" * self._maybe(0.15)
         self._lines: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -48,6 +49,8 @@ class _Layout:
         parts = [self._paragraphs(style) for _ in range(self._chance.choice([1, 1, 2, 4]))]
         if self._maybe(0.15):
             parts = [self._box("section", "part section", part) for part in parts]
+        elif self._maybe(0.2):
+            parts = [self._misnamed(part) if self._maybe(0.6) else part for part in parts]
         inserts = self._advert, self._sharing, self._form, self._sidebar, self._hidden
         body = "".join(part + self._some(0.12, *inserts) for part in parts)
         if self._maybe(0.3):
@@ -73,6 +76,10 @@ class _Layout:
             html += self._content(self._pick("blockquote pre"), 2, 60)
         return html
 
+    def _misnamed(self, inner: str) -> str:
+        tag, name = self._pick("section div"), self._pick("market-share legal-status rail-history")
+        return f'<{tag} id="{name}">{inner}</{tag}>'
+
     def _content(self, tag: str, fewest: int, most: int) -> str:
         words = self._words(fewest, most).split()
         self._lines.append(" ".join(words))
@@ -149,7 +156,7 @@ class _Layout:
     def _box(self, tag: str, names: str, inner: str) -> str:
         tag = tag if self._maybe(self._semantic) else "div"
         name = self._pick(names) if self._maybe(self._named) else "x"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{self._prefix}{name}">{inner}</{tag}>'
 
     def _some(self, share: float, *parts) -> str:
         return "".join(part() for part in parts if self._maybe(share))

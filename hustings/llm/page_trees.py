@@ -1,7 +1,7 @@
 """Web pages as trees of their block elements, with a leaf for each block of text."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from enum import IntFlag
 from html.parser import HTMLParser
@@ -17,10 +17,13 @@ TAGS = f"""
 """.split()
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(TAGS)}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never running text.
-_SILENT = set(
-    "audio button canvas iframe noscript object script select style svg template textarea "
-    "title video".split()
+# Elements whose content is never running text: raw text, controls and embedded media.
+_RAW = {"iframe", "script", "style", "textarea", "title"}
+_CONTROLS = {"button", "noscript", "select", "template"}
+_MEDIA = {"audio", "canvas", "object", "svg", "video"}
+_SILENT = _RAW | _CONTROLS | _MEDIA
+_CONTROL_OR_MEDIUM = re.compile(
+    rf"<(/?)({'|'.join(sorted(_CONTROLS | _MEDIA))})(?=[\s/>])(?![^<>]*/>)", re.IGNORECASE
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag closes by implication; every block closes a paragraph.
@@ -40,16 +43,26 @@ _FURNITURE_WORDS = set(
     promo rail recommended related replies reply responses search share sharing side sidebar signup
     skip social sponsor sponsored subscribe toolbar topbar trending widget widgets""".split()
 )
+# Words that say only where or what shape an element is, and so leave a name's meaning alone.
+_LAYOUT_WORDS = set(
+    """area bar block bottom box buttons col column container form global header inner item items
+    left link links list mobile page panel posts primary right secondary section site slot top unit
+    wrap wrapper""".split()
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Hint(IntFlag):
-    """What an element's attributes suggest that it is."""
+    """What an element's attributes suggest that it is.
+
+    A name is ``DOUBTFUL`` if only a part of it speaks of furniture, as in ``side-effects``.
+    """
 
     ARTICLE = 1
-    FURNITURE = 2
-    HIDDEN = 4
+    DOUBTFUL = 2
+    FURNITURE = 4
+    HIDDEN = 8
 
 
 class PageTrees:
@@ -98,7 +111,10 @@ class PageTrees:
 
 
 class _TreeBuilder(HTMLParser):
-    """Appends one page to the nodes, closing what its author left open as a browser would."""
+    """Appends one page to the nodes, closing what its author left open as a browser would.
+
+    A medium that is never closed hides nothing, and such a control only the rest of its block.
+    """
 
     def __init__(self, nodes: list[tuple], ends: list[int]):
         super().__init__()
@@ -106,20 +122,29 @@ class _TreeBuilder(HTMLParser):
         self._open: list[tuple[str, int]] = []
         self._open_tags = Counter()
         self._nested_inline = Counter()
-        self._silent: list[str] = []
+        self._silent = Counter()
+        self._unclosed: set[int] = set()
+        self._tag_is_unclosed = self._in_control = False
         self._pieces: list[str] = []
         self._link_depth = self._linked = 0
 
     def read(self, html: str) -> None:
+        self._unclosed = _never_closed(html)
         self._push("#page", 0)
         self.feed(html)
         self.close()
         self._close("#page")
 
+    def parse_starttag(self, i: int) -> int:
+        """Look up the tag by its place, which the handler is not told."""
+        self._tag_is_unclosed = len(self.rawdata) - i in self._unclosed
+        return super().parse_starttag(i)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._silent or tag in _SILENT:
-            if not self._silent or tag == self._silent[0]:
-                self._silent.append(tag)
+        if self._tag_is_unclosed:
+            self._in_control |= tag in _CONTROLS and not self._silent
+        elif self._silent or tag in _SILENT:
+            self._silent[tag] += 1
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self._end_text()
@@ -131,10 +156,14 @@ class _TreeBuilder(HTMLParser):
             self._start_inline(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._silent:
-            if tag == self._silent[0]:
-                self._silent.pop()
+        if self._silent[tag]:
+            self._silent[tag] -= 1
+            if not next(iter(self._silent.values())):
+                self._silent.clear()
             return
+        if self._silent and not self._open_tags[tag]:
+            return
+        self._silent.clear()
         if tag == "a":
             self._link_depth = 0
         if self._nested_inline[tag]:
@@ -145,7 +174,7 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
 
     def handle_data(self, data: str) -> None:
-        if not self._silent and (self._pieces or not data.isspace()):
+        if not (self._silent or self._in_control) and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             if self._link_depth:
                 self._linked += len(data)
@@ -157,7 +186,7 @@ class _TreeBuilder(HTMLParser):
     def _start_inline(self, tag: str, attrs: list) -> None:
         """Give an inline element a node only if it begins a block and looks like furniture."""
         hints = 0 if self._pieces else _hints(attrs)
-        if hints > Hint.ARTICLE:
+        if hints >= Hint.FURNITURE:
             self._push(tag, hints)
         elif self._open_tags[tag]:
             self._nested_inline[tag] += 1
@@ -187,6 +216,7 @@ class _TreeBuilder(HTMLParser):
             self._link_depth = 0
 
     def _end_text(self) -> None:
+        self._in_control = False
         if self._pieces:
             raw = "".join(self._pieces)
             if text := " ".join(raw.split()):
@@ -194,13 +224,33 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
+def _never_closed(html: str) -> set[int]:
+    """Return how far from the page's end each control or medium without an end tag begins."""
+    still_open = defaultdict(list)
+    for tag in _CONTROL_OR_MEDIUM.finditer(html):
+        starts = still_open[tag[2].lower()]
+        if tag[1]:
+            del starts[-1:]
+        else:
+            starts.append(len(html) - tag.start())
+    return {start for starts in still_open.values() for start in starts}
+
+
 def _hints(attrs: list[tuple[str, str | None]]) -> int:
     hints = 0
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop"):
-            words = {word.lower() for word in _NAME_PARTS.findall(value or "")}
-            hints |= Hint.ARTICLE.value if words & _ARTICLE_WORDS else 0
-            hints |= Hint.FURNITURE.value if words & _FURNITURE_WORDS else 0
+            for one in (value or "").split():
+                hints |= _name_hints(one)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
             hints |= Hint.HIDDEN.value
-    return hints
+    return hints & ~Hint.DOUBTFUL.value if hints >= Hint.FURNITURE else hints
+
+
+def _name_hints(name: str) -> int:
+    words = {word.lower() for word in _NAME_PARTS.findall(name)}
+    hints = Hint.ARTICLE.value if words & _ARTICLE_WORDS else 0
+    if not words & _FURNITURE_WORDS:
+        return hints
+    says_more = words - _FURNITURE_WORDS - _LAYOUT_WORDS - _ARTICLE_WORDS
+    return hints | (Hint.DOUBTFUL.value if says_more else Hint.FURNITURE.value)

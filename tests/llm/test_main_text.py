@@ -93,6 +93,11 @@ def test_no_pages(spark, field):
     assert_rows(extract_main_text(pages, field), [])
 
 
+def test_a_page_of_any_size_may_be_trained_on(spark):
+    huge = f"<article>{ARTICLE}</article><!--{'x' * 1_000_000}-->"
+    assert self_labelled_pages(frame(spark, PAGE, [(1, None, huge)])) == [(huge, MAIN_TEXT)]
+
+
 def test_only_pages_with_one_article_label_themselves(spark):
     htmls = [LAYOUTS["semantic"], LAYOUTS["named"], LAYOUTS["furniture inside the article"], None]
     pages = frame(spark, PAGE, [(n, None, html) for n, html in enumerate(htmls)])
@@ -106,6 +111,8 @@ def test_only_pages_with_one_article_label_themselves(spark):
         ("<p> a \n\t<b>b</b>c&nbsp; <i>d</i> <p><b>e<br><p>f", ["a bc d", "e", "f"]),
         ('<script>x = "</p><p>no"</script><style>p {}</style><!-- <p>no --><p>a', ["a"]),
         ("<ul><li>a<li>b</ul></div></span>c<![odd]>d", ["a", "b", "cd"]),
+        ("<div><button>no</div><p>a<button>no</button></p></button>", ["a"]),
+        ("<p>a<SVG><path/> b<video/><select><option>no<p>c", ["a b", "c"]),
         ("<p>a<svg><svg></svg><text>no</text></svg><button>no</button>b", ["ab"]),
     ],
 )
