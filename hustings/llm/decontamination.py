@@ -8,6 +8,8 @@ exact weighted Jaccard similarity of the shingles then decides.
 
 A shingle weighs as many characters as it has, each time that it occurs. Windows that provably
 cannot reach the threshold, because they hold none of the items' anchors, are not fingerprinted.
+The others lie side by side in tiles, along which fingerprints and similarities are running sums,
+so the work on a copy grows with its length and not with the number of its windows times that.
 """
 
 import operator
@@ -24,6 +26,7 @@ from hustings.llm.steps import stored_step
 from hustings.operators.joins import skew_join
 from hustings.operators.partitions import spread
 from hustings.operators.rows import union_all
+from hustings.operators.sequences import number_rows
 from hustings.sources.scratch import materialize, materialize_with
 
 MAX_BROADCAST_ANCHORS = 2_000_000
@@ -60,35 +63,32 @@ def find_benchmark_items(
     the document's ``text_sha256``; of equally similar windows the first is given.
 
     Texts and items that are null or have no words match nothing. Repeated rows on either side
-    count once, null ids are passed on, and other columns are ignored.
+    count once, null ids are passed on, other columns are ignored, and no rows give no rows.
     """
-    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
-    items = materialize(_fingerprinted(items.distinct(), matching.shingle_words))
-    windows = _windows(documents.select("doc_id", "text"), items, matching)
-    windows = _fingerprinted(windows, matching.shingle_words)
-    candidates = within_radius(
-        windows, items.select("item_id", "n_words", "fingerprint"), ["n_words"], matching
-    )
-    item_words = items.selectExpr(
-        "struct(item_id, n_words, fingerprint) AS item", "words AS item_words"
-    )
-    item = F.struct("item_id", "n_words", F.col("neighbour").alias("fingerprint"))
-    similarity = weighted_jaccard(
-        _shingles("words", matching.shingle_words), _shingles("item_words", matching.shingle_words)
-    )
-    best = F.struct(
-        (-F.col("similarity")).alias("rank"), "start_word", "n_words", "hamming_distance"
+    width = matching.shingle_words
+    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
+    items = _with_ids(items.withColumn("n_words", F.size("words")), "item")
+    shingles = materialize(_each_shingle(items, width).drop("words"))
+    prints = materialize(
+        shingles.groupBy("item", "item_id", "n_words").agg(
+            _fingerprint(lambda bit: F.sum(_vote(bit))), F.sum("weight").alias("item_weight")
+        )
     )
+    tiles = _with_ids(_tiles(documents, _anchors(shingles, matching), width), "tile")
+    candidates = materialize(within_radius(_windows(tiles, width), prints, ["n_words"], matching))
+    verified = _with_similarity(candidates, tiles, shingles, width)
+    best = F.expr("""min(struct(
+        -similarity AS rank, first + start AS start_word, n_words, hamming_distance
+    ))""")
     return (
-        skew_join(candidates.withColumn("item", item), item_words, "item")
-        .withColumn("similarity", similarity)
+        verified.where(F.col("similarity") >= matching.threshold)
+        .join(tiles.select("tile", "doc_id", "text_sha256", "first"), "tile")
         .groupBy("doc_id", "text_sha256", "item_id")
-        .agg(F.max("similarity").alias("similarity"), F.min(best).alias("best"))
-        .where(F.col("similarity") >= matching.threshold)
+        .agg(best.alias("best"))
         .select(
             "doc_id",
             "item_id",
-            "similarity",
+            (-F.col("best.rank")).alias("similarity"),
             "best.hamming_distance",
             "best.start_word",
             "best.n_words",
@@ -100,7 +100,11 @@ def find_benchmark_items(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Keep, unchanged, the rows whose text holds no item of ``benchmark``."""
+    """Keep, unchanged, the rows whose whole text holds no item of ``benchmark``.
+
+    Null and empty texts stay, as do clean rows that repeat or share an id with a dropped one.
+    Columns of any name are passed on, and an empty table or benchmark drops nothing.
+    """
     return drop_listed(documents, find_benchmark_items(documents, benchmark, matching))
 
 
@@ -141,37 +145,6 @@ def within_radius(
     )
 
 
-def weighted_jaccard(left: Column, right: Column) -> Column:
-    """Return the weight that two lists of shingles share, over the weight that either has."""
-
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0).cast("long"), lambda n, one: n + F.length(one))
-
-    def ratio(lists: Column) -> Column:
-        common = F.array_intersect(_numbered(lists["left"]), _numbered(lists["right"]))
-        shared = weight(F.transform(common, lambda one: F.substring_index(one, "#", 1)))
-        return _given(shared, lambda n: n / (weight(lists["left"]) + weight(lists["right"]) - n))
-
-    ordered = F.struct(F.sort_array(left).alias("left"), F.sort_array(right).alias("right"))
-    return _given(ordered, ratio)
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _numbered(ordered: Column) -> Column:
-    """Tell the repeats in a sorted list apart, so that a set operation respects their number."""
-    return F.transform(
-        ordered,
-        lambda one, place: F.when(
-            one == F.get(ordered, place - 1),
-            F.concat_ws("#", one, (place - F.array_position(ordered, one)).cast("string")),
-        ).otherwise(one),
-    )
-
-
 def _with_bits(bits: Iterable[int]) -> int:
     """Return the signed 64-bit number in which these bits are set."""
     return sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits)
@@ -181,95 +154,149 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _shingles(words: str, width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+def _with_ids(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def _shingle_hash(width: int) -> Column:
-    """Hash the ``width`` of ``words`` from ``place`` on, or as many as there are."""
-    return F.xxhash64(*[F.get("words", F.col("place") + step) for step in range(width)])
+def _shingle_at(place: Column, width: int, prefix: str = "") -> dict[str, Column]:
+    words = F.slice("words", place + 1, F.least("n_words", F.lit(width)))
+    text = F.array_join(words, " ")
+    fields = {"shingle": text, "hash": F.xxhash64(words), "weight": F.length(text)}
+    return {prefix + name: field for name, field in fields.items()}
 
 
 def _each_shingle(rows: DataFrame, width: int) -> DataFrame:
-    """Repeat each row for every shingle of its ``words``, with that one's hash and weight."""
-    last = F.greatest(F.size("words") - width, F.lit(0))
-    shingle = F.array_join(F.slice("words", F.col("place") + 1, width), " ")
-    placed = rows.withColumn("place", F.explode(F.sequence(F.lit(0), last)))
-    return placed.withColumns({"hash": _shingle_hash(width), "weight": F.length(shingle)})
-
-
-def _fingerprinted(rows: DataFrame, width: int) -> DataFrame:
-    """Add ``n_words`` and the SimHash ``fingerprint`` to different rows that have ``words``."""
-    votes = [
-        F.expr(f"if(sum(weight * (2 * getbit(hash, {bit}) - 1)) > 0, {_with_bits([bit])}L, 0L)")
-        for bit in range(_BITS)
-    ]
-    return (
-        _each_shingle(rows, width)
-        .groupBy(*rows.columns)
-        .agg(reduce(operator.add, votes).alias("fingerprint"))
-        .withColumn("n_words", F.size("words"))
-    )
+    """Repeat each row for every ``place`` of a shingle in its ``words``.
 
+    A window of ``n_words`` has ``span`` shingles.
+    """
+    own_width = F.least("n_words", F.lit(width))
+    placed = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - own_width)))
+    span = F.col("n_words") - own_width + 1
+    return placed.withColumns({"span": span, **_shingle_at(F.col("place"), width)})
 
-def _anchors(items: DataFrame, matching: Matching) -> DataFrame:
+
+def _vote(bit: int, prefix: str = "") -> Column:
+    return F.expr(f"{prefix}weight * (2 * getbit({prefix}hash, {bit}) - 1)")
+
+
+def _fingerprint(votes: Callable[[int], Column]) -> Column:
+    """Set each bit for which the ``votes`` are positive."""
+    bits = [F.when(votes(bit) > 0, _with_bits([bit])).otherwise(0) for bit in range(_BITS)]
+    return reduce(operator.add, [bit.cast("long") for bit in bits]).alias("fingerprint")
+
+
+def _anchors(shingles: DataFrame, matching: Matching) -> DataFrame:
     """Pick each item's rarest shingles until the others weigh less than the threshold asks.
 
     A window without any of them shares too little with the item. Phrases that many items have,
     such as the wording of a prompt, come last and so are seldom anchors.
     """
-    shingles = _each_shingle(items, matching.shingle_words).drop("words")
     holders = shingles.groupBy("hash").agg(F.count("*").alias("holders"))
-    item = Window.partitionBy("item_id", "n_words", "fingerprint")
+    item = Window.partitionBy("item")
     commonest_first = item.orderBy(F.desc("holders"), F.desc("place"))
     share = F.sum("weight").over(commonest_first) / F.sum("weight").over(item)
     ranked = skew_join(shingles, holders, "hash").withColumn("share", share)
     return ranked.where(F.col("share") >= matching.threshold).select("hash", "n_words").distinct()
 
 
-def _windows(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Return every item-sized window of the documents that holds an anchor of that size.
+def _tiles(documents: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """Return the ``words``, from number ``first`` on, of the windows that hold an anchor.
 
-    The starts of such windows are gathered in tiles of one item's length, and only the words
-    around those tiles are shuffled.
+    The anchors are broadcast in parts of bounded size. Each part takes one scan, whose result is
+    stored before the next part is sent.
     """
+    anchors, (count, widths) = materialize_with(
+        anchors, F.struct(F.count("*"), F.collect_set(F.least("n_words", F.lit(width))))
+    )
+    hashes = [
+        F.xxhash64(*[F.get("words", F.col("place") + step) for step in range(size)])
+        for size in widths or [width]
+    ]
+    shingles = (
+        documents.select("doc_id", text_sha256().alias("text_sha256"), _words().alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("hash", F.explode(F.array(*hashes)))
+    )
+    if count <= MAX_BROADCAST_ANCHORS:
+        return _gathered(shingles.join(F.broadcast(anchors), "hash"), width)
+    numbered, stored = number_rows(anchors, ["hash"], "number", first=0), []
+    for first in range(0, count, MAX_BROADCAST_ANCHORS):
+        part = numbered.where(F.col("number").between(first, first + MAX_BROADCAST_ANCHORS - 1))
+        stored.append(materialize(_gathered(shingles.join(F.broadcast(part), "hash"), width)))
+    return union_all(*stored)
+
+
+def _gathered(hits: DataFrame, width: int) -> DataFrame:
+    """Gather the starts of the windows around each ``place`` in tiles of one item's length."""
     size = F.col("n_words")
-    earliest = F.expr(f"greatest(place - greatest(n_words - {matching.shingle_words}, 0), 0)")
-    first_tile, last_tile = (place - place % size for place in (earliest, F.col("place")))
-    tile = ["doc_id", "text_sha256", "n_words", "tile"]
-    tiles = (
-        _anchored(documents, _anchors(items, matching), matching.shingle_words)
-        .withColumn("tile", F.explode(F.sequence(first_tile, last_tile, size)))
-        .groupBy(*tile, F.slice("words", F.col("tile") + 1, 2 * size).alias("context"))
+    earliest = F.expr(f"greatest(place - greatest(n_words - {width}, 0), 0)")
+    first_edge, last_edge = (place - place % size for place in (earliest, F.col("place")))
+    owner = ["doc_id", "text_sha256", "n_words"]
+    return (
+        hits.withColumn("edge", F.explode(F.sequence(first_edge, last_edge, size)))
+        .groupBy(*owner, "edge", F.slice("words", F.col("edge") + 1, 2 * size).alias("context"))
         .agg(
-            F.min(F.greatest(earliest, "tile")).alias("first"),
-            F.max(F.least("place", F.col("tile") + size - 1)).alias("last"),
+            F.min(F.greatest(earliest, "edge")).alias("first"),
+            F.max(F.least("place", F.col("edge") + size - 1)).alias("last"),
         )
+        .selectExpr(
+            *owner, "first", "slice(context, first - edge + 1, last - first + n_words) AS words"
+        )
+        .where("size(words) >= n_words")
     )
+
+
+def _windows(tiles: DataFrame, width: int) -> DataFrame:
+    """Give the ``fingerprint`` and ``window_weight`` of the window at each ``start`` of a tile.
+
+    With every step one shingle enters the window and, once that is full, one leaves it.
+    """
+    leaving = _shingle_at(F.expr("greatest(place - span, 0)"), width, "old_")
+    leaving["old_weight"] *= (F.col("place") >= F.col("span")).cast("int")
+    so_far = Window.partitionBy("tile").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        spread(tiles, *tile)
-        .withColumn("start_word", F.explode(F.sequence("first", "last")))
-        .selectExpr(*tile, "start_word", "slice(context, start_word - tile + 1, n_words) AS words")
-        .where("size(words) = n_words")
+        _each_shingle(spread(tiles, "tile"), width)
+        .withColumns(leaving)
+        .select(
+            "tile",
+            "n_words",
+            F.expr("place - span + 1 AS start"),
+            _fingerprint(lambda bit: F.sum(_vote(bit) - _vote(bit, "old_")).over(so_far)),
+            F.expr("sum(weight - old_weight)").over(so_far).alias("window_weight"),
+        )
+        .where("start >= 0")
     )
 
 
-def _anchored(documents: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
-    """Repeat each document's ``words`` for every ``place`` and size at which it has an anchor.
+def _with_similarity(
+    candidates: DataFrame, tiles: DataFrame, item_shingles: DataFrame, width: int
+) -> DataFrame:
+    """Add the exact weighted Jaccard ``similarity`` of each candidate window and its item.
 
-    The anchors are broadcast in parts of bounded size, each of which takes one scan.
+    If the item has a shingle so many ``times``, that many first occurrences in a window are shared.
+    Each occurrence therefore adds its weight to one range of the windows' starts.
     """
-    anchors, (count, widths) = materialize_with(
-        anchors, F.struct(F.count("*"), F.collect_set(F.least("n_words", F.lit(width))))
-    )
-    shingles = (
-        documents.select("doc_id", text_sha256().alias("text_sha256"), _words().alias("words"))
-        .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .withColumn("hash", F.explode(F.array(*map(_shingle_hash, widths or [width]))))
+    pair = ["tile", "item"]
+    wanted = item_shingles.groupBy("item", "shingle").agg(F.count("*").cast("int").alias("times"))
+    compared = _each_shingle(skew_join(candidates.select(*pair).distinct(), tiles, "tile"), width)
+    changes = (
+        skew_join(compared, wanted, ["item", "shingle"])
+        .groupBy(*pair, "shingle", "times", "span")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .select("*", F.posexplode("places").alias("number", "place"))
+        .selectExpr(
+            *pair,
+            """stack(2,
+                greatest(place - span, get(places, number - times)) + 1, length(shingle),
+                place + 1, -length(shingle)
+            ) AS (start, change)""",
+        )
     )
-    parts = 1 + count // MAX_BROADCAST_ANCHORS
-    part = F.pmod("hash", F.lit(parts))
-    return union_all(
-        *[shingles.join(F.broadcast(anchors.where(part == n)), "hash") for n in range(parts)]
+    shared = F.sum("change").over(Window.partitionBy(*pair).orderBy("start"))
+    return (
+        union_all(candidates, changes)
+        .withColumn("shared", shared)
+        .where("change IS NULL")
+        .withColumn("similarity", F.expr("shared / (window_weight + item_weight - shared)"))
     )

@@ -80,6 +80,14 @@ def test_odd_rows_and_items(spark):
     assert_rows(found(spark, rows, items), expected)
 
 
+def test_an_edited_copy_of_a_very_long_item(spark):
+    item = prose(0, 5_000)
+    copy = [f"other{n}" if n % 200 == 100 else word for n, word in enumerate(item)]
+    similarity = (weights(copy) & weights(item)).total() / (weights(copy) | weights(item)).total()
+    rows = [(1, text_of(prose(1, 3_000), copy, prose(2, 3_000)))]
+    assert_rows(found(spark, rows, [(7, text_of(item))]), [(1, 7, similarity, 3_000)])
+
+
 def test_only_contaminated_rows_go(spark):
     item = text_of(prose(0, 20))
     rows = [(1, item), (1, "clean"), (1, "clean"), (None, item), (None, "clean"), (2, None)]
