@@ -6,7 +6,11 @@
    then spends its probes where the index's lists are shortest.
 3. The sets live in blocks of bounded size, similar ones together. A set visits each block that
    one of its probes hits, where its candidates are looked up and verified word for word.
-4. Blocks report link counts and a spanning forest, never all pairs, and the forests are merged.
+4. Blocks report a spanning forest, never all pairs, and the forests are merged.
+
+Unless links are to be counted, sets that are known to be connected are not compared again. A probe
+that hits many blocks first tries one, and later visits only those with a set of another component,
+so a huge family of near copies takes linear time and no component changes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm.arrays import (
@@ -45,15 +49,18 @@ from hustings.llm.segments import Segmentation
 from hustings.llm.shingles import hashed_shingles, numbered_shingles
 from hustings.llm.steps import stored_step
 from hustings.operators.graphs import connected_components
-from hustings.operators.joins import skew_join
+from hustings.operators.joins import rows_with_key, skew_join
 from hustings.operators.partitions import spread
-from hustings.sources.scratch import materialize, materialize_with
+from hustings.operators.rows import union_all
+from hustings.operators.sequences import number_rows
+from hustings.sources.scratch import materialize, materialize_counted, materialize_with
 
 _SHINGLES = Packing(key=4, owner=8)
-_LISTS = Packing(key=8, home=4, length=4)
+_LISTS = Packing(key=8, home=5, length=4)
 _LOOKUPS = Packing(key=8, set_id=8, unit=4)
 _INDEX_BYTES_PER_SHINGLE = 32
 _MIN_HASHES = 4
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -73,16 +80,19 @@ class Similarity:
 
 
 @stored_step
-def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Give each row the lowest ``doc_id`` that it can reach by links, itself included.
 
     A row has ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` (the number of other rows
     that it links to) and ``text_sha256``. Words are runs of anything but ASCII white space, with
-    A to Z in lower case, and a text that is shorter than a shingle is a single one.
+    A to Z in lower case, and a text that is shorter than a shingle is a single one. Counting takes
+    quadratic time in a family of different near copies; without ``count_links`` it is left out.
 
     A null text or one without words links to nothing. Repeated rows link to each other, and rows
     that share only an id are separate documents. A null id is never a ``component_id`` unless the
-    group has no other. Other columns are ignored.
+    group has no other. Other columns are ignored, and no rows give no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     documents = documents.withColumns({"text_sha256": text_sha256(), "owner": F.xxhash64("text")})
@@ -99,7 +109,12 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     buckets = bucket_count(documents, shingles * _INDEX_BYTES_PER_SHINGLE)
     index = materialize(_index(sets, buckets, similarity))
     probes = _probes(sets, index, buckets, similarity)
-    classes = _classes(sets, _links(sets, index, probes, similarity))
+    listed = _listed(index, probes)
+    if count_links:
+        links = _links(sets, skew_join(probes, listed, "key"), similarity, count_links=True)
+    else:
+        links = _spanning_links(sets, listed, probes, buckets, similarity)
+    classes = _classes(sets, links)
     verdicts = texts.join(classes, "text_sha256", "left").selectExpr(
         "text_sha256",
         "coalesce(component_id, doc_id) AS component_id",
@@ -109,7 +124,7 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         "text_sha256",
     )
 
@@ -117,9 +132,10 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one whole row of each group of linked documents: that with the lowest ``doc_id``.
 
-    If that id belongs to several different texts, one row of each stays.
+    If that id belongs to several different texts, one row of each stays, as does one of each id
+    with a null or empty text. Columns of any name are passed on, and no rows give no rows.
     """
-    groups = similarity_groups(documents, similarity)
+    groups = similarity_groups(documents, similarity, count_links=False)
     return keep_once(documents, groups.where("doc_id <=> component_id"))
 
 
@@ -259,49 +275,107 @@ def _probed_blocks(index: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBa
 
 
 @stored_step
-def _links(
-    sets: DataFrame, index: DataFrame, probes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Return edges from ``source`` to ``target``, and without a target, counts of ``links``."""
+def _listed(index: DataFrame, probes: DataFrame) -> DataFrame:
+    """Pair each probed ``key`` with every ``block`` that lists a set under it."""
     probed = probes.selectExpr("bucket", "key AS probed").distinct()
-    listed = visit(index, probed, "bucket", _probed_blocks, "key long, block long").distinct()
-    visits = (
-        skew_join(probes, listed, "key")
-        .groupBy("set_id", "block")
-        .agg(F.collect_list("key").alias("keys"))
+    return visit(index, probed, "bucket", _probed_blocks, "key long, block long").distinct()
+
+
+@stored_step
+def _spanning_links(
+    sets: DataFrame, listed: DataFrame, probes: DataFrame, buckets: int, similarity: Similarity
+) -> DataFrame:
+    """Return enough edges to connect all sets that the probes can link."""
+    of_key = Window.partitionBy("key")
+    blocks, number = F.count("*").over(of_key), F.row_number().over(of_key.orderBy("block")) - 1
+    listed = materialize(listed.withColumns({"blocks": blocks, "number": number}))
+    is_crowded = F.col("blocks") > _FEW_BLOCKS
+    crowded, trips = listed.where(is_crowded), skew_join(probes, listed.where(~is_crowded), "key")
+    deferred, count = materialize_counted(
+        skew_join(probes, crowded.where("number = 0").select("key", "blocks"), "key")
     )
+    if not count:
+        return _links(sets, trips, similarity)
+    widest = deferred.groupBy("set_id").agg(F.max(F.struct("blocks", "key")).alias("widest"))
+    drawn = F.pmod(F.xxhash64("set_id"), F.col("widest.blocks")).alias("number")
+    trials = skew_join(widest.select("set_id", "widest.key", drawn), crowded, ["key", "number"])
+    first = _links(sets, union_all(trips, trials), similarity)
+
+    components = connected_components(first.drop("links")).selectExpr("node AS set_id", "component")
+    known = sets.join(materialize(components), "set_id", "left")
+    known = known.withColumn("component", F.coalesce("component", "set_id"))
+    owners = _owners(rows_with_key(known, crowded, "block"), deferred, buckets, similarity)
+    asking = deferred.join(known.select("set_id", "component"), "set_id")
+    is_foreign = ~F.equal_null("owner", "component")
+    foreign = skew_join(asking, owners.select("key", "owner").distinct(), "key", where=is_foreign)
+    return union_all(first, _links(sets, skew_join(foreign, owners, ["key", "owner"]), similarity))
+
+
+@stored_step
+def _owners(sets: DataFrame, probes: DataFrame, buckets: int, similarity: Similarity) -> DataFrame:
+    """Like ``_listed``, with the one component that is the ``owner`` of that list, or else -1."""
+    cell = ["block", "component"]
+    cells = number_rows(sets.select(*cell).distinct(), cell, "cell")
+    by_cell = skew_join(sets, cells, cell).selectExpr("cell AS block", "text")
+    listed = _listed(_index(by_cell, buckets, similarity), probes).toDF("key", "cell")
+    owner = F.expr("if(min(component) = max(component), min(component), -1) AS owner")
+    return skew_join(listed, cells, "cell").groupBy("key", "block").agg(owner)
+
+
+@stored_step
+def _links(
+    sets: DataFrame, trips: DataFrame, similarity: Similarity, count_links: bool = False
+) -> DataFrame:
+    """Send each set to look its ``key`` up in a ``block``, as ``trips`` say.
+
+    Returns edges from ``source`` to ``target``, and without a target, any counts of ``links``.
+    """
+    visits = trips.groupBy("set_id", "block").agg(F.collect_list("key").alias("keys"))
     residents = sets.select("block", "set_id", "copies", "text")
     return visit(
         residents,
         visits.join(residents.drop("block"), "set_id"),
         "block",
-        partial(_verify, similarity=similarity),
+        partial(_verify, similarity=similarity, count_links=count_links),
         "source long, target long, links long",
     )
 
 
 def _verify(
-    residents: pa.RecordBatch, visitors: pa.RecordBatch, similarity: Similarity
+    residents: pa.RecordBatch, visitors: pa.RecordBatch, similarity: Similarity, count_links: bool
 ) -> pa.RecordBatch:
-    """Check each visitor against the residents that its keys list and that come before it."""
+    """Check each visitor against the residents that its keys list.
+
+    A pair is counted by the set that comes later. Without counting, one link to a tree will do.
+    """
     rows, percent = pa.concat_batches([residents, visitors]), similarity.percent
     set_ids, copies = rows["set_id"].to_numpy(), rows["copies"].to_numpy()
     shingles, offsets = numbered_shingles(rows["text"], similarity.shingle_words)
     sizes, held = np.diff(offsets), np.zeros(len(shingles), bool)
     links, trees, edges = np.zeros(len(rows), np.int64), set_ids[: len(residents)].copy(), []
-    for visitor, found in enumerate(_candidates(residents, visitors, similarity), len(residents)):
-        size, set_id = sizes[visitor], set_ids[visitor]
-        before = (sizes[found] < size) | (sizes[found] == size) & (set_ids[found] < set_id)
-        found = found[before & (100 * sizes[found] >= percent * size)]
+
+    def similar(visitor: int, found: np.ndarray) -> np.ndarray:
         own = shingles[offsets[visitor] : offsets[visitor + 1]]
         held[own] = True
         theirs = held[shingles[ranges(offsets[found], sizes[found])]]
         held[own] = False
         common = list_sums(theirs, offsets_of(sizes[found]))
-        linked = found[100 * common >= percent * (size + sizes[found] - common)]
-        if len(linked):
+        return found[100 * common >= percent * (len(own) + sizes[found] - common)]
+
+    for visitor, found in enumerate(_candidates(residents, visitors, similarity), len(residents)):
+        size, set_id = sizes[visitor], set_ids[visitor]
+        found = found[(set_ids[found] != set_id) & (100 * sizes[found] >= percent * size)]
+        if count_links:
+            before = (sizes[found] < size) | (sizes[found] == size) & (set_ids[found] < set_id)
+            linked = similar(visitor, found[before])
             links[linked] += copies[visitor]
             links[visitor] += copies[linked].sum()
+        else:
+            envoys = np.unique(trees[found], return_index=True)[1]
+            linked, others = similar(visitor, found[envoys]), np.delete(found, envoys)
+            if len(others := others[~np.isin(trees[others], trees[linked])]):
+                linked = np.append(linked, similar(visitor, others))
+        if len(linked):
             joined = np.unique(trees[linked])
             trees[np.isin(trees, joined)] = joined[0]
             edges += [(set_id, tree) for tree in joined]
@@ -334,6 +408,6 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.where("target IS NOT NULL").drop("links"))
     counts = links.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     nodes = sets.selectExpr("set_id AS node", "text_sha256", "doc_id")
-    linked = materialize(nodes.join(components, "node").join(counts, "node"))
+    linked = materialize(nodes.join(components, "node").join(counts, "node", "left"))
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return skew_join(linked, lowest, "component").select("text_sha256", "component_id", "links")

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hustings.llm import postings
+from hustings.llm import jaccard_join, postings
 from hustings.llm.arrays import mix
 from hustings.llm.jaccard_join import Similarity, drop_near_copies, similarity_groups
 from hustings.llm.segments import Segmentation
@@ -61,6 +61,24 @@ def test_families_of_near_copies_spread_over_many_blocks(spark, monkeypatch, sim
     assert_exact(spark, list(enumerate(texts)), similarity)
 
 
+def test_connected_sets_are_not_compared_again_and_no_component_changes(spark, monkeypatch):
+    close = [edited(prose(0, 80), 1, n) for n in range(300)]
+    loose = [edited(prose(1, 60), 2 + n % 2, n) for n in range(150)]
+    rows, visits = list(enumerate(map(text_of, close + loose))), []
+    similarity, links = Similarity(block_shingles=900), jaccard_join._links
+
+    def counting(sets, trips, *options):
+        own = trips.join(sets.where("doc_id < 300").select("set_id"), "set_id")
+        visits.append(own.select("set_id", "block").distinct().count())
+        return links(sets, trips, *options)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    monkeypatch.setattr(jaccard_join, "_FEW_BLOCKS", 1)
+    result = similarity_groups(documents_of(spark, rows), similarity, count_links=False)
+    assert_rows(result.drop("text_sha256"), [row[:3] for row in brute_force(rows, similarity)])
+    assert len(visits) == 2 and sum(visits) < 3 * len(close)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     words = prose(0, 100)
     chain = [(n, text_of(words[8 * n : 8 * n + 70])) for n in (3, 1, 2)]
