@@ -1,5 +1,20 @@
 """The wording that the licence scan looks for by default, under SPDX identifiers."""
 
+from pathlib import Path
+
+# Where Debian and its relatives keep the full texts of the long licences, and under which names.
+SYSTEM_TEXTS = "/usr/share/common-licenses"
+_TEXT_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-2.0": "MPL-2.0",
+}
+
 # The standard texts and notices of common licences, as their stewards publish them.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -33,6 +48,16 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission.
 """
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
@@ -42,11 +67,31 @@ _MOZILLA = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
-_GNU = """
-is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
-published by the Free Software Foundation, either version {version} of the License, or (at your
-option) any later version.
+_GNU_GRANT = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU "
+)
+_GNU_PUBLISHER = " as published by the Free Software Foundation"
+_GNU_HEADERS = [
+    ("only", _GNU_GRANT + "{name} version {version}" + _GNU_PUBLISHER),
+    ("only", _GNU_GRANT + "{name}" + _GNU_PUBLISHER + ", version {version} of the License"),
+    (
+        "or-later",
+        _GNU_GRANT + "{name}" + _GNU_PUBLISHER + ", either version {version} of the License, "
+        "or (at your option) any later version",
+    ),
+]
+_GNU_WARRANTY = """.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+{name} for more details. You should have received a copy of the GNU {name} along with this program
 """
+_GNU_NOTICES = [
+    ("only", "Licensed under the GNU {name}, version {version}"),
+    ("or-later", "Licensed under the GNU {name}, version {version} or later"),
+    ("or-later", "Licensed under the GNU {name}, version {version} or any later version"),
+    *((scope, header + _GNU_WARRANTY) for scope, header in _GNU_HEADERS),
+    *_GNU_HEADERS,
+]
 _GNU_LICENSES = {
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
@@ -72,6 +117,8 @@ def standard_templates() -> list[tuple[str, str]]:
         ("MIT", "Licensed under the MIT License"),
         ("Apache-2.0", _APACHE),
         ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+        ("BSD-2-Clause", _BSD_TWO_CLAUSES + _BSD_DISCLAIMER),
+        ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
         ("BSD-2-Clause", _BSD_TWO_CLAUSES),
         ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE),
         ("ISC", _ISC),
@@ -81,10 +128,22 @@ def standard_templates() -> list[tuple[str, str]]:
         ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ]
     for code, (name, version) in _GNU_LICENSES.items():
-        templates.append((f"{code}-or-later", _GNU.format(name=name, version=version)))
-        templates.append((f"{code}-only", f"Licensed under the GNU {name}, version {version}"))
+        for scope, wording in _GNU_NOTICES:
+            templates.append((f"{code}-{scope}", wording.format(name=name, version=version)))
     for code, name in _COMMONS_LICENSES.items():
         for version in ("2.0", "3.0", "4.0"):
             templates.append((f"CC-{code}-{version}", f"Licensed under CC {code} {version}"))
             templates.append((f"CC-{code}-{version}", f"Creative Commons {name} {version}"))
     return templates
+
+
+def full_texts(folder: str = SYSTEM_TEXTS) -> list[tuple[str, str]]:
+    """Read whole licences from a local folder; one that does not exist gives none.
+
+    A file counts if it has one of Debian's names or, as in the SPDX list, is ``IDENTIFIER.txt``.
+    """
+    named = [
+        (file.stem if file.suffix == ".txt" else _TEXT_FILES.get(file.name), file)
+        for file in sorted(Path(folder).glob("*"))
+    ]
+    return [(name, file.read_text("utf-8")) for name, file in named if name]

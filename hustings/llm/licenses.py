@@ -2,7 +2,8 @@
 
 Each template is winnowed to a few fingerprints (Schleimer, Wilkerson and Aiken, 2003), which an
 inverted index maps back to it. Where a document holds one, the two are aligned word by word in a
-band around that diagonal, which tolerates changed, added and missing words.
+band around that diagonal, which tolerates changed, added and missing words. Of a long template,
+only the stretch around its fingerprints in the document is aligned.
 """
 
 from collections import defaultdict
@@ -22,6 +23,9 @@ from hustings.llm.words import Words
 
 MAX_TEMPLATE_BYTES = 32 << 20
 _GRAM_WORDS = 3
+# Ordinary prose shares many runs of three words with a long licence, so that gets longer ones.
+_LONG_GRAM_WORDS = 8
+_REACH_WORDS = 250
 _WINNOWING_WINDOW = 4
 _MATCH_SCORE, _EDIT_COST = 2, 1
 _FINDING = pa.struct(
@@ -47,6 +51,15 @@ class Alignment(NamedTuple):
     end: int
 
 
+class _Candidate(NamedTuple):
+    """The words of a template from ``first`` up to ``last``, were it to begin at ``diagonal``."""
+
+    template: int
+    diagonal: int
+    first: int
+    last: int
+
+
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]],
@@ -68,7 +81,7 @@ def scan_licenses(
     ``span_start`` and ``span_end`` in characters from 0, the end excluded. Of findings that
     overlap, the best aligned stays, then the best covered, then the earlier template. Null and
     empty texts give no rows, a repeated row gives its rows again, a null id is passed on, and
-    other columns are ignored.
+    other columns are ignored. No rows give no rows.
     """
     if sum(len(wording.encode()) for _, wording in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError("too many templates for one scan; split them over several")
@@ -117,13 +130,16 @@ class _TemplateIndex:
         self._min_coverage, self._band, self._min_words = min_coverage, band, min_words
         self._licenses = [name for name, _ in templates]
         self._templates: list[list[int]] = []
+        self._widths: set[int] = set()
         self._holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, (name, wording) in enumerate(templates):
             hashes = Words(pa.array([wording]), fold=True, bare=True).hashes()
             if len(hashes) < _GRAM_WORDS:
                 raise ValueError(f"a template of {name} has fewer than {_GRAM_WORDS} words")
             self._templates.append(hashes.tolist())
-            grams = gram_hashes(hashes, _GRAM_WORDS)[: len(hashes) - _GRAM_WORDS + 1]
+            width = _LONG_GRAM_WORDS if len(hashes) > _REACH_WORDS else _GRAM_WORDS
+            self._widths.add(width)
+            grams = gram_hashes(hashes, width)[: len(hashes) - width + 1]
             for place in winnow(grams, _WINNOWING_WINDOW).tolist():
                 self._holders[int(grams[place])].append((number, place))
         self._fingerprints = pd.Index(np.fromiter(self._holders, np.uint64))
@@ -144,25 +160,29 @@ class _TemplateIndex:
                 findings[text].append((self._licenses[number], coverage, found.matched, *span))
         return pa.array(findings, pa.list_(_FINDING))
 
-    def _seeds(self, words: Words, hashes: np.ndarray) -> dict[int, dict[int, set[int]]]:
-        """For each text and template, list the words at which a fingerprint says it begins."""
-        starts, owners = words.window_starts(_GRAM_WORDS)
-        grams = gram_hashes(hashes, _GRAM_WORDS)[starts]
-        hits = np.flatnonzero(self._fingerprints.get_indexer(grams) >= 0)
-        places = starts[hits] - words.offsets[owners[hits]]
-        seeds = defaultdict(lambda: defaultdict(set))
-        for text, place, gram in zip(owners[hits].tolist(), places.tolist(), grams[hits].tolist()):
-            for number, template_place in self._holders[gram]:
-                seeds[text][number].add(place - template_place)
+    def _seeds(self, words: Words, hashes: np.ndarray) -> dict[int, list[_Candidate]]:
+        """List for each text the stretches of templates that lie around its fingerprints."""
+        places = defaultdict(list)
+        for width in self._widths:
+            starts, owners = words.window_starts(width)
+            grams = gram_hashes(hashes, width)[starts]
+            hits = np.flatnonzero(self._fingerprints.get_indexer(grams) >= 0)
+            found = owners[hits], starts[hits] - words.offsets[owners[hits]], grams[hits]
+            for text, place, gram in zip(*(field.tolist() for field in found)):
+                for number, template_place in self._holders[gram]:
+                    places[text, number, place - template_place].append(template_place)
+        seeds = defaultdict(list)
+        for (text, number, diagonal), own in places.items():
+            last = min(max(own) + _REACH_WORDS, len(self._templates[number]))
+            seeds[text].append(_Candidate(number, diagonal, max(min(own) - _REACH_WORDS, 0), last))
         return seeds
 
     def _best_alignments(
-        self, words: list[int], seeds: dict[int, set[int]]
+        self, words: list[int], seeds: list[_Candidate]
     ) -> Iterator[tuple[int, Alignment]]:
         ranked = sorted(
             (-found.score, len(self._templates[number]), number, found)
-            for number, diagonals in seeds.items()
-            for found in self._alignments(self._templates[number], words, diagonals)
+            for number, found in self._alignments(words, seeds)
         )
         findings = [(number, found) for *_, number, found in ranked]
         whole = [(n, found) for n, found in findings if self._covers(n, found)]
@@ -182,19 +202,24 @@ class _TemplateIndex:
         return found.matched / len(self._templates[number]) >= self._min_coverage
 
     def _alignments(
-        self, template: list[int], words: list[int], diagonals: set[int]
-    ) -> Iterator[Alignment]:
-        def enough(matched: int) -> bool:
-            return matched >= self._min_words or matched / len(template) >= self._min_coverage
-
-        # A band of under half the template cannot stray into the next copy of it.
-        band = min(self._band, (len(template) - 1) // 2)
-        for diagonal in diagonals:
-            nearby = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
-            if enough(sum(word in nearby for word in template)):
-                found = align(template, words, diagonal - band, diagonal + band)
-                if enough(found.matched):
-                    yield found
+        self, words: list[int], seeds: list[_Candidate]
+    ) -> Iterator[tuple[int, Alignment]]:
+        """Align the candidates, but none that lies within a finding of twice its length."""
+        explained = np.zeros(len(words), int)
+        for number, diagonal, first, last in sorted(seeds, key=lambda seed: seed.first - seed.last):
+            template, start = self._templates[number], diagonal + first
+            if explained[max(start, 0) : diagonal + last].min() >= 2 * (last - first):
+                continue
+            enough = min(self._min_words, self._min_coverage * len(template))
+            # A band of under half the template cannot stray into the next copy of it.
+            band = min(self._band, (len(template) - 1) // 2)
+            nearby = set(words[max(start - band, 0) : diagonal + last + band])
+            if sum(word in nearby for word in template[first:last]) >= enough:
+                found = align(template[first:last], words, start - band, start + band)
+                if found.matched >= enough:
+                    span = explained[found.start : found.end]
+                    np.maximum(span, found.matched, out=span)
+                    yield number, found
 
 
 def _disjoint(

@@ -12,7 +12,7 @@ from hustings.llm.documents import text_sha256
 from hustings.llm.exact_dedup import exact_copies
 from hustings.llm.jaccard_join import similarity_groups
 from hustings.llm.language_model import score_texts, train_language_model
-from hustings.llm.license_templates import standard_templates
+from hustings.llm.license_templates import SYSTEM_TEXTS, full_texts, standard_templates
 from hustings.llm.licenses import scan_licenses
 from hustings.llm.main_text import extract_main_text, self_labelled_pages, train_extractor
 from hustings.llm.page_layouts import example_pages
@@ -62,8 +62,9 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its group of near copies and its number of links."""
-    return similarity_groups(read_table(spark, data_dir, "documents")).drop("text_sha256")
+    """Give every document its group of near copies."""
+    documents = read_table(spark, data_dir, "documents")
+    return similarity_groups(documents, count_links=False).drop("text_sha256")
 
 
 def bpe_round_trip(
@@ -101,9 +102,10 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_scan(spark: SparkSession, data_dir: str, texts_dir: str = SYSTEM_TEXTS) -> DataFrame:
     """List the licence texts and notices in the documents, with their coverage and spans."""
-    return scan_licenses(read_table(spark, data_dir, "documents"), standard_templates())
+    templates = standard_templates() + full_texts(texts_dir)
+    return scan_licenses(read_table(spark, data_dir, "documents"), templates)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hustings.llm.license_templates import standard_templates
+from hustings.llm.license_templates import full_texts, standard_templates
 from hustings.llm.licenses import align, scan_licenses, winnow
-from tests.llm.corpora import documents_of, odd_documents, prose, text_of
+from tests.llm.corpora import documents_of, edited, odd_documents, prose, text_of
 from tests.support import assert_rows, tuples
 
 TEMPLATES = standard_templates()
 
 
-def scanned(spark, texts: list[str]) -> list[tuple]:
+def scanned(spark, texts: list[str], templates: list = TEMPLATES) -> list[tuple]:
     """Return each finding's document, licence, coverage and the text of its span."""
-    found = tuples(scan_licenses(documents_of(spark, list(enumerate(texts))), TEMPLATES))
+    found = tuples(scan_licenses(documents_of(spark, list(enumerate(texts))), templates))
     return [(n, name, coverage, texts[n][start:end]) for n, name, coverage, _, start, end in found]
 
 
@@ -42,7 +44,7 @@ def test_long_parts_of_a_licence_are_found_with_their_coverage(spark):
     found = sorted(scanned(spark, texts))
     assert [row[:3] for row in found] == [
         (0, "MIT", 87 / 163),
-        (1, "GPL-3.0-or-later", 32 / 40),
+        (1, "GPL-3.0-only", 1.0),
         (2, "MIT", 62 / 163),
         (3, "MIT", 25 / 163),
     ]
@@ -57,6 +59,39 @@ def test_a_part_displaces_only_a_notice_of_its_own_licence(spark):
     assert found == [("BSD-2-Clause", two_clauses.strip("\n.")), ("Apache-2.0", apache.strip())]
 
 
+@pytest.mark.skipif(not full_texts(), reason="this system keeps no licence texts")
+def test_whole_licences_and_their_bare_terms_are_one_finding_each(spark):
+    whole = full_texts()
+    terms = [(name, text.partition("END OF TERMS")[0]) for name, text in whole if "GPL" in name]
+    names, texts = zip(*whole, *terms, *TEMPLATES)
+    found = sorted(scanned(spark, texts, TEMPLATES + whole))
+    assert [name for _, name, _, _ in found] == list(names)
+    assert all(len(span) > 0.99 * len(texts[n].strip("\n ./")) for n, _, _, span in found)
+
+
+def test_licence_texts_are_read_from_any_folder(tmp_path):
+    (tmp_path / "Made-Up-1.0.txt").write_text("Do as you please")
+    (tmp_path / "README").write_text("Not a licence")
+    assert full_texts(str(tmp_path)) == [("Made-Up-1.0", "Do as you please")]
+    assert full_texts(f"{tmp_path}/absent") == []
+
+
+def test_the_scan_equals_aligning_every_template_with_every_text(spark):
+    def split(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def best(words: list[str]) -> tuple[str, float]:
+        aligned = [(align(own, words, -len(own), len(words)), name, own) for name, own in templates]
+        found, name, own = min(aligned, key=lambda one: (-one[0].score, len(one[2])))
+        return name, found.matched / len(own)
+
+    templates = [(name, split(wording)) for name, wording in TEMPLATES]
+    long = [own for _, own in templates if len(own) > 60][:9]
+    texts = [prose(n, 9) + edited(own, 3, n) + prose(-n, 9) for n, own in enumerate(long)]
+    found = sorted(scanned(spark, list(map(text_of, texts))))
+    assert [row[1:3] for row in found] == list(map(best, texts))
+
+
 def test_scraps_of_a_licence_are_no_finding(spark):
     opening = " ".join(TEMPLATES[0][1].split()[:24])
     texts = [opening, "licensed under the sun", "all rights", "reserved"]
