@@ -1,4 +1,8 @@
-"""From raw documents to token ids, in five stages that each work on what the last one kept."""
+"""From raw documents to token ids, in five stages that each work on what the last one kept.
+
+Every stage reads whole texts of any length and gives no rows for none. The first four pass on the
+rows that they keep unchanged, with further columns of any name and with nulls in any column.
+"""
 
 import logging
 
@@ -21,27 +25,42 @@ log = logging.getLogger(__name__)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the confirmed toxic ones, rejects."""
+    """Drop the documents that a classifier, trained on the confirmed toxic ones, rejects.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, that with the largest id."""
+    """Keep one document of each text, that with the largest id.
+
+    Null and empty texts are one text, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the lowest id."""
+    """Keep one document of each group of near copies, that with the lowest id.
+
+    Null and empty texts are near nothing and stay, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ``ids``, and say whether they decode to its text."""
+    """Give each document's token ``ids``, and say whether they decode to its text.
+
+    A null or empty text has no tokens, a repeated row gives its row again, and other columns go.
+    """
     return encode_and_decode(docs, standard_vocabulary()).select(
         "doc_id",
         "ids",

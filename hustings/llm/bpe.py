@@ -82,7 +82,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``; a column of that name is replaced.
 
     A null or empty text has no tokens. No special token is added, but one that is spelt out in
-    the text gets its id. Rows are independent, so repeated rows and null ids stay as they are.
+    the text gets its id. Rows are independent, so repeated rows and null ids stay as they are, and
+    no rows give no rows.
     """
     ids = text_function(lambda texts: _encode(texts, vocabulary), "array<int>", BATCH_BYTES)
     return documents.withColumn("ids", ids("text"))

@@ -108,7 +108,11 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """Keep exactly one whole row of each text: one with the largest ``doc_id``."""
+    """Keep exactly one whole row of each text: one with the largest ``doc_id``.
+
+    Null and empty texts are one text, and a null id stays only if its text has no other. Columns
+    of any name are passed on, and no rows give no rows.
+    """
     return keep_once(documents, _kept_documents(documents))
 
 

@@ -16,7 +16,6 @@ from hustings.llm.arrays import (
     from_lists,
     list_sums,
     mix,
-    offsets_of,
     owners_of,
     ranges,
     to_lists,
@@ -92,7 +91,8 @@ def score_quality(
     ``lines`` gives each line that holds a word its number, from 0, and its probability of being
     ``good``. A text without words, or a null one, has no such lines and scores 0. Every row is
     scored by its whole text alone, so repeated rows and null ids stay as they are. Columns that
-    already have these three names are replaced.
+    already have these three names are replaced, and no rows give no rows. The texts of a batch
+    are solved together, in one array step per line of the longest.
     """
 
     def assess(texts: pa.Array) -> pa.Array:

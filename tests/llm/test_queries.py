@@ -1,16 +1,22 @@
 """The corpus queries and the pipeline, on generated tables and on small made-up ones."""
 
+import hashlib
 import html
+import os
 import re
+import zlib
+from itertools import starmap
 
 import pytest
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hustings.llm import queries
 from hustings.llm.tables import SCHEMAS, read_table
 from hustings.plain_sql import statement
 from tests.llm.corpora import documents_of, odd_documents, prose, text_of
+from tests.llm.test_main_text import ARTICLE, FIRST, MAIN_TEXT, SECOND
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -74,6 +80,54 @@ def test_the_main_text_of_generated_pages_is_their_article(spark):
     assert_rows(extracted, [(page_id, article(page)) for page_id, page in pages])
 
 
+def test_loose_markup_and_misleading_names_cost_no_article_text(spark, corpus_of):
+    closing = f"<p>{FIRST}</p><p>{SECOND}</p></article>"
+    bodies = [
+        f"<div><button>Menu</div><article>{ARTICLE}</article>",
+        f"<div><svg><path d='M0 0'></div><article>{ARTICLE}</article>",
+        f"<article><h1>Bridge to reopen</h1><video src='a.mp4'>{closing}",
+        *(
+            f"<article><h1>Bridge to reopen</h1><p>{FIRST}</p><section id='{name}'><p>{SECOND}</p>"
+            "</section><div class='related-posts'><p>Boats are back</p></div></article>"
+            for name in ("side-effects", "related-work")
+        ),
+    ]
+    pages = [(n, None, f"<html><body>{body}<footer>Gazette") for n, body in enumerate(bodies)]
+    extracted = queries.main_text(spark, corpus_of(pages=pages)).select("page_id", "text")
+    assert_rows(extracted, [(n, MAIN_TEXT) for n in range(len(bodies))])
+
+
+@pytest.mark.parametrize(
+    ("query", "fold", "folds"),
+    [(queries.toxicity, 2, 4), (queries.quality, 1, 3), (queries.language_model_scores, 2, 7)],
+)
+def test_nothing_is_learnt_from_held_out_rows(spark, corpus_of, query, fold, folds):
+    held_out = {n for n in range(300) if zlib.crc32(str(n).encode()) % folds == fold}
+
+    def scores(changed: set[int]) -> dict[int, float]:
+        bad = [(n % 5 == 0) != (n in changed) for n in range(300)]
+        folder = corpus_of(
+            documents=[(n, text_of(prose(n, 30, 90), ["ZORP!!"] * 9 * bad[n])) for n in range(300)],
+            labels=[(n, 1 - bad[n], int(bad[n])) for n in range(300)],
+        )
+        rows = query(spark, folder).collect()
+        assert {row.doc_id for row in rows if row.held_out} == held_out
+        return {row.doc_id: row.score for row in rows if not row.held_out}
+
+    assert scores(set()) == scores(held_out)
+
+
+def test_the_token_digests_are_those_of_the_tokenizers_library(spark):
+    def expected(doc_id: int, text: str) -> tuple:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        texts = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        return doc_id, len(ids), *(hashlib.sha256(one.encode()).hexdigest() for one in texts)
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.VOCABULARY_FILE}")
+    rows = sql_rows(data_dir("sf0.001"), "SELECT doc_id, text FROM documents")
+    assert_rows(queries.bpe_round_trip(spark, data_dir("sf0.001")), starmap(expected, rows))
+
+
 def test_every_document_that_quotes_an_item_is_found(spark):
     quoting = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     found = queries.decontamination(spark, data_dir("sf0.01")).select("doc_id", "item_id")
