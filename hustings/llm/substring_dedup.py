@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from hustings.llm.arrays import (
     gram_hashes,
     mix,
     numbered,
-    offsets_of,
     owners_of,
     ranges,
     run_offsets,
@@ -42,6 +40,7 @@ from hustings.llm.postings import (
 )
 from hustings.llm.steps import stored_step
 from hustings.llm.words import Words
+from hustings.operators.bloom import KeyFilter
 from hustings.operators.joins import skew_join
 from hustings.operators.rows import union_all
 from hustings.sources.scratch import materialize, materialize_with
@@ -63,11 +62,17 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13) -> DataF
     ``text`` the kept words joined by spaces.
 
     A null text has no words. Rows with the same id never count against each other, and a row
-    with a null id neither loses words nor makes others lose any. Other columns are ignored.
+    with a null id neither loses words nor makes others lose any. Other columns are ignored, and
+    no rows give no rows. A text that shares no passage with another is hardly ever shuffled.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     spans = duplicate_spans(documents.where("doc_id IS NOT NULL"), min_words)
-    marked = skew_join(_with_variant(documents), spans, ["doc_id", "variant"], "left")
+    with_spans = KeyFilter(spans.select("doc_id"), spans.count())
+    affected = _with_variant(with_spans.passing(documents))
+    marked = union_all(
+        skew_join(affected, spans.hint("merge"), ["doc_id", "variant"], "left"),
+        with_spans.failing(documents),
+    )
     schema = f"doc_id long, n_words long, n_removed long, removed {_SPANS}, text string"
     return map_texts(marked, _cut_spans, schema)
 
@@ -81,7 +86,9 @@ def duplicate_spans(documents: DataFrame, min_words: int) -> DataFrame:
     size = text_bytes(documents)
     routes = _routes(documents, min_words, bucket_count(documents, size))
     plans = _plans(routes, size)
-    involved = skew_join(_with_variant(documents), plans, "doc_id")
+    planned = KeyFilter(plans.select("doc_id"), plans.count()).passing(documents)
+    # Plans and spans grow with the corpus and are far larger in memory than on disk.
+    involved = skew_join(_with_variant(planned), plans.hint("merge"), "doc_id")
     involved = materialize(involved.dropDuplicates(["doc_id", "variant"]))
     references = involved.select(F.explode("blocks").alias("block"), "doc_id", "text")
     passages = map_texts(
@@ -245,8 +252,7 @@ def _cut_spans(rows: pa.RecordBatch) -> pa.RecordBatch:
     starts, ends = (field.to_numpy() for field in spans.flatten())
     kept = np.ones(len(words.starts), bool)
     kept[ranges(words.offsets[owners_of(span_offsets)] + starts, ends - starts)] = False
-    kept_offsets = offsets_of(kept)[words.offsets]
-    text = pc.binary_join(to_lists(words.strings().filter(kept), kept_offsets), b" ")
+    text, n_kept = words.joined(kept)
 
     gone = np.flatnonzero(~kept)
     texts = np.searchsorted(words.offsets, gone, "right") - 1
@@ -257,8 +263,8 @@ def _cut_spans(rows: pa.RecordBatch) -> pa.RecordBatch:
         {
             "doc_id": rows["doc_id"],
             "n_words": words.counts,
-            "n_removed": words.counts - np.diff(kept_offsets),
+            "n_removed": words.counts - n_kept,
             "removed": to_lists(removed, texts[runs[:-1]].searchsorted(np.arange(len(rows) + 1))),
-            "text": text.view(pa.string()),
+            "text": text,
         }
     )
