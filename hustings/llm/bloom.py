@@ -4,6 +4,9 @@ A count is quantised to a level on a logarithmic scale. A key of level ``q`` is
 times, paired with 1 to ``q``, and is read back by probing 1, 2 and so on until a probe fails.
 Errors are one-sided: a level is never too low, and each further level that it is too high by is
 about fifty times less likely. All entries of a key lie in one cache line.
+
+Most keys are seen only once. Each shard keeps those in bits of their own, so that the far smaller
+part with the repeated keys can be at hand where the whole shard cannot.
 """
 
 from dataclasses import dataclass
@@ -37,6 +40,28 @@ class Scale:
         return np.append(0, (lowest * (1 + self.base) - 1) / 2)[levels]
 
 
+@dataclass(frozen=True)
+class FilterPart:
+    """The words and offsets of some consecutive shards, from number ``first`` on.
+
+    ``single`` may cover fewer shards than ``repeated``.
+    """
+
+    first: int
+    repeated: tuple[np.ndarray, np.ndarray]
+    single: tuple[np.ndarray, np.ndarray]
+
+    def levels(self, keys: np.ndarray, top: int) -> np.ndarray:
+        """Read levels up to ``top``; one more stands for a key whose bits are not in this part."""
+        levels, shards = np.full(len(keys), top + 1, np.int16), (keys >> 32) - self.first
+        here = np.flatnonzero(shards < len(self.repeated[1]) - 1)
+        found = probe_levels(*self.repeated, keys[here], top, self.first)
+        levels[here[found > 1]] = found[found > 1]
+        rest = here[(found <= 1) & (shards[here] < len(self.single[1]) - 1)]
+        levels[rest] = probe_levels(*self.single, keys[rest], min(top, 1), self.first)
+        return levels
+
+
 def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Return the 64-bit words of a filter that holds these keys at these levels."""
     lines = int(levels.sum()) * BITS_PER_ENTRY // (64 * _WORDS_PER_LINE) + 1
@@ -50,14 +75,18 @@ def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def probe_levels(
-    words: np.ndarray, offsets: np.ndarray, keys: np.ndarray, at_most: int = TOP_LEVEL
+    words: np.ndarray,
+    offsets: np.ndarray,
+    keys: np.ndarray,
+    at_most: int = TOP_LEVEL,
+    first: int = 0,
 ) -> np.ndarray:
     """Read the level of each key, but none above ``at_most``.
 
-    ``offsets`` cuts ``words`` into shards, and a key's high half, modulo their number, is its own.
+    ``offsets`` cuts ``words`` into shards numbered from ``first``; a key's high half names its own.
     """
     levels, patterns = np.zeros(len(keys), np.int16), _patterns()
-    shards = (keys >> 32).astype(np.uint32) % np.uint32(len(offsets) - 1)
+    shards = (keys >> 32).view(np.int64) - first
     asking, hashes = np.arange(len(keys)), mix(keys)
     homes = offsets[shards] + bucket_of(hashes, np.diff(offsets)[shards])
     for level in range(1, at_most + 1):

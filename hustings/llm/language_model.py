@@ -1,9 +1,9 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
 N-grams are counted over the whole training corpus and stored, quantised, in about two bytes each.
-The filter is broadcast, and tasks recover smoothed probabilities from repeated probes. A filter
-that would pass the broadcast limit keeps the most frequent levels; the rarer ones go into a table
-of shards, to which the probes that missed are shuffled. No count is given up for size.
+The filter is broadcast, and tasks recover smoothed probabilities from repeated probes. Its bits
+depend on the corpus alone. Of a filter beyond the broadcast limit, as much is broadcast as fits,
+repeated n-grams first; the other probes are shuffled to the very same bits, so no score changes.
 
 Exact word counts are kept beside the filter, and give every text an add-one unigram baseline.
 """
@@ -32,26 +32,24 @@ from hustings.llm.arrays import (
     to_lists,
 )
 from hustings.llm.batches import BATCH_BYTES, SLICE_BYTES, map_texts, visit
-from hustings.llm.bloom import BITS_PER_ENTRY, TOP_LEVEL, Scale, build_shard, probe_levels
-from hustings.llm.postings import (
-    Packing,
-    Records,
-    bucket_count,
-    bucket_of,
-    reduce_buckets,
-    text_bytes,
-)
-from hustings.llm.steps import FREE_SHUFFLES, stored_step
+from hustings.llm.bloom import TOP_LEVEL, FilterPart, Scale, build_shard
+from hustings.llm.postings import Packing, Records, bucket_of, reduce_buckets, text_bytes
+from hustings.llm.steps import stored_step
 from hustings.llm.words import Words, span_hashes
 from hustings.operators.joins import skew_join
 from hustings.operators.partitions import spread
-from hustings.session import temporary_settings
-from hustings.sources.scratch import materialize, scratch_path, scratch_scope
+from hustings.operators.rows import union_all
+from hustings.sources.scratch import materialize
 
 _COUNTS = Packing(key=4, count=4)
 _PROBES = Packing(key=4)
+_TIERS = ("repeated", "single")
 _BYTES_BESIDE_A_WORD = 12
-_ENTRIES_PER_SHARD = 1_000_000
+# A bucket is part of every key, so their number must follow from the corpus and nothing else.
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_FEWEST_BUCKETS = 128
+# Probes are shuffled in so many turns, each of which frees its disk space for the next.
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -74,18 +72,18 @@ class Smoothing:
 class LanguageModel:
     """What ``train_language_model`` has learnt.
 
-    ``shared`` holds the broadcast filter and the most frequent words with their counts.
-    ``rare_shards`` holds the levels below ``lowest_shared_level``, if there are any.
+    ``shards`` holds the whole filter, with a row per bucket. ``shared`` holds its broadcast part,
+    which has all bits of the first ``shared_buckets``, and the most frequent words' counts.
     """
 
     smoothing: Smoothing
     tokens: int
     vocabulary: int
     buckets: int
-    lowest_shared_level: int
+    shared_buckets: int
     shared: Broadcast
     word_counts: DataFrame
-    rare_shards: DataFrame | None
+    shards: DataFrame
 
 
 def train_language_model(
@@ -101,28 +99,20 @@ def train_language_model(
     bound what is broadcast; whatever lies beyond them is looked up by a shuffle instead.
     """
     texts = documents.select("text")
-    buckets = bucket_count(texts, text_bytes(texts))
+    buckets = max(text_bytes(texts) // _TEXT_BYTES_PER_BUCKET, _FEWEST_BUCKETS)
     word_counts = _count_words(texts)
     tokens, vocabulary = word_counts.agg(F.sum("count"), F.count("*")).first()
     graded = word_counts.withColumn("grade", F.floor(4 * F.log2("count")))
     sizes = graded.groupBy("grade").agg(F.sum(F.length("word") + _BYTES_BESIDE_A_WORD))
-    grade, _ = _top_that_fits(dict(sizes.collect()), max_word_bytes)
+    grade = _top_that_fits(dict(sizes.collect()), max_word_bytes)
     frequent = graded.where(F.col("grade") >= grade).drop("grade").toArrow()
 
-    spark, rare_shards = documents.sparkSession, None
-    rare_path = scratch_path(spark, "rare_shards")
-    with scratch_scope(spark), temporary_settings(spark, FREE_SHUFFLES):
-        grams = _count_grams(texts, smoothing, buckets)
-        entries = dict(grams.groupBy("level").agg(F.expr("sum(level * n)")).collect())
-        lowest, held = _top_that_fits(entries, 8 * max_filter_bytes // BITS_PER_ENTRY)
-        bloom = _gather(grams.where(F.col("level") >= lowest), 1 + held // _ENTRIES_PER_SHARD)
-        if held < sum(entries.values()):
-            rare = _shards(grams.where(F.col("level") < lowest), buckets).toDF("bucket", "bits")
-            rare.write.parquet(rare_path)
-            rare_shards = spark.read.schema(rare.schema).parquet(rare_path)
-    shared = spark.sparkContext.broadcast((bloom, frequent.combine_chunks()))
+    shards = _build_filter(texts, smoothing, buckets)
+    bloom = _part_that_fits(shards, buckets, max_filter_bytes)
+    shared = documents.sparkSession.sparkContext.broadcast((bloom, frequent.combine_chunks()))
+    shared_buckets = len(bloom.single[1]) - 1
     return LanguageModel(
-        smoothing, tokens or 0, vocabulary, buckets, lowest, shared, word_counts, rare_shards
+        smoothing, tokens or 0, vocabulary, buckets, shared_buckets, shared, word_counts, shards
     )
 
 
@@ -138,14 +128,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     smoothing, buckets, shared = model.smoothing, model.buckets, model.shared
     total = model.tokens + model.vocabulary + 1
     top = int(smoothing.scale.levels(np.array(model.tokens)))
-    unshared = 0 if model.rare_shards is None else min(model.lowest_shared_level - 1, top)
-    level_type, bucket_type = np.min_scalar_type(top), np.min_scalar_type(buckets)
+    must_ask = model.shared_buckets < buckets
+    level_type, bucket_type = np.min_scalar_type(top + 1), np.min_scalar_type(buckets)
 
     def score(rows: pa.RecordBatch) -> pa.RecordBatch:
         (bloom, frequent), tokens = shared.value, _Tokens(rows["text"])
-        keys, levels = _read_levels(tokens, smoothing.order, buckets, bloom, unshared, top)
-        if unshared:
-            outcome = _open_questions(keys, levels, tokens.offsets, unshared, bucket_type)
+        keys, levels = _read_levels(tokens, smoothing.order, buckets, bloom, top)
+        if must_ask:
+            outcome = _open_questions(keys, levels, tokens.offsets, top, bucket_type)
         else:
             outcome = {"score": _scores(levels, tokens.offsets, smoothing, total)}
         places = pc.index_in(tokens.words, frequent["word"])
@@ -168,8 +158,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         levels = _unpacked(texts["levels"].combine_chunks(), level_type).copy()
         sent_to = _unpacked(texts["buckets"].combine_chunks(), bucket_type)
         sent = np.argsort(sent_to, kind="stable")
-        asked = _missed(levels, unshared)[sent]
-        # A bucket without rare n-grams has no shard, and so does not answer.
+        asked = np.flatnonzero(levels > top)[sent]
+        # A bucket without n-grams has no shard, and so does not answer.
         answered = np.isin(sent_to[sent], answers["bucket"].to_numpy())
         levels[asked[~answered]] = 0
         levels[asked[answered]] = _unpacked(answers["levels"].combine_chunks(), level_type)
@@ -177,7 +167,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         scores = _scores(levels.reshape(-1, smoothing.order), offsets, smoothing, total)
         return pa.table({"row": texts["row"], "score": scores})
 
-    last = "place long, levels binary, buckets binary, keys binary" if unshared else "score double"
+    last = "place long, levels binary, buckets binary, keys binary" if must_ask else "score double"
     scored = map_texts(
         documents.select(F.col("doc_id").cast("long"), "text"),
         score,
@@ -192,9 +182,11 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_others"), F.expr("sum(log10(count + 1)) AS other_logs"))
     )
-    if unshared:
+    if must_ask:
         asking = scored.withColumn("block", F.col("row") - F.col("place"))
-        answers = _ask_shards(asking, model.rare_shards, unshared, level_type, bucket_type)
+        edges = np.unique(np.linspace(model.shared_buckets, buckets, _TURNS + 1, dtype=int))
+        turns = [range(*bounds) for bounds in pairwise(edges.tolist())]
+        answers = union_all(*(_ask_shards(asking, model, turn, top) for turn in turns))
         waiting = asking.select("block", "row", "n_tokens", "levels", "buckets")
         waiting, answers = (spread(side, "block").groupBy("block") for side in (waiting, answers))
         scores = waiting.cogroup(answers).applyInArrow(finish, "row long, score double")
@@ -232,14 +224,14 @@ class _Tokens:
             yield _keys(bucket_of(hashes, buckets), hashes), positions >= length - 2
 
 
-def _top_that_fits(sizes: dict[int, int], limit: int) -> tuple[int, int]:
-    """Take levels from the top while their sizes fit; return the lowest one and their sum."""
+def _top_that_fits(sizes: dict[int, int], limit: int) -> int:
+    """Take levels from the top while their sizes fit, and return the lowest one."""
     lowest, held = TOP_LEVEL, 0
     for level in sorted(sizes, reverse=True):
         if held + sizes[level] > limit:
             break
         lowest, held = level, held + sizes[level]
-    return lowest, held
+    return lowest
 
 
 def _keys(buckets: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
@@ -247,23 +239,21 @@ def _keys(buckets: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
 
 
 def _read_levels(
-    tokens: _Tokens, order: int, buckets: int, bloom: tuple, unshared: int, top: int
+    tokens: _Tokens, order: int, buckets: int, bloom: FilterPart, top: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the keys and levels of the n-grams, with a row per token and a column per length.
 
-    An n-gram is no more frequent than its two parts, which saves probes and false positives.
-    One that the filter lacks gets the highest level that it may still have, ``unshared``.
+    An n-gram was seen only if both its parts were, which saves probes and false positives. One
+    whose bits are not at hand gets the level above ``top``.
     """
     keys = np.empty((len(tokens.ids), order), np.uint64)
-    levels = np.empty(keys.shape, np.min_scalar_type(top))
-    bounds = np.full(len(keys), top, np.int16)
+    levels = np.zeros(keys.shape, np.min_scalar_type(top + 1))
+    possible = np.ones(len(keys), bool)
     for column, (own, exists) in enumerate(tokens.grams(order, buckets)):
-        bounds = np.minimum(bounds, np.roll(bounds, 1)) * exists
-        asked = np.flatnonzero(bounds > unshared)
+        asked = np.flatnonzero(possible & np.roll(possible, 1) & exists)
         codes, distinct = pd.factorize(own[asked])
-        found = np.maximum(probe_levels(*bloom, distinct), unshared)
-        bounds[asked] = np.minimum(found[codes], bounds[asked])
-        keys[:, column], levels[:, column] = own, bounds
+        keys[:, column], levels[asked, column] = own, bloom.levels(distinct, top)[codes]
+        possible = levels[:, column] > 0
     return keys, levels
 
 
@@ -294,8 +284,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 @stored_step
-def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFrame:
-    """Return the ``n`` packed ``keys`` of each ``bucket`` and ``level``."""
+def _build_filter(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFrame:
+    """Count the n-grams, and return the ``repeated`` and ``single`` bits of each ``bucket``."""
 
     def counts(rows: pa.RecordBatch) -> pa.RecordBatch:
         packed = []
@@ -309,20 +299,12 @@ def _count_grams(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFr
         for records in portions:
             keys, seen = _totals(np.append(keys, records["key"]), np.append(seen, records["count"]))
         levels = smoothing.scale.levels(seen)
-        by_level = np.argsort(levels.astype(np.int16), kind="stable")
-        runs = run_offsets(levels[by_level])
-        yield pa.record_batch(
-            {
-                "bucket": np.full(len(runs) - 1, bucket),
-                "level": levels[by_level[runs[:-1]]],
-                "n": np.diff(runs),
-                "keys": to_binary(keys[by_level].astype("<u4"), 4 * runs),
-            }
-        )
+        keys, tiers = _keys(bucket, keys), (levels > 1, levels == 1)
+        bits = [[build_shard(keys[tier], levels[tier]).tobytes()] for tier in tiers]
+        yield pa.record_batch([[bucket], *bits], ["bucket", *_TIERS])
 
     packed = map_texts(texts, counts, _COUNTS.schema, BATCH_BYTES)
-    schema = "bucket long, level long, n long, keys binary"
-    return reduce_buckets(_COUNTS, packed, quantised, schema)
+    return reduce_buckets(_COUNTS, packed, quantised, "bucket long, repeated binary, single binary")
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -333,33 +315,23 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[runs[:-1]], np.diff(offsets_of(counts[ordered.astype(np.uint32)])[runs])
 
 
-def _shards(grams: DataFrame, count: int) -> DataFrame:
-    """Deal the buckets out to ``count`` shards, and build the ``bits`` of each ``shard``."""
-
-    def build(rows: pa.Table) -> pa.Table:
-        sizes = rows["n"].to_numpy()
-        hashes = from_binary(rows["keys"].combine_chunks())[0].view("<u4")
-        keys = _keys(np.repeat(rows["bucket"].to_numpy(), sizes), hashes)
-        bits = build_shard(keys, np.repeat(rows["level"].to_numpy(), sizes))
-        return pa.table({"shard": rows["shard"][:1], "bits": [bits.tobytes()]})
-
-    shards = grams.withColumn("shard", F.col("bucket") % count).groupBy("shard")
-    return shards.applyInArrow(build, "shard long, bits binary")
-
-
-def _gather(grams: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the words and shard offsets of a whole filter."""
-    built = dict(_shards(grams, count).collect())
-    empty = build_shard(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    shards = [np.frombuffer(built.get(shard, empty), np.uint64) for shard in range(count)]
-    return np.concatenate(shards), offsets_of([len(shard) for shard in shards])
+def _part_that_fits(shards: DataFrame, buckets: int, limit: int) -> FilterPart:
+    """Gather the repeated and then the single bits of as many shards as fit into ``limit``."""
+    empty = build_shard(np.zeros(0, np.uint64), np.zeros(0, np.int64)).tobytes()
+    largest = shards.agg(*[F.max(F.length(tier)) for tier in _TIERS]).fillna(len(empty)).first()
+    tiers = []
+    for tier, size in zip(_TIERS, largest):
+        count, limit = min(limit // size, buckets), max(limit - buckets * size, 0)
+        built = dict(shards.where(F.col("bucket") < count).select("bucket", tier).collect())
+        tiers.append(_words(pa.array([built.pop(n, empty) for n in range(count)], pa.binary())))
+    return FilterPart(0, *tiers)
 
 
 def _open_questions(
-    keys: np.ndarray, levels: np.ndarray, offsets: np.ndarray, unshared: int, bucket_type: np.dtype
+    keys: np.ndarray, levels: np.ndarray, offsets: np.ndarray, top: int, bucket_type: np.dtype
 ) -> dict[str, np.ndarray | pa.Array]:
-    """Return each text's place in its slice, its levels so far and its keys for the rare shards."""
-    missed, bounds = _missed(levels, unshared), offsets * levels.shape[1]
+    """Return each text's place in its slice, its levels so far and the keys still to be read."""
+    missed, bounds = np.flatnonzero(levels > top), offsets * levels.shape[1]
     keys, cuts = keys.take(missed), np.searchsorted(missed, bounds)
     return {
         "place": np.arange(len(offsets) - 1),
@@ -370,39 +342,42 @@ def _open_questions(
 
 
 @stored_step
-def _ask_shards(
-    asking: DataFrame, shards: DataFrame, unshared: int, level_type: np.dtype, bucket_type: np.dtype
-) -> DataFrame:
+def _ask_shards(asking: DataFrame, model: LanguageModel, turn: range, top: int) -> DataFrame:
     """Return the ``levels`` that a ``bucket`` gives the texts of a ``block`` from a ``row`` on.
 
     Levels come back in the order asked, so neither a probe nor its answer has to name its text.
     """
+    level_type, bucket_type = np.min_scalar_type(top + 1), np.min_scalar_type(model.buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks, rows = batch["block"].to_numpy(), batch["row"].to_numpy()
             for start, end in pairwise(run_offsets(blocks, rows - np.arange(len(rows))).tolist()):
                 buckets = _unpacked(batch["buckets"][start:end], bucket_type)
-                packed = _PROBES.pack(buckets, key=_unpacked(batch["keys"][start:end], "<u4"))
+                keys = _unpacked(batch["keys"][start:end], "<u4")
+                now = np.flatnonzero((buckets >= turn.start) & (buckets < turn.stop))
+                packed = _PROBES.pack(buckets[now], key=keys[now])
                 packed = packed.append_column("block", pa.repeat(blocks[start], len(packed)))
                 yield packed.append_column("row", pa.repeat(rows[start], len(packed)))
 
     def answer(shard: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
-        bits = np.frombuffer(shard["bits"][0].as_py(), np.uint64)
+        bloom = FilterPart(shard["bucket"][0].as_py(), *(_words(shard[tier]) for tier in _TIERS))
         hashes, bounds = from_binary(probes["key"])
-        keys = _keys(shard["bucket"][0].as_py(), hashes.view("<u4"))
-        levels = probe_levels(bits, offsets_of([len(bits)]), keys, unshared).astype(level_type)
+        levels = bloom.levels(_keys(bloom.first, hashes.view("<u4")), top).astype(level_type)
         askers = probes.select(["block", "row", "bucket"])
         return askers.append_column("levels", _packed(levels, bounds // 4))
 
     questions = asking.select("block", "row", "buckets", "keys")
     probes = questions.mapInArrow(ask, f"{_PROBES.schema}, block long, row long")
     schema = "block long, row long, bucket long, levels binary"
+    shards = model.shards.where(F.col("bucket").between(turn.start, turn.stop - 1))
     return visit(shards, probes, "bucket", answer, schema)
 
 
-def _missed(levels: np.ndarray, unshared: int) -> np.ndarray:
-    return np.flatnonzero((levels > 0) & (levels <= unshared))
+def _words(shards: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the 64-bit words of some shards, and their offsets."""
+    data, offsets = from_binary(shards)
+    return np.require(data.view(np.uint64), requirements="A"), offsets // 8
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

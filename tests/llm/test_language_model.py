@@ -7,11 +7,10 @@ import pytest
 
 from hustings.llm.bloom import Scale, build_shard, probe_levels
 from hustings.llm.language_model import Smoothing, score_texts, train_language_model
-from tests.llm.corpora import documents_of, odd_documents, split_words
+from tests.llm.corpora import documents_of, odd_documents, prose, split_words, text_of
 from tests.support import assert_rows, tuples
 
 END = ""
-CACHE_LINE_BYTES = 64
 
 
 def tokens(text: str | None) -> list[str]:
@@ -79,9 +78,9 @@ def test_scores_follow_exact_counts_however_little_may_be_broadcast(spark, limit
     texts = [" ".join(words) for words in fluent + [sorted(words) for words in fluent]]
     documents = documents_of(spark, list(enumerate(training)))
     model = train_language_model(documents, max_filter_bytes=limit)
-    (words, _), _ = model.shared.value
-    assert words.nbytes <= limit + CACHE_LINE_BYTES
-    assert (model.rare_shards is None) == (limit == 1 << 20)
+    bloom, _ = model.shared.value
+    assert bloom.repeated[0].nbytes + bloom.single[0].nbytes <= limit
+    assert (model.shared_buckets == model.buckets) == (limit == 1 << 20)
 
     scored = sorted(tuples(score_texts(documents_of(spark, list(enumerate(texts))), model)))
     *_, base_scores, scores = map(np.array, zip(*scored))
@@ -105,9 +104,9 @@ def test_answers_of_the_rare_shards_reach_their_own_tokens(spark):
     common = "the same old line"
     training = [common] * 8 + [" ".join(walk(seed, 20)) for seed in range(30)]
     model = train_language_model(
-        documents_of(spark, list(enumerate(training))), max_filter_bytes=300
+        documents_of(spark, list(enumerate(training))), max_filter_bytes=12_000
     )
-    assert 1 < model.lowest_shared_level <= 4
+    assert 0 < model.shared_buckets < model.buckets
     for texts in [*training, None, "", "w1 unseen w7"], [common]:
         documents = documents_of(spark, list(enumerate(texts)))
         scored = sorted(tuples(score_texts(documents, model).select("doc_id", "score")))
@@ -116,6 +115,18 @@ def test_answers_of_the_rare_shards_reach_their_own_tokens(spark):
         assert np.median(errors) < 1e-9 and errors.max() < 0.03
 
 
+def test_scores_are_the_same_for_any_broadcast_limit_and_partition_count(spark, configure):
+    rows = [(n, text_of(prose(n, 300, 400), walk(n))) for n in range(300)]
+
+    def scores(limit: int, partitions: int) -> list[tuple]:
+        configure({"spark.sql.shuffle.partitions": partitions})
+        documents = documents_of(spark, rows, partitions)
+        model = train_language_model(documents.where("doc_id < 200"), max_filter_bytes=limit)
+        return sorted(tuples(score_texts(documents, model).select("doc_id", "score")))
+
+    assert scores(1 << 20, 2) == scores(150_000, 5) == scores(20_000, 3)
+
+
 def test_no_rows(spark):
     model = train_language_model(documents_of(spark, []))
     assert_rows(score_texts(documents_of(spark, []), model), [])
