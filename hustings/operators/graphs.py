@@ -66,14 +66,15 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Give each ``node`` within reach its ``hops`` to the nearest of ``origins``, and that one.
 
     Edges run both ways, and of equally near origins the lowest wins. ``origins`` has one column,
-    ``node``. Chains are contracted first, so the search takes a job per fork on the longest
-    shortest path, rather than one per hop.
+    ``node``. Twigs are peeled off and chains contracted first, so the search takes a job per
+    remaining fork on the longest shortest path, rather than one per hop.
     """
     state, fresh = LoopState(edges.sparkSession), F.count_if("fresh")
     starts = origins.distinct().selectExpr("node", "0 AS hops", "node AS origin", "true AS fresh")
     best, improved = state.advance(starts, fresh)
-    edges = materialize(_both_ways(edges.where("source != target")).distinct())
-    with _edges_in_place(*_contract_chains(edges, best)) as edges_from:
+    core, twigs, twig_count = _peel_twigs(_both_ways(edges.where("source != target")), best)
+    paths, path_count = _contract_chains(core, best)
+    with _edges_in_place(union_all(paths, *twigs), path_count + twig_count) as edges_from:
         while improved:
             offers = edges_from(best.where("fresh")).selectExpr(
                 "node", "hops + length AS hops", "origin", "fresh"
@@ -87,6 +88,25 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return best.drop("fresh")
 
 
+def _peel_twigs(edges: DataFrame, stops: DataFrame) -> tuple[DataFrame, list[DataFrame], int]:
+    """Take off dead ends that are no ``stops``, for as long as that shrinks the graph by a tenth.
+
+    Returns the edges that remain, those that lead out to the dead ends, and the number of these.
+    """
+    (core, left), twigs, twig_count = materialize_counted(edges.distinct()), [], 0
+    while left:
+        ends = core.groupBy(F.col("source").alias("node")).count().where("count = 1")
+        ends, peeled = materialize_counted(rows_without_key(ends, stops, "node").select("node"))
+        if 20 * peeled < left:
+            break
+        outward = skew_join(core, ends.toDF("source"), "source", "left_anti")
+        twig = skew_join(outward, ends.toDF("target"), "target", "left_semi")
+        inner = skew_join(outward, ends.toDF("target"), "target", "left_anti")
+        twigs.append(twig.withColumn("length", F.lit(1)))
+        (core, left), twig_count = materialize_counted(inner), twig_count + peeled
+    return core, twigs, twig_count
+
+
 def _contract_chains(edges: DataFrame, stops: DataFrame) -> tuple[DataFrame, int]:
     """Extend each edge backwards until its source is a fork, a dead end or a node of ``stops``.
 

@@ -81,13 +81,15 @@ def test_nearest_origin_prefers_few_hops_then_the_lowest(spark):
     assert_rows(found, [(node, *best) for node, best in nearest(edges, origins).items()])
 
 
-def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, monkeypatch):
+@pytest.mark.parametrize("leaves", [0, 1000])
+def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, monkeypatch, leaves):
     steps, advance = [], graphs.LoopState.advance
     monkeypatch.setattr(
         graphs.LoopState, "advance", lambda *args: steps.append(1) or advance(*args)
     )
     loop, ring = pairwise([400, 2001, 2002, 2003, 400]), pairwise([3000, 3001, 3002, 3000])
     edges, origins = [*pairwise(range(1001)), *loop, *ring], [0, 1000]
+    edges += [(node, 5000 + node) for node in range(leaves)]
     found = graphs.nearest_origins(
         frame(spark, EDGES, edges), frame(spark, "node bigint", zip(origins))
     )
