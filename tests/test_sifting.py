@@ -20,14 +20,14 @@ from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
-    """Compute a frame, and return the columns and the number of rows of each of its shuffles."""
+    """Compute a frame, and return the text columns and the row count of each of its shuffles."""
     rows.collect()
     found, pending = [], [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         if node.nodeName() == "Exchange":
             written = node.metrics().apply("shuffleRecordsWritten").value()
-            found.append((re.findall(r"(\w+)#", node.output().toString()), written))
+            found.append((re.findall(r"(\w+):string", node.schema().catalogString()), written))
         if node.nodeName() == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
@@ -51,8 +51,7 @@ def test_only_the_newest_wanted_bodies_are_parsed_and_none_is_shuffled(
         current = current_responses(responses, "member", parse, wanted).where("value != ''")
         assert_rows(current, [("1", "ONE"), ("2", "TWO")])
         shuffled = {column for columns, _ in shuffles(current) for column in columns}
-        assert not shuffled & {"body", "value"}
-        assert ("_row" in shuffled) == (broadcast != "-1")
+        assert shuffled == (set() if broadcast == "-1" else {"request_key"})
 
 
 @pytest.mark.parametrize("name", ["member_contacts", "member_job_requests", "mp_overview"])
