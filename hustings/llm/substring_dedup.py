@@ -43,7 +43,7 @@ from hustings.llm.words import Words
 from hustings.operators.bloom import KeyFilter
 from hustings.operators.joins import skew_join
 from hustings.operators.rows import union_all
-from hustings.sources.scratch import materialize, materialize_with
+from hustings.sources.scratch import materialize, materialize_counted, materialize_with
 
 # Documents are routed in pieces, each with the windows that start in so many words.
 _PIECE_WORDS = 64
@@ -88,8 +88,7 @@ def duplicate_spans(documents: DataFrame, min_words: int) -> DataFrame:
     plans = _plans(routes, size)
     planned = KeyFilter(plans.select("doc_id"), plans.count()).passing(documents)
     # Plans and spans grow with the corpus and are far larger in memory than on disk.
-    involved = skew_join(_with_variant(planned), plans.hint("merge"), "doc_id")
-    involved = materialize(involved.dropDuplicates(["doc_id", "variant"]))
+    involved = _each_once(skew_join(_with_variant(planned), plans.hint("merge"), "doc_id"))
     references = involved.select(F.explode("blocks").alias("block"), "doc_id", "text")
     passages = map_texts(
         involved.where("size(trips) > 0").drop("blocks"),
@@ -142,6 +141,16 @@ def _with_variant(documents: DataFrame) -> DataFrame:
     return documents.withColumn("variant", F.xxhash64("text"))
 
 
+def _each_once(documents: DataFrame) -> DataFrame:
+    """Store the rows and drop their repeats, shuffling only the texts that do repeat."""
+    stored, key = materialize(documents), ["doc_id", "variant"]
+    repeated, count = materialize_counted(stored.groupBy(*key).count().where("count > 1")[key])
+    if not count:
+        return stored
+    suspects = KeyFilter(repeated, count)
+    return suspects.failing(stored).union(materialize(suspects.passing(stored).dropDuplicates(key)))
+
+
 @stored_step
 def _routes(documents: DataFrame, min_words: int, buckets: int) -> DataFrame:
     """List the ``pieces`` of each document that share a window with an earlier ``source``."""
