@@ -2,22 +2,23 @@
 
 1. Equal texts become one set. A set that shares too few shingles with all others taken together
    cannot reach the threshold with any of them, and is settled at once.
-2. The other sets index their segments and one-deletion neighbourhoods (see ``segments``). Each
-   then spends its probes where the index's lists are shortest.
-3. The sets live in blocks of bounded size, similar ones together. A set visits each block that
-   one of its probes hits, where its candidates are looked up and verified word for word.
-4. Blocks report link counts and a spanning forest, never all pairs, and the forests are merged.
+2. The other sets live in blocks of bounded size, similar ones together. Each block first joins its
+   own sets through an index of their segments (see ``segments``), which gathers families of copies.
+3. All sets then index their segments and one-deletion neighbourhoods together. Each spends its
+   probes where the lists hold the fewest sets from outside its family.
+4. A set visits each block in which a probe hits such a set. There its candidates are looked up and
+   verified word for word, except for those that it is already known to be connected with.
+5. Blocks report a spanning forest, never all pairs, and the forests are merged.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.arrays import (
@@ -27,6 +28,7 @@ from hustings.llm.arrays import (
     mix,
     numbered,
     offsets_of,
+    owners_of,
     ranges,
     to_lists,
 )
@@ -50,10 +52,15 @@ from hustings.operators.partitions import spread
 from hustings.sources.scratch import materialize, materialize_with
 
 _SHINGLES = Packing(key=4, owner=8)
-_LISTS = Packing(key=8, home=4, length=4)
-_LOOKUPS = Packing(key=8, set_id=8, unit=4)
+_LISTS = Packing(key=8, home=4, family=8, length=4)
+_LOOKUPS = Packing(key=8, set_id=8, family=8, unit=4)
+_EDGES = "source long, target long, links long"
 _INDEX_BYTES_PER_SHINGLE = 32
 _MIN_HASHES = 4
+_GUESTS_PER_PART = 8
+_FIRST_TRIES = 4
+# Smaller trees have few pairs. They all count as family 0, which takes no room in a shuffle.
+_SETS_PER_FAMILY = 32
 
 
 @dataclass(frozen=True)
@@ -73,12 +80,17 @@ class Similarity:
 
 
 @stored_step
-def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Give each row the lowest ``doc_id`` that it can reach by links, itself included.
 
-    A row has ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` (the number of other rows
-    that it links to) and ``text_sha256``. Words are runs of anything but ASCII white space, with
-    A to Z in lower case, and a text that is shorter than a shingle is a single one.
+    A row has ``doc_id``, ``n_shingles``, ``component_id`` and ``text_sha256``. Words are runs of
+    anything but ASCII white space, with A to Z in lower case. Texts of any length count whole, and
+    one that is shorter than a shingle is a single one.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to. The components
+    are the same, but every pair of a family is then verified, which takes quadratic time in it.
 
     A null text or one without words links to nothing. Repeated rows link to each other, and rows
     that share only an id are separate documents. A null id is never a ``component_id`` unless the
@@ -95,11 +107,11 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     shared = _shared_counts(documents, similarity, bucket_count(documents, size or 0))
     hopeful = texts.join(shared, "owner").where(f"100 * shared >= {similarity.percent} * size")
     hopeful, shingles = materialize_with(hopeful, F.coalesce(F.sum("size"), F.lit(0)))
-    sets = _in_blocks(hopeful, documents, shingles, similarity)
+    sets = _in_blocks(hopeful, documents, shingles, similarity, count_links)
     buckets = bucket_count(documents, shingles * _INDEX_BYTES_PER_SHINGLE)
     index = materialize(_index(sets, buckets, similarity))
     probes = _probes(sets, index, buckets, similarity)
-    classes = _classes(sets, _links(sets, index, probes, similarity))
+    classes = _classes(sets, _links(sets, index, probes, similarity, count_links))
     verdicts = texts.join(classes, "text_sha256", "left").selectExpr(
         "text_sha256",
         "coalesce(component_id, doc_id) AS component_id",
@@ -109,7 +121,7 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         "text_sha256",
     )
 
@@ -171,53 +183,101 @@ def _shared_counts(documents: DataFrame, similarity: Similarity, buckets: int) -
 
 @stored_step
 def _in_blocks(
-    sets: DataFrame, documents: DataFrame, shingles: int, similarity: Similarity
+    sets: DataFrame, documents: DataFrame, shingles: int, similarity: Similarity, apart: bool
 ) -> DataFrame:
-    """Give each set a ``set_id``, its ``text`` and a ``block``.
+    """Give each set a ``set_id``, its ``text``, a ``block``, and its ``tree`` and ``family``.
 
-    Sets follow the most popular of their min-hashes, so that near copies fill few blocks; a
-    min-hash that draws more than half a block is cut into several parts.
+    Sets of one tree are known to be connected; with ``apart``, each is a tree of its own.
     """
+    wanted = sets.select(document_key().alias("key"), "size", "copies", "min_hashes")
+    keyed = documents.withColumn("key", document_key())
+    filled = skew_join(keyed, materialize(wanted), "key").dropDuplicates(["key"])
+    filled = spread(filled, "key").drop("key", "owner")
+    sets = materialize(filled.withColumn("set_id", F.monotonically_increasing_id()))
+    labels = sets.selectExpr("set_id", "size", "min_hashes", "set_id AS tree", "0L AS family")
+    if not apart:
+        trees = _first_trees(sets.join(_places(labels, shingles, similarity), "set_id"), similarity)
+        family = F.when(F.col("members") >= _SETS_PER_FAMILY, F.col("component") + 1).otherwise(0)
+        known = {"tree": F.coalesce("component", "tree"), "family": family}
+        labels = materialize(labels.join(trees, "set_id", "left").withColumns(known))
+    places = _places(labels, shingles, similarity).drop("hosts")
+    placed = sets.drop("min_hashes").join(places, "set_id")
+    return spread(placed, "block").sortWithinPartitions("block")
+
+
+def _places(sets: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+    """Give each set its ``block``, and the ``hosts``: blocks in which it may be a guest.
+
+    Sets follow the min-hash that is most popular in their family, so that near copies fill few
+    blocks. A min-hash that draws more than half a block is cut into parts, and a few of its sets
+    are guests in a second part, which ties the parts together.
+    """
+    capacity = similarity.block_shingles
+    parts = F.ceil(2 * F.col("weight") / capacity)
+
+    def block_by(lot: Column) -> Column:
+        return F.pmod(F.xxhash64("anchor", F.pmod(lot, parts)), F.lit(1 + shingles // capacity))
+
     votes = sets.withColumn("anchor", F.explode("min_hashes"))
+    votes = votes.withColumn("anchor", F.xxhash64("anchor", "family"))
     weights = votes.groupBy("anchor").agg(F.sum("size").alias("weight"))
-    parts = F.ceil(2 * F.col("best.weight") / similarity.block_shingles)
-    home = F.xxhash64("best.anchor", F.pmod(F.xxhash64("key"), parts))
-    placed = (
+    draw = F.pmod(F.xxhash64("anchor", "set_id"), F.lit(capacity))
+    is_guest = (parts > 1) & (draw < 2 * _GUESTS_PER_PART * F.col("size"))
+    choice = F.struct("weight", "anchor", block_by(F.xxhash64("set_id")).alias("block"))
+    host = F.when(is_guest, block_by(F.xxhash64("set_id", "anchor")))
+    return materialize(
         skew_join(votes, weights, "anchor")
-        .groupBy(document_key().alias("key"), "size", "copies")
-        .agg(F.max(F.struct("weight", "anchor")).alias("best"))
-        .withColumn("block", F.pmod(home, F.lit(1 + shingles // similarity.block_shingles)))
+        .groupBy("set_id", "tree", "family")
+        .agg(F.max(choice)["block"].alias("block"), F.collect_set(host).alias("hosts"))
     )
-    keyed = documents.withColumn("key", document_key())
-    filled = skew_join(keyed, materialize(placed.drop("best")), "key").dropDuplicates(["key"])
-    filled = spread(filled, "key").drop("key", "owner")
-    return filled.withColumn("set_id", F.monotonically_increasing_id())
+
+
+@stored_step
+def _first_trees(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join each block with itself; give linked sets a ``component`` and its number of ``members``.
+
+    Links that this leaves out are found later, through the index of all blocks.
+    """
+    segmentation = Segmentation(similarity.percent)
+
+    def within(block: pa.Table) -> pa.Table:
+        rows = pa.concat_batches(block.to_batches())
+        shingles = hashed_shingles(rows["text"], similarity.shingle_words)
+        found = _candidates(shingles, segmentation.filled_segments(*shingles), segmentation)
+        return pa.table(_verify(rows, enumerate(found), similarity, count_links=False))
+
+    blocks = "explode(array_union(array(block), hosts)) AS block"
+    rows = sets.selectExpr(blocks, "set_id", "tree", "copies", "text")
+    edges = spread(rows, "block").groupBy("block").applyInArrow(within, _EDGES)
+    components = connected_components(edges.drop("links"))
+    return components.selectExpr("node AS set_id", "component", "size AS members")
 
 
 def _index(sets: DataFrame, buckets: int, similarity: Similarity) -> DataFrame:
-    """Say, in packed rows, how many sets of each ``home`` block are listed under each key."""
+    """Say, in packed rows, how many sets of each ``home`` block and family each key lists."""
 
     def lists(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles = hashed_shingles(rows["text"], similarity.shingle_words)
         holders, keys = Segmentation(similarity.percent).index_keys(*shingles)
-        homes = rows["block"].to_numpy()[holders]
-        codes, first = numbered(keys + mix(homes))
-        fields = {"key": keys[first], "home": homes[first], "length": np.bincount(codes)}
-        return _LISTS.pack(bucket_of(keys[first], buckets), **fields)
+        homes, families = rows["block"].to_numpy(), rows["family"].to_numpy()
+        codes, first = numbered(keys + mix(mix(homes) + families.view(np.uint64))[holders])
+        keys, holders = keys[first], holders[first]
+        fields = {"home": homes[holders], "family": families[holders], "length": np.bincount(codes)}
+        return _LISTS.pack(bucket_of(keys, buckets), key=keys, **fields)
 
-    return map_texts(sets.select("block", "text"), lists, _LISTS.schema)
+    return map_texts(sets.select("block", "family", "text"), lists, _LISTS.schema)
 
 
 @stored_step
 def _probes(sets: DataFrame, index: DataFrame, buckets: int, similarity: Similarity) -> DataFrame:
-    """Return the ``key`` of each lookup that a set has to make and that will find another set."""
+    """Return the ``key`` of each lookup that a set has to make and that will find a stranger."""
     segmentation = Segmentation(similarity.percent)
 
     def lookups(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles = hashed_shingles(rows["text"], similarity.shingle_words)
         askers, units, keys = segmentation.lookups(*shingles)
-        set_ids = rows["set_id"].to_numpy()[askers]
-        return _LOOKUPS.pack(bucket_of(keys, buckets), key=keys, set_id=set_ids, unit=units)
+        fields = {name: rows[name].to_numpy()[askers] for name in ("set_id", "family")}
+        return _LOOKUPS.pack(bucket_of(keys, buckets), key=keys, unit=units, **fields)
 
     def allocate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -226,86 +286,117 @@ def _probes(sets: DataFrame, index: DataFrame, buckets: int, similarity: Similar
             chosen = np.zeros(len(keys), bool)
             for size, (start, end) in zip(rows["size"].to_pylist(), pairwise(offsets)):
                 chosen[start:end] = segmentation.allocate(size, units[start:end], costs[start:end])
-            set_ids = np.repeat(rows["set_id"].to_numpy(), np.diff(offsets))
-            columns = [set_ids, keys, bucket_of(keys.view(np.uint64), buckets)]
-            yield pa.record_batch(columns, ["set_id", "key", "bucket"]).filter(chosen)
+            askers = rows.select(["set_id", "family"]).take(owners_of(offsets)[chosen])
+            columns = [keys[chosen], bucket_of(keys[chosen].view(np.uint64), buckets)]
+            yield pa.record_batch(askers.columns + columns, ["set_id", "family", "key", "bucket"])
 
-    possible = map_texts(sets.select("set_id", "text"), lookups, _LOOKUPS.schema)
+    possible = map_texts(sets.select("set_id", "family", "text"), lookups, _LOOKUPS.schema)
     offer = "key long, set_id long, unit long, cost long"
     offers = visit(index, possible, "bucket", _priced, offer, BATCH_BYTES)
     return (
         spread(offers, "set_id")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("unit", "key", "cost")).alias("offers"))
-        .join(sets.select("set_id", "size"), "set_id")
-        .mapInArrow(allocate, "set_id long, key long, bucket long")
+        .join(sets.select("set_id", "family", "size"), "set_id")
+        .mapInArrow(allocate, "set_id long, family long, key long, bucket long")
     )
 
 
 def _priced(index: pa.RecordBatch, lookups: pa.RecordBatch) -> pa.RecordBatch:
-    """Give the lookups that find other sets their ``cost``, the number of those."""
+    """Give the lookups that find strangers their ``cost``, the number of those.
+
+    A stranger is another set that is not of the asker's family.
+    """
     lists, asked = _LISTS.unpack(index), _LOOKUPS.unpack(lookups)
-    codes, _ = numbered(np.append(lists["key"], asked["key"]))
-    listed, wanted = np.split(codes, [len(lists["key"])])
-    lengths = np.bincount(listed, lists["length"], len(codes))[wanted].astype(np.int64)
+    listed, asking = np.flatnonzero(lists["family"]), np.flatnonzero(asked["family"])
     # A set is itself on the list of each of its whole segments.
-    costs = lengths - (asked["unit"] % 2 == 0)
-    return pa.record_batch({**asked, "cost": costs}).filter(costs > 0)
+    known = (asked["unit"] % 2 == 0).astype(np.int64)
+    known[asking] = _list_lengths(
+        _family_keys(lists, listed), lists["length"][listed], _family_keys(asked, asking)
+    )
+    costs = _list_lengths(lists["key"], lists["length"], asked["key"]) - known
+    return pa.record_batch({**asked, "cost": costs}).drop_columns("family").filter(costs > 0)
+
+
+def _family_keys(records: Records, places: np.ndarray) -> np.ndarray:
+    return records["key"][places].view(np.uint64) + mix(records["family"][places])
+
+
+def _list_lengths(keys: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    codes, _ = numbered(np.append(keys, wanted))
+    listed, asked = np.split(codes, [len(keys)])
+    return np.bincount(listed, lengths, len(codes))[asked].astype(np.int64)
 
 
 def _probed_blocks(index: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
-    lists = _LISTS.unpack(index)
-    blocks = pa.record_batch({"key": lists["key"], "block": lists["home"]})
-    return blocks.filter(pc.is_in(blocks["key"], probes["probed"]))
+    """Return each ``block`` that lists a stranger to the asking ``family`` under a ``key``."""
+    lists, probed = pa.record_batch(_LISTS.unpack(index)), probes["probed"]
+    lists = lists.filter(pc.is_in(lists["key"], probed)).sort_by("key")
+    askers, places = matches(lists["key"].to_numpy(), probed.to_numpy())
+    families, lists = probes["asker"].to_numpy()[askers], lists.take(places)
+    blocks = pa.record_batch({"key": lists["key"], "family": families, "block": lists["home"]})
+    return blocks.filter((families == 0) | (families != lists["family"].to_numpy()))
 
 
 @stored_step
 def _links(
-    sets: DataFrame, index: DataFrame, probes: DataFrame, similarity: Similarity
+    sets: DataFrame, index: DataFrame, probes: DataFrame, similarity: Similarity, count_links: bool
 ) -> DataFrame:
-    """Return edges from ``source`` to ``target``, and without a target, counts of ``links``."""
-    probed = probes.selectExpr("bucket", "key AS probed").distinct()
-    listed = visit(index, probed, "bucket", _probed_blocks, "key long, block long").distinct()
+    """Send each set to the blocks that its probes hit, and return what ``_verify`` finds there."""
+
+    def meet(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+        shingles = hashed_shingles(residents["text"], similarity.shingle_words)
+        keys, offsets = from_lists(visitors["keys"])
+        asked = keys.to_numpy().view(np.uint64), offsets
+        found = _candidates(shingles, asked, Segmentation(similarity.percent))
+        rows = pa.concat_batches([residents, visitors])
+        return _verify(rows, enumerate(found, len(residents)), similarity, count_links)
+
+    probed = probes.selectExpr("bucket", "key AS probed", "family AS asker").distinct()
+    listed = visit(index, probed, "bucket", _probed_blocks, "key long, family long, block long")
     visits = (
-        skew_join(probes, listed, "key")
+        skew_join(probes, listed.distinct(), ["key", "family"])
         .groupBy("set_id", "block")
         .agg(F.collect_list("key").alias("keys"))
     )
-    residents = sets.select("block", "set_id", "copies", "text")
-    return visit(
-        residents,
-        visits.join(residents.drop("block"), "set_id"),
-        "block",
-        partial(_verify, similarity=similarity),
-        "source long, target long, links long",
-    )
+    residents = sets.select("block", "set_id", "tree", "copies", "text")
+    return visit(residents, visits.join(residents.drop("block"), "set_id"), "block", meet, _EDGES)
 
 
 def _verify(
-    residents: pa.RecordBatch, visitors: pa.RecordBatch, similarity: Similarity
+    rows: pa.RecordBatch,
+    candidates: Iterable[tuple[int, np.ndarray]],
+    similarity: Similarity,
+    count_links: bool,
 ) -> pa.RecordBatch:
-    """Check each visitor against the residents that its keys list and that come before it."""
-    rows, percent = pa.concat_batches([residents, visitors]), similarity.percent
+    """Check rows against those of their candidates that come before them by size and id.
+
+    Returns edges between trees, from ``source`` to ``target``. Candidates are tried a few at a
+    time, and those in a row's own tree are passed over. With ``count_links`` all are tried, and
+    further results without a target give a set's number of ``links``.
+    """
     set_ids, copies = rows["set_id"].to_numpy(), rows["copies"].to_numpy()
     shingles, offsets = numbered_shingles(rows["text"], similarity.shingle_words)
-    sizes, held = np.diff(offsets), np.zeros(len(shingles), bool)
-    links, trees, edges = np.zeros(len(rows), np.int64), set_ids[: len(residents)].copy(), []
-    for visitor, found in enumerate(_candidates(residents, visitors, similarity), len(residents)):
-        size, set_id = sizes[visitor], set_ids[visitor]
-        before = (sizes[found] < size) | (sizes[found] == size) & (set_ids[found] < set_id)
+    sizes, held, percent = np.diff(offsets), np.zeros(len(shingles), bool), similarity.percent
+    links, trees, edges = np.zeros(len(rows), np.int64), rows["tree"].to_numpy().copy(), []
+    for row, found in candidates:
+        size, own = sizes[row], shingles[offsets[row] : offsets[row + 1]]
+        before = (sizes[found] < size) | (sizes[found] == size) & (set_ids[found] < set_ids[row])
         found = found[before & (100 * sizes[found] >= percent * size)]
-        own = shingles[offsets[visitor] : offsets[visitor + 1]]
-        held[own] = True
-        theirs = held[shingles[ranges(offsets[found], sizes[found])]]
+        held[own], tries = True, len(found) if count_links else _FIRST_TRIES
+        while len(found := found[count_links | (trees[found] != trees[row])]):
+            tried, found, tries = found[:tries], found[tries:], 4 * tries
+            theirs = held[shingles[ranges(offsets[tried], sizes[tried])]]
+            common = list_sums(theirs, offsets_of(sizes[tried]))
+            linked = tried[100 * common >= percent * (size + sizes[tried] - common)]
+            if count_links:
+                links[linked] += copies[row]
+                links[row] += copies[linked].sum()
+            root, *joined = np.unique(np.append(trees[linked], trees[row]))
+            if joined:
+                trees[np.isin(trees, joined)] = root
+                edges += [(tree, root) for tree in joined]
         held[own] = False
-        common = list_sums(theirs, offsets_of(sizes[found]))
-        linked = found[100 * common >= percent * (size + sizes[found] - common)]
-        if len(linked):
-            links[linked] += copies[visitor]
-            links[visitor] += copies[linked].sum()
-            joined = np.unique(trees[linked])
-            trees[np.isin(trees, joined)] = joined[0]
-            edges += [(set_id, tree) for tree in joined]
     sources, targets = np.array(edges, np.int64).reshape(-1, 2).T
     counted = np.flatnonzero(links)
     return pa.record_batch(
@@ -318,23 +409,27 @@ def _verify(
 
 
 def _candidates(
-    residents: pa.RecordBatch, visitors: pa.RecordBatch, similarity: Similarity
+    shingles: tuple[np.ndarray, np.ndarray],
+    probes: tuple[np.ndarray, np.ndarray],
+    segmentation: Segmentation,
 ) -> Iterator[np.ndarray]:
-    """Index the residents and yield, for each visitor, those that are listed under its keys."""
-    shingles = hashed_shingles(residents["text"], similarity.shingle_words)
-    holders, keys = Segmentation(similarity.percent).index_keys(*shingles)
+    """Index some sets, and yield those that each list of keys finds, the most often found first."""
+    holders, keys = segmentation.index_keys(*shingles)
     order = np.argsort(keys)
     holders, keys = holders[order], keys[order]
-    probes, offsets = from_lists(visitors["keys"])
-    for own in np.split(probes.to_numpy().view(np.uint64), offsets[1:-1]):
-        yield np.flatnonzero(np.bincount(holders[matches(keys, own)[1]]))
+    asked, offsets = probes
+    for own in np.split(asked, offsets[1:-1]):
+        hits = np.bincount(holders[matches(keys, own)[1]])
+        found = np.flatnonzero(hits)
+        yield found[np.argsort(-hits[found])]
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each linked text the lowest id of its component and its number of ``links``."""
+    """Give each text the lowest id of its component and, if they were counted, its ``links``."""
     components = connected_components(links.where("target IS NOT NULL").drop("links"))
-    counts = links.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    nodes = sets.selectExpr("set_id AS node", "text_sha256", "doc_id")
-    linked = materialize(nodes.join(components, "node").join(counts, "node"))
+    counts = links.groupBy(F.col("source").alias("set_id")).agg(F.sum("links").alias("links"))
+    nodes = sets.selectExpr("set_id", "tree AS node", "text_sha256", "doc_id")
+    nodes = skew_join(nodes.join(counts, "set_id", "left"), components, "node", "left")
+    linked = materialize(nodes.withColumn("component", F.coalesce("component", "node")))
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return skew_join(linked, lowest, "component").select("text_sha256", "component_id", "links")

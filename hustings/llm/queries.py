@@ -62,7 +62,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its group of near copies and its number of links."""
+    """Give every document the size of its set of shingles and its group of near copies."""
     return similarity_groups(read_table(spark, data_dir, "documents")).drop("text_sha256")
 
 

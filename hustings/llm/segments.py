@@ -52,6 +52,14 @@ class Segmentation:
             np.concatenate([wholes, _as_shortened(wholes), wholes[homes] - tokens]),
         )
 
+    def filled_segments(
+        self, tokens: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the keys that find equals of the segments that hold a token, and their offsets."""
+        wholes, bounds, homes = self._segments(tokens, offsets, _bands(np.diff(offsets)))
+        filled = np.bincount(homes, minlength=len(wholes)) > 0
+        return wholes[filled], offsets_of(filled)[bounds]
+
     def allocate(self, size: int, units: np.ndarray, costs: np.ndarray) -> np.ndarray:
         """Tell which of a set's lookups to make, given the lengths of their lists.
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hustings.llm import postings
+from hustings.llm import jaccard_join, postings
 from hustings.llm.arrays import mix
 from hustings.llm.jaccard_join import Similarity, drop_near_copies, similarity_groups
 from hustings.llm.segments import Segmentation
@@ -37,8 +37,11 @@ def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
 
 
 def assert_exact(spark, rows: list[tuple], similarity: Similarity = Similarity()) -> None:
-    result = similarity_groups(documents_of(spark, rows), similarity).drop("text_sha256")
-    assert_rows(result, brute_force(rows, similarity))
+    documents, expected = documents_of(spark, rows), brute_force(rows, similarity)
+    counted = similarity_groups(documents, similarity, count_links=True)
+    assert_rows(counted.drop("text_sha256"), expected)
+    grouped = similarity_groups(documents, similarity)
+    assert_rows(grouped.drop("text_sha256"), [row[:-1] for row in expected])
 
 
 def test_odd_rows_and_the_threshold_itself(spark):
@@ -61,6 +64,33 @@ def test_families_of_near_copies_spread_over_many_blocks(spark, monkeypatch, sim
     assert_exact(spark, list(enumerate(texts)), similarity)
 
 
+def test_a_family_that_fills_many_blocks_probes_nothing_for_its_own_members(spark, monkeypatch):
+    find_probes, made = jaccard_join._probes, []
+
+    def counting(*arguments):
+        probes = find_probes(*arguments)
+        made.append(probes.count())
+        return probes
+
+    monkeypatch.setattr(jaccard_join, "_probes", counting)
+    rows = [(n, text_of(prose(1, 100), [f"ending{n}"])) for n in range(2_000)]
+    groups = similarity_groups(documents_of(spark, rows), Similarity(block_shingles=10_000))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 2_000)])
+    assert made == [0]
+
+
+def test_families_find_each_other_and_their_outliers(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_GUESTS_PER_PART", 0)
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_FAMILY", 2)
+    words = prose(2, 140)
+    starts = [0] * 50 + [10] + [20] * 50 + [36] * 50
+    texts = [text_of(words[start : start + 100], [f"ending{n}"]) for n, start in enumerate(starts)]
+    texts += [text_of(edited(words[:100], 2 + n % 4, n)) for n in range(40)]
+    rows, similarity = list(enumerate(texts)), Similarity(block_shingles=1_000)
+    groups = similarity_groups(documents_of(spark, rows), similarity).drop("text_sha256")
+    assert_rows(groups, [row[:-1] for row in brute_force(rows, similarity)])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     words = prose(0, 100)
     chain = [(n, text_of(words[8 * n : 8 * n + 70])) for n in (3, 1, 2)]
