@@ -19,6 +19,7 @@ from hustings.sources.scratch import LoopState, materialize, materialize_counted
 
 _ENDS = ("source", "target")
 _EDGES_PER_PARTITION = 20_000
+_LAYERS_PER_MERGE = 6
 _FIRST_BY_HASH = """
     min(least(
         struct(xxhash64({seed}, source) AS hash, source AS node),
@@ -26,6 +27,8 @@ _FIRST_BY_HASH = """
     )).node
 """
 
+_Layer = tuple[DataFrame, int]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has a neighbour the lowest node and the size of its component.
@@ -66,26 +69,52 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Give each ``node`` within reach its ``hops`` to the nearest of ``origins``, and that one.
 
     Edges run both ways, and of equally near origins the lowest wins. ``origins`` has one column,
-    ``node``. Twigs are peeled off and chains contracted first, so the search takes a job per
-    remaining fork on the longest shortest path, rather than one per hop.
+    ``node``. Twigs are peeled off and chains contracted first, so the search takes a step per
+    remaining fork on the longest shortest path, rather than one per hop. A step stores only its
+    frontier: the nodes that it reached first or by a better path.
     """
-    state, fresh = LoopState(edges.sparkSession), F.count_if("fresh")
-    starts = origins.distinct().selectExpr("node", "0 AS hops", "node AS origin", "true AS fresh")
-    best, improved = state.advance(starts, fresh)
-    core, twigs, twig_count = _peel_twigs(_both_ways(edges.where("source != target")), best)
-    paths, path_count = _contract_chains(core, best)
+    starts = origins.distinct().selectExpr("node", "0 AS hops", "node AS origin")
+    frontier, size = materialize_counted(starts)
+    core, twigs, twig_count = _peel_twigs(_both_ways(edges.where("source != target")), frontier)
+    paths, path_count = _contract_chains(core, frontier)
+    state, layers = LoopState(edges.sparkSession), [(frontier, size)]
     with _edges_in_place(union_all(paths, *twigs), path_count + twig_count) as edges_from:
-        while improved:
-            offers = edges_from(best.where("fresh")).selectExpr(
-                "node", "hops + length AS hops", "origin", "fresh"
-            )
-            nearest = (
-                union_all(best.withColumn("fresh", F.lit(False)), offers)
-                .groupBy("node")
-                .agg(F.min(F.struct("hops", "origin", "fresh")).alias("nearest"))
-            )
-            best, improved = state.advance(nearest.select("node", "nearest.*"), fresh)
-    return best.drop("fresh")
+        while size:
+            offers = edges_from(frontier).selectExpr("node", "hops + length AS hops", "origin")
+            offers, _ = state.advance(_nearest(offers), F.count("*"))
+            frontier, size = materialize_counted(_improvements(offers, _reached(layers)))
+            layers = _with_layer(layers, frontier, size)
+    return _nearest(_reached(layers))
+
+
+def _nearest(paths: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "origin")).alias("best")
+    return paths.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _reached(layers: list[_Layer]) -> DataFrame:
+    return union_all(*(rows for rows, _ in layers))
+
+
+def _improvements(offers: DataFrame, reached: DataFrame) -> DataFrame:
+    """Keep the offers that beat all known paths to their node; few offers only scan the paths."""
+    rivals = reached.join(offers.select("node"), "node", "left_semi")
+    as_good = "node = rival.node AND (rival.hops, rival.origin) <= (hops, origin)"
+    return offers.join(rivals.select(F.struct("*").alias("rival")), F.expr(as_good), "left_anti")
+
+
+def _with_layer(layers: list[_Layer], rows: DataFrame, size: int) -> list[_Layer]:
+    """Add stored rows, and merge the newest layers once there are enough of about one size.
+
+    That keeps logarithmic both the number of layers and how often a node is written again.
+    """
+    layers = [*layers, (rows, size)] if size else layers
+    first, total = len(layers) - 1, size
+    while first and layers[first - 1][1] <= 2 * total:
+        first, total = first - 1, total + layers[first - 1][1]
+    if len(layers) - first < _LAYERS_PER_MERGE:
+        return layers
+    return [*layers[:first], materialize_counted(_nearest(_reached(layers[first:])))]
 
 
 def _peel_twigs(edges: DataFrame, stops: DataFrame) -> tuple[DataFrame, list[DataFrame], int]:

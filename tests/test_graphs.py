@@ -4,12 +4,14 @@ import random
 import re
 from collections import defaultdict
 from itertools import combinations, pairwise
+from threading import current_thread, main_thread
 
 import pytest
 
 from hustings.operators import graphs
 from hustings.plans.contacts.queries import contact_hops_to_mp, duplicate_contact_clusters
 from hustings.plans.posts.queries import mention_influence_rank
+from hustings.sources import scratch
 from tests.odd_tables import MP
 from tests.support import assert_rows, frame, sql_rows
 
@@ -97,6 +99,24 @@ def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, monkeypatch, leaves
     assert len(steps) < 20
 
 
+def test_a_step_of_the_search_stores_only_its_frontier(spark, monkeypatch):
+    stored, store = [], scratch.materialize
+
+    def counting(rows):
+        result = store(rows)
+        if "hops" in rows.columns and current_thread() is main_thread():
+            stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(scratch, "materialize", counting)
+    rails = [*pairwise(range(14)), *pairwise(range(100, 114))]
+    ladder = rails + [(node, 100 + node) for node in range(14)]
+    edges = ladder + [(0, leaf) for leaf in range(1000, 3000)]
+    found = graphs.nearest_origins(frame(spark, EDGES, edges), frame(spark, "node bigint", [(0,)]))
+    assert_rows(found, [(node, *best) for node, best in nearest(edges, [0]).items()])
+    assert len(stored) > 20 and sum(stored) < 3 * 2000
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_after_few_iterations(spark, iterations):
     edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 4)]
