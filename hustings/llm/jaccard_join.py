@@ -59,7 +59,7 @@ _INDEX_BYTES_PER_SHINGLE = 32
 _MIN_HASHES = 4
 _GUESTS_PER_PART = 8
 _FIRST_TRIES = 4
-# Smaller trees have few pairs. They all count as family 0, which takes no room in a shuffle.
+# Smaller trees have too few pairs to be worth telling apart in the index, and get family 0.
 _SETS_PER_FAMILY = 32
 
 

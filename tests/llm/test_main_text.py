@@ -1,11 +1,16 @@
 """All pages here are made up."""
 
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.llm import main_text
 from hustings.llm.main_text import extract_main_text, self_labelled_pages, train_extractor
 from hustings.llm.page_layouts import example_pages
 from hustings.llm.page_trees import PageTrees
+from hustings.llm.random_fields import RandomField
 from tests.support import assert_rows, frame, tuples
 
 PAGE = "page_id long, url string, html string"
@@ -118,3 +123,31 @@ def test_only_pages_with_one_article_label_themselves(spark):
 )
 def test_blocks_of_loose_html(html, blocks):
     assert [text for text in PageTrees([html]).texts if text] == blocks
+
+
+def brute_force(html: str, field: RandomField) -> str:
+    """Keep the blocks that are content in most of a page's labellings, each by its weight."""
+    trees = PageTrees([html])
+    evidence = field.weights[main_text._forest(trees).features].sum(axis=1)
+    states = np.array(list(product(range(3), repeat=len(evidence))))
+    scores = evidence[np.arange(len(evidence)), states].sum(axis=1)
+    for child in np.flatnonzero(trees.depths):
+        scores += field.links[states[:, trees.parents[child]], states[:, child]]
+    weights = np.exp(scores - scores.max())
+    shares = np.average(states == main_text._CONTENT, axis=0, weights=weights)
+    return "\n".join(text for text, share in zip(trees.texts, shares) if text and share > 0.5)
+
+
+def test_texts_equal_a_sum_over_all_labellings_of_each_page_alone(spark, field):
+    htmls = [
+        f"<nav>{LINKS}</nav>{ARTICLE}",
+        f"<article>{ARTICLE}</article><footer>The Gazette</footer>",
+        f"<div><p>{FIRST}<p>{SECOND}</div><aside>{RANT}</aside>",
+        f"{FIRST}<br>{SECOND}<ul><li>{LINKS}<li>More</ul>",
+    ]
+    pages = frame(spark, PAGE, [(n, None, html) for n, html in enumerate(htmls)]).coalesce(1)
+    draw, shape = np.random.default_rng(0), field.weights.shape
+    drawn = [RandomField(draw.normal(0, 0.3, shape), draw.normal(size=(3, 3))) for _ in range(4)]
+    for model in field, *drawn:
+        expected = [(n, brute_force(html, model)) for n, html in enumerate(htmls)]
+        assert_rows(extract_main_text(pages, model).select("page_id", "text"), expected)

@@ -1,7 +1,13 @@
+from bisect import bisect_right
+from itertools import pairwise, product
+
+import numpy as np
 import pytest
 
+from hustings.llm import quality
 from hustings.llm.quality import score_quality, train_quality
-from tests.llm.corpora import documents_of, odd_documents, prose
+from hustings.llm.random_fields import RandomField
+from tests.llm.corpora import documents_of, odd_documents, prose, split_words
 from tests.support import assert_rows, frame, tuples
 
 LABEL = "doc_id long, label int"
@@ -17,6 +23,43 @@ def corpus(ids: range) -> list[tuple]:
     return [(n, "\n".join(lines(n, 1 + n % 7, good=n % 4 > 0))) for n in ids]
 
 
+def plain_bins(line: str, earlier: list[str]) -> list[int]:
+    words = split_words(line)
+    pairs = list(pairwise(words))
+    kinds = [kind.decode() for kind in quality._CHARACTER_KINDS]
+    shares = [
+        *(sum(character in kind for character in line) / len(line) for kind in kinds),
+        (len(words) - len(set(words))) / len(words),
+        (len(pairs) - len(set(pairs))) / len(words),
+        sum(first == second for first, second in pairs) / len(words),
+        any(sorted(split_words(other)) == sorted(words) for other in earlier),
+        words[-1][-1] in '.?"',
+    ]
+    return [
+        bisect_right(quality._WORD_COUNT_EDGES, len(words)),
+        bisect_right(quality._WORD_LENGTH_EDGES, len(line) / len(words)),
+        *(bisect_right(quality._SHARE_EDGES, share) for share in shares),
+    ]
+
+
+def brute_force(text: str, field: RandomField) -> float:
+    """Average the share of characters in good lines over every labelling of the lines."""
+    filled = [line for line in text.split("\n") if split_words(line)]
+    absent = [quality._ABSENT] * quality._MEASURES
+    bins = [absent, *(plain_bins(line, filled[:n]) for n, line in enumerate(filled)), absent]
+    slots = field.weights.reshape(-1, quality._BINS, 2)
+    evidence = [
+        sum(slot[value] for slot, value in zip(slots, own + before + after))
+        for before, own, after in zip(bins, bins[1:], bins[2:])
+    ]
+    weights, shares = [], []
+    for states in product((0, 1), repeat=len(filled)):
+        own = sum(line[state] for line, state in zip(evidence, states))
+        weights.append(np.exp(own + sum(field.links[pair] for pair in pairwise(states))))
+        shares.append(np.average(states, weights=list(map(len, filled))))
+    return np.average(shares, weights=weights)
+
+
 @pytest.fixture(scope="module")
 def field(spark):
     labels = [(n, int(n % 4 > 0)) for n in range(100, 400)] * 2 + [(None, 1), (1, None), (2, 0)]
@@ -29,6 +72,17 @@ def test_held_out_documents_are_classified(spark, field):
     assert_rows(scored.select("doc_id", "predicted"), [(n, n % 4 > 0) for n in range(1000, 1200)])
 
 
+def test_scores_equal_a_sum_over_all_labellings(spark, field):
+    texts = [text for _, text in corpus(range(1000, 1014))]
+    texts += ["Déjà vu, déjà vu?\n\n \t\nGO GO GO GO 42!\nsame line\nsame line\r\nline same", "x"]
+    draw = np.random.default_rng(0)
+    undecided = RandomField(draw.normal(0, 0.2, field.weights.shape), draw.normal(size=(2, 2)))
+    for model in field, undecided:
+        scored = score_quality(documents_of(spark, list(enumerate(texts))), model)
+        expected = [(n, float(brute_force(text, model))) for n, text in enumerate(texts)]
+        assert_rows(scored.select("doc_id", "score"), expected)
+
+
 def test_the_score_is_the_length_weighted_mean_of_the_lines(spark, field):
     text = [*lines(1, 3, good=True), "", *lines(2, 2, good=False), *lines(3, 2, good=True)]
     scored = score_quality(documents_of(spark, [(1, "\n".join(text))]), field)
