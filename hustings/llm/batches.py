@@ -27,6 +27,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into even runs of about ``slice_bytes`` of text; a single text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
@@ -47,6 +53,7 @@ def text_function(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
+            release_memory()
 
     # Otherwise Spark would compute the column a second time for a filter on it.
     return over_texts.asNondeterministic()
@@ -65,6 +72,7 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield compute(batch[part])
+            release_memory()
 
     return rows.mapInArrow(over_batches, schema)
 
@@ -98,6 +106,7 @@ def visit(
                 present = {here: pa.concat_batches(list(rows))}
             elif here in present:
                 yield from (meet(present[here], part) for part in portions(rows, portion_bytes))
+        release_memory()
 
     sides = residents.withColumn("visits", F.lit(0)), visitors.withColumn("visits", F.lit(1))
     ordered = spread(union_all(*sides), place).sortWithinPartitions(place, "visits")

@@ -28,7 +28,7 @@ from hustings.llm.arrays import (
     to_lists,
     to_structs,
 )
-from hustings.llm.batches import BATCH_BYTES, text_function
+from hustings.llm.batches import SLICE_BYTES, text_function
 
 # How byte-level tokenizers cut text into the pieces that merges never cross.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -85,7 +85,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the text gets its id. Rows are independent, so repeated rows and null ids stay as they are, and
     no rows give no rows.
     """
-    ids = text_function(lambda texts: _encode(texts, vocabulary), "array<int>", BATCH_BYTES)
+    ids = text_function(lambda texts: _encode(texts, vocabulary), "array<int>", 2 * SLICE_BYTES)
     return documents.withColumn("ids", ids("text"))
 
 
@@ -110,7 +110,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
         ids = _encode(texts, vocabulary)
         return to_structs(ids=ids, decoded=_decode(ids, vocabulary))
 
-    result = text_function(both, "struct<ids: array<int>, decoded: string>", BATCH_BYTES)
+    result = text_function(both, "struct<ids: array<int>, decoded: string>", 2 * SLICE_BYTES)
     coded = documents.withColumn("ids", result("text"))
     return coded.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
 
