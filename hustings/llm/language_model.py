@@ -8,6 +8,7 @@ repeated n-grams first; the other probes are shuffled to the very same bits, so
 Exact word counts are kept beside the filter, and give every text an add-one unigram baseline.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.arrays import (
@@ -41,15 +42,18 @@ from hustings.operators.partitions import spread
 from hustings.operators.rows import union_all
 from hustings.sources.scratch import materialize
 
-_COUNTS = Packing(key=4, count=4)
+# Most n-grams occur ``once`` in a slice of text, and those travel without a count.
+_SINGLES, _REPEATS = Packing(once=4), Packing(key=4, count=4)
+_COUNTS = Packing(once=4, key=4, count=4)
 _PROBES = Packing(key=4)
 _TIERS = ("repeated", "single")
 _BYTES_BESIDE_A_WORD = 12
 # A bucket is part of every key, so their number must follow from the corpus and nothing else.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _FEWEST_BUCKETS = 128
-# Probes are shuffled in so many turns, each of which frees its disk space for the next.
-_TURNS = 3
+# Texts are scored in waves, so that about this share of them waits on disk for answers at most.
+_WAITING_SHARE = 0.25
+_TEXT_COLUMNS = ("doc_id", "n_tokens", "n_frequent", "frequent_logs", "others", "row")
 
 
 @dataclass(frozen=True)
@@ -72,19 +76,31 @@ class Smoothing:
 class LanguageModel:
     """What ``train_language_model`` has learnt.
 
-    ``shards`` holds the whole filter, with a row per bucket. ``shared`` holds its broadcast part,
-    which has all bits of the first ``shared_buckets``, and the most frequent words' counts.
+    ``shards`` holds the whole filter, with a row per bucket. ``shared`` holds the most frequent
+    words' counts and the filter's broadcast part: the repeated n-grams of the first
+    ``repeated_buckets``, and all bits of the first ``shared_buckets``.
     """
 
     smoothing: Smoothing
     tokens: int
     vocabulary: int
     buckets: int
+    repeated_buckets: int
     shared_buckets: int
     shared: Broadcast
     word_counts: DataFrame
     shards: DataFrame
 
+    @property
+    def total(self) -> int:
+        """The sum of all words' counts, with one added for each word and one for unseen words."""
+        return self.tokens + self.vocabulary + 1
+
+    @property
+    def top_level(self) -> int:
+        """The highest level that an n-gram can have."""
+        return int(self.smoothing.scale.levels(np.array(self.tokens)))
+
 
 def train_language_model(
     documents: DataFrame,
@@ -110,94 +126,116 @@ def train_language_model(
     shards = _build_filter(texts, smoothing, buckets)
     bloom = _part_that_fits(shards, buckets, max_filter_bytes)
     shared = documents.sparkSession.sparkContext.broadcast((bloom, frequent.combine_chunks()))
-    shared_buckets = len(bloom.single[1]) - 1
+    covered = [len(offsets) - 1 for _, offsets in (bloom.repeated, bloom.single)]
     return LanguageModel(
-        smoothing, tokens or 0, vocabulary, buckets, shared_buckets, shared, word_counts, shards
+        smoothing, tokens or 0, vocabulary, buckets, *covered, shared, word_counts, shards
     )
 
 
 @stored_step
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(
+    documents: DataFrame, model: LanguageModel, trained_on: Column | None = None
+) -> DataFrame:
     """Return the base-10 log probability of each whole ``text``.
 
     Each row gives one with ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), the
     exact add-one unigram ``base_score`` and the n-gram model's ``score``. A null or empty text
-    has just its end token. Repeated rows and null ids are scored like any other, and further
-    columns are ignored. A model that was trained on nothing scores every text 0.
+    has just its end token. Repeated rows and null ids are scored like any other, further columns
+    are ignored, and no rows give none. A model that was trained on nothing scores every text 0.
+
+    ``trained_on`` may flag rows that were among the model's training rows; null flags nothing.
+    That changes no score, but spares them the shuffled probes whose answer is certain.
     """
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        "text",
+        F.coalesce(F.lit(trained_on), F.lit(False)).alias("trained"),
+    )
+    count, waves = _wave_count(texts, model), []
+    for number in range(count):
+        wave = _score_wave(texts.where(F.pmod(F.xxhash64("doc_id"), count) == number), model)
+        waves.append(wave.withColumn("row", F.col("row") * count + number))
+    scored = union_all(*waves)
+    unresolved = scored.select("row", F.explode("others").alias("word"))
+    others = (
+        skew_join(unresolved, model.word_counts, "word")
+        .groupBy("row")
+        .agg(F.count("*").alias("n_others"), F.expr("sum(log10(count + 1)) AS other_logs"))
+    )
+    return scored.join(others, "row", "left").selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_frequent + coalesce(n_others, 0) AS n_known",
+        f"frequent_logs + coalesce(other_logs, 0) - n_tokens * log10({model.total}) AS base_score",
+        "score",
+    )
+
+
+def _wave_count(texts: DataFrame, model: LanguageModel) -> int:
+    """Return how many waves keep the text that waits for answers within its share."""
+    if model.shared_buckets == model.buckets:
+        return 1
+    size = F.octet_length("text")
+    may_wait = ~F.col("trained") | F.lit(model.repeated_buckets < model.buckets)
+    waiting, total = texts.agg(F.sum(F.when(may_wait, size)), F.sum(size)).first()
+    return math.ceil(waiting / total / _WAITING_SHARE) if waiting else 1
+
+
+@stored_step
+def _score_wave(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Give each text a ``row`` number, its ``score`` and the parts of its baseline."""
     smoothing, buckets, shared = model.smoothing, model.buckets, model.shared
-    total = model.tokens + model.vocabulary + 1
-    top = int(smoothing.scale.levels(np.array(model.tokens)))
-    must_ask = model.shared_buckets < buckets
+    total, top, repeated_buckets = model.total, model.top_level, model.repeated_buckets
     level_type, bucket_type = np.min_scalar_type(top + 1), np.min_scalar_type(buckets)
 
-    def score(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def begin(rows: pa.RecordBatch) -> pa.RecordBatch:
         (bloom, frequent), tokens = shared.value, _Tokens(rows["text"])
+        lengths = np.diff(tokens.offsets)
         keys, levels = _read_levels(tokens, smoothing.order, buckets, bloom, top)
-        if must_ask:
-            outcome = _open_questions(keys, levels, tokens.offsets, top, bucket_type)
-        else:
-            outcome = {"score": _scores(levels, tokens.offsets, smoothing, total)}
-        places = pc.index_in(tokens.words, frequent["word"])
-        counts = frequent["count"].take(places).fill_null(0).to_numpy()[tokens.ids]
-        others = tokens.words.take(tokens.ids[counts == 0])
-        return pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_tokens": np.diff(tokens.offsets),
-                "n_frequent": list_sums(counts > 0, tokens.offsets),
-                "frequent_logs": list_sums(np.log10(counts + 1), tokens.offsets),
-                "others": to_lists(others, offsets_of(counts == 0)[tokens.offsets]),
-                **outcome,
-            }
+        # The filter holds every n-gram of a training text: what is not repeated was seen once.
+        trained = np.repeat(rows["trained"].to_numpy(zero_copy_only=False), lengths)
+        levels[(levels > top) & trained[:, None] & (keys < repeated_buckets << 32)] = 1
+        waits = list_sums(levels.ravel() > top, tokens.offsets * smoothing.order) > 0
+        later = np.repeat(waits, lengths)
+        bounds = offsets_of(lengths[waits])
+        questions = _open_questions(keys[later], levels[later], bounds, top, bucket_type)
+        scores = _scores(levels[~later], offsets_of(lengths[~waits]), smoothing, total)
+        baseline = pa.record_batch({"doc_id": rows["doc_id"], **_baseline_parts(tokens, frequent)})
+        return _stacked(
+            _widened(baseline.filter(waits), **questions),
+            _widened(baseline.filter(~waits), score=scores),
         )
 
-    def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = texts.sort_by("row")
+    def finish(waiting: pa.Table, answers: pa.Table) -> pa.Table:
+        waiting = waiting.sort_by("row")
         answers = answers.sort_by([("bucket", "ascending"), ("row", "ascending")])
-        levels = _unpacked(texts["levels"].combine_chunks(), level_type).copy()
-        sent_to = _unpacked(texts["buckets"].combine_chunks(), bucket_type)
+        levels = _unpacked(waiting["levels"].combine_chunks(), level_type).copy()
+        sent_to = _unpacked(waiting["buckets"].combine_chunks(), bucket_type)
         sent = np.argsort(sent_to, kind="stable")
         asked = np.flatnonzero(levels > top)[sent]
         # A bucket without n-grams has no shard, and so does not answer.
         answered = np.isin(sent_to[sent], answers["bucket"].to_numpy())
         levels[asked[~answered]] = 0
         levels[asked[answered]] = _unpacked(answers["levels"].combine_chunks(), level_type)
-        offsets = offsets_of(texts["n_tokens"].to_numpy())
+        offsets = offsets_of(waiting["n_tokens"].to_numpy())
         scores = _scores(levels.reshape(-1, smoothing.order), offsets, smoothing, total)
-        return pa.table({"row": texts["row"], "score": scores})
-
-    last = "place long, levels binary, buckets binary, keys binary" if must_ask else "score double"
-    scored = map_texts(
-        documents.select(F.col("doc_id").cast("long"), "text"),
-        score,
-        f"""doc_id long, n_tokens long, n_frequent long, frequent_logs double,
-        others array<binary>, {last}""",
+        return waiting.select(_TEXT_COLUMNS).append_column("score", pa.array(scores))
+
+    begun = map_texts(
+        texts,
+        begin,
+        """doc_id long, n_tokens long, n_frequent long, frequent_logs double, others array<binary>,
+        place long, levels binary, buckets binary, keys binary, score double""",
         2 * SLICE_BYTES,
-    )
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    unresolved = scored.select("row", F.explode("others").alias("word"))
-    others = (
-        skew_join(unresolved, model.word_counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_others"), F.expr("sum(log10(count + 1)) AS other_logs"))
-    )
-    if must_ask:
-        asking = scored.withColumn("block", F.col("row") - F.col("place"))
-        edges = np.unique(np.linspace(model.shared_buckets, buckets, _TURNS + 1, dtype=int))
-        turns = [range(*bounds) for bounds in pairwise(edges.tolist())]
-        answers = union_all(*(_ask_shards(asking, model, turn, top) for turn in turns))
-        waiting = asking.select("block", "row", "n_tokens", "levels", "buckets")
-        waiting, answers = (spread(side, "block").groupBy("block") for side in (waiting, answers))
-        scores = waiting.cogroup(answers).applyInArrow(finish, "row long, score double")
-        scored = scored.join(materialize(scores), "row")
-    return scored.join(others, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_frequent + coalesce(n_others, 0) AS n_known",
-        f"frequent_logs + coalesce(other_logs, 0) - n_tokens * log10({total}) AS base_score",
-        "score",
-    )
+    ).withColumn("row", F.monotonically_increasing_id())
+    if model.shared_buckets == buckets:
+        return begun.select(*_TEXT_COLUMNS, "score")
+    begun = materialize(begun)
+    done = begun.where(F.col("place").isNull()).select(*_TEXT_COLUMNS, "score")
+    asking = begun.dropna(subset="place").withColumn("block", F.col("row") - F.col("place"))
+    sides = asking.select("block", *_TEXT_COLUMNS, "levels", "buckets"), _ask_shards(asking, model)
+    waiting, answers = (spread(side, "block").groupBy("block") for side in sides)
+    return union_all(done, waiting.cogroup(answers).applyInArrow(finish, done.schema))
 
 
 class _Tokens:
@@ -257,6 +295,19 @@ def _read_levels(
     return keys, levels
 
 
+def _baseline_parts(tokens: _Tokens, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Add up each text's frequent words, and list the ``others``, whose counts are not at hand."""
+    places = pc.index_in(tokens.words, frequent["word"])
+    counts = frequent["count"].take(places).fill_null(0).to_numpy()[tokens.ids]
+    others = tokens.words.take(tokens.ids[counts == 0])
+    return {
+        "n_tokens": np.diff(tokens.offsets),
+        "n_frequent": list_sums(counts > 0, tokens.offsets),
+        "frequent_logs": list_sums(np.log10(counts + 1), tokens.offsets),
+        "others": to_lists(others, offsets_of(counts == 0)[tokens.offsets]),
+    }
+
+
 def _scores(
     levels: np.ndarray, offsets: np.ndarray, smoothing: Smoothing, total: int
 ) -> np.ndarray:
@@ -291,13 +342,18 @@ def _build_filter(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataF
         packed = []
         for keys, exists in _Tokens(rows["text"]).grams(smoothing.order, buckets):
             keys, seen = np.unique(keys[exists], return_counts=True)
-            packed.append(_COUNTS.pack(keys >> 32, key=keys, count=seen))
-        return pa.concat_batches(packed)
+            once, repeats = keys[seen == 1], keys[seen > 1]
+            packed.append(_SINGLES.pack(once >> 32, once=once))
+            packed.append(_REPEATS.pack(repeats >> 32, key=repeats, count=seen[seen > 1]))
+        return _stacked(*packed)
 
     def quantised(bucket: int, portions: Iterator[Records]) -> Iterator[pa.RecordBatch]:
         keys = seen = np.zeros(0, np.int64)
         for records in portions:
-            keys, seen = _totals(np.append(keys, records["key"]), np.append(seen, records["count"]))
+            keys, seen = _totals(
+                np.concatenate([keys, records["key"], records["once"]]),
+                np.concatenate([seen, records["count"], np.ones_like(records["once"])]),
+            )
         levels = smoothing.scale.levels(seen)
         keys, tiers = _keys(bucket, keys), (levels > 1, levels == 1)
         bits = [[build_shard(keys[tier], levels[tier]).tobytes()] for tier in tiers]
@@ -342,11 +398,12 @@ def _open_questions(
 
 
 @stored_step
-def _ask_shards(asking: DataFrame, model: LanguageModel, turn: range, top: int) -> DataFrame:
+def _ask_shards(asking: DataFrame, model: LanguageModel) -> DataFrame:
     """Return the ``levels`` that a ``bucket`` gives the texts of a ``block`` from a ``row`` on.
 
     Levels come back in the order asked, so neither a probe nor its answer has to name its text.
     """
+    top = model.top_level
     level_type, bucket_type = np.min_scalar_type(top + 1), np.min_scalar_type(model.buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,9 +411,7 @@ def _ask_shards(asking: DataFrame, model: LanguageModel, turn: range, top: int)
             blocks, rows = batch["block"].to_numpy(), batch["row"].to_numpy()
             for start, end in pairwise(run_offsets(blocks, rows - np.arange(len(rows))).tolist()):
                 buckets = _unpacked(batch["buckets"][start:end], bucket_type)
-                keys = _unpacked(batch["keys"][start:end], "<u4")
-                now = np.flatnonzero((buckets >= turn.start) & (buckets < turn.stop))
-                packed = _PROBES.pack(buckets[now], key=keys[now])
+                packed = _PROBES.pack(buckets, key=_unpacked(batch["keys"][start:end], "<u4"))
                 packed = packed.append_column("block", pa.repeat(blocks[start], len(packed)))
                 yield packed.append_column("row", pa.repeat(rows[start], len(packed)))
 
@@ -370,7 +425,7 @@ def _ask_shards(asking: DataFrame, model: LanguageModel, turn: range, top: int)
     questions = asking.select("block", "row", "buckets", "keys")
     probes = questions.mapInArrow(ask, f"{_PROBES.schema}, block long, row long")
     schema = "block long, row long, bucket long, levels binary"
-    shards = model.shards.where(F.col("bucket").between(turn.start, turn.stop - 1))
+    shards = model.shards.where(F.col("bucket") >= model.shared_buckets)
     return visit(shards, probes, "bucket", answer, schema)
 
 
@@ -380,6 +435,16 @@ def _words(shards: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.require(data.view(np.uint64), requirements="A"), offsets // 8
 
 
+def _widened(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns), **columns))
+
+
+def _stacked(*batches: pa.RecordBatch) -> pa.RecordBatch:
+    """Stack batches, not all of them empty, with nulls in the columns that each lacks."""
+    stacked = pa.concat_tables(map(pa.table, batches), promote_options="default")
+    return pa.concat_batches(stacked.to_batches())
+
+
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return to_binary(values, offsets * values.itemsize)
 

@@ -38,7 +38,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model, holding a seventh of them out of the training."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     model = train_language_model(documents.where(~held_out))
-    return score_texts(documents, model).select(
+    return score_texts(documents, model, trained_on=~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hustings.llm.bloom import Scale, build_shard, probe_levels
 from hustings.llm.language_model import Smoothing, score_texts, train_language_model
@@ -127,6 +128,24 @@ def test_scores_are_the_same_for_any_broadcast_limit_and_partition_count(spark,
     assert scores(1 << 20, 2) == scores(150_000, 5) == scores(20_000, 3)
 
 
+def test_flagging_the_training_rows_changes_no_score(spark):
+    rows = [(n, text_of(prose(n, 300, 400), walk(n))) for n in range(300)]
+    rows += [(None, "w1 w7"), (300, None), (301, None), (302, ""), rows[1], rows[3]]
+    documents, trained_on = documents_of(spark, rows), F.col("doc_id") % 3 > 0
+    whole, repeats, few = (
+        train_language_model(documents.where(trained_on), max_filter_bytes=limit)
+        for limit in (1 << 20, 150_000, 20_000)
+    )
+    assert whole.shared_buckets == whole.buckets
+    assert repeats.shared_buckets < repeats.repeated_buckets == whole.buckets
+    assert 0 < few.repeated_buckets < whole.buckets
+    expected = score_texts(documents, whole)
+    for model in repeats, few:
+        scored = score_texts(documents, model, trained_on)
+        assert_rows(scored, tuples(expected))
+        assert scored.drop("base_score").exceptAll(expected.drop("base_score")).isEmpty()
+
+
 def test_no_rows(spark):
     model = train_language_model(documents_of(spark, []))
     assert_rows(score_texts(documents_of(spark, []), model), [])
