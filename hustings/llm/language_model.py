@@ -47,6 +47,7 @@ _SINGLES, _REPEATS = Packing(once=4), Packing(key=4, count=4)
 _COUNTS = Packing(once=4, key=4, count=4)
 _PROBES = Packing(key=4)
 _TIERS = ("repeated", "single")
+_NO_BITS = build_shard(np.zeros(0, np.uint64), np.zeros(0, np.int64)).tobytes()
 _BYTES_BESIDE_A_WORD = 12
 # A bucket is part of every key, so their number must follow from the corpus and nothing else.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
@@ -373,13 +374,12 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _part_that_fits(shards: DataFrame, buckets: int, limit: int) -> FilterPart:
     """Gather the repeated and then the single bits of as many shards as fit into ``limit``."""
-    empty = build_shard(np.zeros(0, np.uint64), np.zeros(0, np.int64)).tobytes()
-    largest = shards.agg(*[F.max(F.length(tier)) for tier in _TIERS]).fillna(len(empty)).first()
+    largest = shards.agg(*[F.max(F.length(tier)) for tier in _TIERS]).fillna(len(_NO_BITS)).first()
     tiers = []
     for tier, size in zip(_TIERS, largest):
         count, limit = min(limit // size, buckets), max(limit - buckets * size, 0)
         built = dict(shards.where(F.col("bucket") < count).select("bucket", tier).collect())
-        tiers.append(_words(pa.array([built.pop(n, empty) for n in range(count)], pa.binary())))
+        tiers.append(_words(pa.array([built.pop(n, _NO_BITS) for n in range(count)], pa.binary())))
     return FilterPart(0, *tiers)
 
 
@@ -426,7 +426,9 @@ def _ask_shards(asking: DataFrame, model: LanguageModel) -> DataFrame:
     probes = questions.mapInArrow(ask, f"{_PROBES.schema}, block long, row long")
     schema = "block long, row long, bucket long, levels binary"
     shards = model.shards.where(F.col("bucket") >= model.shared_buckets)
-    return visit(shards, probes, "bucket", answer, schema)
+    # A key is asked for only after the repeated n-grams that were broadcast did not hold it.
+    unread = F.when(F.col("bucket") < model.repeated_buckets, _NO_BITS).otherwise(F.col("repeated"))
+    return visit(shards.withColumn("repeated", unread), probes, "bucket", answer, schema)
 
 
 def _words(shards: pa.Array) -> tuple[np.ndarray, np.ndarray]:
