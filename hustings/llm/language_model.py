@@ -52,6 +52,8 @@ _BYTES_BESIDE_A_WORD = 12
 # A bucket is part of every key, so their number must follow from the corpus and nothing else.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _FEWEST_BUCKETS = 128
+# Buckets are counted in so many turns, each of which frees its disk space for the next.
+_TURNS = 2
 # Texts are scored in waves, so that about this share of them waits on disk for answers at most.
 _WAITING_SHARE = 0.25
 _TEXT_COLUMNS = ("doc_id", "n_tokens", "n_frequent", "frequent_logs", "others", "row")
@@ -124,7 +126,7 @@ def train_language_model(
     grade = _top_that_fits(dict(sizes.collect()), max_word_bytes)
     frequent = graded.where(F.col("grade") >= grade).drop("grade").toArrow()
 
-    shards = _build_filter(texts, smoothing, buckets)
+    shards = union_all(*(_build_shards(texts, smoothing, buckets, turn) for turn in range(_TURNS)))
     bloom = _part_that_fits(shards, buckets, max_filter_bytes)
     shared = documents.sparkSession.sparkContext.broadcast((bloom, frequent.combine_chunks()))
     covered = [len(offsets) - 1 for _, offsets in (bloom.repeated, bloom.single)]
@@ -336,13 +338,14 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 @stored_step
-def _build_filter(texts: DataFrame, smoothing: Smoothing, buckets: int) -> DataFrame:
-    """Count the n-grams, and return the ``repeated`` and ``single`` bits of each ``bucket``."""
+def _build_shards(texts: DataFrame, smoothing: Smoothing, buckets: int, turn: int) -> DataFrame:
+    """Count a turn's n-grams; return the ``repeated`` and ``single`` bits of each ``bucket``."""
 
     def counts(rows: pa.RecordBatch) -> pa.RecordBatch:
         packed = []
         for keys, exists in _Tokens(rows["text"]).grams(smoothing.order, buckets):
-            keys, seen = np.unique(keys[exists], return_counts=True)
+            due = exists & ((keys >> 32) % _TURNS == turn)
+            keys, seen = np.unique(keys[due], return_counts=True)
             once, repeats = keys[seen == 1], keys[seen > 1]
             packed.append(_SINGLES.pack(once >> 32, once=once))
             packed.append(_REPEATS.pack(repeats >> 32, key=repeats, count=seen[seen > 1]))
@@ -442,9 +445,9 @@ def _widened(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Recor
 
 
 def _stacked(*batches: pa.RecordBatch) -> pa.RecordBatch:
-    """Stack batches, not all of them empty, with nulls in the columns that each lacks."""
+    """Stack batches, with nulls in the columns that each lacks."""
     stacked = pa.concat_tables(map(pa.table, batches), promote_options="default")
-    return pa.concat_batches(stacked.to_batches())
+    return pa.record_batch([part.combine_chunks() for part in stacked], stacked.column_names)
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
