@@ -49,6 +49,7 @@ _PROBES = Packing(key=4)
 _TIERS = ("repeated", "single")
 _NO_BITS = build_shard(np.zeros(0, np.uint64), np.zeros(0, np.int64)).tobytes()
 _BYTES_BESIDE_A_WORD = 12
+_BYTES_PER_FETCH = 16 << 20
 # A bucket is part of every key, so their number must follow from the corpus and nothing else.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _FEWEST_BUCKETS = 128
@@ -381,11 +382,24 @@ def _part_that_fits(shards: DataFrame, buckets: int, limit: int) -> FilterPart:
     tiers = []
     for tier, size in zip(_TIERS, largest):
         count, limit = min(limit // size, buckets), max(limit - buckets * size, 0)
-        built = dict(shards.where(F.col("bucket") < count).select("bucket", tier).collect())
-        tiers.append(_words(pa.array([built.pop(n, _NO_BITS) for n in range(count)], pa.binary())))
+        tiers.append(_fetch(shards.select("bucket", tier), count, max(_BYTES_PER_FETCH // size, 1)))
     return FilterPart(0, *tiers)
 
 
+def _fetch(bits: DataFrame, count: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the 64-bit words of the first ``count`` shards, and their offsets.
+
+    They arrive ``step`` shards at a time, so that only one copy of them all is ever held.
+    """
+    data, offsets = bytearray(), [0]
+    for first, end in pairwise([*range(0, count, step), count]):
+        built = dict(bits.where(F.col("bucket").between(first, end - 1)).collect())
+        for bucket in range(first, end):
+            data += built.pop(bucket, _NO_BITS)
+            offsets.append(len(data) // 8)
+    return np.frombuffer(data, np.uint64), np.array(offsets)
+
+
 def _open_questions(
     keys: np.ndarray, levels: np.ndarray, offsets: np.ndarray, top: int, bucket_type: np.dtype
 ) -> dict[str, np.ndarray | pa.Array]:
