@@ -2,14 +2,19 @@
 
 A post is too short to be about several things, so themes are fitted as a mixture of multinomials,
 in which each post has one (Nigam, McCallum, Thrun and Mitchell, "Text classification from labeled
-and unlabeled documents using EM", 2000). The model is a table with a row for every term, which
-each iteration joins to the posts. Only two totals per theme reach the application.
+and unlabeled documents using EM", 2000). The model is a table with a row for every term. Each
+iteration sends the rows of the commonest terms to all tasks, so that posts can stay where they are.
+The other rows are joined to just those posts that use them; no term is left out.
 """
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +22,14 @@ from hustings.functions.phrases import Phrases, phrase_words
 from hustings.functions.words import tokenize
 from hustings.operators.joins import skew_join
 from hustings.operators.ranking import top_per_group
+from hustings.operators.sequences import number_rows
 from hustings.plans.posts.search import matching
 from hustings.settings import STOPWORDS
 from hustings.sources.files import small_table
-from hustings.sources.scratch import LoopState
+from hustings.sources.scratch import LoopState, materialize, materialize_with
+
+# The counts of this many terms in eight themes take 16 MB.
+MAX_BROADCAST_TERMS = 250_000
 
 _THEME_SCHEMA = "topic int, leading_words string, posts bigint"
 _LINK_MENTION_OR_ENTITY = r"https?://\S+|@\w+|&\w+;"
@@ -33,37 +42,67 @@ def discover_topics(
     leading_words: int = 10,
     iterations: int = 12,
     seed: int = 1,
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
     """Give the themes of the matching posts, largest first, with leading words and share of posts.
 
     Links, mentions and the phrases' own words are left out, since they would lead every theme. A
     theme's leading words are those that set it apart most, rather than its most frequent ones.
     Posts that share no term with any other have no theme; they get a row with a null ``topic``.
+    ``max_broadcast_terms`` trades memory against shuffling and does not change the model.
     """
     themes = [f"theme_{number}" for number in range(topics)]
     prose = F.regexp_replace("text", _LINK_MENTION_OR_ENTITY, " ")
     terms = F.array_distinct(tokenize(prose, [*STOPWORDS, *phrase_words(phrases)]))
     drawn = {theme: F.xxhash64("tweet_id", F.lit(f"{seed} {theme}")) / 2.0**61 for theme in themes}
-    fits = (
+    documents = materialize(
         matching(posts, phrases)
         .groupBy("tweet_id")
         .agg(F.min("text").alias("text"))
         .select("tweet_id", terms.alias("terms"))
-        .withColumns(drawn)
     )
+    vocabulary, shared = _vocabulary(documents)
+    common = min(shared, max_broadcast_terms)
+    fits = _numbered(documents, vocabulary, common).withColumns(drawn)
     state = LoopState(posts.sparkSession)
     shares, totals = state.advance(_as_shares(fits, themes), _totals(themes))
     all_posts = totals.posts
     for _ in range(iterations):
-        shares, totals = state.advance(_reassigned(shares, totals, themes), _totals(themes))
+        prepared = _with_rare_counts(shares, themes, common, shared)
+        with _common_counts(shares, themes, common) as counts:
+            fits = _fitted(prepared, counts, totals, themes, shared)
+            shares, totals = state.advance(_as_shares(fits, themes), _totals(themes))
 
     themeless = [(None, None, all_posts - totals.posts)]
-    described = _described(shares, totals, themes, leading_words).union(
+    described = _described(shares, vocabulary, totals, themes, leading_words).union(
         small_table(posts.sparkSession, _THEME_SCHEMA, themeless)
     )
     return described.where("posts > 0").withColumn("share", F.try_divide("posts", F.lit(all_posts)))
 
 
+def _vocabulary(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Give each term a ``number``, 0 for the commonest, and count the terms that posts share."""
+    uses = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    counted, shared = materialize_with(uses, F.count_if(F.col("count") > 1))
+    return number_rows(counted, [F.desc("count"), "term"], "number", 0).drop("count"), shared
+
+
+def _numbered(documents: DataFrame, vocabulary: DataFrame, common: int) -> DataFrame:
+    """Replace the ``terms`` of each post by their numbers, in ascending order."""
+    is_common = F.col("number") < common
+    uses = documents.select("tweet_id", F.explode_outer("terms").alias("term")).join(
+        F.broadcast(vocabulary.where(is_common)), "term", "left"
+    )
+    is_rare = F.col("term").isNotNull() & F.col("number").isNull()
+    rare = skew_join(uses.where(is_rare).drop("number"), vocabulary.where(~is_common), "term")
+    return (
+        uses.where(~is_rare)
+        .unionByName(rare)
+        .groupBy("tweet_id")
+        .agg(F.sort_array(F.collect_list("number")).alias("terms"))
+    )
+
+
 def _totals(themes: list[str]) -> Column:
     """Count the posts, and add up each theme's shares of posts (``weights``) and of their terms."""
 
@@ -80,30 +119,80 @@ def _totals(themes: list[str]) -> Column:
 def _model(shares: DataFrame, themes: list[str]) -> DataFrame:
     """Count each term's ``uses`` in all and, as ``in_theme_0`` and so on, in each theme."""
     counts = [F.sum(theme).alias(f"in_{theme}") for theme in themes]
-    uses = shares.select(F.explode("terms").alias("term"), *themes)
-    return uses.groupBy("term").agg(F.count("*").alias("uses"), *counts)
+    uses = shares.select(F.explode("terms").alias("number"), *themes)
+    return uses.groupBy("number").agg(F.count("*").alias("uses"), *counts)
+
+
+def _counts(shares: DataFrame, themes: list[str], wanted: Column) -> DataFrame:
+    """Give the wanted terms' uses in each theme as the array ``counts``."""
+    counts = F.array(*[f"in_{theme}" for theme in themes])
+    return _model(shares, themes).where(wanted).select("number", counts.alias("counts"))
+
+
+@contextmanager
+def _common_counts(shares: DataFrame, themes: list[str], common: int) -> Iterator[Broadcast]:
+    """Broadcast the counts of the first ``common`` terms, a row per theme, while a block runs."""
+    rows = _counts(shares, themes, F.col("number") < common).toArrow().sort_by("number")
+    counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(common, len(themes))
+    sent = shares.sparkSession.sparkContext.broadcast(np.ascontiguousarray(counts.T))
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
+def _with_rare_counts(shares: DataFrame, themes: list[str], common: int, shared: int) -> DataFrame:
+    """Add ``rare_counts``, the counts of each shared term of a post that is not broadcast."""
+    without = shares.withColumn("rare_counts", F.array().cast("array<array<double>>"))
+    if common == shared:
+        return without
+
+    def is_rare(number: Column) -> Column:
+        return number.between(common, shared - 1)
+
+    has_rare, wanted = F.exists("terms", is_rare), is_rare(F.col("number"))
+    uses = shares.selectExpr("tweet_id AS post", "explode(terms) AS number").where(wanted)
+    found = (
+        skew_join(uses, _counts(shares, themes, wanted), "number")
+        .groupBy("post")
+        .agg(F.collect_list("counts").alias("rare_counts"))
+    )
+    joined = shares.where(has_rare).join(found, F.expr("tweet_id <=> post")).drop("post")
+    return without.where(~has_rare).unionByName(joined)
 
 
-def _reassigned(shares: DataFrame, totals: Row, themes: list[str]) -> DataFrame:
-    """Share every post among the themes by their weights and by how well they explain its terms.
+def _fitted(
+    shares: DataFrame, common_counts: Broadcast, totals: Row, themes: list[str], shared: int
+) -> DataFrame:
+    """Rate the themes for every post by their weights and by how well they explain its terms.
 
     The post's own part is taken out of the counts, or its rare terms would hold it where it is.
+    Only the first ``shared`` terms, and the posts that have any of them, are kept.
     """
 
-    def fit(theme: str, terms: float, weight: float) -> Column:
-        own, length = F.col(theme), F.col("length")
-        rate = (terms - own * length + 1) / (sum(totals.terms) - length + len(themes))
-        lift = (F.col(f"in_{theme}") - own) / rate + len(themes)
-        return (F.sum(F.log(lift)) + math.log(weight + 1)).alias(theme)
-
-    fits = map(fit, themes, totals.terms, totals.weights)
-    uses = shares.selectExpr("tweet_id", "size(terms) AS length", "explode(terms) AS term", *themes)
-    fitted = (
-        skew_join(uses, _model(shares, themes).where("uses > 1"), "term")
-        .groupBy("tweet_id")
-        .agg(F.collect_list("term").alias("terms"), *fits)
-    )
-    return _as_shares(fitted, themes)
+    def fit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        terms, rare, in_common = batch["terms"], batch["rare_counts"], common_counts.value
+        places, length = np.arange(len(batch)), terms.value_lengths().to_numpy()
+        numbers, holders = terms.flatten().to_numpy(), places.repeat(length)
+        is_common, is_shared = numbers < in_common.shape[1], numbers < shared
+        common_numbers = numbers[is_common]
+        in_rare = rare.flatten().flatten().to_numpy().reshape(-1, len(themes)).T
+        post = np.append(holders[is_common], places.repeat(rare.value_lengths().to_numpy()))
+
+        sizes = np.bincount(post, minlength=len(batch))
+        kept = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), numbers[is_shared])
+        columns = {"tweet_id": batch["tweet_id"], "terms": kept}
+        for n, theme in enumerate(themes):
+            own = batch[theme].to_numpy()
+            rate = (totals.terms[n] - own * length + 1) / (sum(totals.terms) - length + len(themes))
+            counts = np.append(in_common[n][common_numbers], in_rare[n])
+            lift = (counts - own[post]) / rate[post] + len(themes)
+            prior = np.log(totals.weights[n] + 1)
+            columns[theme] = np.bincount(post, np.log(lift), len(batch)) + prior
+        return pa.record_batch(columns).filter(sizes > 0)
+
+    schema = shares.select("tweet_id", "terms", *themes).schema
+    return shares.mapInArrow(lambda batches: map(fit, batches), schema)
 
 
 def _as_shares(fits: DataFrame, themes: list[str]) -> DataFrame:
@@ -113,18 +202,21 @@ def _as_shares(fits: DataFrame, themes: list[str]) -> DataFrame:
     return odds.withColumns({theme: F.col(theme) / total for theme in themes})
 
 
-def _described(shares: DataFrame, totals: Row, themes: list[str], words: int) -> DataFrame:
+def _described(
+    shares: DataFrame, vocabulary: DataFrame, totals: Row, themes: list[str], words: int
+) -> DataFrame:
     """Rank the themes by the posts that they explain best, and list their leading words."""
     rates = [terms / max(sum(totals.terms), 1) for terms in totals.terms]
     prominences = [
         F.expr(f"in_{theme} * ln((in_{theme} + 1) / (uses * {rate!r}D + 1))")
         for theme, rate in zip(themes, rates)
     ]
-    terms = _model(shares, themes).select(
+    terms = _model(shares, themes).join(vocabulary, "number")
+    candidates = terms.select(
         "term", F.posexplode(F.array(*prominences)).alias("theme", "prominence")
     )
     leading = (
-        top_per_group(terms, ["theme"], [F.desc("prominence"), "term"], words)
+        top_per_group(candidates, ["theme"], [F.desc("prominence"), "term"], words)
         .groupBy("theme")
         .agg(F.expr("listagg(term, ' ') WITHIN GROUP (ORDER BY rank) AS leading_words"))
     )
