refresh_after_edits: stop recomputing and rereading the upkeep's tables

Symptom: Two upkeep runs read 41.9 million rows from about 3 million rows of input, most of them in the link history.
Evidence: The event log showed the replayed links being joined and scanned anew by each of their four readers, both whole link tables being compared, every table being read back just to be counted, and member documents and MPs being worked out more than once per run.
Fix: Store the replayed links, link updates and MPs once, compare only links that have an update, count rows while writing them, and take active members from the directory that the run has just stored.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2127 -> 1771 s, shuffle 3.36 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 7.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 306 MB; at 6 GB of input CPU 6578 -> 4929 s, shuffle 26.87 -> 20.32 GB, spill 1.97 -> 0.00 GB, read 55.05 -> 46.33 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 2248 -> 1748 s, shuffle 3.39 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.78 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 570 -> 340 MB.

@@ -46,10 +46,15 @@ def flat_members(responses: DataFrame, schema: StructType = MEMBER_DOCUMENT) ->
     return clean_column_names(flatten_struct(nested)).withColumn(house, house_label(F.col(house)))
 
 
-def active_member_ids(responses: DataFrame) -> DataFrame:
-    """Give the different ids of active members as ``member_number``."""
-    active = member_documents(responses).where("member_status = 'active' AND value.id IS NOT NULL")
-    return active.selectExpr("value.id AS member_number").distinct()
+def active_member_ids(responses: DataFrame, directory: DataFrame | None = None) -> DataFrame:
+    """Give the different ids of active members as ``member_number``.
+
+    Passing the ``directory`` that ``flat_members`` made of the responses spares parsing them again.
+    """
+    if directory is None:
+        directory = member_documents(responses).select("member_status", "value.id")
+    active = directory.where("member_status = 'active' AND id IS NOT NULL")
+    return active.selectExpr("id AS member_number").distinct()
 
 
 def list_entries(documents: DataFrame, parent: Column | str) -> DataFrame:
@@ -58,9 +63,12 @@ def list_entries(documents: DataFrame, parent: Column | str) -> DataFrame:
     return entries.where("entry IS NOT NULL").select(entries.columns[0], "entry.*")
 
 
-def contact_entries(responses: DataFrame) -> DataFrame:
-    """List the postal, mail and web entries of every active member (``mp_id``)."""
-    wanted = with_request_key(active_member_ids(responses))
+def contact_entries(responses: DataFrame, directory: DataFrame | None = None) -> DataFrame:
+    """List the postal, mail and web entries of every active member (``mp_id``).
+
+    ``directory`` is as for ``active_member_ids``.
+    """
+    wanted = with_request_key(active_member_ids(responses, directory))
     lists = current_payloads(responses, "contact", CONTACT_DOCUMENT, wanted)
     return list_entries(lists, F.col("request_key").try_cast("bigint").alias("mp_id"))
 

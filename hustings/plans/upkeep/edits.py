@@ -14,7 +14,7 @@ from hustings.operators.joins import rows_with_key, rows_without_key, skew_join
 from hustings.operators.rows import repeat_rows, union_all
 from hustings.operators.sequences import number_rows
 from hustings.plans.geography.links import LINK_ENDS
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import materialize, materialize_with
 
 ENTERED = "as_entered"
 
@@ -25,18 +25,18 @@ def replayed_links(source: DataFrame, changes: DataFrame | None) -> DataFrame:
     A link stays closed unless staff have since changed its ends, type, flag or end date. An added
     link whose id the source has since given to another one moves to an unused id.
     """
-    identity = ["id", *LINK_ENDS, "relationship_type_id"]
-    links = _replayed(source, changes, identity, ["is_active", "end_date"])
+    identity, changing = ["id", *LINK_ENDS, "relationship_type_id"], ["is_active", "end_date"]
+    entered = _replayed(source, changes, identity, changing)
     if changes is None:
-        return links
-    added = links.where(F.isnull(ENTERED))
-    displaced = rows_with_key(added, source, "id").withColumnRenamed("id", "_old_id")
-    moved = number_rows(displaced, ["_old_id"]).drop("_old_id")
-    return union_all(
-        links.where(F.isnotnull(ENTERED)),
-        rows_without_key(added, source, "id"),
-        moved.withColumn("id", F.col("id") + links.selectExpr("max(id)").scalar()),
-    )
+        return entered
+    # Only a link with the same id can be an added one or displace it, and there are seldom many.
+    rivals = materialize(rows_with_key(source, changes.where(F.isnull(ENTERED)), "id"))
+    added = _added(rivals, changes, identity, changing)
+    in_place = union_all(entered, rows_without_key(added, rivals, "id"))
+    links, highest_id = materialize_with(in_place.select(*entered.columns), F.max("id"))
+    displaced = rows_with_key(added, rivals, "id").withColumnRenamed("id", "_old_id")
+    moved = number_rows(displaced, ["_old_id"]).withColumn("id", F.col("id") + highest_id)
+    return union_all(links, moved).select(*entered.columns)
 
 
 def replayed_handles(source: DataFrame, changes: DataFrame | None) -> DataFrame:
@@ -45,8 +45,13 @@ def replayed_handles(source: DataFrame, changes: DataFrame | None) -> DataFrame:
     The rows have no id, so one that staff have edited in any way counts as newly entered.
     """
     shared = source.columns if changes is None else set(source.columns) & set(changes.columns)
-    identity = sorted(set(shared) - {"twitter_handle_9"})
-    return _replayed(source, changes, identity, ["twitter_handle_9"])
+    changing = ["twitter_handle_9"]
+    identity = sorted(set(shared) - set(changing))
+    entered = _replayed(source, changes, identity, changing)
+    if changes is None:
+        return entered
+    rows = union_all(entered, _added(source, changes, identity, changing))
+    return materialize(rows.select(*entered.columns))
 
 
 def own_changes(rows: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def own_changes(rows: DataFrame) -> DataFrame:
 def _replayed(
     source: DataFrame, changes: DataFrame | None, identity: Sequence[str], changing: Sequence[str]
 ) -> DataFrame:
-    """Apply each change to as many copies of its row as it was made to, if the source has them."""
+    """Apply each update to as many copies of its row as it was made to, if the source has them."""
     entered = source.withColumn(ENTERED, F.struct(*changing))
     if changes is None:
         return entered
@@ -70,17 +75,24 @@ def _replayed(
     )
     touched = skew_join(keyed, updates, "_row")
     touched = touched.groupBy(*touched.columns).agg(F.count("*").alias("_copies"))
-    updated = {name: F.col("_values")[name] for name in changing}
-    versions = union_all(
-        touched.withColumns({**updated, "_copies": F.least("_copies", "_changed")}),
-        touched.withColumn("_copies", F.col("_copies") - F.col("_changed")),
-    )
-    # Once the source holds an added row too, as after writing a run back to it, the two are one.
+    # Each row comes back twice: as its changed copies, and as the others.
+    versions = touched.withColumn("_is_changed", F.explode(F.array(F.lit(True), F.lit(False))))
+    is_changed, copies = F.col("_is_changed"), F.col("_copies")
+    values = {n: F.when(is_changed, F.col("_values")[n]).otherwise(F.col(n)) for n in changing}
+    share = F.when(is_changed, F.least(copies, "_changed")).otherwise(copies - F.col("_changed"))
+    versions = versions.withColumns({**values, "_copies": share})
+    return union_all(
+        rows_without_key(keyed, updates, "_row"), repeat_rows(versions, "_copies")
+    ).select(*entered.columns)
+
+
+def _added(
+    source: DataFrame, changes: DataFrame, identity: Sequence[str], changing: Sequence[str]
+) -> DataFrame:
+    """Give the rows that earlier runs added.
+
+    Once the source holds such a row too, as after writing a run back to it, the two are one.
+    """
     as_if_entered = F.struct(*identity, F.struct(*changing).alias(ENTERED))
     added = changes.where(F.isnull(ENTERED)).withColumn("_row", as_if_entered)
-    rows = union_all(
-        rows_without_key(keyed, updates, "_row"),
-        repeat_rows(versions, "_copies"),
-        rows_without_key(added, keyed, "_row"),
-    )
-    return materialize(rows.select(*entered.columns))
+    return rows_without_key(added, source.withColumn("_row", as_if_entered), "_row").drop("_row")

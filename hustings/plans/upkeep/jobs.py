@@ -6,13 +6,14 @@ from datetime import date
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hustings.functions.phrases import Phrases
-from hustings.operators.joins import rows_without_key
+from hustings.operators.joins import rows_with_key, rows_without_key
 from hustings.operators.rows import union_all
 from hustings.plans.contacts.extracts import clean_handles, contact_handles
+from hustings.plans.contacts.people import mp_contacts
 from hustings.plans.contacts.tags import assigned_tags
 from hustings.plans.geography.links import link_updates
 from hustings.plans.geography.postcodes import build_lookup, wanted_links
@@ -67,35 +68,51 @@ def refresh_all(
     def before(name: str) -> DataFrame | None:
         return replays[name](stored(name + _OWN_CHANGES)) if name in replays else stored(name)
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        if name not in replays:
-            return warehouse.replace(name, rows)
-        rows = materialize(rows)
-        both = {name: rows.drop(ENTERED), name + _OWN_CHANGES: own_changes(rows)}
-        return warehouse.replace_together(both)[name]
+    def publish(name: str, rows: DataFrame) -> int:
+        written = Observation()
+        counted = rows.drop(ENTERED).observe(written, F.count("*").alias("rows"))
+        if name in replays:
+            warehouse.replace_together({name: counted, name + _OWN_CHANGES: own_changes(rows)})
+        else:
+            warehouse.replace(name, counted)
+        return written.get["rows"]
 
-    def history() -> DataFrame:
-        links = before("constituency_history")
+    @cache
+    def updated_links() -> DataFrame:
         wanted = wanted_links(tables.addresses, stored("postcode_lookup"))
-        updates = link_updates(wanted, links, F.lit(run_date))
+        return materialize(link_updates(wanted, before("constituency_history"), F.lit(run_date)))
+
+    def history() -> DataFrame:
+        links, updates = before("constituency_history"), updated_links()
         return union_all(rows_without_key(links, updates, "id"), updates)
 
+    def careers() -> DataFrame:
+        members = materialize(sitting_members(tables.roster, tables.contacts))
+        return job_table(members, tables.responses)
+
     def handles() -> DataFrame:
-        found = materialize(found_handles(tables.contacts, tables.responses))
-        return upserted(before("refresh_handles"), found).drop("outcome")
+        mps = materialize(mp_contacts(tables.contacts))
+        found = materialize(found_handles(mps, tables.responses))
+        return materialize(upserted(before("refresh_handles"), found).drop("outcome"))
 
     def matches() -> DataFrame:
         found = tracked_matches(tables.posts, stored("refresh_handles"), phrases, since)
         return newest_per_author(found, POSTS_PER_AUTHOR)
 
+    def refresh(name: str, job: Callable[[], DataFrame]) -> TableChange:
+        earlier, rows_after = before(name), publish(name, job())
+        if name == "constituency_history":
+            # Every link without an update is in both versions, so it need not be compared.
+            updates = updated_links()
+            return _change(name, rows_with_key(earlier, updates, "id"), updates, rows_after)
+        return _change(name, earlier, stored(name), rows_after)
+
     jobs: dict[str, Callable[[], DataFrame]] = {
         "postcode_lookup": lambda: build_lookup(tables.postcode_directory, tables.area_codes),
         "constituency_history": history,
         "member_directory": lambda: flat_members(tables.responses),
-        "member_contacts": lambda: contact_entries(tables.responses),
-        "job_history": lambda: job_table(
-            sitting_members(tables.roster, tables.contacts), tables.responses
-        ),
+        "member_contacts": lambda: contact_entries(tables.responses, stored("member_directory")),
+        "job_history": careers,
         "refresh_handles": handles,
         "handle_extract": lambda: clean_handles(stored("refresh_handles")),
         "contact_handle_extract": lambda: contact_handles(
@@ -108,7 +125,7 @@ def refresh_all(
     for name, job in jobs.items():
         try:
             with scratch_scope(tables.spark):
-                changes.append(_change(name, before(name), publish(name, job())))
+                changes.append(refresh(name, job))
         except Exception:
             log.exception("%s failed, so the jobs after it were not run", name)
             raise
@@ -116,12 +133,11 @@ def refresh_all(
     return changes
 
 
-def _change(name: str, before: DataFrame | None, after: DataFrame) -> TableChange:
-    """Compare two versions of a table as bags of whole rows."""
-    rows_after = after.count()
+def _change(name: str, before: DataFrame | None, after: DataFrame, rows_after: int) -> TableChange:
+    """Compare two versions of a table as bags of whole rows; both may omit rows that they share."""
     if before is None:
         return TableChange(name, 0, rows_after, rows_after, 0)
-    before = before.drop(ENTERED)
+    before, after = before.drop(ENTERED), after.drop(ENTERED)
     both = union_all(before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1)))
     gains = both.groupBy(*both.drop("_sign").columns).agg(F.sum("_sign").alias("_gain"))
     added, removed = gains.selectExpr(

@@ -1,11 +1,13 @@
 """The scheduled upkeep over several runs, with failures and with edits by staff in between."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from hustings import schemas
+from hustings.plans.members import directory
 from hustings.plans.upkeep import jobs
 from hustings.plans.upkeep.edits import ENTERED, own_changes, replayed_handles, replayed_links
 from hustings.sources.tables import Tables
@@ -94,3 +96,43 @@ def test_staff_overrule_a_closed_link_only_by_changing_what_it_says(spark):
         replayed.select("id", "is_active", "description"),
         [(0, 0, None), (1, 0, "checked"), (2, 1, None), (3, 1, None), (5, 1, None)],
     )
+
+
+def test_a_run_counts_odd_links_rightly_and_repeats_no_work(spark, tables_of, monkeypatch):
+    # Made up: an id on two active links and a closed one, and a link without an id.
+    links = [*[(5, 1, 80, 16, None, None, 1)] * 2, (5, 1, 80, 16, None, FIRST, 0)]
+    links += [(None, 1, 90, 16, None, None, 1), (6, 2, 80, 16, None, None, 1)]
+    tables = Tables(spark, tables_of(**DATABASE | {"links": links, "tag_assignments": []}))
+    parsed = Mock(wraps=directory.member_documents)
+    monkeypatch.setattr(directory, "member_documents", parsed)
+    warehouse = Warehouse.temporary(spark)
+
+    changes = jobs.refresh_all(tables, warehouse, FIRST, "heat pump", None)
+    assert ("constituency_history", 5, 6, 3, 2) in changes
+    assert ("tag_extract", 0, 0, 0, 0) in changes
+    assert all(warehouse.read(c.job_name).count() == c.rows_after for c in changes)
+    assert_rows(
+        warehouse.read("constituency_history").select("id", "is_active"),
+        [(5, 0), (5, 0), (None, 1), (None, 0), (6, 1), (7, 1)],
+    )
+    assert parsed.call_count == 1
+
+
+def test_replayed_links_are_worked_out_once_however_often_they_are_read(spark, capsys):
+    def links(*rows: tuple):
+        return frame(spark, schemas.LINKS, [(n, 1, to, 16, None, None, 1) for n, to in rows])
+
+    first = replayed_links(links((1, 70), (1, 70), (None, 71)), None)
+    closed = first.withColumn("is_active", F.lit(0))
+    changes = own_changes(closed.unionByName(links((2, 72), (3, 73), (4, 74)), True))
+    edited = links(*[(1, 70)] * 3, (None, 71), (2, 72), (3, 80), (3, 81))
+    replayed = replayed_links(edited, changes)
+    assert_rows(
+        replayed.select("id", "contact_id_b", "is_active"),
+        [(1, 70, 0), (1, 70, 0), (1, 70, 1), (None, 71, 0), (2, 72, 1)]
+        + [(3, 80, 1), (3, 81, 1), (4, 74, 1), (5, 73, 1)],
+    )
+    assert replayed_links(links(), changes.limit(0)).isEmpty()
+    replayed.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Subquery" not in plan
