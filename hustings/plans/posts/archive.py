post_archive_merge: stop rereading posts on their way into the archive

Symptom: Merging two harvests of 1.05 million posts read 5.9 million rows.
Evidence: The event log showed the first harvest copied to scratch space twice only to be compared with an empty archive, and each write scanning its rows once more to find sort ranges.
Fix: Store a first harvest directly, and keep the archive in sorted files under one subfolder per month, which needs no ranges; a busy month is split over several tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 538 -> 432 s, shuffle 3.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2016 -> 1844 s, shuffle 21.54 -> 21.60 GB, spill 0.00 -> 0.00 GB, read 34.09 -> 20.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 486 -> 511 s, shuffle 3.57 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.functions.dates import utc_day_number
+from hustings.functions.dates import utc_day, utc_day_number
 from hustings.plans.posts.search import unescaped
 from hustings.schemas import POSTS
 from hustings.sources.files import read_csv, small_table, write_csv
@@ -35,13 +35,20 @@ def add_missing(archive: StoredTable, posts: DataFrame) -> int:
 
 def open_archive(spark: SparkSession, path: str, schema: StructType = POSTS) -> ParquetTable:
     """Open an archive of posts, which is empty until its first write."""
-    return ParquetTable(path, small_table(spark, schema), order=["posted_at", "tweet_id"])
+    layout = {"period": F.trunc(utc_day("posted_at"), "month"), "order": ["posted_at", "tweet_id"]}
+    return ParquetTable(path, small_table(spark, schema), **layout)
 
 
 def merge_harvest(archive: StoredTable, harvest: DataFrame, number: int) -> None:
     """Unescape a harvest's posts and archive the new ones, ``number`` being ``first_harvest``."""
     posts = unescaped(harvest.select(*POSTS.names)).distinct()
-    add_missing(archive, posts.withColumn("first_harvest", F.lit(number)))
+    posts = posts.withColumn("first_harvest", F.lit(number))
+    # Unlike isEmpty(), take() stops at the first partition that has a row.
+    if not archive.read().take(1) and harvest.select("posted_at").dropna().take(1):
+        # A first load has nothing to be compared with, so it needs no copy in scratch space.
+        archive.merge(posts)
+    else:
+        add_missing(archive, posts)
 
 
 def save_csv(posts: DataFrame, path: str) -> None:

@@ -61,7 +61,9 @@ class ParquetTable:
 
     Once there are over ``max_patches``, the newest folders of similar size are folded into one, so
     a row is rewritten only logarithmically often. Each folder is sorted by ``order``, if given,
-    which lets a filter on those columns skip most of it.
+    which lets a filter on those columns skip most of it. Finding ranges for that sort takes an
+    extra pass over the rows. A ``period``, such as the month of a time, spares it: each period
+    gets a subfolder, whose files are sorted one by one.
 
     With ``bucket_by``, a hash of that column deals each folder into ``buckets`` subfolders, by
     default one per shuffle partition, and ``rows_for`` opens only those that it needs. Each folder
@@ -77,10 +79,12 @@ class ParquetTable:
         order: Sequence[str] = (),
         bucket_by: str | None = None,
         buckets: int | None = None,
+        period: Column | None = None,
     ):
         self.path = path
         self.key = list(key)
         self.order = list(order)
+        self.period = period
         self.max_patches = max_patches
         self.bucket_by = bucket_by
         self._initial = initial
@@ -234,10 +238,19 @@ class ParquetTable:
             if self.bucket_by:
                 self._write_buckets(rows, folder)
                 return
+            if self.period is not None:
+                self._write_periods(rows, folder)
+                return
             if self.order:
                 rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
             rows.write.options(**MARK_WHEN_COMPLETE).parquet(folder)
 
+    def _write_periods(self, rows: DataFrame, folder: str) -> None:
+        """Write a subfolder per period, splitting a busy one over several tasks."""
+        dealt = rows.withColumn("_period", self.period).hint("rebalance", "_period")
+        writer = dealt.sortWithinPartitions("_period", *self.order).write
+        writer.options(**MARK_WHEN_COMPLETE).partitionBy("_period").parquet(folder)
+
     def _write_buckets(self, rows: DataFrame, folder: str) -> None:
         """Write a subfolder per bucket, and mark the folder complete with a note of its layout."""
         numbers = [key for key in self.key if isinstance(rows.schema[key].dataType, IntegralType)]

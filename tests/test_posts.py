@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from hustings import schemas
@@ -9,7 +10,7 @@ from hustings.plans.contacts.jobs import publish_handles
 from hustings.plans.posts import archive, jobs, terms
 from hustings.sources.stored import ParquetTable
 from hustings.sources.warehouse import Warehouse
-from tests.support import assert_rows, at, failing, frame
+from tests.support import assert_rows, at, failing, frame, write_table
 
 NOON = at("2023-05-01 12:00")
 
@@ -50,6 +51,55 @@ def test_harvests_merge_by_column_name_once_each(spark, tmp_path):
     )
 
 
+def test_a_first_harvest_is_stored_without_a_scratch_copy(spark, tmp_path, monkeypatch):
+    for name in ("materialize_with", "materialize_counted"):
+        monkeypatch.setattr(archive, name, lambda *_: pytest.fail("the harvest was copied"))
+    table = archive.open_archive(spark, str(tmp_path), archive.HARVEST_ARCHIVE_SCHEMA)
+    archive.merge_harvest(table, texts(spark, "a &amp; b", None), 1)
+    assert_rows(table.read().select("text", "first_harvest"), [("a & b", 1), (None, 1)])
+
+
+def test_an_archive_reads_the_rows_that_it_stores_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    posts = texts(spark, *"abcde").mapInArrow(counted, schemas.POSTS)
+    archive.open_archive(spark, str(tmp_path)).merge(posts)
+    assert seen.value == 5
+
+
+def test_a_busy_month_is_archived_in_several_sorted_files(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    for part in range(8):
+        rows = [(n, NOON - timedelta(seconds=n), "a", "ann") for n in range(part, 40_000, 8)]
+        write_table(tmp_path / f"harvest/{part}.parquet", schemas.POSTS, rows)
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    table = archive.open_archive(spark, f"{tmp_path}/archive")
+    table.merge(spark.read.parquet(f"{tmp_path}/harvest"))
+    files = tmp_path.glob("archive/*/_period=2023-05-01/*.parquet")
+    times = [pq.ParquetFile(file).read()["posted_at"].to_pylist() for file in files]
+    assert sum(map(len, times)) == 40_000 and max(map(len, times)) <= 10_000
+    assert all(in_file == sorted(in_file) for in_file in times)
+
+
+def test_odd_harvests_are_archived_once(spark, tmp_path):
+    table = archive.open_archive(spark, str(tmp_path), archive.HARVEST_ARCHIVE_SCHEMA)
+    # Made up: a repeated id, null ids, texts and names, a time before 1970, and no time at all.
+    first = [(1, NOON, "a", "ann"), (1, NOON, "", "ann"), (None, at("1969-12-31"), None, None)]
+    undated, later = (2, None, "b", "bo"), (1, NOON, None, "ann")
+    for rows in ([], [undated]):
+        archive.merge_harvest(table, frame(spark, schemas.POSTS, rows), 0)
+    assert not list(tmp_path.iterdir())
+    for number, rows in enumerate([first * 2 + [undated], first + [later] * 2, [later]], 1):
+        archive.merge_harvest(table, frame(spark, schemas.POSTS, rows), number)
+    assert_rows(table.read(), [(*row, 1) for row in (*first, undated)] + [(*later, 2)])
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_plurals_join_only_a_counted_singular(spark):
     counts = [("van", 1), ("vans", 2), ("vanss", 4), ("bus", 8)]
     counts += [("glas", 16), ("glass", 32), ("s", 64)]
