@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_BYTES_SETTING = "spark.sql.files.openCostInBytes"
 _SHUFFLE_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
@@ -38,7 +39,7 @@ def with_smaller_tasks(spark: SparkSession, scans: int, shuffles: int) -> SparkS
     Spark sizes tasks by compressed bytes, which is too much for rows that are far larger in
     memory. The given session stays as it is, so other work in it is not affected.
     """
-    divisors = {_SCAN_BYTES_SETTING: scans, _SHUFFLE_BYTES_SETTING: shuffles}
+    divisors = {_SCAN_BYTES_SETTING: scans, _OPEN_BYTES_SETTING: scans, _SHUFFLE_BYTES_SETTING: shuffles}
     sizes = {name: str(math.ceil(_bytes(spark, name) / by)) for name, by in divisors.items()}
     copy = spark.newSession()
     for name, value in (spark.conf.getAll | sizes).items() - copy.conf.getAll.items():

@@ -47,6 +47,8 @@ _EVERY_POST = "*"
 _SEARCHES_PER_PASS = 50
 # A task sorts a posting as a row of some 80 bytes, many times what it takes in a file or a shuffle.
 _TASK_DIVISORS = {"scans": 16, "shuffles": 4}
+# Lets Spark group sorted rows as they pass, instead of buffering and sorting them again.
+_GROUP_SORTED_ROWS = "spark.sql.execution.replaceHashWithSortAgg"
 
 
 class PostIndex:
@@ -56,6 +58,7 @@ class PostIndex:
         self.spark = spark
         self.path = path
         self._small_tasks = with_smaller_tasks(spark, **_TASK_DIVISORS)
+        self._small_tasks.conf.set(_GROUP_SORTED_ROWS, "true")
         layout = {"bucket_by": "word", "buckets": buckets, "order": ["day", *ADDRESS]}
         self._postings = ParquetTable.with_schema(
             self._small_tasks, f"{path}/postings", _POSTING, **layout
@@ -134,6 +137,9 @@ class PostIndex:
         return (
             self._postings.rows_for(small_table(self.spark, "word string", list(zip(needed))))
             .where(F.col("word").isin(sorted(needed)) & evaluate(any_search, in_time))
+            # A post's words lie in different files, so grouping before the shuffle gains little.
+            .repartition(*ADDRESS)
+            .sortWithinPartitions(*ADDRESS, "day")
             .groupBy(*ADDRESS, "day")
             .agg(F.collect_list(F.struct("word", "position")).alias("found"))
             .where(evaluate(any_search, in_order))

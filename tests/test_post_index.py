@@ -93,6 +93,14 @@ def test_a_hot_bucket_is_sorted_in_small_tasks_and_the_session_is_left_alone(
     assert spark.conf.getAll == settings
 
 
+def test_a_search_sorts_its_postings_once_and_holds_none_before_the_shuffle(indexed, capsys):
+    index, _ = indexed
+    index._candidates([parse_search('"a b" OR from:ann')]).explain()
+    plan = capsys.readouterr().out
+    assert "partial_collect_list" not in plan and "ObjectHashAggregate" not in plan
+    assert plan.count("Sort [") == 1
+
+
 def test_search_strings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(indexes, "_SEARCHES_PER_PASS", 6)
     index = PostIndex(spark, str(tmp_path))
