post_archive_merge: sort the archive's months in smaller tasks

Symptom: On large inputs the tasks that write the archive by month held more memory than those that wrote it by range.
Evidence: The event log showed the growth only in the writing stages, whose rebalanced tasks may exceed the advised size and hold all their rows to sort them.
Fix: Halve the advised task size while the months are written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 538 -> 432 s, shuffle 3.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2016 -> 1844 s, shuffle 21.54 -> 21.60 GB, spill 0.00 -> 0.00 GB, read 34.09 -> 20.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 486 -> 511 s, shuffle 3.57 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -33,6 +33,11 @@ def scan_task_bytes(spark: SparkSession) -> int:
     return _bytes(spark, _SCAN_BYTES_SETTING)
 
 
+def smaller_shuffle_tasks(spark: SparkSession, divisor: int) -> dict[str, int]:
+    """Return the setting under which tasks fetch only 1/``divisor`` as much from a shuffle."""
+    return {_SHUFFLE_BYTES_SETTING: math.ceil(_bytes(spark, _SHUFFLE_BYTES_SETTING) / divisor)}
+
+
 def with_smaller_tasks(spark: SparkSession, scans: int, shuffles: int) -> SparkSession:
     """Return a copy of the session whose tasks read only 1/``scans`` and 1/``shuffles`` as much.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from hustings.operators.joins import rows_with_key, skew_join
-from hustings.operators.partitions import shuffle_partitions
+from hustings.operators.partitions import shuffle_partitions, smaller_shuffle_tasks
 from hustings.operators.rows import union_all
 from hustings.session import temporary_settings
 from hustings.sources.files import small_table
@@ -249,7 +249,9 @@ class ParquetTable:
         """Write a subfolder per period, splitting a busy one over several tasks."""
         dealt = rows.withColumn("_period", self.period).hint("rebalance", "_period")
         writer = dealt.sortWithinPartitions("_period", *self.order).write
-        writer.options(**MARK_WHEN_COMPLETE).partitionBy("_period").parquet(folder)
+        # A rebalanced task may exceed the advised size, and it holds all its rows to sort them.
+        with temporary_settings(rows.sparkSession, smaller_shuffle_tasks(rows.sparkSession, 2)):
+            writer.options(**MARK_WHEN_COMPLETE).partitionBy("_period").parquet(folder)
 
     def _write_buckets(self, rows: DataFrame, folder: str) -> None:
         """Write a subfolder per bucket, and mark the folder complete with a note of its layout."""

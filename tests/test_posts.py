@@ -86,6 +86,20 @@ def test_a_busy_month_is_archived_in_several_sorted_files(spark, tmp_path, confi
     assert all(in_file == sorted(in_file) for in_file in times)
 
 
+def test_an_archive_is_sorted_in_tasks_of_half_the_usual_size(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"})
+    posts = spark.range(40_000, numPartitions=40).selectExpr(
+        "id AS tweet_id",
+        "timestamp_seconds(id) AS posted_at",
+        "sha2(string(id), 256) AS text",
+        "'ann' AS user_name",
+    )
+    usual_tasks, settings = posts.hint("rebalance", "user_name").rdd, spark.conf.getAll
+    archive.open_archive(spark, str(tmp_path)).merge(posts)
+    assert len(list(tmp_path.rglob("*.parquet"))) > 1.5 * usual_tasks.getNumPartitions()
+    assert spark.conf.getAll == settings
+
+
 def test_odd_harvests_are_archived_once(spark, tmp_path):
     table = archive.open_archive(spark, str(tmp_path), archive.HARVEST_ARCHIVE_SCHEMA)
     # Made up: a repeated id, null ids, texts and names, a time before 1970, and no time at all.
